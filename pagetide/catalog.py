@@ -1,4 +1,4 @@
-"""Every query by name. Each takes a session and a data folder, then its own parameters."""
+"""Every query and live view by name. A query takes a session and a data folder, then its own parameters."""
 
 from collections.abc import Callable
 
@@ -14,6 +14,7 @@ from pagetide.streaming.views import creators as creator_views
 from pagetide.streaming.views import domains as domain_views
 from pagetide.streaming.views import hours as hour_views
 from pagetide.streaming.views import replays
+from pagetide.streaming.views.base import LiveView
 
 Query = Callable[..., DataFrame]
 
@@ -113,3 +114,17 @@ SECTIONS: dict[str, list[Query]] = {
 }
 
 QUERIES: dict[str, Query] = {query.__name__: query for section in SECTIONS.values() for query in section}
+
+LIVE_VIEWS: dict[str, type[LiveView]] = {
+    view.name: view
+    for view in (
+        hour_views.HourlyRollup,
+        hour_views.ClosedHours,
+        replays.DistinctRecords,
+        domain_views.DomainTotals,
+        domain_views.DomainSilences,
+        creator_views.TopUsers,
+        creator_views.FirstTimeCreators,
+        creator_views.BurstAlerts,
+    )
+}
