@@ -26,6 +26,7 @@ SECTIONS: dict[str, list[Query]] = {
         ingest.feed_to_hourly_report,
         raw_events.input_dead_letters,
         raw_events.archive_full_events,
+        raw_events.archive_page_events,
         restart_drill.resume_after_stop,
         monitor.ingest_progress_report,
     ],

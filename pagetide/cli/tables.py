@@ -3,14 +3,18 @@
 from argparse import ArgumentParser, Namespace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.cli.arguments import TOPIC, add_command, add_options
 from pagetide.decoding.records import decode_records
 from pagetide.maintenance.upserts import rebuild_tables
+from pagetide.schemas import struct_of
+from pagetide.sources.data_folder import TABLE_SCHEMAS
 from pagetide.sources.keyed import KeyedTable
+from pagetide.sources.parquet import read_parquet
 from pagetide.sources.serving import SERVING_LAYOUTS, ServingTables
-from pagetide.sources.topics import Topic, open_topic
+from pagetide.sources.topics import in_offset_order, open_topic
+from pagetide.sources.versioned import VersionedTable
 
 
 def add_commands(commands) -> None:
@@ -27,31 +31,37 @@ def add_commands(commands) -> None:
 
     _on_tables(add_command(commands, "compact-tables", _compact_tables))
 
+    unused = add_command(commands, "unused-folders", _unused_folders)
+    unused.add_argument("tables", nargs="+", metavar="TABLE", help="the folder of a serving table or live view")
+
 
 def _load_table(spark: SparkSession, arguments: Namespace) -> None:
     """Start a serving table from an export. Whatever is written afterwards wins over its rows."""
-    _table(spark, arguments).load(spark.read.parquet(arguments.source))
+    _table(spark, arguments).load(read_parquet(spark, arguments.source, TABLE_SCHEMAS[arguments.table]))
 
 
 def _rebuild_tables(spark: SparkSession, arguments: Namespace) -> None:
-    """Rebuild the three serving tables from all that the raw topic retains."""
-    rebuild_tables(spark, _source(arguments), arguments.target)
+    """Rebuild the three serving tables from all that the raw topic retains. Stop ingest first."""
+    rebuild_tables(_messages(spark, arguments), arguments.target)
 
 
 def _repair_day(spark: SparkSession, arguments: Namespace) -> None:
     """Upsert one day's records from the processed topic, rewriting no other day."""
-    _table(spark, arguments).repair_day(arguments.day, decode_records(_source(arguments).read(spark)))
+    _table(spark, arguments).repair_day(arguments.day, decode_records(_messages(spark, arguments)))
 
 
 def _compact_tables(spark: SparkSession, arguments: Namespace) -> None:
-    """Fold each table's log into its snapshot, and print the folders that new readers no longer use.
+    """Fold each table's log into its snapshot. Ingest and queries may go on meanwhile."""
+    ServingTables(spark, arguments.target).compact()
+
+
+def _unused_folders(spark: SparkSession, arguments: Namespace) -> None:
+    """Print the versions of tables that new readers no longer use.
 
-    Ingest may go on meanwhile. Nothing is deleted: remove those folders once no query is reading them.
+    Nothing is deleted. Remove these folders once no running query can still be reading them.
     """
-    tables = ServingTables(spark, arguments.target)
-    for table in [*tables.tables.values(), tables.rejected]:
-        table.compact()
-        for folder in table.files.superseded_folders():
+    for path in arguments.tables:
+        for folder in VersionedTable(spark, path, struct_of()).superseded_folders():
             print(folder)
 
 
@@ -59,8 +69,9 @@ def _table(spark: SparkSession, arguments: Namespace) -> KeyedTable:
     return KeyedTable(spark, arguments.target, SERVING_LAYOUTS[arguments.table])
 
 
-def _source(arguments: Namespace) -> Topic:
-    return open_topic(arguments.source, dict(arguments.source_options))
+def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    messages = open_topic(arguments.source, dict(arguments.source_options)).read(spark)
+    return in_offset_order(messages) if arguments.by_offset else messages
 
 
 def _on_tables(parser: ArgumentParser) -> ArgumentParser:
@@ -70,5 +81,8 @@ def _on_tables(parser: ArgumentParser) -> ArgumentParser:
 
 def _from_topic(parser: ArgumentParser, topic: str) -> ArgumentParser:
     parser.add_argument("--source", required=True, help=f"the {topic} topic: {TOPIC}")
+    parser.add_argument(
+        "--by-offset", action="store_true", help="order messages by offset alone, as the ingest command does"
+    )
     add_options(parser, "source", "minPartitions=1000")
     return parser

@@ -8,7 +8,7 @@ anything missing or left over damages the envelope and shows.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType
 
 from pagetide.schemas import FLAG, TEXT, struct_of
 
@@ -24,12 +24,12 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(value)
 
 
-def with_json(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+def with_json(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
     """Parse ``text`` once and add three columns:
 
     * ``is_json``: the text is exactly one valid JSON value;
-    * ``body``: its declared fields if that value is an object, else null. A mistyped field is null
-      and leaves the others intact;
+    * ``body``: that value read as ``schema``, or null if it cannot be, as when a struct meets no
+      object. A mistyped field is null and leaves the others intact;
     * ``fits_schema``: the text is valid and nothing in it had to be nulled for its type.
 
     Only a text that does not fit the schema is read a second time, to tell a wrong type from

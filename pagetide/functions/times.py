@@ -20,6 +20,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def instant(micros: int | None) -> Column:
+    """A time literal from microseconds since 1970, the form in which a time survives a trip through Python."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def parse_time(text: Column) -> Column:
     """Read an ISO 8601 date and time, cut to milliseconds; null if it is anything else.
 

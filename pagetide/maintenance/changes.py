@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetide.decoding.records import load_records
 from pagetide.operators.ordered import in_order
+from pagetide.operators.skew import HotKeys
 from pagetide.schemas import ARRIVAL
 from pagetide.sources.data_folder import load_table
 from pagetide.sources.folders import materialize
@@ -17,10 +18,11 @@ def page_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     A page's stored row has no arrival, so it sorts before the page's writes, and each write is simply
     compared with the row before it. Pages that nobody writes to are not sorted at all.
     """
-    key, values = DOMAIN_PAGES.key.names, DOMAIN_PAGES.values.names
+    key, values = DOMAIN_PAGES.match_key, DOMAIN_PAGES.values.names
     writes = materialize(DOMAIN_PAGES.writes(records), "page-writes")
     touched = stored.select(DOMAIN_PAGES.columns).join(writes.select(key).distinct(), key, "left_semi")
-    history = in_order(writes.unionByName(touched, allowMissingColumns=True), key, ARRIVAL.names, carry=values)
+    versions = writes.unionByName(touched, allowMissingColumns=True)
+    history = in_order(versions, key, ARRIVAL.names, carry=values, hot=HotKeys.of(writes, key))
 
     old = {name: F.col("previous")[name] for name in values}
     differs = F.struct(*[value.alias(name) for name, value in old.items()]) != F.struct(*values)
@@ -28,7 +30,7 @@ def page_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     return history.select(
         "msg_partition",
         "msg_offset",
-        *key,
+        *DOMAIN_PAGES.key.names,
         change_type.alias("change_type"),
         *[value.alias(f"old_{name}") for name, value in old.items()],
         *[F.col(name).alias(f"new_{name}") for name in values],

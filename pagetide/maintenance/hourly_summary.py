@@ -16,9 +16,6 @@ from pagetide.sources.versioned import VersionedTable
 
 GROUP = ["hour_start", "domain", "user_is_bot"]
 
-# After this many partial rewrites the summary, which is small, is written whole again.
-_MAX_VERSIONS = 50
-
 
 class HourlySummary:
     """``number_of_pages`` per hour, domain and bot flag, null being a flag of its own."""
@@ -51,10 +48,10 @@ class HourlySummary:
             .agg(F.sum("number_of_pages").alias("number_of_pages"))
             .where(F.col("number_of_pages") != 0)
         )
-        if self.files.version_count() < _MAX_VERSIONS:
-            self.files.replace_partitions(merged.where(F.col(DAY_COLUMN).isin(days)), days, tag)
-        else:
+        if self.files.is_fragmented():
             self.files.replace(merged, tag)
+        else:
+            self.files.replace_partitions(merged.where(F.col(DAY_COLUMN).isin(days)), days, tag)
 
     def refresh(self, created_pages: DataFrame, records: DataFrame) -> DataFrame:
         """Bring the summary in line with the creations plus the records; return the changed groups.
@@ -69,7 +66,7 @@ class HourlySummary:
 
         count, zero = F.col("number_of_pages"), F.lit(0)
         before = self.files.read().where(F.col(DAY_COLUMN).isin(days)).select(*GROUP, count, zero)
-        after = counts_per_hour(supersede(stored, writes, CREATED_PAGES.key.names), "user_is_bot")
+        after = counts_per_hour(supersede(stored, writes, CREATED_PAGES.match_key), "user_is_bot")
         compared = (
             before.union(after.select(*GROUP, zero, count))
             .toDF(*GROUP, "before", "after")

@@ -14,7 +14,7 @@ from pagetide.sources.serving import DOMAIN_PAGES
 from pagetide.sources.versioned import VersionedTable
 
 _PAGE = DOMAIN_PAGES.key.names
-_ENTRY = ["index_value", *_PAGE]
+_ENTRY = [*DOMAIN_PAGES.match_key, "index_value"]
 _BUCKETS = 16
 
 
@@ -43,17 +43,27 @@ class PageIndex:
         self.files.replace(self._with_bucket(entries))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply this index's part of ``changes``, rewriting only their buckets. Safe to repeat."""
+        """Apply this index's part of ``changes``. Safe to repeat.
+
+        New entries are appended. Only a bucket that loses an entry is rewritten.
+        """
         changes = self._with_bucket(changes.where(F.col("index_name") == self.column))
-        buckets = [row.bucket for row in changes.select("bucket").distinct().collect()]
+        removed = changes.where(F.col("index_action") == "remove")
+        buckets = [row.bucket for row in removed.select("bucket").distinct().collect()]
         if buckets:
-            kept = self.files.read().where(F.col("bucket").isin(buckets)).join(changes, _ENTRY, "left_anti")
-            added = changes.where(F.col("index_action") == "add").select(kept.columns)
-            self.files.replace_partitions(kept.unionByName(added), buckets)
+            entries = self.files.read().where(F.col("bucket").isin(buckets))
+            self.files.replace_partitions(entries.join(removed, _ENTRY, "left_anti"), buckets)
+        self.files.append(changes.where(F.col("index_action") == "add"))
+        if self.files.is_fragmented():
+            self.files.replace(self.read())
+
+    def read(self) -> DataFrame:
+        """Every entry once, with its ``bucket``."""
+        return self.files.read().distinct()
 
     def lookup(self, value: str) -> DataFrame:
         """The domain and page id of every page with exactly this value."""
-        in_bucket = self.files.read().where(F.col("bucket") == self._bucket_of(F.lit(value)))
+        in_bucket = self.read().where(F.col("bucket") == self._bucket_of(F.lit(value)))
         return in_bucket.where(F.col("index_value") == value).select(_PAGE)
 
     def _bucket_of(self, value: Column) -> Column:
@@ -66,9 +76,9 @@ class PageIndex:
 def index_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The entries to ``add`` to and ``remove`` from both indexes, net, once the records are upserted."""
     indexed = F.struct(*DOMAIN_PAGES.lookup_columns)
-    written = DOMAIN_PAGES.writes(records).groupBy(*_PAGE)
+    written = DOMAIN_PAGES.writes(records).groupBy(*DOMAIN_PAGES.match_key)
     after = written.agg(F.max_by(indexed, F.struct(*DOMAIN_PAGES.order.names)).alias("add"))
-    pages = after.join(stored.select(*_PAGE, indexed.alias("remove")), _PAGE, "left")
+    pages = after.join(stored.select(*_PAGE, indexed.alias("remove")), DOMAIN_PAGES.match_key, "left")
 
     def entry(column: str, action: str) -> Column:
         has_changed = ~F.col("add")[column].eqNullSafe(F.col("remove")[column])

@@ -10,7 +10,6 @@ from pagetide.sources.data_folder import input_topic, load_table
 from pagetide.sources.folders import scratch_folder
 from pagetide.sources.keyed import KeyedTable
 from pagetide.sources.serving import ServingTables
-from pagetide.sources.topics import Topic
 
 
 def merge_table(name: str, stored: DataFrame, records: DataFrame, target: str) -> KeyedTable:
@@ -24,10 +23,10 @@ def merge_table(name: str, stored: DataFrame, records: DataFrame, target: str) -
     return tables[name]
 
 
-def rebuild_tables(spark: SparkSession, source: Topic, target: str) -> ServingTables:
-    """Rebuild the three serving tables under ``target`` from all that a raw topic retains."""
-    tables = ServingTables(spark, target)
-    tables.rebuild(event_records(source.read(spark)))
+def rebuild_tables(raw_messages: DataFrame, target: str) -> ServingTables:
+    """Rebuild the three serving tables under ``target`` from the messages of a raw topic."""
+    tables = ServingTables(raw_messages.sparkSession, target)
+    tables.rebuild(event_records(raw_messages))
     return tables
 
 
@@ -48,7 +47,8 @@ def upsert_domain_pages(spark: SparkSession, data_dir: str, target: str | None =
 
 def rebuild_tables_from_input(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild all three serving tables from the raw topic, skipping the middle topic."""
-    return rebuild_tables(spark, input_topic(spark, data_dir), target or scratch_folder(spark, "tables")).read_all()
+    raw_messages = input_topic(spark, data_dir).read(spark)
+    return rebuild_tables(raw_messages, target or scratch_folder(spark, "tables")).read_all()
 
 
 def serving_dead_letters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pagetide.functions.times import as_utc, day_of
 from pagetide.models.features import burst_slot, creator_key, log_size
 from pagetide.operators.skew import salted_join
 from pagetide.schemas import DOUBLE, FLAG, TEXT, struct_of
-from pagetide.session import run_together
+from pagetide.session import run_together, task_count
 from pagetide.sources.folders import child, materialize, scratch_folder
 from pagetide.sources.page_events import load_events, once_per_event
 from pagetide.sources.parquet import read_parquet
@@ -28,6 +28,8 @@ _MISSING = -1.0
 # Declaring both classes keeps the model binary even if training saw only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": ["person", "bot"]}}
 _SCORE_BINS = 10_000
+# Bots and people differ in pace by far more than this.
+_SLOT_COUNT_ERROR = 0.1
 
 
 def bot_features(events: DataFrame) -> DataFrame:
@@ -45,25 +47,29 @@ def bot_features(events: DataFrame) -> DataFrame:
         "account_age": log_size(account_days),
         "edits_per_day": log_size(F.try_divide("user_edit_count", account_days + 1)),
     }
-    numbers = [value.cast(DOUBLE).alias(name) for name, value in own.items()]
+    numbers = [value.cast("float").alias(name) for name, value in own.items()]
     described = once_per_event(events, "created_at", "user_is_bot", creator_key(), burst_slot(), *numbers)
     described = materialize(described, "described-events")
 
     habitual = ["size", "is_redirect", "is_minor", "title_has_digit", "edits"]
     habits = described.groupBy("creator").agg(
         F.log(F.count("*")).alias("pages"),
-        (F.count("*") / F.count_distinct("slot")).alias("pages_per_slot"),
+        (F.count("*") / F.approx_count_distinct("slot", _SLOT_COUNT_ERROR)).alias("pages_per_slot"),
         F.stddev_pop("size").alias("size_spread"),
         *[F.avg(name).alias(f"usual_{name}") for name in habitual],
     )
     features = F.array(*[F.coalesce(name, F.lit(_MISSING)) for name in [*own, *habits.columns[1:]]])
     joined = salted_join(described, habits, ["creator"])
-    return joined.select("event_id", "created_at", "user_is_bot", features.alias("features"))
+    return joined.select("event_id", "created_at", "user_is_bot", features.cast("array<float>").alias("features"))
 
 
 def train(labelled: DataFrame) -> RandomForestClassificationModel:
-    """Fit a random forest to featured events that have a flag."""
-    examples = labelled.select(
+    """Fit a random forest to featured events that have a flag.
+
+    The forest draws rows by their position, so they are first put in an order that depends on nothing else.
+    """
+    arranged = labelled.repartition(task_count(labelled.sparkSession), "event_id").sortWithinPartitions("event_id")
+    examples = arranged.select(
         array_to_vector("features").alias("features"),
         F.col("user_is_bot").cast(DOUBLE).alias("label", metadata=_TWO_CLASSES),
     )

@@ -12,8 +12,9 @@ from pagetide.sources.page_events import load_events, once_per_event
 _IDENTITY = ["event_id", "domain", "page_id", "page_title", "user_text", "created_at"]
 
 # Signals in which only a high value is suspicious, and those in which a low one is too.
-_HIGH_ONLY = ["inexperience", "burst", "title_symbols"]
+_HIGH_ONLY = ["inexperience", "title_symbols"]
 _EITHER_WAY = ["title_length", "page_size"]
+_SIGNALS = [*_HIGH_ONLY, *_EITHER_WAY, "cos", "sin"]
 
 # Each domain's norm includes this many imaginary pages that behave like those of all domains.
 _PRIOR_PAGES = 20
@@ -24,11 +25,13 @@ _MIN_SPREAD = 0.1
 def creation_scores(events: DataFrame) -> DataFrame:
     """Score every event that has a domain against what is usual there.
 
-    Each signal is measured in standard deviations from the domain's mean, and ``score`` is the length of
-    that vector. ``main_reason`` names its largest part. A signal that is missing counts as ordinary.
+    Each signal is measured in standard deviations from the domain's mean, and a burst by the logarithm
+    of its pages. ``score`` is the length of that vector, and ``main_reason`` names its largest part.
+    A signal that is missing counts as ordinary.
     """
     signals = materialize(_signals(events.dropna(subset="domain")), "signals")
-    compared = salted_join(signals, _domain_norms(signals), ["domain"])
+    bursts = signals.dropna(subset="sitting").groupBy("sitting").count().where(F.col("count") > 1)
+    compared = salted_join(salted_join(signals, _domain_norms(signals), ["domain"]), bursts, ["sitting"], "left")
 
     def deviation(name: str) -> Column:
         return (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread")
@@ -38,64 +41,57 @@ def creation_scores(events: DataFrame) -> DataFrame:
     parts = {
         **{name: deviation(name) for name in _HIGH_ONLY},
         **{name: F.abs(deviation(name)) for name in _EITHER_WAY},
+        "burst": F.log("count"),
         "odd_hour": against_the_clock,
     }
     scored = compared.select(*_IDENTITY, *[F.greatest(part, F.lit(0.0)).alias(name) for name, part in parts.items()])
-    return scored.select(
-        *_IDENTITY,
-        F.sqrt(sum(F.col(name) ** 2 for name in parts)).alias("score"),
-        F.greatest(*[F.struct(F.col(name).alias("part"), F.lit(name).alias("name")) for name in parts])["name"].alias(
-            "main_reason"
-        ),
-    )
+    length = F.sqrt(sum(F.col(name) ** 2 for name in parts))
+    largest = F.greatest(*[F.struct(F.col(name).alias("part"), F.lit(name).alias("name")) for name in parts])
+    return scored.select(*_IDENTITY, length.alias("score"), largest["name"].alias("main_reason"))
 
 
 def suspicious_creation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each domain's new pages by how unusual their creator, timing, title and size are there."""
-    scores = creation_scores(load_events(spark, data_dir)).withColumn("precedence", -F.col("score"))
-    queue = in_order(materialize(scores, "scores"), ["domain"], ["precedence", "event_id"])
+    scores = materialize(creation_scores(load_events(spark, data_dir)), "scores")
+    queue = in_order(scores.withColumn("precedence", -F.col("score")), ["domain"], ["precedence", "event_id"])
     return queue.select(*_IDENTITY, "score", "main_reason", F.col("position").alias("queue_position"))
 
 
 def _signals(events: DataFrame) -> DataFrame:
+    """One row per event with its signals, and its ``sitting``: one creator's ten minutes of work."""
     title, angle = F.col("page_title"), clock_angle("created_at")
     edits = F.when(F.col("user_id").isNull(), 0).otherwise(F.col("user_edit_count"))
-    symbols = F.regexp_count(title, F.lit(r"[^\p{L}\p{M}\p{N}_]"))
     # Declared bots are expected to work in bursts, and redirects are expected to be tiny.
-    may_burst = F.col("user_is_bot").eqNullSafe(True) | F.col("created_at").isNull()
-    described = once_per_event(
-        events,
-        *_IDENTITY[1:],
-        creator_key(),
-        burst_slot(),
-        may_burst.alias("may_burst"),
-        (-log_size(edits)).alias("inexperience"),
-        F.try_divide(symbols, F.length(title)).alias("title_symbols"),
-        log_size(F.length(title)).alias("title_length"),
-        F.when(~F.col("page_is_redirect").eqNullSafe(True), log_size(F.col("rev_len"))).alias("page_size"),
-        F.cos(angle).alias("cos"),
-        F.sin(angle).alias("sin"),
-    )
-    bursts = once_per_event(events, creator_key(), burst_slot()).groupBy("creator", "slot").count().where("count > 1")
-    burst = F.when(~F.col("may_burst"), F.log(F.coalesce("count", F.lit(1))))
-    joined = salted_join(described, bursts, ["creator", "slot"], "left")
-    return joined.withColumn("burst", burst).drop("creator", "slot", "may_burst", "count")
+    should_be_slow = ~F.col("user_is_bot").eqNullSafe(True) & F.col("created_at").isNotNull()
+    has_content = ~F.col("page_is_redirect").eqNullSafe(True)
+    signals = {
+        "inexperience": -log_size(edits),
+        "title_symbols": F.try_divide(F.regexp_count(title, F.lit(r"[^\p{L}\p{M}\p{N}_]")), F.length(title)),
+        "title_length": log_size(F.length(title)),
+        "page_size": F.when(has_content, log_size(F.col("rev_len"))),
+        "cos": F.cos(angle),
+        "sin": F.sin(angle),
+    }
+    sitting = F.when(should_be_slow, F.xxhash64(creator_key(), burst_slot())).alias("sitting")
+    return once_per_event(events, *_IDENTITY[1:], sitting, *[value.alias(name) for name, value in signals.items()])
 
 
 def _domain_norms(signals: DataFrame) -> DataFrame:
     """The mean and spread of every signal per domain, drawn towards the overall ones for small domains."""
-    names = [*_HIGH_ONLY, *_EITHER_WAY, "cos", "sin"]
-    powers = [(name, power) for name in names for power in (1, 2)]
-    overall = dict(zip(powers, signals.agg(*[F.avg(F.col(name) ** power) for name, power in powers]).first()))
+    sums = {f"{name}_{power}": F.sum(F.col(name) ** power) for name in _SIGNALS for power in (0, 1, 2)}
+    by_domain = materialize(signals.groupBy("domain").agg(*[total.alias(name) for name, total in sums.items()]), "sums")
+    overall = by_domain.agg(*[F.sum(name).alias(name) for name in sums]).first()
 
     def moment(name: str, power: int) -> Column:
-        prior = _PRIOR_PAGES * (overall[name, power] or 0.0)
-        return (F.sum(F.col(name) ** power) + prior) / (F.count(name) + _PRIOR_PAGES)
+        total, count = f"{name}_{power}", f"{name}_0"
+        prior = _PRIOR_PAGES * overall[total] / overall[count] if overall[count] else 0.0
+        return (F.col(total) + prior) / (F.col(count) + _PRIOR_PAGES)
 
     def spread(name: str) -> Column:
         return F.sqrt(F.greatest(moment(name, 2) - moment(name, 1) ** 2, F.lit(_MIN_SPREAD**2)))
 
-    return signals.groupBy("domain").agg(
-        *[moment(name, 1).alias(f"{name}_mean") for name in names],
-        *[spread(name).alias(f"{name}_spread") for name in names],
+    return by_domain.select(
+        "domain",
+        *[moment(name, 1).alias(f"{name}_mean") for name in _SIGNALS],
+        *[spread(name).alias(f"{name}_spread") for name in _SIGNALS],
     )

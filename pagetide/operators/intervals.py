@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.times import instant
 from pagetide.operators.skew import salted_join
 
 # Cells are 2**bits microseconds wide: about 18 minutes, 19 hours, 51 days, 9 years, and so on.
@@ -30,7 +31,7 @@ def join_ranges(rows: DataFrame, time: str, ranges: DataFrame, start: str, end:
     grid = F.col("grid")
     range_cells = gridded.withColumn("cell", F.explode(F.sequence(_cell(start, grid), _cell(end, grid))))
     row_cells = (
-        rows.where(F.col(time).between(_instant(earliest), _instant(latest)))
+        rows.where(F.col(time).between(instant(earliest), instant(latest)))
         .withColumn("grid", F.explode(F.lit(grids).cast("array<int>")))
         .withColumn("cell", _cell(time, grid))
     )
@@ -40,7 +41,3 @@ def join_ranges(rows: DataFrame, time: str, ranges: DataFrame, start: str, end:
 
 def _cell(time: str, bits: Column) -> Column:
     return F.call_function("shiftright", F.unix_micros(time), bits)
-
-
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))

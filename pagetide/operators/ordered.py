@@ -22,13 +22,14 @@ def in_order(
     order: Sequence[str],
     carry: Sequence[str] = (),
     weight: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Place each row in its group, sorted ascending by ``order``, which must not have ties.
 
     Adds ``position``, counted from 1; ``group_size``; and ``previous``, a struct of the ``order`` and
     ``carry`` columns of the row before, null for the first. With a ``weight`` column each row stands
-    for that many, so that ``position`` is a running total. ``rows`` are read more than once, so
-    materialize them if they are costly.
+    for that many, so that ``position`` is a running total. ``rows`` are read more than once: if they are
+    costly, materialize them, or measure the ``hot`` keys on something cheaper.
     """
     amount = F.col(weight) if weight else F.lit(1)
     carried = F.struct(*order, *carry)
@@ -42,7 +43,7 @@ def in_order(
             F.sum(amount).over(Window.partitionBy(*group)).alias("group_size"),
         )
 
-    ordinary, sliced = _slice_hot_groups(rows, keys, order)
+    ordinary, sliced = _slice_hot_groups(rows, keys, order, hot)
     if sliced is None:
         return place(ordinary, *keys)
 
@@ -112,10 +113,11 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def _slice_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups, if any, numbered by slice."""
-    hot = HotKeys.of(rows, keys)
+    if hot is None:
+        hot = HotKeys.of(rows, keys)
     if not hot:
         return rows, None
     ranges = rows.where(hot.is_hot).repartitionByRange(sum(hot.pieces.values()), *keys, *order)

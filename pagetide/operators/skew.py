@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.session import task_count
+
 # No key with at most this many rows is worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.pagetide.minHotRows"
 _MIN_HOT_ROWS = 50_000
@@ -32,8 +34,7 @@ class HotKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Measure ``rows``. This runs a job over their key columns."""
         spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(max(partitions, spark.sparkContext.defaultParallelism), _MAX_TASKS)
+        tasks = min(task_count(spark), _MAX_TASKS)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
         sizes = dict(rows.groupBy(bucket).count().collect())
         share = max(sum(sizes.values()) / tasks, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))

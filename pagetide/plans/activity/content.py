@@ -70,11 +70,16 @@ def account_age_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def recreated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles that were created again under a new page id, which inflates the page counts.
 
-    No figure here changes when an event is repeated, so repeats need not be removed first.
+    Nearly all titles have one id. A first pass over the titles' hashes sets those aside, so that only
+    the few others are counted exactly. No figure changes when an event is repeated.
     """
+    events = load_events(spark, data_dir).dropna(subset=["domain", "page_title", "page_id", "created_at"])
+    events = events.select(
+        F.xxhash64("domain", "page_title").alias("hash"), "domain", "page_title", "page_id", "user_text", "created_at"
+    )
+    reused = events.groupBy("hash").agg((F.min("page_id") < F.max("page_id")).alias("is_reused")).where("is_reused")
     return (
-        load_events(spark, data_dir)
-        .dropna(subset=["domain", "page_title", "page_id", "created_at"])
+        salted_join(events, reused, ["hash"])
         .groupBy("domain", "page_title")
         .agg(
             F.count_distinct("page_id").alias("page_ids"),

@@ -57,28 +57,22 @@ def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's names with their periods of validity. Going back to a name starts a new period.
 
     A period runs from one change of name to the next, and the two rows' positions give its length.
-    A nameless end mark after each user's rows closes the last period in the same way.
     """
-    named = load_table(spark, data_dir, "for_user").dropna(subset="user_text")
-    rows = named.select("user_id", F.lit(False).alias("is_end"), "created_at", "page_id", "user_text")
-    end_marks = named.select("user_id").distinct().withColumn("is_end", F.lit(True))
-    placed = in_order(
-        rows.unionByName(end_marks, allowMissingColumns=True),
-        ["user_id"],
-        ["is_end", "created_at", "page_id"],
-        carry=["user_text"],
-    )
+    named = load_table(spark, data_dir, "for_user").select("user_id", "created_at", "page_id", "user_text")
+    placed = in_order(named.dropna(subset="user_text"), ["user_id"], ["created_at", "page_id"], carry=["user_text"])
+    place_from_end = F.col("group_size") - F.col("position") + 1
     changes = placed.where(~F.col("user_text").eqNullSafe(F.col("previous.user_text"))).select(
-        "user_id", F.col("position").alias("row_no"), "created_at", "user_text"
+        "user_id", "created_at", "user_text", place_from_end.alias("rows_left")
     )
-    closing = in_order(materialize(changes, "name-changes"), ["user_id"], ["row_no"], ["created_at", "user_text"])
-    return closing.where(F.col("previous").isNotNull()).select(
+    # Ordered by the rows left, the change before this one is the next in time.
+    periods = in_order(materialize(changes, "name-changes"), ["user_id"], ["rows_left"], carry=["created_at"])
+    return periods.select(
         "user_id",
-        (F.col("position") - 1).cast("int").alias("period_no"),
-        F.col("previous.user_text").alias("user_name"),
-        F.col("previous.created_at").alias("valid_from"),
-        F.col("created_at").alias("valid_to"),
-        (F.col("row_no") - F.col("previous.row_no")).alias("number_of_pages"),
+        place_from_end.cast("int").alias("period_no"),
+        F.col("user_text").alias("user_name"),
+        F.col("created_at").alias("valid_from"),
+        F.col("previous.created_at").alias("valid_to"),
+        (F.col("rows_left") - F.coalesce("previous.rows_left", F.lit(0))).alias("number_of_pages"),
     )
 
 

@@ -1,18 +1,22 @@
 """The fields and JSON types that really arrive, against those that are declared."""
 
+import re
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from pagetide.decoding.events import json_objects
-from pagetide.schemas import RAW_EVENT
+from pagetide.functions.json_text import utf8_text, with_json
+from pagetide.schemas import RAW_EVENT, TEXT, struct_of
 from pagetide.session import default_settings
 from pagetide.sources.data_folder import input_topic
 from pagetide.sources.folders import materialize
 
-# How Spark's name for a variant's type begins, for the JSON types other than number.
+# A shape reads like OBJECT<`$a`: STRING, b: ARRAY<BIGINT>>. These are its parts, and the JSON types
+# that its type names stand for. All other type names are numbers.
+_SHAPE_PART = re.compile(r"(?:(?:(?P<name>\w+)|`(?P<quoted>(?:[^`]|``)*)`): )?(?P<type>[A-Z]+)(?P<opens><)?|>")
 _JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
@@ -20,23 +24,29 @@ def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path and JSON type in the raw events, how often and when it was seen.
 
     Objects are entered to any depth, arrays are not. An undeclared path is data that ingest drops; a
-    declared one with an unexpected type is data that it reads as null.
+    declared one with an unexpected type is data that it reads as null. Messages come in few shapes,
+    so they are counted by shape, and only the shapes are taken apart into paths.
     """
-    messages = json_objects(input_topic(spark, data_dir).read(spark))
-    event = F.parse_json(F.col("msg_value").cast("string"))
-    profile = (
-        messages.select("msg_time", F.inline(_typed_paths(event, F.regexp_count("msg_value", F.lit(r"\{")))))
+    # JSON may name a member twice, and ingest takes the last. Variants do so only under this setting.
+    with default_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        shapes = materialize(_count_by_shape(input_topic(spark, data_dir).read(spark)), "event-shapes")
+    return (
+        shapes.select("*", F.inline(_typed_paths(F.col("shape"))))
         .groupBy("field_path", "json_type")
         .agg(
             F.col("field_path").isin(list(_declared_paths(RAW_EVENT))).alias("is_declared"),
-            F.count("*").alias("messages"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
-    # JSON may name a member twice, and ingest takes the last. Variants do so only under this setting.
-    with default_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(profile, "schema-profile")
+
+
+def _count_by_shape(messages: DataFrame) -> DataFrame:
+    documents = with_json(messages, utf8_text("msg_value"), VariantType()).where(F.col("body").isNotNull())
+    return documents.groupBy(F.schema_of_variant("body").alias("shape")).agg(
+        F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
+    )
 
 
 def _declared_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
@@ -46,31 +56,26 @@ def _declared_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
             yield from _declared_paths(field.dataType, f"{prefix}{field.name}.")
 
 
-def _typed_paths(event: Column, max_depth: Column) -> Column:
-    """The distinct (field_path, json_type) of an object, gathered one level of nesting at a time."""
-
-    def descend(state: Column, _: Column) -> Column:
-        objects = F.filter(state["level"], lambda member: member["typed_path"]["json_type"] == "object")
-        inner = F.transform(
-            objects, lambda member: _members(member["value"], F.concat(member["typed_path"]["field_path"], F.lit(".")))
-        )
-        found = F.concat(state["found"], state["level"]["typed_path"])
-        return F.struct(F.flatten(inner).alias("level"), found.alias("found"))
-
-    nothing = F.array().cast("array<struct<field_path:string,json_type:string>>")
-    top = F.struct(_members(event, F.lit("")).alias("level"), nothing.alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), max_depth), top, descend, lambda state: F.array_distinct(state["found"]))
-
-
-def _members(json_object: Column, prefix: Column) -> Column:
-    def describe(entry: Column) -> Column:
-        path = F.concat(prefix, entry["key"]).alias("field_path")
-        typed_path = F.struct(path, _json_type(entry["value"]).alias("json_type"))
-        return F.struct(typed_path.alias("typed_path"), entry["value"].alias("value"))
-
-    return F.transform(F.map_entries(json_object.cast("map<string,variant>")), describe)
-
-
-def _json_type(value: Column) -> Column:
-    by_start = F.create_map(*[F.lit(text) for name, kind in _JSON_TYPES.items() for text in (name[:4], kind)])
-    return F.coalesce(F.try_element_at(by_start, F.substring(F.schema_of_variant(value), 1, 4)), F.lit("number"))
+def _typed_paths(shape: Column) -> Column:
+    """The distinct (field_path, json_type) of a shape's members, leaving out whatever lies in an array."""
+
+    def paths_of(text: str) -> list[tuple[str, str]]:
+        found, enclosing = set(), []
+        for part in _SHAPE_PART.finditer(text):
+            if not part["type"]:
+                enclosing.pop()
+                continue
+            # The document itself and the elements of arrays have no name.
+            name = part["name"] if part["quoted"] is None else part["quoted"].replace("``", "`")
+            path = [*enclosing[1:], name]
+            if None not in path:
+                found.add((".".join(path), _JSON_TYPES.get(part["type"], "number")))
+            if part["opens"]:
+                enclosing.append(name)
+        return list(found)
+
+    @F.pandas_udf(ArrayType(struct_of(field_path=TEXT, json_type=TEXT)))
+    def typed_paths(shapes: pd.Series) -> pd.Series:
+        return shapes.map(paths_of)
+
+    return typed_paths(shape)

@@ -20,9 +20,10 @@ def serving_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         *FOR_USER.key.names, F.struct("page_title").alias("by_user")
     )
 
-    not_current = created_pages.select(page).distinct().join(domain_pages, page, "left_anti")
-    not_created = domain_pages.dropna(subset="created_at").join(created_pages, CREATED_PAGES.key.names, "left_anti")
-    compared = domain_pages.dropna(subset=FOR_USER.key.names).join(for_user, FOR_USER.key.names, "left")
+    ever_created = created_pages.select(DOMAIN_PAGES.match_key).distinct()
+    not_current = ever_created.join(domain_pages, DOMAIN_PAGES.match_key, "left_anti")
+    not_created = domain_pages.dropna(subset="created_at").join(created_pages, CREATED_PAGES.match_key, "left_anti")
+    compared = domain_pages.dropna(subset=FOR_USER.key.names).join(for_user, FOR_USER.match_key, "left")
     user_issue = F.when(F.col("by_user").isNull(), "not_in_for_user").when(
         ~F.col("page_title").eqNullSafe(F.col("by_user.page_title")), "title_differs"
     )
@@ -53,7 +54,7 @@ def ambiguous_page_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_creation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creation times of pages that have more than one; ``recency`` is 1 for the newest."""
     creations = load_table(spark, data_dir, "created_pages").select(CREATED_PAGES.columns)
-    placed = in_order(creations, ["domain", "page_id"], ["created_at"])
+    placed = in_order(creations, DOMAIN_PAGES.match_key, ["created_at"])
     return placed.where(F.col("group_size") > 1).select(
         *CREATED_PAGES.columns,
         (F.col("group_size") - F.col("position") + 1).cast("int").alias("recency"),

@@ -14,6 +14,7 @@ from pagetide.functions.periods import Period
 from pagetide.operators.ordered import paged_lists, whole_lists
 from pagetide.operators.skew import join_nulls_equal
 from pagetide.sources.data_folder import load_table
+from pagetide.sources.folders import materialize
 
 # A renamed user counts separately under each name, and a missing name is a name of its own.
 NAMED_USER = ["user_id", "user_name"]
@@ -105,7 +106,9 @@ def named_users_in_range(
 def _pages_of_busiest(for_user: DataFrame, size: int) -> DataFrame:
     """Users are ranked on counts alone, so that only the winners' titles are ever shuffled."""
     winners = busiest_users(for_user, size).select(NAMED_USER)
-    return join_nulls_equal(for_user.withColumnRenamed("user_text", "user_name"), winners, NAMED_USER, "left_semi")
+    pages = for_user.withColumnRenamed("user_text", "user_name").select(*NAMED_USER, *_TITLE_ORDER, "page_title")
+    # The limit bounds the winners, and Spark broadcasts them if that bound is small enough.
+    return materialize(join_nulls_equal(pages, winners, NAMED_USER, "left_semi"), "winning-pages")
 
 
 def _bounds(period: Period) -> list[Column]:

@@ -94,3 +94,32 @@ RECORD = struct_of(
     user_id=TEXT,
     user_text=TEXT,
 )
+
+# The part of an archived event that the analyses use, with its times typed.
+PAGE_EVENT = struct_of(
+    event_id=TEXT,
+    domain=TEXT,
+    created_at=TIME,
+    page_id=LONG,
+    page_title=TEXT,
+    page_namespace=INT,
+    page_is_redirect=FLAG,
+    rev_id=LONG,
+    rev_sha1=TEXT,
+    rev_len=INT,
+    rev_minor_edit=FLAG,
+    rev_content_model=TEXT,
+    rev_comment=TEXT,
+    performer=struct_of(
+        user_text=TEXT,
+        user_groups=ArrayType(TEXT),
+        user_is_bot=FLAG,
+        user_id=LONG,
+        user_registration_dt=TIME,
+        user_edit_count=INT,
+    ),
+)
+
+# What clients have asked for: single lookups, and time ranges for the report on active users.
+LOOKUP_REQUEST = struct_of(request_id=LONG, requested_at=TIME, lookup_by=TEXT, lookup_value=TEXT)
+RANGE_REQUEST = struct_of(range_id=LONG, start_date=TIME, end_date=TIME)

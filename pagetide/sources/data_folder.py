@@ -7,24 +7,39 @@ up to date. Every query runs on both.
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.functions.periods import DAY_COLUMN
+from pagetide.schemas import FEED_LINE, LOOKUP_REQUEST, PAGE_EVENT, RANGE_REQUEST, struct_of
 from pagetide.sources import folders
 from pagetide.sources.keyed import KeyedTable
+from pagetide.sources.parquet import read_parquet
 from pagetide.sources.serving import SERVING_LAYOUTS
 from pagetide.sources.topics import FolderTopic
 
 INPUT_TOPIC = "input_topic"
 PROCESSED_TOPIC = "processed_topic"
 
+TABLE_SCHEMAS = {
+    **{name: struct_of(layout.key, layout.values) for name, layout in SERVING_LAYOUTS.items()},
+    "feed_lines": FEED_LINE,
+    "page_events": PAGE_EVENT,
+    "lookup_requests": LOOKUP_REQUEST,
+    "range_requests": RANGE_REQUEST,
+}
+
 _EXPORT_SUFFIX = ".parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where the table lies, if the folder has it."""
+    candidates = [folders.child(data_dir, name + _EXPORT_SUFFIX), folders.child(data_dir, name)]
+    return next((path for path in candidates if folders.exists(spark, path)), None)
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the table lies."""
-    for candidate in (name + _EXPORT_SUFFIX, name):
-        path = folders.child(data_dir, candidate)
-        if folders.exists(spark, path):
-            return path
-    raise FileNotFoundError(f"{data_dir} holds no table {name}.")
+    """Where a table lies that the folder must have."""
+    path = find_table(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {name}.")
+    return path
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,7 +47,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(spark, data_dir, name)
     layout = SERVING_LAYOUTS.get(name)
     if layout is None or path.endswith(_EXPORT_SUFFIX):
-        return spark.read.parquet(path)
+        return read_parquet(spark, path, TABLE_SCHEMAS[name])
     columns = [*layout.columns, DAY_COLUMN] if layout.by_day else layout.columns
     return KeyedTable(spark, data_dir, layout).read_detailed().select(columns)
 

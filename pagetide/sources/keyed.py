@@ -26,6 +26,7 @@ class TableLayout:
 
     ``order`` decides which write of a key wins. ``by_day`` divides the table by the date of
     created_at, which must then be part of the key. ``lookup_columns`` get Parquet bloom filters.
+    ``most_varied`` names the key column that tells rows apart best.
     """
 
     name: str
@@ -34,6 +35,12 @@ class TableLayout:
     order: StructType = ARRIVAL
     by_day: bool = False
     lookup_columns: tuple[str, ...] = ()
+    most_varied: str | None = None
+
+    @property
+    def match_key(self) -> list[str]:
+        """The key in the order that is cheapest to sort and join by."""
+        return sorted(self.key.names, key=lambda name: name != self.most_varied)
 
     @property
     def columns(self) -> list[str]:
@@ -46,7 +53,7 @@ class TableLayout:
 
     def latest_writes(self, records: DataFrame) -> DataFrame:
         """The winning write of every key among the records."""
-        return latest_by_key(self.writes(records), self.key.names, self.order.names)
+        return latest_by_key(self.writes(records), self.match_key, self.order.names)
 
 
 class KeyedTable:
@@ -56,7 +63,7 @@ class KeyedTable:
         self.layout = layout
         day = {DAY_COLUMN: DATE} if layout.by_day else {}
         # The day follows from the key. Grouping by it too lets a filter on it reach the scan.
-        self._key = [*day, *layout.key.names]
+        self._key = [*layout.match_key, *day]
         bloom_filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.lookup_columns}
         self.files = VersionedTable(
             spark,
@@ -93,7 +100,7 @@ class KeyedTable:
         """Replace the table by the records, applied over ``stored`` rows that precede them all."""
         rows = self.layout.latest_writes(records)
         if stored is not None:
-            rows = supersede(self._before_any_write(stored), rows, self.layout.key.names)
+            rows = supersede(self._before_any_write(stored), rows, self.layout.match_key)
         self.files.replace(self._with_day(rows))
 
     def load(self, stored: DataFrame) -> None:
@@ -123,6 +130,11 @@ class KeyedTable:
             snapshot = snapshot.where(F.col(DAY_COLUMN).isin(days))
         files.replace_log(overlay(snapshot, log, self._key, self.layout.order.names), fresh_log)
 
+    def compact_if_fragmented(self) -> None:
+        """Compact once the log has many pieces. For small tables, whose own stream can afford the pause."""
+        if self.files.is_fragmented():
+            self.compact()
+
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DAY_COLUMN, day_of("created_at")) if self.layout.by_day else rows
 

@@ -1,13 +1,43 @@
 """The archive of decoded events, in which an event may have been delivered more than once."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagetide.sources.data_folder import load_table
+from pagetide.decoding.events import full_events
+from pagetide.functions.times import parse_time
+from pagetide.schemas import MESSAGE, PAGE_EVENT
+from pagetide.sources.data_folder import find_table, load_table
+from pagetide.sources.parquet import no_rows, read_parquet
+
+EVENT_ARCHIVE = "event_archive"
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archived events with all their fields. Those without a readable time have no ``event_date``."""
+    return read_parquet(spark, path, full_events(no_rows(spark, MESSAGE)).schema)
+
+
+def page_events_of(archive: DataFrame) -> DataFrame:
+    """Archived events as ``schemas.PAGE_EVENT`` rows. One without an id cannot be counted once, so it is left out."""
+    registered_at = parse_time(F.col("performer.user_registration_dt"))
+    derived = {
+        "event_id": F.col("meta.id"),
+        "domain": F.col("meta.domain"),
+        "created_at": parse_time(F.col("meta.dt")),
+        "rev_comment": F.col("comment"),
+        "performer": F.col("performer").withField("user_registration_dt", registered_at),
+    }
+    return archive.withColumns(derived).dropna(subset="event_id").select(PAGE_EVENT.names)
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All deliveries, with the performer's fields as columns of their own."""
-    return load_table(spark, data_dir, "page_events").select("*", "performer.*").drop("performer")
+    """All deliveries, with the performer's fields as columns of their own.
+
+    They come from the archive job's output if the data folder has that, else from ``page_events``.
+    """
+    archive = find_table(spark, data_dir, EVENT_ARCHIVE)
+    events = page_events_of(read_archive(spark, archive)) if archive else load_table(spark, data_dir, "page_events")
+    return events.select("*", "performer.*").drop("performer")
 
 
 def once_per_event(events: DataFrame, *columns: Column | str) -> DataFrame:

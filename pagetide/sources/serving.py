@@ -19,18 +19,21 @@ CREATED_PAGES = TableLayout(
     key=struct_of(domain=TEXT, page_id=TEXT, created_at=TIME),
     values=struct_of(user_is_bot=FLAG),
     by_day=True,
+    most_varied="page_id",
 )
 FOR_USER = TableLayout(
     "for_user",
     key=struct_of(user_id=TEXT, page_id=TEXT, created_at=TIME),
     values=struct_of(user_text=TEXT, page_title=TEXT),
     by_day=True,
+    most_varied="page_id",
 )
 DOMAIN_PAGES = TableLayout(
     "domain_pages",
     key=struct_of(domain=TEXT, page_id=TEXT),
     values=struct_of(user_id=TEXT, page_title=TEXT, created_at=TIME),
     lookup_columns=("user_id", "page_id"),
+    most_varied="page_id",
 )
 SERVING_LAYOUTS = {layout.name: layout for layout in (CREATED_PAGES, FOR_USER, DOMAIN_PAGES)}
 
@@ -39,6 +42,7 @@ REJECTED_RECORDS = TableLayout(
     key=struct_of(msg_partition=INT, msg_offset=LONG, table_name=TEXT),
     values=struct_of(reason=TEXT, missing_columns=ArrayType(TEXT), msg_value=BYTES),
     order=struct_of(msg_time=TIME),
+    most_varied="msg_offset",
 )
 
 
@@ -66,6 +70,10 @@ class ServingTables:
         """Replace every table by the records. Each stays as it was until its successor is complete."""
         self.write(records, KeyedTable.rebuild)
 
+    def compact(self) -> None:
+        """Fold every table's log into its snapshot."""
+        run_together(self.spark, *[table.compact for table in [*self.tables.values(), self.rejected]])
+
     def write(self, records: DataFrame, write_table: Callable[[KeyedTable, DataFrame], None]) -> None:
         """Decode the records once, hand them to each table, and quarantine what a table rejects."""
         # Only the quarantine needs the original bytes, so the cache holds them for rejects alone.

@@ -97,5 +97,13 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     return rows.select("timestamp", "partition", "offset", "value").toDF(*MESSAGE.names)
 
 
+def in_offset_order(messages: DataFrame) -> DataFrame:
+    """Give all messages one time, so that the offset alone tells which came last.
+
+    This is for topics made from a feed capture: one sequence of lines, whose clock may step back.
+    """
+    return messages.withColumn("msg_time", F.timestamp_seconds(F.lit(0)))
+
+
 def _published_after(messages: DataFrame, after: datetime | None) -> DataFrame:
     return messages if after is None else messages.where(F.col("msg_time") > as_utc(after))

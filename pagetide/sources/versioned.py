@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from pagetide.sources import folders
 from pagetide.sources.parquet import no_rows, stream_parquet
 
+MANY_VERSIONS = 50
+
 _PREFIX = "version="
 
 # What a version does to those before it.
@@ -71,9 +73,9 @@ class VersionedTable:
         """Whether any write has been completed."""
         return bool(self._live_versions())
 
-    def version_count(self) -> int:
-        """How many versions a reader has to look at."""
-        return len(self._live_versions())
+    def is_fragmented(self) -> bool:
+        """Whether readers have so many versions to look at that writing the table whole would pay."""
+        return len(self._live_versions()) >= MANY_VERSIONS
 
     def last_tag(self) -> str | None:
         """The tag of the newest write, by which a job can tell that it has done that write already."""

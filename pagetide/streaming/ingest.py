@@ -14,13 +14,12 @@ from pagetide.decoding.events import record_messages
 from pagetide.decoding.feed import invalid_payloads, payload_messages
 from pagetide.decoding.records import decode_records
 from pagetide.plans.serving.hourly import hourly_domain_counts
-from pagetide.schemas import TIME
 from pagetide.sources.data_folder import INPUT_TOPIC, PROCESSED_TOPIC, input_topic, processed_topic, table_path
 from pagetide.sources.feed import stream_feed_table
 from pagetide.sources.folders import child
 from pagetide.sources.parquet import parquet_sink
 from pagetide.sources.serving import ServingTables
-from pagetide.sources.topics import FolderTopic, Topic
+from pagetide.sources.topics import FolderTopic, Topic, in_offset_order
 from pagetide.streaming.runner import Runner, backlog_run, wait_for
 
 INVALID_PAYLOADS = "invalid_payloads"
@@ -51,19 +50,14 @@ def start_serving(runner: Runner, messages: DataFrame, tables: ServingTables) ->
 
 
 def run_ingest(runner: Runner, lines: DataFrame, data_dir: str) -> None:
-    """Run all three stages into a data folder, and fail if any of them fails."""
+    """Run all three stages into a data folder, and fail if any of them fails. The later line wins."""
     spark = runner.spark
     raw, flat = FolderTopic(child(data_dir, INPUT_TOPIC)), FolderTopic(child(data_dir, PROCESSED_TOPIC))
-
-    def in_line_order() -> DataFrame:
-        # A capture is one sequence of lines, and its clock may step back. Without times, offsets decide.
-        return flat.stream(spark).withColumn("msg_time", F.lit(None).cast(TIME))
-
     runner.run_chain(
         [
             lambda: start_publishing(runner, lines, raw, child(data_dir, INVALID_PAYLOADS)),
             lambda: start_flattening(runner, raw.stream(spark), flat),
-            lambda: start_serving(runner, in_line_order(), ServingTables(spark, data_dir)),
+            lambda: start_serving(runner, in_offset_order(flat.stream(spark)), ServingTables(spark, data_dir)),
         ]
     )
 

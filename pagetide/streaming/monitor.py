@@ -79,6 +79,8 @@ class ProgressMonitor:
         """Record the state of every stream now."""
         rows = pa.Table.from_pylist([self._check(watched) for watched in self._watched], to_arrow_schema(CHECK))
         self.checks.append(self.spark.createDataFrame(rows).coalesce(1))
+        if self.checks.is_fragmented():
+            self.checks.replace(self.checks.read())
         self._next_check = time.monotonic() + self._interval.total_seconds()
 
     def report(self, patience: timedelta = 10 * MINUTE) -> DataFrame:
@@ -119,7 +121,7 @@ class ProgressMonitor:
         if batches:
             watched.last_batch_id = batches[-1].batchId
             newest = [_instant(batch.observedMetrics["source"]["newest"]) for batch in batches]
-            watched.read_up_to = max(filter(None, [watched.read_up_to, *newest]))
+            watched.read_up_to = max(filter(None, [watched.read_up_to, *newest]), default=None)
         return {
             "stream_name": stream_name(stream),
             "run_id": stream.runId,

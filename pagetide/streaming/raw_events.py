@@ -11,7 +11,8 @@ from pagetide.decoding.events import full_events, non_objects, with_fault
 from pagetide.schemas import MESSAGE, TEXT, struct_of
 from pagetide.sources.data_folder import INPUT_TOPIC, input_topic
 from pagetide.sources.folders import child
-from pagetide.sources.parquet import no_rows, parquet_sink, read_parquet
+from pagetide.sources.page_events import EVENT_ARCHIVE, page_events_of, read_archive
+from pagetide.sources.parquet import parquet_sink, read_parquet
 from pagetide.sources.topics import FolderTopic, Topic
 from pagetide.streaming.runner import Runner, backlog_run, wait_for
 
@@ -35,11 +36,6 @@ def start_archiving(runner: Runner, messages: DataFrame, target: str, quarantine
     ]
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived events. Those without a readable time have a null ``event_date``."""
-    return read_parquet(spark, path, full_events(no_rows(spark, MESSAGE)).schema)
-
-
 def input_dead_letters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Screen the raw topic, and return the messages that would silently lose fields downstream."""
     runner, target = backlog_run(spark, "screen", target)
@@ -51,6 +47,11 @@ def input_dead_letters(spark: SparkSession, data_dir: str, target: str | None =
 def archive_full_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive the raw topic with all its declared fields, typed, and return the archive."""
     runner, target = backlog_run(spark, "archive", target)
-    archive, quarantine = child(target, "event_archive"), child(target, "non_events")
+    archive, quarantine = child(target, EVENT_ARCHIVE), child(target, "non_events")
     wait_for(start_archiving(runner, input_topic(spark, data_dir).stream(spark), archive, quarantine))
     return read_archive(spark, archive)
+
+
+def archive_page_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archive the raw topic, and return the events in the form that the analyses and models read."""
+    return page_events_of(archive_full_events(spark, data_dir, target))

@@ -83,5 +83,9 @@ class SeededView(LiveView):
 
 def upsert_sink(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write the groups of a streaming aggregate that each batch changes, and no others."""
-    stamped = updates.withColumn("updated_at", F.current_timestamp())
-    return stamped.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
+
+    def write(batch: DataFrame, _: int) -> None:
+        table.upsert(batch)
+        table.compact_if_fragmented()
+
+    return updates.withColumn("updated_at", F.current_timestamp()).writeStream.outputMode("update").foreachBatch(write)

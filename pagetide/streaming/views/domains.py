@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.times import HOUR, floor_time
+from pagetide.functions.times import HOUR, floor_time, instant
 from pagetide.operators.repeats import first_deliveries
 from pagetide.schemas import LONG, TEXT, TIME, struct_of
 from pagetide.session import cached
@@ -70,7 +70,7 @@ class DomainSilences(LiveView):
 
     def _find_gaps(self, spans: DataFrame, _: int) -> None:
         with cached(spans):
-            newest = spans.agg(F.max("last")).scalar()
+            newest = instant(*spans.agg(F.unix_micros(F.max("last"))).first())
             next_first = F.lead("first").over(Window.partitionBy("domain").orderBy("slot"))
             gaps = spans.select("domain", F.col("last").alias("silent_from"), next_first.alias("silent_until"))
             is_silence = F.coalesce("silent_until", newest) > F.col("silent_from") + _LONGEST_PAUSE

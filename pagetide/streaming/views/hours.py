@@ -1,6 +1,6 @@
 """Hourly counts: a rollup that is always open to corrections, and hours that are closed for good."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from pagetide.streaming.views.base import UPDATE_ORDER, LiveView
 
 DISPUTED_FLAGS = TableLayout("disputed_flags", CREATED_PAGES.key, struct_of(user_is_bot=FLAG), UPDATE_ORDER)
 
-_CREATION = CREATED_PAGES.key.names
+_CREATION = CREATED_PAGES.match_key
 
 
 class HourlyRollup(LiveView):
@@ -59,6 +59,7 @@ class HourlyRollup(LiveView):
             if summary.files.last_tag() != tag:
                 summary.add(_count_changes(creations, disputed.read()), tag)
             disputed.upsert(creations.where("is_disputed"))
+        disputed.compact_if_fragmented()
 
 
 class ClosedHours(LiveView):
@@ -104,12 +105,17 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, target: str | None =
 
 def _count_changes(creations: DataFrame, disputed: DataFrame) -> DataFrame:
     """Plus one for each creation's present flag, and minus one for the flag it was counted under."""
+
+    def move(flag: Column, change: int) -> Column:
+        return F.struct(flag.alias("user_is_bot"), F.lit(change).alias("change"))
+
     counted = disputed.select(*_CREATION, F.struct("user_is_bot").alias("counted_as"))
-    leaving = (
-        creations.where(~F.col("is_new"))
-        .join(counted, _CREATION, "left")
-        .select("created_at", "domain", F.coalesce("counted_as", "first_seen_as")["user_is_bot"], F.lit(-1))
+    entering = move(F.col("user_is_bot"), 1)
+    leaving = move(F.coalesce("counted_as", "first_seen_as")["user_is_bot"], -1)
+    moves = F.when(F.col("is_new"), F.array(entering)).otherwise(F.array(entering, leaving))
+    return (
+        creations.join(counted, _CREATION, "left")
+        .select(hour_of("created_at").alias("hour_start"), "domain", F.inline(moves))
+        .groupBy(*GROUP)
+        .agg(F.sum("change").alias("number_of_pages"))
     )
-    entering = creations.select("created_at", "domain", "user_is_bot", F.lit(1).alias("change"))
-    changes = entering.union(leaving).withColumn("hour_start", hour_of("created_at"))
-    return changes.groupBy(*GROUP).agg(F.sum("change").alias("number_of_pages"))
