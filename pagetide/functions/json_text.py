@@ -6,9 +6,11 @@ broken syntax. Here the text is parsed as the only element of an array inside a
 anything missing or left over damages the envelope and shows.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from pagetide.schemas import FLAG, TEXT, struct_of
 
@@ -17,6 +19,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# No text can know this name, so none can pass for valid by closing the envelope itself.
+_END_MARK = secrets.token_hex(8)
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -41,7 +45,7 @@ def with_json(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
         return F.struct(
             F.when(typed["fault"].isNull(), _is_intact(typed)).otherwise(is_valid_untyped).alias("is_json"),
             _is_intact(typed).alias("fits_schema"),
-            F.get(typed["values"], 0).alias("body"),
+            F.get(typed["members"]["values"], 0).alias("body"),
         )
 
     # Filters are not pushed through a generator. Behind a plain projection, every condition on a
@@ -51,10 +55,11 @@ def with_json(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
 
 
 def _parse_in_envelope(text: Column, kind: DataType) -> Column:
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(enveloped, struct_of(values=ArrayType(kind), closed=FLAG, fault=TEXT), _STRICT)
+    enveloped = F.concat(F.lit('{"members":{"values":['), text, F.lit('],"' + _END_MARK + '":null}}'))
+    return F.from_json(enveloped, struct_of(members=MapType(TEXT, ArrayType(kind)), fault=TEXT), _STRICT)
 
 
 def _is_intact(envelope: Column) -> Column:
-    intact = envelope["fault"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)
-    return F.coalesce(intact, F.lit(False))
+    members = envelope["members"]
+    is_whole = (F.size(members) == 2) & F.map_contains_key(members, _END_MARK) & (F.size(members["values"]) == 1)
+    return F.coalesce(envelope["fault"].isNull() & is_whole, F.lit(False))

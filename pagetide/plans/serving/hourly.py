@@ -14,8 +14,12 @@ from pagetide import defaults
 from pagetide.functions.periods import REPORT_SPAN, Period
 from pagetide.functions.times import HOUR, clock_label, day_of, hour_label, hour_of, parse_time
 from pagetide.operators.ordered import sorted_list
+from pagetide.schemas import DATE, TEXT, struct_of
 from pagetide.sources import folders
 from pagetide.sources.data_folder import load_table
+from pagetide.sources.parquet import no_rows
+
+_DOCUMENT = struct_of(value=TEXT, report=TEXT, day=DATE)
 
 
 def counts_per_hour(created_pages: DataFrame, *also_by: str) -> DataFrame:
@@ -142,13 +146,20 @@ def write_response_documents(created_pages: DataFrame, target: str) -> None:
     documents.repartition("report", "day").write.partitionBy("report", "day").text(target)
 
 
+def read_response_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The written documents with their ``report`` and ``hour_start``."""
+    # The text source knows of the two folder columns only if there are such folders.
+    has_documents = any(name.startswith("report=") for name in folders.list_names(spark, path))
+    documents = spark.read.schema(_DOCUMENT).text(path) if has_documents else no_rows(spark, _DOCUMENT)
+    hour_start = parse_time(F.get_json_object("value", "$.time_start"))
+    return documents.select("report", hour_start.alias("hour_start"), F.col("value").alias("response_json"))
+
+
 def hourly_response_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Precompute the JSON entries of both hourly reports for every hour on record."""
     target = target or folders.child(folders.scratch_folder(spark, "responses"), "documents")
     write_response_documents(load_table(spark, data_dir, "created_pages"), target)
-    documents = spark.read.schema("value string, report string, day date").text(target)
-    hour_start = parse_time(F.get_json_object("value", "$.time_start"))
-    return documents.select("report", hour_start.alias("hour_start"), F.col("value").alias("response_json"))
+    return read_response_documents(spark, target)
 
 
 def _created_in(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:

@@ -14,6 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the Python line of every column expression takes longer than many a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let streams and their batches reuse generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -55,8 +58,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, wait for all, and raise the first failure."""
-    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        outcomes = [pool.submit(in_this_job_group(action)) for action in actions]
+        # Each thread gets its own copy of the caller's job properties, so stopping a stream cancels them all.
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for outcome in outcomes:
         outcome.result()

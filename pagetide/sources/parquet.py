@@ -12,7 +12,7 @@ from pagetide.sources import folders
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return spark.range(1).where(F.lit(False)).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -127,7 +127,7 @@ class ProgressMonitor:
             "run_id": stream.runId,
             "checked_at": datetime.now(UTC),
             "state": "failed" if failure else "running" if is_active else "stopped",
-            "error": failure.getMessage() if failure else None,
+            "error": str(failure) if failure else None,
             "batches": len(batches),
             "messages_read": sum(batch.numInputRows for batch in batches),
             "busy_ms": sum(batch.batchDuration for batch in batches),

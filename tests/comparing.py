@@ -1,7 +1,9 @@
 """Comparing results from Spark, DuckDB and plain Python."""
 
+import io
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -14,8 +16,7 @@ STATEMENTS = plain_statements()
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples. Lists and structs become tuples too, and times carry their zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [_frozen(row) for row in zip(*[column.to_pylist() for column in table.columns])]
+    return [_frozen(row) for row in zip(*[column.to_pylist() for column in _as_arrow(result).columns])]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
@@ -37,13 +38,24 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The same columns, types and rows as the query's plain SQL statement gives."""
-    got, wanted = actual.toArrow(), run_sql(STATEMENTS[name], data_dir)
+    got, wanted = _as_arrow(actual), run_sql(STATEMENTS[name], data_dir)
     assert _shape(pa.struct(got.schema)) == _shape(pa.struct(wanted.schema))
     assert_same_rows(got, wanted)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return _frozen(tuple(value.values()))

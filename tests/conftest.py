@@ -6,18 +6,20 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pagetide.operators.skew import MIN_HOT_ROWS_SETTING
+from pagetide.session import RECOMMENDED_SETTINGS, default_settings
+from tests.awkward_data import awkward_tables
+from tests.builders import AS_IF_LARGE, SCHEMAS, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session. Its zone is half an hour off UTC, which no result may depend on."""
+    """A local session. Its zone is five and a half hours off UTC, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .appName("pagetide-tests")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
@@ -25,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -36,9 +38,20 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture
-def eager_splitting(spark) -> Iterator[None]:
-    """Split every key that holds more than one task's share, however few rows that is."""
-    spark.conf.set(MIN_HOT_ROWS_SETTING, "1")
-    yield
-    spark.conf.unset(MIN_HOT_ROWS_SETTING)
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A small data folder full of nulls, ties, repeats, hot keys and broken messages."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["as_small", "as_if_large"])
+def at_any_size(spark, request) -> Iterator[None]:
+    """Run a test twice: with the plans for small data, and with those for large and lopsided data."""
+    with default_settings(spark, request.param):
+        yield

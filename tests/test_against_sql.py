@@ -1,11 +1,49 @@
-"""Every query with an exactly fixed result equals its plain SQL statement on recorded traffic."""
+"""Every query on recorded, awkward and empty tables, against its plain SQL statement if it has one."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from pagetide.catalog import QUERIES
-from tests.comparing import STATEMENTS, assert_matches_sql
+from tests.builders import AS_IF_LARGE
+from tests.comparing import STATEMENTS, assert_matches_sql, plan_of
+
+_ALL_WITH_ALL = ("CartesianProduct", "BroadcastNestedLoopJoin")
+_PYTHON_ROW_BY_ROW = "BatchEvalPython"
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, awkward_dir) -> Iterator[dict[str, Future]]:
+    """The plan and rows of each selected query. Small queries mostly wait, so several run at once."""
+
+    def run(name: str) -> tuple[str, pa.Table]:
+        session = spark.newSession()
+        for setting, value in (AS_IF_LARGE if data_dir == awkward_dir else {}).items():
+            session.conf.set(setting, value)
+        result = QUERIES[name](session, data_dir)
+        return plan_of(result), result.toArrow()
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in QUERIES if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(outcomes, data_dir, empty_dir, name):
+    plan, rows = outcomes[name].result()
+    assert rows.num_rows or data_dir == empty_dir
+    assert not [operator for operator in (*_ALL_WITH_ALL, _PYTHON_ROW_BY_ROW) if operator in plan]
+    if name in STATEMENTS:
+        assert_matches_sql(rows, name, data_dir)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+def test_every_statement_belongs_to_a_query():
+    assert set(STATEMENTS) <= set(QUERIES)
