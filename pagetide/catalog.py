@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pagetide.maintenance import changes, hourly_summary, indexes, repairs, upserts
 from pagetide.models import bots, forecast, outliers, segments
 from pagetide.plans.activity import content, creators, domains, rolling, sketches
-from pagetide.plans.audits import feed, schema_drift, tables, topics
+from pagetide.plans.audits import feed, flags, requests, schema_drift, tables, topics
 from pagetide.plans.serving import bulk, hourly, lookups, users
 from pagetide.streaming import ingest, monitor, raw_events, restart_drill
 from pagetide.streaming.views import creators as creator_views
@@ -68,6 +68,7 @@ SECTIONS: dict[str, list[Query]] = {
     ],
     "Live views": [
         hour_views.stream_hourly_rollup,
+        hour_views.stream_hourly_report,
         hour_views.stream_closed_hours,
         replays.stream_drop_replays,
         domain_views.stream_domain_totals,
@@ -80,11 +81,15 @@ SECTIONS: dict[str, list[Query]] = {
         tables.serving_table_drift,
         tables.ambiguous_page_ids,
         tables.page_creation_history,
+        tables.domain_spelling_variants,
         feed.feed_missed_offsets,
         feed.feed_connection_health,
         topics.topic_redelivery_rates,
         topics.ingest_lag_by_hour,
+        topics.hourly_report_revisions,
         schema_drift.event_schema_drift,
+        flags.bot_flag_conflicts,
+        requests.lookup_hit_rates,
     ],
     "Activity": [
         rolling.rolling_top_users,

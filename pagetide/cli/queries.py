@@ -13,6 +13,7 @@ from pagetide.streaming.monitor import ProgressMonitor
 
 # How to read a parameter of each type. All others are text.
 _READERS = {datetime: moment, date: date.fromisoformat, int: int, float: float}
+_HELP = {"target": "a folder in which to keep what the query writes; default: scratch space"}
 
 
 def add_commands(commands) -> None:
@@ -27,7 +28,7 @@ def add_commands(commands) -> None:
                 f"--{parameter.name.replace('_', '-')}",
                 type=_READERS.get(parameter.annotation, str),
                 default=parameter.default,
-                help="a folder in which to keep what it writes" if parameter.name == "target" else "default: %(default)s",
+                help=_HELP.get(parameter.name, "default: %(default)s"),
             )
 
     view = _with_output(add_command(commands, "read-view", _read_view))

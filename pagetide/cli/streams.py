@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.catalog import LIVE_VIEWS
 from pagetide.cli.arguments import TOPIC, add_command, add_options
-from pagetide.decoding.records import decode_records
 from pagetide.sources.feed import stream_feed_table, stream_feed_text
 from pagetide.sources.serving import ServingTables
 from pagetide.sources.topics import Topic, open_topic
@@ -77,7 +76,7 @@ def _live_view(spark: SparkSession, arguments: Namespace) -> None:
     view = LIVE_VIEWS[arguments.view](spark, arguments.target)
     if arguments.baseline:
         view.take_baseline(arguments.baseline)
-    _follow_topic(spark, arguments, lambda runner, messages: view.start(runner, decode_records(messages)))
+    _follow_topic(spark, arguments, view.follow)
 
 
 def _follow_topic(

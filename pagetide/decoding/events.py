@@ -58,11 +58,6 @@ def full_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def json_objects(messages: DataFrame) -> DataFrame:
-    """The messages that are valid JSON objects, unchanged."""
-    return _parse(messages, struct_of()).where(F.col("body").isNotNull()).select(MESSAGE.names)
-
-
 def non_objects(messages: DataFrame) -> DataFrame:
     """The messages that are not valid JSON objects, unchanged, with the ``reason``."""
     judged = _parse(messages, struct_of()).where(F.col("body").isNull())

@@ -1,35 +1,36 @@
 """Records: the flat JSON messages of the processed topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_text import utf8_text, with_json
+from pagetide.functions.json_text import parse_flag, utf8_text, with_json
 from pagetide.functions.times import parse_time
 from pagetide.schemas import MESSAGE, RECORD, TEXT, struct_of
 from pagetide.sources.data_folder import processed_topic
 
-_RECORD_AS_TEXT = struct_of(**dict.fromkeys(RECORD.names, TEXT))
+ALL_FIELDS = tuple(RECORD.names)
+
+_PARSERS = {"created_at": parse_time, "user_is_bot": parse_flag}
 
 
-def decode_records(messages: DataFrame) -> DataFrame:
-    """One row per message, with the typed fields of ``schemas.RECORD`` and ``is_object``.
+def decode_records(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """One row per message, with ``is_object`` and the typed ``fields`` of ``schemas.RECORD``.
 
     Every field is read as text first, so ``9`` and ``"9"`` are the same id. Whatever cannot be read
-    is null, and a message that is not a JSON object has only nulls.
+    is null, and a message that is not a JSON object has only nulls. Spark cannot tell the parser
+    which fields go unused later, so name only those that are needed.
     """
-    fields = {name: F.col("body")[name] for name in RECORD.names}
-    flag = fields["user_is_bot"]
-    fields.update(
-        created_at=parse_time(fields["created_at"]),
-        user_is_bot=F.when(flag.isin("true", "false"), flag == "true"),
-    )
-    return with_json(messages, utf8_text("msg_value"), _RECORD_AS_TEXT).select(
-        *MESSAGE.names,
-        F.col("body").isNotNull().alias("is_object"),
-        *[field.alias(name) for name, field in fields.items()],
-    )
-
-
-def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+
+    def typed(name: str) -> Column:
+        text = F.col("body")[name]
+        return (_PARSERS[name](text) if name in _PARSERS else text).alias(name)
+
+    parsed = with_json(messages, utf8_text("msg_value"), struct_of(**dict.fromkeys(fields, TEXT)))
+    return parsed.select(*MESSAGE.names, F.col("body").isNotNull().alias("is_object"), *map(typed, fields))
+
+
+def load_records(spark: SparkSession, data_dir: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """All records that the processed topic of a data folder retains."""
-    return decode_records(processed_topic(spark, data_dir).read(spark))
+    return decode_records(processed_topic(spark, data_dir).read(spark), fields)

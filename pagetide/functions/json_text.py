@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
-from pagetide.schemas import FLAG, TEXT, struct_of
+from pagetide.schemas import TEXT, struct_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -28,6 +28,11 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(value)
 
 
+def parse_flag(text: Column) -> Column:
+    """Exactly ``true`` or ``false`` as a boolean; null for anything else."""
+    return F.when(text.isin("true", "false"), text == "true")
+
+
 def with_json(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
     """Parse ``text`` once and add three columns:
 
@@ -61,5 +66,5 @@ def _parse_in_envelope(text: Column, kind: DataType) -> Column:
 
 def _is_intact(envelope: Column) -> Column:
     members = envelope["members"]
-    is_whole = (F.size(members) == 2) & F.map_contains_key(members, _END_MARK) & (F.size(members["values"]) == 1)
+    is_whole = (F.size(members) == 2) & (F.size(members["values"]) == 1) & (F.get(F.map_keys(members), 1) == _END_MARK)
     return F.coalesce(envelope["fault"].isNull() & is_whole, F.lit(False))

@@ -46,14 +46,14 @@ class Period:
         """The report window in whole clock hours: at 19:32 it is 12:00 to 18:00."""
         return cls.look_back(as_utc(now).replace(minute=0, second=0, microsecond=0))
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        """The rows created in the period. Of a table divided by day, other days are not read."""
-        created_at = F.col("created_at")
-        before_end = created_at <= self.end if self.includes_end else created_at < self.end
+    def select(self, rows: DataFrame, time_column: str = "created_at") -> DataFrame:
+        """The rows whose time lies in the period. Of a table divided by day, other days are not read."""
+        moment = F.col(time_column)
+        before_end = moment <= self.end if self.includes_end else moment < self.end
         if DAY_COLUMN in rows.columns:
             last_instant = self.end if self.includes_end else self.end - datetime.resolution
             rows = rows.where(F.col(DAY_COLUMN).between(self.start.date(), last_instant.date()))
-        return rows.where((created_at >= self.start) & before_end)
+        return rows.where((moment >= self.start) & before_end)
 
 
 def report_hours_covering(hour_start: Column) -> Column:

@@ -39,4 +39,5 @@ def page_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
 
 def page_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates that the processed topic makes to the table of current pages."""
-    return page_changes(load_table(spark, data_dir, "domain_pages"), load_records(spark, data_dir))
+    stored = load_table(spark, data_dir, "domain_pages")
+    return page_changes(stored, load_records(spark, data_dir, DOMAIN_PAGES.columns))

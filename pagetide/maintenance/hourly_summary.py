@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.decoding.records import load_records
-from pagetide.functions.periods import DAY_COLUMN
+from pagetide.functions.periods import DAY_COLUMN, Period
 from pagetide.functions.times import day_of
 from pagetide.operators.latest import supersede
 from pagetide.plans.serving.hourly import counts_per_hour
@@ -28,6 +28,10 @@ class HourlySummary:
         """The groups that have pages."""
         return self.files.read().drop(DAY_COLUMN)
 
+    def read_whole_hours(self, period: Period) -> DataFrame:
+        """The groups of the hours that begin in the period. Other days are not read."""
+        return period.select(self.files.read(), "hour_start").drop(DAY_COLUMN)
+
     def recount(self, created_pages: DataFrame) -> None:
         """Write the summary from scratch."""
         self.files.replace(_with_day(counts_per_hour(created_pages, "user_is_bot")))
@@ -38,7 +42,7 @@ class HourlySummary:
         Groups that fall to zero are removed. ``differences`` is read twice.
         """
         differences = _with_day(differences.select(*GROUP, "number_of_pages"))
-        days = _days_of(differences)
+        days = self.files.partitions_of(differences)
         if not days:
             return
         merged = (
@@ -51,7 +55,7 @@ class HourlySummary:
         if self.files.is_fragmented():
             self.files.replace(merged, tag)
         else:
-            self.files.replace_partitions(merged.where(F.col(DAY_COLUMN).isin(days)), days, tag)
+            self.files.replace_partitions(merged, days, tag)
 
     def refresh(self, created_pages: DataFrame, records: DataFrame) -> DataFrame:
         """Bring the summary in line with the creations plus the records; return the changed groups.
@@ -60,12 +64,11 @@ class HourlySummary:
         summary itself, so applying the same records a second time finds nothing to change.
         """
         writes = materialize(CREATED_PAGES.latest_writes(records).select(CREATED_PAGES.columns), "creations")
-        days = _days_of(writes.withColumn(DAY_COLUMN, day_of("created_at")))
-        day = F.col(DAY_COLUMN) if DAY_COLUMN in created_pages.columns else day_of("created_at")
-        stored = created_pages.where(day.isin(days)).select(CREATED_PAGES.columns)
+        is_concerned = self.files.in_partitions(self.files.partitions_of(_with_day(writes, "created_at")))
+        stored = _with_day(created_pages, "created_at").where(is_concerned).select(CREATED_PAGES.columns)
 
         count, zero = F.col("number_of_pages"), F.lit(0)
-        before = self.files.read().where(F.col(DAY_COLUMN).isin(days)).select(*GROUP, count, zero)
+        before = self.files.read().where(is_concerned).select(*GROUP, count, zero)
         after = counts_per_hour(supersede(stored, writes, CREATED_PAGES.match_key), "user_is_bot")
         compared = (
             before.union(after.select(*GROUP, zero, count))
@@ -85,12 +88,8 @@ def refresh_hourly_counts(spark: SparkSession, data_dir: str, target: str | None
     summary = HourlySummary(spark, target or scratch_folder(spark, "hourly-summary"))
     if not summary.files.exists():
         summary.recount(created_pages)
-    return summary.refresh(created_pages, load_records(spark, data_dir))
-
-
-def _with_day(counts: DataFrame) -> DataFrame:
-    return counts.withColumn(DAY_COLUMN, day_of("hour_start"))
+    return summary.refresh(created_pages, load_records(spark, data_dir, CREATED_PAGES.columns))
 
 
-def _days_of(rows: DataFrame) -> list:
-    return [row[DAY_COLUMN] for row in rows.select(DAY_COLUMN).distinct().collect()]
+def _with_day(rows: DataFrame, time: str = "hour_start") -> DataFrame:
+    return rows if DAY_COLUMN in rows.columns else rows.withColumn(DAY_COLUMN, day_of(time))

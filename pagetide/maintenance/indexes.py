@@ -49,10 +49,8 @@ class PageIndex:
         """
         changes = self._with_bucket(changes.where(F.col("index_name") == self.column))
         removed = changes.where(F.col("index_action") == "remove")
-        buckets = [row.bucket for row in removed.select("bucket").distinct().collect()]
-        if buckets:
-            entries = self.files.read().where(F.col("bucket").isin(buckets))
-            self.files.replace_partitions(entries.join(removed, _ENTRY, "left_anti"), buckets)
+        if buckets := self.files.partitions_of(removed):
+            self.files.replace_partitions(self.files.read().join(removed, _ENTRY, "left_anti"), buckets)
         self.files.append(changes.where(F.col("index_action") == "add"))
         if self.files.is_fragmented():
             self.files.replace(self.read())
@@ -76,7 +74,7 @@ class PageIndex:
 def index_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The entries to ``add`` to and ``remove`` from both indexes, net, once the records are upserted."""
     indexed = F.struct(*DOMAIN_PAGES.lookup_columns)
-    written = DOMAIN_PAGES.writes(records).groupBy(*DOMAIN_PAGES.match_key)
+    written = records.dropna(subset=_PAGE).groupBy(*DOMAIN_PAGES.match_key)
     after = written.agg(F.max_by(indexed, F.struct(*DOMAIN_PAGES.order.names)).alias("add"))
     pages = after.join(stored.select(*_PAGE, indexed.alias("remove")), DOMAIN_PAGES.match_key, "left")
 
@@ -97,7 +95,8 @@ def maintain_page_indexes(
     """Index the stored pages, apply what the processed topic changes, and return those changes."""
     target = target or scratch_folder(spark, "indexes")
     stored = load_table(spark, data_dir, "domain_pages")
-    changes = materialize(index_changes(stored, load_records(spark, data_dir)), "index-changes")
+    records = load_records(spark, data_dir, [*_PAGE, "user_id"])
+    changes = materialize(index_changes(stored, records), "index-changes")
 
     def maintain(column: str) -> None:
         index = PageIndex(spark, target, column, buckets)

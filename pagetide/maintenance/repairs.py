@@ -23,7 +23,7 @@ def compact_page_log(
     ``origin`` tells which of the two a row comes from. Nothing else depends on where the cut lies.
     """
     table = KeyedTable(spark, target or scratch_folder(spark, "page-log"), DOMAIN_PAGES)
-    table.upsert(load_records(spark, data_dir))
+    table.upsert(load_records(spark, data_dir, DOMAIN_PAGES.columns))
     table.compact(keep_in_log=F.col("msg_time") >= as_utc(before))
     return table.read_detailed().select(*DOMAIN_PAGES.columns, "msg_time", "origin")
 
@@ -40,7 +40,7 @@ def backfill_one_day(
     if not table.files.exists():
         table.load(stored)
     before = table.read_detailed().withColumn("is_repaired", F.lit(False))
-    table.repair_day(day, load_records(spark, data_dir))
+    table.repair_day(day, load_records(spark, data_dir, CREATED_PAGES.columns))
     after = table.read_detailed().withColumn("is_repaired", F.lit(True))
 
     is_repaired = F.col("is_repaired")

@@ -1,7 +1,5 @@
 """Building serving tables in one batch: from an export plus a topic, or from the raw topic alone."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.decoding.events import event_records
@@ -9,7 +7,7 @@ from pagetide.decoding.records import load_records
 from pagetide.sources.data_folder import input_topic, load_table
 from pagetide.sources.folders import scratch_folder
 from pagetide.sources.keyed import KeyedTable
-from pagetide.sources.serving import ServingTables
+from pagetide.sources.serving import SERVING_LAYOUTS, ServingTables
 
 
 def merge_table(name: str, stored: DataFrame, records: DataFrame, target: str) -> KeyedTable:
@@ -19,7 +17,7 @@ def merge_table(name: str, stored: DataFrame, records: DataFrame, target: str) -
     the quarantine. Merging the same records into the result gives the same table again.
     """
     tables = ServingTables(stored.sparkSession, target, [name])
-    tables.write(records, partial(KeyedTable.rebuild, stored=stored))
+    tables.rebuild(records, {name: stored})
     return tables[name]
 
 
@@ -54,10 +52,10 @@ def rebuild_tables_from_input(spark: SparkSession, data_dir: str, target: str |
 def serving_dead_letters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write down which processed messages each serving table rejects, and which key columns they lack."""
     tables = ServingTables(spark, target or scratch_folder(spark, "rejects"))
-    tables.quarantine(load_records(spark, data_dir))
+    tables.quarantine(load_records(spark, data_dir, ["domain", "user_id", "page_id", "created_at"]))
     return tables.rejected.read().drop("msg_value")
 
 
 def _merge_topic(spark: SparkSession, data_dir: str, name: str, target: str | None) -> DataFrame:
-    stored, records = load_table(spark, data_dir, name), load_records(spark, data_dir)
+    stored, records = load_table(spark, data_dir, name), load_records(spark, data_dir, SERVING_LAYOUTS[name].columns)
     return merge_table(name, stored, records, target or scratch_folder(spark, "merged")).read()

@@ -100,6 +100,7 @@ def quality(predictions: DataFrame) -> DataFrame:
         .groupBy(F.floor(F.col("bot_probability") * _SCORE_BINS).alias("bin"), flagged)
         .agg(F.count_if("actual_bot").alias("bots"), F.count_if(~F.col("actual_bot")).alias("people"))
     )
+    # This window holds one row per bin, however many events there are.
     ranked = bins.withColumn("people_below", F.sum(people).over(Window.orderBy("bin")) - people / 2)
     caught = F.sum(F.when(flagged, bots).otherwise(0))
     return ranked.agg(

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetide import defaults
 from pagetide.functions.periods import Period
-from pagetide.functions.times import HOUR, day_of
+from pagetide.functions.times import HOUR, day_of, hour_of_day
 from pagetide.models.features import clock_angle
 from pagetide.plans.serving.hourly import counts_per_hour
 from pagetide.sources.data_folder import load_table
@@ -20,24 +20,27 @@ _EVEN_TRUST_HOURS = 20
 def forecast_day(hourly_counts: DataFrame, day: date) -> DataFrame:
     """``forecast_pages`` for each hour of ``day`` and each domain that was active before it.
 
-    A forecast is the domain's mean per hour, over the days on which any domain has pages, times a daily
-    wave. The wave is the first harmonic of the domain's activity around the clock, drawn towards that of
-    all domains where the domain has little history. One harmonic catches a site's time zone and is too
-    smooth to repeat yesterday's bot bursts.
+    A forecast lies between a smooth daily wave and the domain's plain mean for that hour of the day. It
+    moves towards the means only as far as they depart from the wave by more than their day-to-day noise
+    explains (James-Stein shrinkage). A bot's fixed schedule is thus learned, and a chance burst is not.
+    Means are taken over the days on which any domain has pages.
     """
     period = Period.of_day(day)
     history = hourly_counts.where(F.col("hour_start") < period.start)
-    pages, angle = F.col("number_of_pages"), clock_angle("hour_start")
-    harmonics = [(2 * F.sum(pages * wave(angle)) / F.sum(pages)) for wave in (F.cos, F.sin)]
-    days, *common = history.agg(F.count_distinct(day_of("hour_start")), *harmonics).first()
+    days, *common_rhythm = history.agg(F.count_distinct(day_of("hour_start")), *_first_harmonic()).first()
 
-    trust = F.count("*") / (F.count("*") + _EVEN_TRUST_HOURS)
-    cos, sin = [trust * own + (1 - trust) * (shared or 0.0) for own, shared in zip(harmonics, common)]
-    fitted = history.groupBy("domain").agg((F.sum(pages) / (24 * days)).alias("level"), cos.alias("cos"), sin.alias("sin"))
-    hours = F.explode(F.sequence(F.lit(period.start), F.lit(period.end - HOUR), F.lit(HOUR)))
-    return fitted.withColumn("hour_start", hours).select(
-        "domain", "hour_start", (F.col("level") * _wave(angle)).alias("forecast_pages")
+    pages, hour = F.col("number_of_pages"), hour_of_day("hour_start").alias("hour")
+    usual = history.groupBy("domain", hour).agg(
+        (F.sum(pages) / days).alias("mean"), (F.sum(pages**2) / days).alias("mean_square")
     )
+    waves = _daily_waves(history, period, days, common_rhythm).select("*", hour)
+    both = waves.join(usual, ["domain", "hour"], "left").fillna(0.0, ["mean", "mean_square"])
+
+    whole_day = Window.partitionBy("domain")
+    departure = F.col("mean") - F.col("wave")
+    noise = F.try_divide(F.sum(F.col("mean_square") - F.col("mean") ** 2).over(whole_day), F.lit(days - 1))
+    trust = _not_negative(1 - F.try_divide(noise, F.sum(departure**2).over(whole_day)))
+    return both.select("domain", "hour_start", _not_negative(F.col("wave") + trust * departure).alias("forecast_pages"))
 
 
 def forecast_hourly_pages(spark: SparkSession, data_dir: str, day: date = defaults.FORECAST_DAY) -> DataFrame:
@@ -48,7 +51,29 @@ def forecast_hourly_pages(spark: SparkSession, data_dir: str, day: date = defaul
     return compared.select("domain", "hour_start", "forecast_pages", actual)
 
 
-def _wave(angle: Column) -> Column:
-    """A factor with a daily mean of 1, flattened as far as needed to stay above 0."""
+def _daily_waves(history: DataFrame, period: Period, days: int, common_rhythm: list[float | None]) -> DataFrame:
+    """Each domain's mean per hour, modulated by the first harmonic of its activity around the clock.
+
+    One harmonic catches a site's time zone. With little history it is drawn towards that of all domains.
+    """
+    trust = F.count("*") / (F.count("*") + _EVEN_TRUST_HOURS)
+    cos, sin = [trust * own + (1 - trust) * (common or 0.0) for own, common in zip(_first_harmonic(), common_rhythm)]
+    level = F.sum("number_of_pages") / (24 * days)
+    fitted = history.groupBy("domain").agg(level.alias("level"), cos.alias("cos"), sin.alias("sin"))
+
+    angle = clock_angle("hour_start")
     swing = F.col("cos") * F.cos(angle) + F.col("sin") * F.sin(angle)
-    return F.greatest(1 + swing / F.greatest(F.hypot("cos", "sin"), F.lit(1.0)), F.lit(0.0))
+    # The swing is flattened as far as needed to keep the wave above zero.
+    wave = F.col("level") * (1 + swing / F.greatest(F.hypot("cos", "sin"), F.lit(1.0)))
+    hours = F.explode(F.sequence(F.lit(period.start), F.lit(period.end - HOUR), F.lit(HOUR)))
+    return fitted.withColumn("hour_start", hours).select("domain", "hour_start", wave.alias("wave"))
+
+
+def _first_harmonic() -> list[Column]:
+    pages, angle = F.col("number_of_pages"), clock_angle("hour_start")
+    return [2 * F.sum(pages * part(angle)) / F.sum(pages) for part in (F.cos, F.sin)]
+
+
+def _not_negative(value: Column) -> Column:
+    """Zero where the value is negative or null."""
+    return F.greatest(value, F.lit(0.0))

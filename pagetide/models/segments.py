@@ -45,7 +45,8 @@ class Segmentation:
 
         examples = points.select(array_to_vector("point").alias("features"), "count")
         for seed in range(_ATTEMPTS):
-            model = KMeans(k=segments, weightCol="count", seed=seed, initSteps=2 + seed, maxIter=50, tol=0.01).fit(examples)
+            k_means = KMeans(k=segments, weightCol="count", seed=seed, initSteps=2 + seed, maxIter=50, tol=0.01)
+            model = k_means.fit(examples)
             if sum(size > 0 for size in model.summary.clusterSizes) == segments:
                 break
         return cls(means, factors, sorted(centre.tolist() for centre in model.clusterCenters()))

@@ -120,6 +120,9 @@ def _slice_hot_groups(
         hot = HotKeys.of(rows, keys)
     if not hot:
         return rows, None
-    ranges = rows.where(hot.is_hot).repartitionByRange(sum(hot.pieces.values()), *keys, *order)
+    slice_count = sum(hot.pieces.values())
+    ranges = rows.where(hot.is_hot).repartitionByRange(slice_count, *keys, *order)
     # Range bounds come from a sample. Writing the slices fixes them for every later reader.
-    return rows.where(~hot.is_hot), materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    # A hot group compresses well. Without a stated count, adaptive execution would merge its slices again.
+    return rows.where(~hot.is_hot), sliced.repartitionById(slice_count, _SLICE)

@@ -60,3 +60,14 @@ def page_creation_history(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("group_size") - F.col("position") + 1).cast("int").alias("recency"),
         F.col("previous.created_at").alias("previous_created_at"),
     )
+
+
+def domain_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains that differ from a more common one only in case or outer spaces, and so split its counts."""
+    counts = load_table(spark, data_dir, "domain_pages").groupBy("domain").agg(F.count("*").alias("number_of_pages"))
+    spellings = counts.withColumn("plain", F.lower(F.trim("domain")))
+    usual = spellings.groupBy("plain").agg(
+        F.min_by("domain", F.struct(-F.col("number_of_pages"), "domain")).alias("usual_spelling"),
+        F.sum("number_of_pages").alias("pages_in_any_spelling"),
+    )
+    return spellings.join(usual, "plain").where(F.col("domain") != F.col("usual_spelling")).drop("plain")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from pagetide.decoding.records import load_records
 from pagetide.functions.periods import REPORT_DELAY
-from pagetide.functions.times import day_of, hour_of
+from pagetide.functions.times import HOUR, day_of, hour_of
 from pagetide.operators.ordered import in_order
 from pagetide.operators.repeats import summarise_with_repeats
 from pagetide.schemas import ARRIVAL
 from pagetide.sources.data_folder import input_topic, processed_topic
 from pagetide.sources.folders import materialize
+from pagetide.sources.serving import CREATED_PAGES
 
 
 def topic_redelivery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def ingest_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lag, records = F.col("lag_ms"), F.col("records")
     histogram = (
-        load_records(spark, data_dir)
+        load_records(spark, data_dir, ["created_at"])
         .dropna(subset="created_at")
         .groupBy(
             hour_of("msg_time").alias("arrival_hour"),
@@ -68,3 +69,25 @@ def ingest_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(lag > REPORT_DELAY.total_seconds() * 1000, records).otherwise(0)).alias("late_records"),
         F.sum(F.when(lag < 0, records).otherwise(0)).alias("early_records"),
     )
+
+
+def hourly_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each hour was when it first appeared whole in a report, and when its count last rose.
+
+    A creation counts from its first message, so unlike the lag audit this is not misled by redeliveries.
+    """
+    creation = CREATED_PAGES.key.names
+    first_reported_at = hour_of("created_at") + HOUR + REPORT_DELAY
+    return (
+        load_records(spark, data_dir, creation)
+        .dropna(subset=creation)
+        .groupBy(creation)
+        .agg(F.min("msg_time").alias("known_at"))
+        .groupBy(hour_of("created_at").alias("hour_start"))
+        .agg(
+            F.count_if(F.col("known_at") <= first_reported_at).alias("first_reported_pages"),
+            F.count("*").alias("final_pages"),
+            F.max("known_at").alias("settled_at"),
+        )
+        .withColumn("completeness", F.col("first_reported_pages") / F.col("final_pages"))
+    )

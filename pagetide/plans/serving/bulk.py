@@ -71,12 +71,13 @@ def domain_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     Stored pages count from the outset, others from their first message. Additions and lookups go on
     one timeline per domain, and a running total answers all lookups without a join.
     """
-    stored = load_table(spark, data_dir, "domain_pages").select("domain", "page_id")
-    streamed = DOMAIN_PAGES.writes(load_records(spark, data_dir)).select("domain", "page_id", "msg_time")
+    page = DOMAIN_PAGES.key.names
+    stored = load_table(spark, data_dir, "domain_pages").select(page)
+    streamed = load_records(spark, data_dir, page).dropna(subset=page).select(*page, "msg_time")
     is_stored = F.bool_or(F.col("msg_time").isNull())
     additions = (
         stored.unionByName(streamed, allowMissingColumns=True)
-        .groupBy("domain", "page_id")
+        .groupBy(page)
         .agg(F.when(~is_stored, F.min("msg_time")).alias("moment"))
         .groupBy("domain", "moment")
         .agg(F.count("*").alias("added"))

@@ -52,6 +52,13 @@ def bot_report(counts: DataFrame) -> DataFrame:
     )
 
 
+def whole_hour_report(counts: DataFrame) -> DataFrame:
+    """Hourly counts, by bot flag or not, as one row per hour with ``statistics`` on all its pages."""
+    totals = counts.groupBy("hour_start", "domain").agg(F.sum("number_of_pages").alias("number_of_pages"))
+    labels = {"time_start": clock_label("hour_start"), "time_end": clock_label(F.col("hour_start") + HOUR)}
+    return _nest(totals.withColumns(labels), "number_of_pages")
+
+
 def nest_non_bot_report(report: DataFrame) -> DataFrame:
     """One row per hour, with ``statistics`` as a list of ``{domain: count}``."""
     nested = _nest(report, "number_of_pages")
@@ -110,13 +117,7 @@ def hourly_bot_response(
 
 def whole_hour_domain_counts(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
     """All pages, by bots or not, per domain for each of six whole hours, nested by hour."""
-    report = counts_per_hour(_created_in(spark, data_dir, Period.whole_hours_back(now))).select(
-        clock_label("hour_start").alias("time_start"),
-        clock_label(F.col("hour_start") + HOUR).alias("time_end"),
-        "domain",
-        "number_of_pages",
-    )
-    return _nest(report, "number_of_pages")
+    return whole_hour_report(counts_per_hour(_created_in(spark, data_dir, Period.whole_hours_back(now))))
 
 
 def whole_window_bot_counts(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:

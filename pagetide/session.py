@@ -56,10 +56,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions side by side, wait for all, and raise the first failure."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side. Once all have ended, give their results or the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
         # Each thread gets its own copy of the caller's job properties, so stopping a stream cancels them all.
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

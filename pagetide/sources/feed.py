@@ -1,16 +1,17 @@
 """Captures of the server-sent event feed, read as a stream of ``schemas.FEED_LINE`` rows."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.schemas import FEED_LINE
+from pagetide.schemas import FEED_LINE, LONG
 from pagetide.sources.parquet import stream_parquet
 
-# The protocol ends a line with any of these.
-_LINE_BREAK = r"\r\n|\n|\r"
-_LINE_NUMBER_BITS = 31
+# A line id holds a file's number and a position in that file, of up to a terabyte.
+_IDS_PER_FILE = 10**12
 
 
 def stream_feed_table(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -21,21 +22,34 @@ def stream_feed_table(spark: SparkSession, path: str, options: Mapping[str, str]
 def stream_feed_text(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Follow a capture that is kept as numbered text files, such as ``feed-000017.txt``.
 
-    Each file counts as one connection, received when the file was last written. The first number in
-    its name and a line's position in it give the line id. A task reads a file whole, so the recorder
-    should start a new one every hundred megabytes or so.
+    Each file counts as one connection, received when the file was last written. Line ids rise with the
+    first number in the file's name, and then with the line. A large file is read by many tasks, and
+    its ids have gaps where it was split.
     """
-    files = spark.readStream.options(**(options or {})).text(folder, wholetext=True)
     name = F.col("_metadata.file_name")
-    number = F.coalesce(
-        F.regexp_substr(name, F.lit(r"\d+")).try_cast("int").cast("bigint"),
-        F.raise_error(F.concat(F.lit("A capture file needs a 32-bit number in its name: "), name)),
+    number = F.regexp_substr(name, F.lit(r"\d+")).try_cast(LONG)
+    file_start = F.coalesce(
+        F.try_multiply(number, F.lit(_IDS_PER_FILE)),
+        F.raise_error(F.concat(F.lit("A capture file needs a number below 9 million in its name: "), name)),
     )
-    text = F.regexp_replace("value", rf"(?:{_LINE_BREAK})\z", "")
-    lines = files.select(
+    lines = spark.readStream.options(**(options or {})).text(folder).select(
+        (file_start + F.col("_metadata.file_block_start")).alias("split_start"),
         number.alias("connection_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(F.split(text, _LINE_BREAK)).alias("position", "line_text"),
+        F.col("value").alias("line_text"),
     )
-    line_id = F.shiftleft("connection_id", _LINE_NUMBER_BITS) + F.col("position")
-    return lines.withColumn("line_id", line_id).select(FEED_LINE.names)
+    return lines.withColumn("line_id", _count_up_from(F.col("split_start"))).select(FEED_LINE.names)
+
+
+def _count_up_from(split_start: Column) -> Column:
+    """Number the lines of each split as they are read. A split has fewer lines than bytes."""
+
+    @F.pandas_udf(LONG)
+    def line_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        numbered = Counter()
+        for starts in batches:
+            yield starts + starts.map(numbered) + starts.groupby(starts).cumcount()
+            numbered.update(starts.value_counts().to_dict())
+
+    # This keeps filters from being moved ahead of the count.
+    return line_ids.asNondeterministic()(split_start)

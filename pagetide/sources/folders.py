@@ -39,6 +39,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file without content, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that all executors can reach. It goes when the application ends."""
     folder = child(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")

@@ -5,6 +5,7 @@ carries its place in the order of writes, and reading keeps the latest per key.
 safe to repeat and to apply in any order. Compaction does the readers' work once, for all of them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -98,10 +99,15 @@ class KeyedTable:
 
     def rebuild(self, records: DataFrame, stored: DataFrame | None = None) -> None:
         """Replace the table by the records, applied over ``stored`` rows that precede them all."""
+        publish = self.prepare_rebuild(records, stored)
+        publish()
+
+    def prepare_rebuild(self, records: DataFrame, stored: DataFrame | None = None) -> Callable[[], None]:
+        """Write the rebuilt table unseen, and return the step that puts it in place."""
         rows = self.layout.latest_writes(records)
         if stored is not None:
             rows = supersede(self._before_any_write(stored), rows, self.layout.match_key)
-        self.files.replace(self._with_day(rows))
+        return self.files.prepare_replacement(self._with_day(rows))
 
     def load(self, stored: DataFrame) -> None:
         """Replace the table by an export with one row per key. Any later write wins over these."""
@@ -111,8 +117,7 @@ class KeyedTable:
         """Upsert the records created on ``day`` and rewrite that day alone."""
         files = self.files.pinned()
         rows = files.read().unionByName(self._with_day(self.layout.writes(records)))
-        repaired = latest_by_key(rows.where(F.col(DAY_COLUMN) == day), self._key, self.layout.order.names)
-        files.replace_partitions(repaired, [day])
+        files.replace_partitions(latest_by_key(rows, self._key, self.layout.order.names), [day.isoformat()])
 
     def compact(self, keep_in_log: Column | None = None) -> None:
         """Fold the log into the snapshot, except for the writes that match ``keep_in_log``.
@@ -126,8 +131,7 @@ class KeyedTable:
         if keep_in_log is not None:
             fresh_log, log = log.where(keep_in_log), log.where(~keep_in_log.eqNullSafe(True))
         if self.layout.by_day:
-            days = [row[DAY_COLUMN] for row in log.select(DAY_COLUMN).distinct().collect()]
-            snapshot = snapshot.where(F.col(DAY_COLUMN).isin(days))
+            snapshot = snapshot.where(files.in_partitions(files.partitions_of(log)))
         files.replace_log(overlay(snapshot, log, self._key, self.layout.order.names), fresh_log)
 
     def compact_if_fragmented(self) -> None:

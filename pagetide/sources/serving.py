@@ -3,7 +3,7 @@
 Every record is written three times, keyed for a different question, so that no report needs a join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,25 +64,24 @@ class ServingTables:
 
     def upsert(self, records: DataFrame) -> None:
         """Upsert the records into every table. Fails if any write fails, and can then be repeated."""
-        self.write(records, KeyedTable.upsert)
+        self._write(records, KeyedTable.upsert)
 
-    def rebuild(self, records: DataFrame) -> None:
-        """Replace every table by the records. Each stays as it was until its successor is complete."""
-        self.write(records, KeyedTable.rebuild)
+    def rebuild(self, records: DataFrame, stored: Mapping[str, DataFrame] | None = None) -> None:
+        """Replace every table by the records, applied over its ``stored`` rows if it has any.
+
+        No table is replaced until all the new ones are complete.
+        """
+
+        def prepare(table: KeyedTable, decoded: DataFrame) -> Callable[[], None]:
+            return table.prepare_rebuild(decoded, (stored or {}).get(table.layout.name))
+
+        for publish in self._write(records, prepare):
+            publish()
 
     def compact(self) -> None:
         """Fold every table's log into its snapshot."""
         run_together(self.spark, *[table.compact for table in [*self.tables.values(), self.rejected]])
 
-    def write(self, records: DataFrame, write_table: Callable[[KeyedTable, DataFrame], None]) -> None:
-        """Decode the records once, hand them to each table, and quarantine what a table rejects."""
-        # Only the quarantine needs the original bytes, so the cache holds them for rejects alone.
-        key_columns = {name for table in self.tables.values() for name in table.layout.key.names}
-        is_rejected = reduce(Column.__or__, [F.col(name).isNull() for name in sorted(key_columns)])
-        with cached(records.withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))) as decoded:
-            writes = [partial(write_table, table, decoded) for table in self.tables.values()]
-            run_together(self.spark, *writes, partial(self.quarantine, decoded.where(is_rejected)))
-
     def quarantine(self, records: DataFrame) -> None:
         """Note, per message and table, which key columns are missing and why."""
         verdicts = [
@@ -101,6 +100,16 @@ class ServingTables:
             "table_name", "domain", "page_id", "user_id", "created_at", "user_is_bot", "user_text", "page_title"
         )
 
+    def _write(self, records: DataFrame, write_table: Callable[[KeyedTable, DataFrame], object]) -> list:
+        """Decode the records once, hand them to each table, and quarantine what a table rejects."""
+        # Only the quarantine needs the original bytes, so the cache holds them for rejects alone.
+        key_columns = {name for table in self.tables.values() for name in table.layout.key.names}
+        is_rejected = reduce(Column.__or__, [F.col(name).isNull() for name in sorted(key_columns)])
+        with cached(records.withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))) as decoded:
+            writes = [partial(write_table, table, decoded) for table in self.tables.values()]
+            *outcomes, _ = run_together(self.spark, *writes, partial(self.quarantine, decoded.where(is_rejected)))
+        return outcomes
+
 
 def _missing_key(layout: TableLayout) -> Column:
     return F.array_compact(F.array(*[F.when(F.col(name).isNull(), name) for name in layout.key.names]))

@@ -44,7 +44,10 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. ``options`` go to Spark's Kafka connector, which must be on the class path."""
+    """A Kafka topic. ``options`` go to Spark's Kafka connector, which must be on the class path.
+
+    Its partitions are split by offset over all cores, so neither their number nor their skew limits a job.
+    """
 
     servers: str
     name: str
@@ -52,19 +55,19 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
         """All retained messages, or those published after a given time."""
-        reader = spark.read.format("kafka").options(**self.source_options(after))
+        reader = spark.read.format("kafka").options(**self.source_options(spark, after))
         return _published_after(from_kafka(reader.load()), after)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The retained messages, and new ones as they come."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.source_options()).load())
+        return from_kafka(spark.readStream.format("kafka").options(**self.source_options(spark)).load())
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Publish each message of a stream at least once. The broker assigns its position."""
         values = messages.select(F.col("msg_value").alias("value"))
         return values.writeStream.format("kafka").options(**self.sink_options())
 
-    def source_options(self, after: datetime | None = None) -> dict[str, str]:
+    def source_options(self, spark: SparkSession, after: datetime | None = None) -> dict[str, str]:
         """Connector settings for reading from the beginning, or from a given time on."""
         start = {"startingOffsets": "earliest"}
         if after is not None:
@@ -72,7 +75,8 @@ class KafkaTopic:
                 "startingTimestamp": str(int(as_utc(after).timestamp() * 1000)),
                 "startingOffsetsByTimestampStrategy": "latest",
             }
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **start, **self.options}
+        subscription = {"subscribe": self.name, "minPartitions": str(spark.sparkContext.defaultParallelism)}
+        return {"kafka.bootstrap.servers": self.servers, **subscription, **start, **self.options}
 
     def sink_options(self) -> dict[str, str]:
         """Connector settings for publishing."""

@@ -1,15 +1,17 @@
 """Parquet tables that change by gaining folders, never by overwriting them.
 
-Every write is one Spark job into a new ``version=...`` folder, and counts once Spark has left its
-``_SUCCESS`` marker there. Readers therefore see a write entirely or not at all, a failed job leaves
-the table as it was, and a job can read the table that it replaces.
+Every write is one Spark job into a new ``version=...`` folder, and counts once a marker file has been
+left there. Readers therefore see a write entirely or not at all, a failed job leaves the table as it
+was, and a job can read the table that it replaces.
 """
 
 import copy
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.sources import folders
@@ -18,6 +20,7 @@ from pagetide.sources.parquet import no_rows, stream_parquet
 MANY_VERSIONS = 50
 
 _PREFIX = "version="
+_MARKER = "_PUBLISHED"
 
 # What a version does to those before it.
 _APPEND = "log"
@@ -48,7 +51,7 @@ class VersionedTable:
     """A table of a snapshot and a log of later appends, optionally divided by one column.
 
     One job at a time may append, and one may rewrite. They can run side by side if the rewrite goes
-    through :meth:`pinned`.
+    through :meth:`pinned`. Partitions are named by their value as text.
     """
 
     def __init__(
@@ -102,31 +105,46 @@ class VersionedTable:
         (folder,), _ = self._live_folders()
         return stream_parquet(self.spark, folder, self.schema)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into. Only their names are collected."""
+        return [name for (name,) in rows.select(self._partition_by).distinct().select(self._partition_name).collect()]
+
+    def in_partitions(self, partitions: Sequence[str]) -> Column:
+        """Whether a row belongs to one of the partitions. No others are read."""
+        return self._partition_name.isin(list(partitions))
+
     def superseded_folders(self) -> list[str]:
-        """Finished versions that new readers no longer use, for a retention policy to remove."""
-        finished = [version for version in self._all_versions() if self._is_finished(version)]
+        """Published versions that new readers no longer use, for a retention policy to remove."""
+        published = [version for version in self._all_versions() if self._is_published(version)]
         snapshot, log = self._live_folders()
         in_use = {folder.removeprefix(self.path).strip("/").split("/")[0] for folder in snapshot + log}
-        return [self._folder(version) for version in sorted(finished) if version.name not in in_use]
+        return [self._folder(version) for version in sorted(published) if version.name not in in_use]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the log, without a shuffle."""
         if self._last_append is None:
             self._last_append = max((version.number for version in self._all_versions()), default=0)
         self._last_append += 1
-        self._write(rows, _Version(self._last_append, 0, _APPEND))
+        self._write_and_publish(rows, _Version(self._last_append, 0, _APPEND))
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self._next_rewrite(_REPLACE_ALL, tag))
+        self._write_and_publish(rows, self._next_rewrite(_REPLACE_ALL, tag))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[object], tag: str = "") -> None:
-        """Make ``rows`` the content of the given partitions. No file of another one is touched."""
+    def prepare_replacement(self, rows: DataFrame) -> Callable[[], None]:
+        """Write ``rows`` unseen, and return the step that makes them the whole table."""
+        version = self._next_rewrite(_REPLACE_ALL)
+        self._write(rows, version)
+        return partial(self._publish, version)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], tag: str = "") -> None:
+        """Make those of ``rows`` the content of the given partitions. No file of another one is touched."""
         version = self._next_rewrite(_REPLACE_PARTITIONS, tag)
-        for value in partitions:
+        self._write(rows.where(self.in_partitions(partitions)), version)
+        for name in partitions:
             # A partition that ends up without rows must still hide its earlier content.
-            folders.make_folder(self.spark, self._folder(version, f"{self._partition_by[0]}={value}"))
-        self._write(rows, version)
+            folders.make_folder(self.spark, self._folder(version, f"{self._partition_by[0]}={name}"))
+        self._publish(version)
 
     def replace_log(self, snapshot: DataFrame, fresh_log: DataFrame | None = None) -> None:
         """Retire the log in favour of ``snapshot``, which replaces the partitions it has rows for.
@@ -136,26 +154,30 @@ class VersionedTable:
         """
         version = self._next_rewrite(_REPLACE_PARTITIONS_AND_LOG if self._partition_by else _REPLACE_ALL)
         if fresh_log is not None:
-            self._write(fresh_log, _Version(version.number, version.step + 1, _APPEND))
-        self._write(snapshot, version)
+            self._write_and_publish(fresh_log, _Version(version.number, version.step + 1, _APPEND))
+        self._write_and_publish(snapshot, version)
+
+    @property
+    def _partition_name(self) -> Column:
+        return F.col(self._partition_by[0]).cast("string")
 
     def _folder(self, version: _Version, *names: str) -> str:
         return folders.child(self.path, version.name, *names)
 
-    def _is_finished(self, version: _Version) -> bool:
-        return folders.exists(self.spark, self._folder(version, "_SUCCESS"))
+    def _is_published(self, version: _Version) -> bool:
+        return folders.exists(self.spark, self._folder(version, _MARKER))
 
     def _all_versions(self) -> list[_Version]:
         names = folders.list_names(self.spark, self.path)
         return [_Version.parse(name) for name in names if name.startswith(_PREFIX)]
 
     def _live_versions(self) -> list[_Version]:
-        """Finished versions, newest first, back to the last one that replaced everything."""
+        """Published versions, newest first, back to the last one that replaced everything."""
         if self._pinned_versions is not None:
             return self._pinned_versions
         live, log_is_retired = [], False
         for version in sorted(self._all_versions(), reverse=True):
-            if (log_is_retired and version.kind == _APPEND) or not self._is_finished(version):
+            if (log_is_retired and version.kind == _APPEND) or not self._is_published(version):
                 continue
             live.append(version)
             log_is_retired |= version.kind == _REPLACE_PARTITIONS_AND_LOG
@@ -187,15 +209,20 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(self.schema.names)
 
+    def _write_and_publish(self, rows: DataFrame, version: _Version) -> None:
+        self._write(rows, version)
+        self._publish(version)
+
     def _write(self, rows: DataFrame, version: _Version) -> None:
-        rows = rows.select(self.schema.names)
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows, options = rows.select(self.schema.names), {}
         if version.kind != _APPEND:
-            options.update(self._snapshot_options)
+            options = self._snapshot_options
             # Adaptive execution splits a large partition over many tasks and merges small ones.
             if self._partition_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
                 rows = rows.hint("rebalance", *self._partition_by)
             if self._sort_by:
                 rows = rows.sortWithinPartitions(*self._sort_by)
-        writer = rows.write.mode("append").options(**options).partitionBy(*self._partition_by)
-        writer.parquet(self._folder(version))
+        rows.write.options(**options).partitionBy(*self._partition_by).parquet(self._folder(version))
+
+    def _publish(self, version: _Version) -> None:
+        folders.make_empty_file(self.spark, self._folder(version, _MARKER))

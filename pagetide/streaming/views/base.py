@@ -1,10 +1,12 @@
 """What all live views have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from pagetide.decoding.records import decode_records
 from pagetide.schemas import TIME, struct_of
@@ -26,14 +28,18 @@ class LiveView(ABC):
     """
 
     name: str
-    # The serving table that the view starts from, if any.
-    baseline_table: str | None = None
+    # The fields of a record that the view needs.
+    fields: Sequence[str]
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.path = child(root, self.name)
 
+    def follow(self, runner: Runner, messages: DataFrame) -> list[StreamingQuery]:
+        """Keep the view current with a stream of the processed topic's messages."""
+        return self.start(runner, decode_records(messages, self.fields))
+
     @abstractmethod
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
         """Keep the view current with a stream of decoded records."""
@@ -48,7 +54,7 @@ class LiveView(ABC):
         runner, target = backlog_run(spark, cls.name, target)
         view = cls(spark, target)
         view.take_baseline(data_dir)
-        wait_for(view.start(runner, decode_records(processed_topic(spark, data_dir).stream(spark))))
+        wait_for(view.follow(runner, processed_topic(spark, data_dir).stream(spark)))
         return view.read()
 
     def take_baseline(self, data_dir: str) -> None:
@@ -62,7 +68,8 @@ class SeededView(LiveView):
     instead would scan it again for every batch, and would see it change under the view.
     """
 
-    baseline_key = struct_of()
+    baseline_table: str
+    baseline_key: StructType
 
     def take_baseline(self, data_dir: str) -> None:
         """Copy the stored keys, unless an earlier start has done so."""

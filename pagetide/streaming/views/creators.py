@@ -49,6 +49,7 @@ class TopUsers(LiveView):
     """
 
     name = "top_users"
+    fields = FOR_USER.columns
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -57,7 +58,7 @@ class TopUsers(LiveView):
         self._recent = KeyedTable(spark, self.path, FOR_USER)
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        needed = records.select(*FOR_USER.columns, *FOR_USER.order.names)
+        needed = records.select(*self.fields, *FOR_USER.order.names)
         return [runner.start(self.name, needed.writeStream.foreachBatch(self._advance))]
 
     def read(self) -> DataFrame:
@@ -88,12 +89,13 @@ class FirstTimeCreators(SeededView):
     """Users without a stored creation, with their earliest page. A late, earlier page replaces it."""
 
     name = FIRST_TIME_CREATORS.name
+    fields = ("user_id", "domain", "page_id", "created_at")
     baseline_table = FOR_USER.name
     baseline_key = FIRST_TIME_CREATORS.key
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
         page = F.struct(F.col("created_at").alias("first_created_at"), "domain", "page_id").alias("page")
-        pages = records.dropna(subset=["user_id", "domain", "page_id", "created_at"]).select("user_id", page)
+        pages = records.dropna(subset=self.fields).select("user_id", page)
         newcomers = (
             pages.unionByName(self.baseline_stream(), allowMissingColumns=True)
             .groupBy("user_id")
@@ -115,12 +117,13 @@ class BurstAlerts(LiveView):
     """
 
     name = BURST_ALERTS.name
+    fields = ("user_text", "user_is_bot", "domain", "page_id", "created_at")
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        by_people = records.where(~F.col("user_is_bot")).select("user_text", "domain", "page_id", "created_at")
+        by_people = records.dropna(subset=self.fields).where(~F.col("user_is_bot"))
         window_start = F.window("created_at", _BURST_WINDOW, _BURST_STEP)["start"].alias("window_start")
         alerts = (
-            first_deliveries(by_people.dropna().select("user_text", window_start, "domain", "page_id"))
+            first_deliveries(by_people.select("user_text", window_start, "domain", "page_id"))
             .groupBy("user_text", "window_start")
             .agg(F.count("*").alias("number_of_pages"))
             .where(F.col("number_of_pages") >= _BURST_PAGES)

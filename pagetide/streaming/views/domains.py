@@ -20,6 +20,7 @@ class DomainTotals(SeededView):
     """Each domain's stored pages, the distinct pages that the stream has added, and their sum."""
 
     name = "domain_totals"
+    fields = DOMAIN_PAGES.key.names
     baseline_table = DOMAIN_PAGES.name
     baseline_key = DOMAIN_PAGES.key
 
@@ -56,10 +57,11 @@ class DomainSilences(LiveView):
     """
 
     name = "domain_silences"
+    fields = ("domain", "created_at")
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
         spans = (
-            records.dropna(subset=["domain", "created_at"])
+            records.dropna(subset=self.fields)
             .groupBy("domain", floor_time("created_at", _LONGEST_PAUSE).alias("slot"))
             .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
         )

@@ -1,15 +1,19 @@
 """Hourly counts: a rollup that is always open to corrections, and hours that are closed for good."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.periods import REPORT_DELAY
+from pagetide import defaults
+from pagetide.functions.periods import REPORT_DELAY, Period
 from pagetide.functions.times import hour_of
 from pagetide.maintenance.hourly_summary import GROUP, HourlySummary
+from pagetide.plans.serving.hourly import whole_hour_report
 from pagetide.schemas import FLAG, LONG, MESSAGE, TEXT, TIME, struct_of
 from pagetide.session import cached
-from pagetide.sources.folders import child
+from pagetide.sources.folders import child, scratch_folder
 from pagetide.sources.keyed import KeyedTable, TableLayout
 from pagetide.sources.parquet import parquet_sink, read_parquet
 from pagetide.sources.serving import CREATED_PAGES
@@ -30,6 +34,7 @@ class HourlyRollup(LiveView):
     """
 
     name = "hourly_rollup"
+    fields = CREATED_PAGES.columns
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
         flag = F.struct("user_is_bot")
@@ -49,10 +54,15 @@ class HourlyRollup(LiveView):
         return [runner.start(self.name, news.writeStream.outputMode("update").foreachBatch(self._count))]
 
     def read(self) -> DataFrame:
-        return HourlySummary(self.spark, self.path).read()
+        return self.summary.read()
+
+    @property
+    def summary(self) -> HourlySummary:
+        """The written counts."""
+        return HourlySummary(self.spark, self.path)
 
     def _count(self, creations: DataFrame, batch_id: int) -> None:
-        summary, tag = HourlySummary(self.spark, self.path), batch_tag(creations, batch_id)
+        summary, tag = self.summary, batch_tag(creations, batch_id)
         disputed = KeyedTable(self.spark, self.root, DISPUTED_FLAGS)
         with cached(creations):
             # The summary goes first: working out its changes needs the side table as it was before.
@@ -70,10 +80,11 @@ class ClosedHours(LiveView):
     """
 
     name = "closed_hours"
+    fields = CREATED_PAGES.key.names
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
         is_from_future = F.col("created_at") > F.col("msg_time")
-        usable = CREATED_PAGES.writes(records).where(~is_from_future)
+        usable = records.where(~is_from_future).select(self.fields).dropna()
         # Grouping by the creation removes repeats before the shuffle, and for as long as the hour is open.
         counts = (
             usable.withWatermark("created_at", f"{REPORT_DELAY.total_seconds():.0f} seconds")
@@ -98,6 +109,15 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str, target: str | None
     return HourlyRollup.catch_up(spark, data_dir, target)
 
 
+def stream_hourly_report(
+    spark: SparkSession, data_dir: str, now: datetime = defaults.NOW, target: str | None = None
+) -> DataFrame:
+    """Bring the hourly rollup up to date, and answer the whole-hour report from it without reading a page."""
+    target = target or scratch_folder(spark, HourlyRollup.name)
+    stream_hourly_rollup(spark, data_dir, target)
+    return whole_hour_report(HourlyRollup(spark, target).summary.read_whole_hours(Period.whole_hours_back(now)))
+
+
 def stream_closed_hours(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish each hour's domain counts once and for good, after waiting an hour for late records."""
     return ClosedHours.catch_up(spark, data_dir, target)

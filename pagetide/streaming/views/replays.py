@@ -19,9 +19,10 @@ class DistinctRecords(LiveView):
     """
 
     name = "distinct_records"
+    fields = RECORD.names
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        complete = records.select(RECORD.names).dropna(subset=CREATED_PAGES.key.names)
+        complete = records.select(self.fields).dropna(subset=CREATED_PAGES.key.names)
         return [runner.start(self.name, parquet_sink(first_deliveries(complete), self.path))]
 
     def read(self) -> DataFrame:

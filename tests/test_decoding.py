@@ -170,5 +170,6 @@ def test_record_fields_are_read_as_text_first(spark):
 
 
 def test_skipping_the_middle_topic_gives_the_same_records(spark):
-    raw, columns = frame(spark, MESSAGE, awkward_tables()["input_topic"]), ["msg_partition", "msg_offset", *RECORD.names]
+    raw = frame(spark, MESSAGE, awkward_tables()["input_topic"])
+    columns = ["msg_partition", "msg_offset", *RECORD.names]
     assert_same_rows(event_records(raw).select(columns), decode_records(record_messages(raw)).select(columns))

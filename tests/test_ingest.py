@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from pagetide.plans.serving.hourly import hourly_domain_counts
 from pagetide.schemas import BYTES, FEED_LINE, INT, LONG, MESSAGE, TEXT, TIME, struct_of
+from pagetide.session import default_settings
 from pagetide.sources.data_folder import input_topic
 from pagetide.sources.feed import stream_feed_table, stream_feed_text
 from pagetide.sources.keyed import KeyedTable
@@ -114,25 +115,29 @@ def test_the_chain_runs_until_it_is_stopped(spark, tmp_path):
     assert_same_rows(quarantined.select("line_id", "payload"), [(0, "{cut off")])
 
 
-def test_a_text_capture_is_numbered_by_file_and_line(spark, tmp_path):
+def test_a_text_capture_is_numbered_by_file_and_line_however_it_is_split(spark, tmp_path):
+    long_file = [f"data: {number}" for number in range(300)]
     (tmp_path / "feed-2.txt").write_bytes("data: é\r\n\r\nid: 2".encode())
-    (tmp_path / "feed-10.txt").write_bytes(b":ok\ndata: 3\n")
-    stream = stream_feed_text(spark, str(tmp_path)).writeStream.format("memory").queryName("text_capture")
-    stream.trigger(availableNow=True).start().awaitTermination()
-    lines = rows_of(spark.table("text_capture").orderBy("line_id").select("connection_id", "line_text"))
-    assert lines == [(2, "data: é"), (2, ""), (2, "id: 2"), (10, ":ok"), (10, "data: 3")]
+    (tmp_path / "feed-10.txt").write_text("\n".join(long_file) + "\n")
+    in_pieces = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with default_settings(spark, in_pieces):
+        stream = stream_feed_text(spark, str(tmp_path)).writeStream.format("memory").queryName("text_capture")
+        stream.trigger(availableNow=True).start().awaitTermination()
+    lines = rows_of(spark.table("text_capture").orderBy("line_id").select("line_id", "connection_id", "line_text"))
+    assert [line[1:] for line in lines] == [(2, "data: é"), (2, ""), (2, "id: 2"), *[(10, text) for text in long_file]]
+    assert len({line[0] for line in lines}) == len(lines)
 
 
-def test_topic_addresses():
+def test_topic_addresses(spark):
     topic = open_topic("kafka://one:9092,two:9092/input", {"minPartitions": "64"})
     assert topic == KafkaTopic("one:9092,two:9092", "input", {"minPartitions": "64"})
-    assert topic.source_options() == {
+    assert topic.source_options(spark) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "input",
         "startingOffsets": "earliest",
         "minPartitions": "64",
     }
-    assert topic.source_options(after=at(9))["startingTimestamp"] == "1741478400000"
+    assert topic.source_options(spark, after=at(9))["startingTimestamp"] == "1741478400000"
     assert topic.sink_options()["topic"] == "input"
     assert open_topic("s3a://somewhere/input") == FolderTopic("s3a://somewhere/input")
     with pytest.raises(ValueError, match="host:port/topic"):

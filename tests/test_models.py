@@ -29,7 +29,8 @@ def test_bots_are_told_from_people_on_held_out_events(spark, sample_dir, tmp_pat
 
     reported = spark.read.parquet(str(tmp_path / "quality")).first()
     assert reported.roc_area == pytest.approx(roc_area, abs=0.005)
-    assert reported.accuracy == pytest.approx(np.mean([flag == guess for _, flag, _, guess in rows if flag is not None]))
+    hits = [flag == guess for _, flag, _, guess in rows if flag is not None]
+    assert reported.accuracy == pytest.approx(np.mean(hits))
 
     scored_again = bots.score_events(load_events(spark, sample_dir), str(tmp_path / "model"))
     assert_same_rows(scored_again.join(predictions, "event_id", "left_semi"), predictions)
@@ -73,6 +74,15 @@ def test_the_forecast_beats_repeating_yesterday(spark, sample_dir):
     assert sum(row[2] for row in rows) == pytest.approx(daily_mean)
 
 
+def test_the_forecast_learns_a_schedule_but_not_a_chance_burst(spark, tmp_path):
+    nightly = [("scheduled", str(n), at(day, "03:00"), True) for day in range(3, 9) for n in range(50)]
+    once = [("by chance", str(n), at(8, "03:00"), True) for n in range(300)]
+    forecasts = forecast_hourly_pages(spark, write_tables(tmp_path, created_pages=nightly + once))
+    at_three = dict(rows_of(forecasts.where(F.col("hour_start") == at(9, "03:00")).select("domain", "forecast_pages")))
+    assert at_three["scheduled"] == pytest.approx(50)
+    assert at_three["by chance"] < 5
+
+
 def test_the_forecast_does_not_see_its_own_day(spark, awkward_dir, tmp_path):
     history = write_tables(tmp_path, created_pages=[row for row in awkward_tables()["created_pages"] if row[2] < at(9)])
     with_the_day, without = (forecast_hourly_pages(spark, folder) for folder in (awkward_dir, history))
@@ -82,8 +92,8 @@ def test_the_forecast_does_not_see_its_own_day(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_segments_are_tight_and_can_be_applied_again(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
-    profiles = """SELECT performer.user_id, count(*), count(DISTINCT domain), count(DISTINCT date_trunc('hour', created_at)),
-                         avg((page_is_redirect IS TRUE)::INT)
+    profiles = """SELECT performer.user_id, count(*), count(DISTINCT domain),
+                         count(DISTINCT date_trunc('hour', created_at)), avg((page_is_redirect IS TRUE)::INT)
                   FROM (SELECT DISTINCT * FROM page_events)
                   WHERE performer.user_id IS NOT NULL AND domain IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL"""
     segmented = creator_segments(spark, data_dir, target=str(tmp_path))

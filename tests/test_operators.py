@@ -27,9 +27,9 @@ WITHOUT_MERGING = {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled
 @pytest.fixture
 def items() -> list[tuple]:
     """Rows of which a third have one key, and another third have none."""
-    draw = random.Random(1)
+    draw, notes = random.Random(1), ["x", "y", None]
     return [
-        (draw.choice(["hot", None, f"key {draw.randrange(60)}"]), step, draw.randrange(4), draw.choice(["x", "y", None]))
+        (draw.choice(["hot", None, f"key {draw.randrange(60)}"]), step, draw.randrange(4), draw.choice(notes))
         for step in draw.sample(range(-500, 5000), 900)
     ]
 
@@ -87,6 +87,8 @@ def test_no_task_gets_a_hot_key_whole(spark, items):
         assert largest_task_share(rows.join(lookup, "key", "left")) > 0.3
         assert largest_task_share(salted_join(rows, lookup, ["key"], "left")) < 0.25
         assert largest_task_share(in_order(rows, ["key"], ["step"])) < 0.25
+    with default_settings(spark, AS_IF_LARGE):
+        assert largest_task_share(in_order(rows, ["key"], ["step"]).where(F.col("key") == "hot")) < 0.25
 
 
 def test_small_keys_are_left_alone(spark, items):
@@ -99,8 +101,9 @@ def test_the_last_write_wins_whole(spark, items):
 
 
 def test_a_log_is_laid_over_a_snapshot_by_order_alone(spark, at_any_size):
-    snapshot = [("alone", 1, 0, "s"), ("older", 1, 0, "s"), ("newer", 9, 0, "s"), ("same", 2, 0, "s"), ("bare", None, 0, "s")]
-    log = [("older", 3, 0, "l"), ("older", 4, 0, None), ("newer", 8, 0, "l"), snapshot[3], ("bare", 2, 0, "l"), ("new", 5, 0, "l")]
+    stored = [("alone", 1), ("older", 1), ("newer", 9), ("same", 2), ("bare", None)]
+    written = [("older", 3), ("older", 4), ("newer", 8), ("same", 2), ("bare", 2), ("new", 5)]
+    snapshot, log = [(*row, 0, "stored") for row in stored], [(*row, 0, None) for row in written]
     assert_same_rows(
         overlay(frame(spark, ITEM, snapshot), frame(spark, ITEM, log), ["key"], ["step"]),
         [snapshot[0], log[1], snapshot[2], snapshot[3], log[4], log[5]],
@@ -129,7 +132,11 @@ def test_points_meet_all_ranges_that_hold_them(spark, at_any_size):
         "start",
         "end",
     )
-    expected = [(p, r) for p, time in points for r, start, end in ranges if time and start and end and start <= time <= end]
+    expected = [
+        (point_no, range_no)
+        for (point_no, time), (range_no, start, end) in itertools.product(points, ranges)
+        if time and start and end and start <= time <= end
+    ]
     assert_same_rows(joined.select("point", "range"), expected)
 
 
@@ -156,7 +163,7 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, links_per_batch):
 
 def test_chains_of_any_length_end_and_loops_do_not(spark):
     chain = [("a", n, n + 1, n == 40) for n in range(41)]
-    loop_with_tail = [("b", 0, 1, False), ("b", 1, 2, False), ("b", 2, 3, False), ("b", 3, 1, False), ("b", 9, 9, False)]
+    loop_with_tail = [("b", node, target, False) for node, target in {0: 1, 1: 2, 2: 3, 3: 1, 9: 9}.items()]
     links = frame(spark, struct_of(site=TEXT, node=LONG, target=LONG, is_final=FLAG), chain + loop_with_tail)
     followed = follow_chains(links, ["site"])
     assert_same_rows(followed.where("is_final"), [("a", n, 41, True, 41 - n) for n in range(41)])

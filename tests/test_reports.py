@@ -121,7 +121,9 @@ def test_a_pause_of_exactly_the_gap_starts_a_session(spark, tmp_path):
 def test_a_spike_is_measured_against_exactly_the_day_before(spark, tmp_path):
     counts = {("a", at(1)): 60, ("a", at(2)): 10, ("b", at(1)): 61, ("b", at(2)): 10, ("b", at(2, "01:00")): 10}
     pages = [
-        (domain, str(n), hour + timedelta(seconds=n), n == 0) for (domain, hour), size in counts.items() for n in range(size)
+        (domain, str(n), hour + timedelta(seconds=n), n == 0)
+        for (domain, hour), size in counts.items()
+        for n in range(size)
     ]
     assert_same_rows(
         domains.hourly_domain_spikes(spark, write_tables(tmp_path, created_pages=pages)),

@@ -16,10 +16,11 @@ def crowded_dir(tmp_path_factory) -> str:
     draw, size = random.Random(5), 60_000
     heavy = ["third"] * (size // 3) + ["just enough"] * (size // 20) + ["too few"] * (size // 25 - 1)
     users = draw.sample(heavy + [str(n) for n in range(size - len(heavy))], size)
+    lengths = [int(draw.lognormvariate(8, 2)) for _ in range(size)]
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
         domain_pages=[("a", str(n), user, None, at(1 + n % 3)) for n, user in enumerate(users)],
-        page_events=[{"event_id": str(n), "domain": "a", "rev_len": int(draw.lognormvariate(8, 2))} for n in range(size)],
+        page_events=[{"event_id": str(n), "domain": "a", "rev_len": length} for n, length in enumerate(lengths)],
     )
 
 

@@ -70,6 +70,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, pages):
     assert titles(pages) == {"3": "Title"}
 
 
+def test_no_table_is_replaced_unless_all_new_ones_are_complete(spark, tmp_path):
+    tables = ServingTables(spark, str(tmp_path))
+    tables.rebuild(records_frame(spark, record()))
+    unreadable = {"for_user": failing(records_frame(spark, record()))}
+    with pytest.raises(Exception, match=FAILURE):
+        tables.rebuild(records_frame(spark, record(page_id=2)), unreadable)
+    assert_same_rows(tables.read_all().select("page_id"), [("1",)] * 3)
+
+
 def test_an_interrupted_compaction_leaves_the_table_readable(pages):
     _, log = pages.files.snapshot_and_log()
     with pytest.raises(Exception, match=FAILURE):
@@ -113,19 +122,35 @@ def test_repair_and_compaction_rewrite_only_the_days_concerned(spark, tmp_path):
     def rewritten_days() -> set[str]:
         return {Path(path).parent.name[-2:] for path in set(table.read().inputFiles()) ^ original}
 
+    def flags() -> list[bool]:
+        return [flag for *_, flag in sorted(rows_of(table.read()))]
+
     for _ in range(2):
         table.repair_day(date(2025, 3, 6), corrections)
-        assert dict(rows_of(table.read().select("created_at", "user_is_bot"))) == {at(5): False, at(6): True, at(7): False}
+        assert flags() == [False, True, False]
         assert rewritten_days() == {"06"}
 
     table.upsert(corrections)
     table.compact()
-    assert dict(rows_of(table.read().select("created_at", "user_is_bot"))) == {at(5): True, at(6): True, at(7): False}
+    assert flags() == [True, True, False]
     assert rewritten_days() == {"05", "06"}
 
 
+def test_days_at_the_ends_of_the_calendar_are_kept_like_any_other(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+02:00", "0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-05:00"]
+    records = records_frame(spark, *[record(created_at=time) for time in times])
+    table, summary = KeyedTable(spark, str(tmp_path), CREATED_PAGES), HourlySummary(spark, str(tmp_path / "summary"))
+    for _ in range(2):
+        summary.refresh(table.read(), records)
+        table.upsert(records)
+        table.compact()
+    assert_same_rows(table.read().select(F.unix_millis("created_at")), records.select(F.unix_millis("created_at")))
+    assert_same_rows(summary.read().select("number_of_pages"), [(1,)] * len(times))
+
+
 def test_a_record_is_rejected_only_by_the_tables_that_lack_a_key(spark, tmp_path):
-    tables, anonymous = ServingTables(spark, str(tmp_path)), b'{"domain":"","page_id":1,"created_at":"2025-03-09T00:00"}'
+    tables = ServingTables(spark, str(tmp_path))
+    anonymous = b'{"domain":"","page_id":1,"created_at":"2025-03-09T00:00"}'
     for _ in range(2):
         tables.upsert(records_frame(spark, anonymous, b"oops"))
     assert_same_rows(tables.read_all().select("table_name"), [("created_pages",), ("domain_pages",)])
