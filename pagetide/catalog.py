@@ -71,6 +71,7 @@ SECTIONS: dict[str, list[Query]] = {
         hour_views.stream_hourly_report,
         hour_views.stream_closed_hours,
         replays.stream_drop_replays,
+        replays.stream_drop_recent_replays,
         domain_views.stream_domain_totals,
         domain_views.stream_domain_silences,
         creator_views.stream_top_users,
@@ -127,6 +128,7 @@ LIVE_VIEWS: dict[str, type[LiveView]] = {
         hour_views.HourlyRollup,
         hour_views.ClosedHours,
         replays.DistinctRecords,
+        replays.RecentlyDistinctRecords,
         domain_views.DomainTotals,
         domain_views.DomainSilences,
         creator_views.TopUsers,

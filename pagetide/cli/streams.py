@@ -76,6 +76,7 @@ def _live_view(spark: SparkSession, arguments: Namespace) -> None:
     view = LIVE_VIEWS[arguments.view](spark, arguments.target)
     if arguments.baseline:
         view.take_baseline(arguments.baseline)
+    arguments.source_options = [*view.source_options.items(), *arguments.source_options]
     _follow_topic(spark, arguments, view.follow)
 
 
@@ -125,6 +126,6 @@ def _add_locations(parser: ArgumentParser, source: str, target: str) -> None:
         help="run until stopped, looking for more at this interval, such as '30 seconds'; "
         "without it the job ends when its backlog is done",
     )
-    add_options(parser, "source", "maxBytesPerTrigger=10g")
+    add_options(parser, "source", "maxFilesPerTrigger=1000")
     if TOPIC in target:
         add_options(parser, "target", "kafka.compression.type=zstd")

@@ -7,31 +7,33 @@ from pyspark.sql import functions as F
 
 from pagetide.decoding.records import load_records
 from pagetide.schemas import INT, TEXT, struct_of
-from pagetide.session import run_together
+from pagetide.session import run_together, task_count
 from pagetide.sources.data_folder import load_table
-from pagetide.sources.folders import child, materialize, scratch_folder
+from pagetide.sources.folders import child, list_names, materialize, scratch_folder
 from pagetide.sources.serving import DOMAIN_PAGES
 from pagetide.sources.versioned import VersionedTable
 
 _PAGE = DOMAIN_PAGES.key.names
 _ENTRY = [*DOMAIN_PAGES.match_key, "index_value"]
-_BUCKETS = 16
+_BUCKETS_PER_TASK = 2
 
 
 class PageIndex:
     """The pages that have each value of one column.
 
     Entries are divided into hash buckets of the value and sorted by it, so a lookup opens one bucket
-    and skips most of that. A hot value's bucket is written as many files.
+    and skips most of that. A hot value's bucket is written as many files. The number of buckets follows
+    the size of the cluster that first builds the index, and is kept in the name of its folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, column: str, buckets: int = _BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, column: str):
         self.column = column
-        self._buckets = buckets
-        # The bucket count is part of the name, since an index is of no use under another one.
+        prefix = f"pages_by_{column}_"
+        built_with = [int(name.removeprefix(prefix)) for name in list_names(spark, root) if name.startswith(prefix)]
+        self._buckets = built_with[0] if built_with else _BUCKETS_PER_TASK * task_count(spark)
         self.files = VersionedTable(
             spark,
-            child(root, f"pages_by_{column}_{buckets}"),
+            child(root, f"{prefix}{self._buckets}"),
             struct_of(index_value=TEXT, domain=TEXT, page_id=TEXT, bucket=INT),
             partition_by="bucket",
             sort_by=["index_value"],
@@ -51,7 +53,7 @@ class PageIndex:
         removed = changes.where(F.col("index_action") == "remove")
         if buckets := self.files.partitions_of(removed):
             self.files.replace_partitions(self.files.read().join(removed, _ENTRY, "left_anti"), buckets)
-        self.files.append(changes.where(F.col("index_action") == "add"))
+        self.files.append(self.files.clustered(changes.where(F.col("index_action") == "add")))
         if self.files.is_fragmented():
             self.files.replace(self.read())
 
@@ -89,9 +91,7 @@ def index_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     return pages.select(F.inline(F.array(*entries))).dropna(subset="index_value")
 
 
-def maintain_page_indexes(
-    spark: SparkSession, data_dir: str, buckets: int = _BUCKETS, target: str | None = None
-) -> DataFrame:
+def maintain_page_indexes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Index the stored pages, apply what the processed topic changes, and return those changes."""
     target = target or scratch_folder(spark, "indexes")
     stored = load_table(spark, data_dir, "domain_pages")
@@ -99,7 +99,7 @@ def maintain_page_indexes(
     changes = materialize(index_changes(stored, records), "index-changes")
 
     def maintain(column: str) -> None:
-        index = PageIndex(spark, target, column, buckets)
+        index = PageIndex(spark, target, column)
         if not index.files.exists():
             index.build(stored)
         index.apply(changes)

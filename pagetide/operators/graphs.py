@@ -54,7 +54,7 @@ def follow_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         onward = finished.unionByName(unfinished).select(
             *scope, F.col("node").alias("target"), F.struct("target", "is_final", "hops").alias("onward")
         )
-        advanced = salted_join(unfinished, onward, [*scope, "target"]).select(
+        advanced = salted_join(unfinished, onward, ["target", *scope]).select(
             *scope, "node", "onward.target", "onward.is_final", (F.col("hops") + F.col("onward.hops")).alias("hops")
         )
         current = materialize(advanced, "hops")

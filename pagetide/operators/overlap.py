@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagetide.schemas import LONG, struct_of
 
-_BLOCK_SIZE = 1024
+_BLOCK_SIZE = 256
 
 
 def shared_members(memberships: DataFrame, member: str, group: str, block_size: int = _BLOCK_SIZE) -> DataFrame:
@@ -22,33 +22,29 @@ def shared_members(memberships: DataFrame, member: str, group: str, block_size:
     matter. Members of exactly the same groups enter as one weighted row.
     """
 
+    def incidence(cells, rows):
+        """One block's columns of the matrix, for the given rows."""
+        wanted = cells[np.isin(cells[:, 0], rows)]
+        matrix = np.zeros((len(rows), block_size))
+        matrix[np.searchsorted(rows, wanted[:, 0]), wanted[:, 1]] = 1
+        return matrix
+
     def multiply(profiles):
-        listed = profiles["groups"].flatten()
+        listed, weights = profiles["groups"].flatten(), profiles["members"].to_numpy()
         names = listed.unique().sort()
-        row = np.repeat(np.arange(len(profiles)), profiles["groups"].value_lengths())
         block, column = np.divmod(pc.index_in(listed, names).to_numpy(), block_size)
-        weights = profiles["members"].to_numpy()
-
-        def incidence(block_no):
-            matrix = np.zeros((len(profiles), min(block_size, len(names))))
-            matrix[row[block == block_no], column[block == block_no]] = 1
-            return matrix
-
-        for left, right in itertools.combinations_with_replacement(range(block.max() + 1), 2):
-            product = (incidence(left).T * weights) @ incidence(right)
-            a, b = np.nonzero(np.triu(product, 1) if left == right else product)
-            yield pa.record_batch(
-                {
-                    "group_a": names.take(a + left * block_size),
-                    "group_b": names.take(b + right * block_size),
-                    "shared": product[a, b].astype(np.int64),
-                }
-            )
+        cells = np.column_stack([profiles["groups"].value_parent_indices(), column])
+        blocks = [(number * block_size, cells[block == number]) for number in np.unique(block)]
+        for (left_start, left), (right_start, right) in itertools.combinations_with_replacement(blocks, 2):
+            in_both = np.intersect1d(left[:, 0], right[:, 0])
+            product = (incidence(left, in_both).T * weights[in_both]) @ incidence(right, in_both)
+            a, b = np.nonzero(np.triu(product, 1) if left_start == right_start else product)
+            pairs = {"group_a": names.take(left_start + a), "group_b": names.take(right_start + b)}
+            yield pa.record_batch({**pairs, "shared": product[a, b].astype(np.int64)})
 
     def partial_products(batches):
         for batch in batches:
-            for start in range(0, len(batch), block_size):
-                yield from multiply(batch.slice(start, block_size))
+            yield from multiply(batch)
 
     group_type = memberships.schema[group].dataType
     return (

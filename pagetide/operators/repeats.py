@@ -29,16 +29,18 @@ def summarise_with_repeats(
     )
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Pass on each distinct row of a stream once, remembering it across batches and restarts.
+def thin_out_copies(stream: DataFrame, time: str | None = None) -> DataFrame:
+    """Keep one of each distinct row per Arrow batch, where it is read. Copies may differ in a ``time`` column.
 
-    Streaming deduplication shuffles every row, so a flood of copies would all reach one task. They
-    are thinned out first, where they are read, to one per Arrow batch.
+    Streaming deduplication shuffles every row, so without this a flood of copies would all reach one task.
     """
+    identity = [name for name in stream.columns if name != time]
+    newest = [(time, "max")] if time else []
 
     def thin_out(batches):
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+            distinct = pa.Table.from_batches([batch]).group_by(identity, use_threads=False).aggregate(newest)
+            renamed = distinct.rename_columns({f"{name}_{how}": name for name, how in newest})
+            yield from renamed.select(batch.schema.names).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    return stream.mapInArrow(thin_out, stream.schema)

@@ -58,15 +58,16 @@ class HotKeys:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which any one key may hold much of ``rows``.
 
-    The rows of a hot key are spread over several tasks by a hash of their content, which a retried
-    task reproduces, and only that key's lookup rows are copied to each. Without hot keys this is a
-    plain join. Whether ``lookup`` is small enough to broadcast is left to Spark's own size check.
-    The key columns must have the same types on both sides.
+    The rows of a hot key are spread over several tasks, and only that key's lookup rows are copied to
+    each. Without hot keys this is a plain join. Whether ``lookup`` is small enough to broadcast is left
+    to Spark's own size check. The key columns must have the same types on both sides.
     """
     hot = HotKeys.of(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    spread = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), hot.piece_count).cast("int"))
+    # The partition parts even identical rows, and unlike a random number it is the same after a retry.
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    spread = rows.withColumn("salt", F.pmod(lot, hot.piece_count).cast("int"))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.piece_count - 1)))
     return spread.join(copied, [*keys, "salt"], how).drop("salt")
 

@@ -109,7 +109,7 @@ def redirect_final_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         is_redirect.alias("is_redirect"),
         F.when(is_redirect, F.translate(link, " ", "_")).alias("target"),
     )
-    pages = latest_by_key(events, ["domain", "node"], ["created_at", "event_id"]).drop("created_at", "event_id")
+    pages = latest_by_key(events, ["node", "domain"], ["created_at", "event_id"]).drop("created_at", "event_id")
 
     chains = follow_chains(_first_hops(materialize(pages, "titles")), ["domain"])
     is_resolved = F.col("is_final") & F.col("target").isNotNull()
@@ -126,7 +126,7 @@ def _first_hops(pages: DataFrame) -> DataFrame:
     """Each redirect's link. It is final unless it leads to a redirect, and null if it leads nowhere."""
     redirects = pages.where("is_redirect").select("domain", "node", "target")
     targets = pages.select("domain", F.col("node").alias("target"), F.col("is_redirect").alias("leads_on"))
-    return salted_join(redirects, targets, ["domain", "target"], "left").select(
+    return salted_join(redirects, targets, ["target", "domain"], "left").select(
         "domain",
         "node",
         F.when(F.col("leads_on").isNotNull(), F.col("target")).alias("target"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.schemas import FEED_LINE, LONG
-from pagetide.sources.parquet import stream_parquet
+from pagetide.sources.parquet import file_stream, stream_parquet
 
 # A line id holds a file's number and a position in that file, of up to a terabyte.
 _IDS_PER_FILE = 10**12
@@ -32,7 +32,8 @@ def stream_feed_text(spark: SparkSession, folder: str, options: Mapping[str, str
         F.try_multiply(number, F.lit(_IDS_PER_FILE)),
         F.raise_error(F.concat(F.lit("A capture file needs a number below 9 million in its name: "), name)),
     )
-    lines = spark.readStream.options(**(options or {})).text(folder).select(
+    capture = file_stream(spark, options).text(folder)
+    lines = capture.select(
         (file_start + F.col("_metadata.file_block_start")).alias("split_start"),
         number.alias("connection_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -71,7 +73,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pagetide-"))
     return context.getCheckpointDir()

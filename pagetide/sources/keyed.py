@@ -126,6 +126,8 @@ class KeyedTable:
         divided by day, only days with logged writes are rewritten.
         """
         files = self.files.pinned()
+        if not files.has_log():
+            return
         snapshot, log = files.snapshot_and_log()
         fresh_log = None
         if keep_in_log is not None:

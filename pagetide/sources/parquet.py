@@ -4,11 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from pagetide.session import task_count
 from pagetide.sources import folders
 
+BATCH_BYTES_PER_TASK = 2**30
+# Options under which a batch takes all the files that are there.
+WHOLE_BACKLOG = {"maxBytesPerTrigger": str(2**62)}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -20,6 +25,17 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def file_stream(spark: SparkSession, options: Mapping[str, str] | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in batches of a gigabyte per task, unless ``options`` set a limit.
+
+    That bounds what a batch holds on the executors, and what has to be done again after a failure.
+    """
+    options = options or {}
+    has_limit = any(name.lower() in ("maxbytespertrigger", "maxfilespertrigger") for name in options)
+    limit = {} if has_limit else {"maxBytesPerTrigger": str(task_count(spark) * BATCH_BYTES_PER_TASK)}
+    return spark.readStream.options(**limit, **options)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -28,7 +44,7 @@ def stream_parquet(
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**(options or {})).parquet(path).select(schema.names)
+    return file_stream(spark, options).schema(schema).parquet(path).select(schema.names)
 
 
 def parquet_sink(stream: DataFrame, folder: str) -> DataStreamWriter:

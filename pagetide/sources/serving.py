@@ -3,8 +3,9 @@
 Every record is written three times, keyed for a different question, so that no report needs a join.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from pagetide.schemas import BYTES, FLAG, INT, LONG, TEXT, TIME, struct_of
 from pagetide.session import cached, run_together
+from pagetide.sources.folders import materialize
 from pagetide.sources.keyed import KeyedTable, TableLayout
 
 CREATED_PAGES = TableLayout(
@@ -63,19 +65,20 @@ class ServingTables:
             table.create_if_absent()
 
     def upsert(self, records: DataFrame) -> None:
-        """Upsert the records into every table. Fails if any write fails, and can then be repeated."""
-        self._write(records, KeyedTable.upsert)
+        """Upsert a batch into every table, decoding it once. Fails if any write fails, and can then be repeated."""
+        with cached(self._without_needless_bytes(records)) as batch:
+            upserts = [partial(table.upsert, batch) for table in self.tables.values()]
+            run_together(self.spark, partial(self.quarantine, batch), *upserts)
 
     def rebuild(self, records: DataFrame, stored: Mapping[str, DataFrame] | None = None) -> None:
         """Replace every table by the records, applied over its ``stored`` rows if it has any.
 
-        No table is replaced until all the new ones are complete.
+        The records are decoded once, into scratch space. No table is replaced until all new ones are complete.
         """
-
-        def prepare(table: KeyedTable, decoded: DataFrame) -> Callable[[], None]:
-            return table.prepare_rebuild(decoded, (stored or {}).get(table.layout.name))
-
-        for publish in self._write(records, prepare):
+        decoded, stored = materialize(self._without_needless_bytes(records), "records"), stored or {}
+        rebuilds = [partial(table.prepare_rebuild, decoded, stored.get(name)) for name, table in self.tables.items()]
+        _, *prepared = run_together(self.spark, partial(self.quarantine, decoded), *rebuilds)
+        for publish in prepared:
             publish()
 
     def compact(self) -> None:
@@ -89,7 +92,8 @@ class ServingTables:
             for name, table in self.tables.items()
         ]
         reason = F.when(F.col("is_object"), "null_key").otherwise("malformed")
-        judged = records.select("*", reason.alias("reason"), F.inline(F.array(*verdicts)))
+        rejects = records.where(self._is_rejected_anywhere)
+        judged = rejects.select("*", reason.alias("reason"), F.inline(F.array(*verdicts)))
         self.rejected.upsert(judged.where(F.size("missing_columns") > 0))
 
     def read_all(self) -> DataFrame:
@@ -100,15 +104,14 @@ class ServingTables:
             "table_name", "domain", "page_id", "user_id", "created_at", "user_is_bot", "user_text", "page_title"
         )
 
-    def _write(self, records: DataFrame, write_table: Callable[[KeyedTable, DataFrame], object]) -> list:
-        """Decode the records once, hand them to each table, and quarantine what a table rejects."""
-        # Only the quarantine needs the original bytes, so the cache holds them for rejects alone.
+    @property
+    def _is_rejected_anywhere(self) -> Column:
         key_columns = {name for table in self.tables.values() for name in table.layout.key.names}
-        is_rejected = reduce(Column.__or__, [F.col(name).isNull() for name in sorted(key_columns)])
-        with cached(records.withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))) as decoded:
-            writes = [partial(write_table, table, decoded) for table in self.tables.values()]
-            *outcomes, _ = run_together(self.spark, *writes, partial(self.quarantine, decoded.where(is_rejected)))
-        return outcomes
+        return reduce(or_, [F.col(name).isNull() for name in sorted(key_columns)])
+
+    def _without_needless_bytes(self, records: DataFrame) -> DataFrame:
+        """Only the quarantine needs a message's original bytes."""
+        return records.withColumn("msg_value", F.when(self._is_rejected_anywhere, F.col("msg_value")))
 
 
 def _missing_key(layout: TableLayout) -> Column:

@@ -13,9 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagetide.functions.times import as_utc
 from pagetide.schemas import MESSAGE
+from pagetide.session import task_count
 from pagetide.sources.parquet import parquet_sink, read_parquet, stream_parquet
 
 _KAFKA_SCHEME = "kafka://"
+# A backlog in Kafka is worked off in batches of this many messages per task.
+_BATCH_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,8 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The retained messages, and new ones as they come."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.source_options(spark)).load())
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", task_count(spark) * _BATCH_PER_TASK)
+        return from_kafka(reader.options(**self.source_options(spark)).load())
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Publish each message of a stream at least once. The broker assigns its position."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.sources import folders
-from pagetide.sources.parquet import no_rows, stream_parquet
+from pagetide.sources.parquet import WHOLE_BACKLOG, no_rows, stream_parquet
 
 MANY_VERSIONS = 50
 
@@ -76,6 +76,10 @@ class VersionedTable:
         """Whether any write has been completed."""
         return bool(self._live_versions())
 
+    def has_log(self) -> bool:
+        """Whether anything has been appended since the log was last retired."""
+        return any(version.kind == _APPEND for version in self._live_versions())
+
     def is_fragmented(self) -> bool:
         """Whether readers have so many versions to look at that writing the table whole would pay."""
         return len(self._live_versions()) >= MANY_VERSIONS
@@ -101,9 +105,9 @@ class VersionedTable:
         return self._scan(snapshot), self._scan(log)
 
     def stream_snapshot(self) -> DataFrame:
-        """The rows of a table that was written once and whole, as a stream."""
+        """The rows of a table that was written once and whole, as a stream of one batch."""
         (folder,), _ = self._live_folders()
-        return stream_parquet(self.spark, folder, self.schema)
+        return stream_parquet(self.spark, folder, self.schema, WHOLE_BACKLOG)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. Only their names are collected."""
@@ -120,6 +124,13 @@ class VersionedTable:
         in_use = {folder.removeprefix(self.path).strip("/").split("/")[0] for folder in snapshot + log}
         return [self._folder(version) for version in sorted(published) if version.name not in in_use]
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows as a snapshot has them: in few files per partition, and sorted within each."""
+        # Adaptive execution splits a large partition over many tasks and merges small ones.
+        if self._partition_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            rows = rows.hint("rebalance", *self._partition_by)
+        return rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to the log, without a shuffle."""
         if self._last_append is None:
@@ -216,12 +227,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: _Version) -> None:
         rows, options = rows.select(self.schema.names), {}
         if version.kind != _APPEND:
-            options = self._snapshot_options
-            # Adaptive execution splits a large partition over many tasks and merges small ones.
-            if self._partition_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-                rows = rows.hint("rebalance", *self._partition_by)
-            if self._sort_by:
-                rows = rows.sortWithinPartitions(*self._sort_by)
+            rows, options = self.clustered(rows), self._snapshot_options
         rows.write.options(**options).partitionBy(*self._partition_by).parquet(self._folder(version))
 
     def _publish(self, version: _Version) -> None:

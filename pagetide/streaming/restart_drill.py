@@ -11,9 +11,22 @@ from pagetide.functions.times import as_utc
 from pagetide.sources.data_folder import INPUT_TOPIC, PROCESSED_TOPIC, input_topic
 from pagetide.sources.folders import child
 from pagetide.sources.serving import ServingTables
-from pagetide.sources.topics import FolderTopic
+from pagetide.sources.topics import FolderTopic, Topic
 from pagetide.streaming.ingest import start_flattening, start_serving
-from pagetide.streaming.runner import backlog_run, wait_for
+from pagetide.streaming.runner import Runner, backlog_run, count_input, wait_for
+
+
+def run_both_jobs(runner: Runner, raw: Topic, data_dir: str) -> DataFrame:
+    """Work off a raw topic's backlog into a data folder. One row tells what was read, and each table's size."""
+    spark = runner.spark
+    flat, tables = FolderTopic(child(data_dir, PROCESSED_TOPIC)), ServingTables(spark, data_dir)
+    messages_read = count_input(*start_flattening(runner, raw.stream(spark), flat))
+    wait_for(start_serving(runner, flat.stream(spark), tables))
+    # A table that has been read stays at that version, so later runs do not alter these counts.
+    return tables.read_all().agg(
+        F.lit(messages_read).cast("bigint").alias("messages_read"),
+        *[F.count_if(F.col("table_name") == name).alias(f"{name}_rows") for name in tables.tables],
+    )
 
 
 def resume_after_stop(
@@ -25,24 +38,13 @@ def resume_after_stop(
     the third nothing new. Both jobs end after each run, and start again from their saved progress.
     """
     runner, target = backlog_run(spark, "restart-drill", target)
-    raw, flat = FolderTopic(child(target, INPUT_TOPIC)), FolderTopic(child(target, PROCESSED_TOPIC))
-    messages = input_topic(spark, data_dir).read(spark)
+    messages, replay = input_topic(spark, data_dir).read(spark), FolderTopic(child(target, INPUT_TOPIC))
     is_early = F.col("msg_time") < as_utc(stop_at)
 
     def run(run_no: int, arrivals: DataFrame | None) -> DataFrame:
         if arrivals is not None:
-            arrivals.write.mode("append").parquet(raw.path)
-        tables = ServingTables(spark, target)
-        flattening = start_flattening(runner, raw.stream(spark), flat)
-        wait_for(flattening)
-        wait_for(start_serving(runner, flat.stream(spark), tables))
-        messages_read = sum(batch.numInputRows for stream in flattening for batch in stream.recentProgress)
-        # A table that has been read stays at that version, so later runs do not alter these counts.
-        return tables.read_all().agg(
-            F.lit(run_no).alias("run_no"),
-            F.lit(messages_read).cast("bigint").alias("messages_read"),
-            *[F.count_if(F.col("table_name") == name).alias(f"{name}_rows") for name in tables.tables],
-        )
+            arrivals.write.mode("append").parquet(replay.path)
+        return run_both_jobs(runner, replay, target).select(F.lit(run_no).alias("run_no"), "*")
 
     runs = [run(1, messages.where(is_early)), run(2, messages.where(~is_early)), run(3, None)]
     return reduce(DataFrame.unionByName, runs)

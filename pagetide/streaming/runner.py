@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.session import default_settings
+from pagetide.session import default_settings, is_local
 from pagetide.sources.folders import child, scratch_folder
 
 # State that has to outlast any lateness belongs on disk, not on the executors' heaps.
@@ -40,7 +40,7 @@ class Runner:
         # Spark refuses two running streams of one name, even if they work on different folders.
         suffix = hashlib.sha256(self.progress.encode()).hexdigest()[:8]
         writer = writer.queryName(f"{name}@{suffix}").option("checkpointLocation", child(self.progress, name))
-        with default_settings(self.spark, _STATE_ON_DISK):
+        with default_settings(self.spark, _state_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def run_chain(self, stages: Iterable[Callable[[], list[StreamingQuery]]]) -> None:
@@ -78,6 +78,20 @@ def wait_for(streams: Sequence[StreamingQuery], on_poll: Callable[[], None] = la
         _stop(streams)
 
 
+def count_input(stream: StreamingQuery) -> int:
+    """Wait for a stream to end, and return how many rows it read in this run."""
+    rows_per_batch: dict[int, int] = {}
+
+    def note_progress() -> None:
+        # Spark remembers only the latest batches, so they are noted as they pass.
+        batches = stream.recentProgress
+        rows_per_batch.update({batch.batchId: batch.numInputRows for batch in batches if batch.numInputRows})
+
+    wait_for([stream], note_progress)
+    note_progress()
+    return sum(rows_per_batch.values())
+
+
 def stream_name(stream: StreamingQuery) -> str:
     """The name under which a runner started the stream."""
     return stream.name.partition("@")[0]
@@ -88,6 +102,12 @@ def batch_tag(batch: DataFrame, batch_id: int) -> str:
     return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every partition keeps a store of its own, so on a single machine there is one per core."""
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK | partitions if is_local(spark) else _STATE_ON_DISK
+
+
 def _stop(streams: Sequence[StreamingQuery]) -> None:
     for stream in streams:
         stream.stop()

@@ -1,7 +1,7 @@
 """What all live views have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from pagetide.decoding.records import decode_records
 from pagetide.schemas import TIME, struct_of
-from pagetide.sources.data_folder import load_table, processed_topic
+from pagetide.sources.data_folder import PROCESSED_TOPIC, load_table, table_path
 from pagetide.sources.folders import child
 from pagetide.sources.keyed import KeyedTable
+from pagetide.sources.topics import FolderTopic
 from pagetide.sources.versioned import VersionedTable
 from pagetide.streaming.runner import Runner, backlog_run, wait_for
 
@@ -30,6 +31,8 @@ class LiveView(ABC):
     name: str
     # The fields of a record that the view needs.
     fields: Sequence[str]
+    # Options that the view needs of its topic.
+    source_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -54,7 +57,8 @@ class LiveView(ABC):
         runner, target = backlog_run(spark, cls.name, target)
         view = cls(spark, target)
         view.take_baseline(data_dir)
-        wait_for(view.follow(runner, processed_topic(spark, data_dir).stream(spark)))
+        topic = FolderTopic(table_path(spark, data_dir, PROCESSED_TOPIC), cls.source_options)
+        wait_for(view.follow(runner, topic.stream(spark)))
         return view.read()
 
     def take_baseline(self, data_dir: str) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide import defaults
 from pagetide.functions.periods import Period
-from pagetide.functions.times import hour_of
-from pagetide.operators.repeats import first_deliveries
+from pagetide.functions.times import MINUTE, floor_time, hour_of
+from pagetide.operators.repeats import thin_out_copies
 from pagetide.plans.serving.users import board_order, busiest_users
 from pagetide.schemas import INT, LONG, TEXT, TIME, struct_of
 from pagetide.session import cached
@@ -37,7 +37,6 @@ _BOARD = struct_of(
     user_rank=INT, user_id=TEXT, user_name=TEXT, number_of_pages=LONG, window_start=TIME, window_end=TIME
 )
 _BURST_WINDOW = "5 minutes"
-_BURST_STEP = "1 minute"
 _BURST_PAGES = 5
 
 
@@ -121,9 +120,12 @@ class BurstAlerts(LiveView):
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
         by_people = records.dropna(subset=self.fields).where(~F.col("user_is_bot"))
-        window_start = F.window("created_at", _BURST_WINDOW, _BURST_STEP)["start"].alias("window_start")
+        pages = by_people.select("user_text", floor_time("created_at", MINUTE).alias("minute"), "domain", "page_id")
+        window_start = F.window("minute", _BURST_WINDOW, "1 minute")["start"].alias("window_start")
         alerts = (
-            first_deliveries(by_people.select("user_text", window_start, "domain", "page_id"))
+            thin_out_copies(pages)
+            .select("user_text", window_start, "domain", "page_id")
+            .dropDuplicates()
             .groupBy("user_text", "window_start")
             .agg(F.count("*").alias("number_of_pages"))
             .where(F.col("number_of_pages") >= _BURST_PAGES)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import HOUR, floor_time, instant
-from pagetide.operators.repeats import first_deliveries
+from pagetide.operators.repeats import thin_out_copies
 from pagetide.schemas import LONG, TEXT, TIME, struct_of
 from pagetide.session import cached
 from pagetide.sources.serving import DOMAIN_PAGES
@@ -26,7 +26,7 @@ class DomainTotals(SeededView):
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
         stored = self.baseline_stream()
-        distinct = first_deliveries(stored.unionByName(records.select(stored.columns).dropna()))
+        distinct = stored.unionByName(thin_out_copies(records.select(self.fields).dropna())).dropDuplicates()
         totals = (
             stored.select("domain", F.lit(True).alias("is_baseline"))
             .union(distinct.select("domain", F.lit(False)))

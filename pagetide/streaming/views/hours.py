@@ -15,7 +15,7 @@ from pagetide.schemas import FLAG, LONG, MESSAGE, TEXT, TIME, struct_of
 from pagetide.session import cached
 from pagetide.sources.folders import child, scratch_folder
 from pagetide.sources.keyed import KeyedTable, TableLayout
-from pagetide.sources.parquet import parquet_sink, read_parquet
+from pagetide.sources.parquet import WHOLE_BACKLOG, parquet_sink, read_parquet
 from pagetide.sources.serving import CREATED_PAGES
 from pagetide.streaming.runner import Runner, batch_tag
 from pagetide.streaming.views.base import UPDATE_ORDER, LiveView
@@ -81,6 +81,8 @@ class ClosedHours(LiveView):
 
     name = "closed_hours"
     fields = CREATED_PAGES.key.names
+    # The files of a backlog are in no order of time, so reading only some could close hours too early.
+    source_options = WHOLE_BACKLOG
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
         is_from_future = F.col("created_at") > F.col("msg_time")

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.operators.repeats import first_deliveries
+from pagetide.operators.repeats import thin_out_copies
 from pagetide.schemas import RECORD
-from pagetide.sources.parquet import parquet_sink, read_parquet
+from pagetide.sources.parquet import WHOLE_BACKLOG, parquet_sink, read_parquet
 from pagetide.sources.serving import CREATED_PAGES
 from pagetide.streaming.runner import Runner
 from pagetide.streaming.views.base import LiveView
 
+_REPLAY_HORIZON = "3 days"
+
 
 class DistinctRecords(LiveView):
     """Each distinct record once, however far apart its copies come, and however they are spelled.
@@ -22,13 +24,35 @@ class DistinctRecords(LiveView):
     fields = RECORD.names
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        complete = records.select(self.fields).dropna(subset=CREATED_PAGES.key.names)
-        return [runner.start(self.name, parquet_sink(first_deliveries(complete), self.path))]
+        distinct = self.drop_replays(records.dropna(subset=CREATED_PAGES.key.names))
+        return [runner.start(self.name, parquet_sink(distinct, self.path))]
 
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path, RECORD)
 
+    def drop_replays(self, records: DataFrame) -> DataFrame:
+        """The fields of the records that have not been seen before."""
+        return thin_out_copies(records.select(self.fields)).dropDuplicates()
+
+
+class RecentlyDistinctRecords(DistinctRecords):
+    """The same with bounded state: a record is forgotten three days after its arrival, and may then pass again."""
+
+    name = "recently_distinct_records"
+    # The files of a backlog are in no order of time, so reading only some could make the others too late.
+    source_options = WHOLE_BACKLOG
+
+    def drop_replays(self, records: DataFrame) -> DataFrame:
+        arrivals = thin_out_copies(records.select(*self.fields, "msg_time"), time="msg_time")
+        recent = arrivals.withWatermark("msg_time", _REPLAY_HORIZON)
+        return recent.dropDuplicatesWithinWatermark(self.fields).drop("msg_time")
+
 
 def stream_drop_replays(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append each distinct record of the processed topic once to a folder, and return its rows."""
     return DistinctRecords.catch_up(spark, data_dir, target)
+
+
+def stream_drop_recent_replays(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Drop the redeliveries that come within three days, with state that does not grow without end."""
+    return RecentlyDistinctRecords.catch_up(spark, data_dir, target)

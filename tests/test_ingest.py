@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pagetide.plans.serving.hourly import hourly_domain_counts
 from pagetide.schemas import BYTES, FEED_LINE, INT, LONG, MESSAGE, TEXT, TIME, struct_of
 from pagetide.session import default_settings
+from pagetide.sources import parquet
 from pagetide.sources.data_folder import input_topic
 from pagetide.sources.feed import stream_feed_table, stream_feed_text
 from pagetide.sources.keyed import KeyedTable
@@ -19,7 +20,7 @@ from pagetide.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_to
 from pagetide.streaming import ingest, raw_events
 from pagetide.streaming.monitor import ProgressMonitor, ingest_progress_report
 from pagetide.streaming.restart_drill import resume_after_stop
-from pagetide.streaming.runner import Runner
+from pagetide.streaming.runner import Runner, count_input
 from tests.awkward_data import awkward_tables
 from tests.builders import SCHEMAS, as_json, at, deliver, event, frame, messages, record
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -74,6 +75,16 @@ def test_the_drill_ends_with_the_tables_of_one_uninterrupted_run(spark, awkward_
     assert_matches_sql(ServingTables(spark, str(tmp_path)).read_all(), "rebuild_tables_from_input", awkward_dir)
 
 
+def test_a_long_backlog_is_worked_off_in_batches_and_counted_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "BATCH_BYTES_PER_TASK", 1)
+    for offset in range(3):
+        raw = FolderTopic(deliver(tmp_path / "raw", messages(event(), first_offset=offset)))
+    runner, flat = Runner(spark, str(tmp_path / "progress")), FolderTopic(str(tmp_path / "flat"))
+    (stream,) = ingest.start_flattening(runner, raw.stream(spark), flat)
+    assert count_input(stream) == 3
+    assert [batch.numInputRows for batch in stream.recentProgress] == [1, 1, 1]
+
+
 def test_screening_puts_each_message_in_exactly_one_place(spark, awkward_dir, tmp_path):
     columns = ["msg_partition", "msg_offset", "msg_value"]
     faulty = raw_events.input_dead_letters(spark, awkward_dir, str(tmp_path)).select(columns)

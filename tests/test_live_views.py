@@ -8,7 +8,7 @@ from pagetide.sources.keyed import KeyedTable
 from pagetide.streaming.views.creators import stream_burst_alerts, stream_first_time_creators, stream_top_users
 from pagetide.streaming.views.domains import stream_domain_silences, stream_domain_totals
 from pagetide.streaming.views.hours import stream_closed_hours, stream_hourly_rollup
-from pagetide.streaming.views.replays import stream_drop_replays
+from pagetide.streaming.views.replays import stream_drop_recent_replays, stream_drop_replays
 from tests.awkward_data import awkward_tables
 from tests.builders import at, deliver, messages, record, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -73,6 +73,15 @@ def test_an_hour_is_published_once_when_it_closes(spark, run_with, tmp_path):
     assert_same_rows(set_aside.select("msg_offset", "created_at"), [(4, at(9, "23:00"))])
 
 
+def test_a_recent_replay_is_dropped_and_an_old_record_forgotten(run_with):
+    run_with(stream_drop_recent_replays, messages(record(), record(), time=at(10)))
+    passed = run_with(stream_drop_recent_replays, messages(record(), first_offset=2, time=at(12)))
+    assert_same_rows(passed.select("page_id"), [("1",)])
+    run_with(stream_drop_recent_replays, messages(record(page_id=2), first_offset=3, time=at(20)))
+    passed = run_with(stream_drop_recent_replays, messages(record(), record(page_id=2), first_offset=4, time=at(20)))
+    assert_same_rows(passed.select("page_id"), [("1",), ("2",), ("1",)])
+
+
 def test_a_late_record_splits_or_ends_a_silence(run_with):
     quiet = record(domain="b.example", created_at=at(9, "10:00"))
     first = messages(record(created_at=at(9, "10:00")), record(created_at=at(9, "13:00")), quiet)

@@ -91,6 +91,13 @@ def test_no_task_gets_a_hot_key_whole(spark, items):
         assert largest_task_share(in_order(rows, ["key"], ["step"]).where(F.col("key") == "hot")) < 0.25
 
 
+def test_no_task_gets_all_copies_of_a_row(spark):
+    copies = spark.range(4000, numPartitions=40).select(F.when(F.col("id") >= 0, "hot").alias("key"))
+    with default_settings(spark, WITHOUT_MERGING):
+        joined = salted_join(copies, frame(spark, struct_of(key=TEXT, found=LONG), [("hot", 1)]), ["key"])
+        assert largest_task_share(joined) < 0.5
+
+
 def test_small_keys_are_left_alone(spark, items):
     assert not HotKeys.of(frame(spark, ITEM, items), ["key"])
 

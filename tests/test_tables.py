@@ -182,11 +182,13 @@ def test_replaying_the_change_feed_gives_the_upserted_table(spark, awkward_dir):
 
 
 def test_maintained_indexes_equal_fresh_ones_and_a_lookup_opens_one_bucket(spark, awkward_dir, tmp_path):
-    for _ in range(2):
-        maintain_page_indexes(spark, awkward_dir, buckets=4, target=str(tmp_path))
+    larger_cluster = spark.newSession()
+    larger_cluster.conf.set("spark.sql.shuffle.partitions", "100")
+    for session in (spark, larger_cluster):
+        maintain_page_indexes(session, awkward_dir, target=str(tmp_path))
     upserted = run_sql(STATEMENTS["upsert_domain_pages"], awkward_dir)
     for column, value in [("user_id", "7001"), ("page_id", "4242")]:
-        index = PageIndex(spark, str(tmp_path), column, buckets=4)
+        index = PageIndex(spark, str(tmp_path), column)
         entries = rows_of(upserted.select([column, "domain", "page_id"]).drop_null())
         assert_same_rows(index.read().drop("bucket"), entries)
         assert_same_rows(index.lookup(value), [entry[1:] for entry in entries if entry[0] == value])
