@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.functions.json_text import with_json
-from pagetide.schemas import TEXT, struct_of
 
 DATA_PREFIX = "data: "
 
@@ -17,11 +16,9 @@ PUBLISHED = "published"
 # JSON values that carry nothing: null, false, any zero, and the empty string, array and object.
 _EMPTY_VALUE = r'\A\s*(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|""|\[\s*\]|\{\s*\})\s*\z'
 
-_EVENT_ID = struct_of(meta=struct_of(id=TEXT))
 
-
-def classify_lines(lines: DataFrame, fields: StructType = _EVENT_ID) -> DataFrame:
-    """Add each line's ``payload``, the ``body`` with the wanted event fields, and its ``kind``.
+def classify_lines(lines: DataFrame, fields: StructType | None = None) -> DataFrame:
+    """Add each line's ``payload``, a ``body`` with any wanted event ``fields``, and its ``kind``.
 
     A line is ignored unless it starts with exactly ``data: ``. The rest of it is then invalid JSON,
     an empty value that is dropped, or fit to be published.
@@ -34,7 +31,7 @@ def classify_lines(lines: DataFrame, fields: StructType = _EVENT_ID) -> DataFram
         .when(payload.rlike(_EMPTY_VALUE), DROPPED)
         .otherwise(PUBLISHED)
     )
-    parsed = with_json(lines.withColumn("payload", rest_of_line), payload, fields)
+    parsed = with_json(lines.withColumn("payload", rest_of_line), payload, fields or StructType())
     return parsed.select(*lines.columns, payload, "body", kind.alias("kind"))
 
 

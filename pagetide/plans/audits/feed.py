@@ -7,10 +7,11 @@ from pyspark.sql.types import VariantType
 from pagetide.decoding.feed import DROPPED, IGNORED, INVALID, PUBLISHED, classify_lines, data_lines
 from pagetide.operators.ordered import in_order
 from pagetide.operators.repeats import summarise_with_repeats
-from pagetide.schemas import INT, LONG, struct_of
+from pagetide.schemas import INT, LONG, TEXT, struct_of
 from pagetide.sources.data_folder import load_table
 from pagetide.sources.folders import materialize
 
+_EVENT_ID = struct_of(meta=struct_of(id=TEXT))
 # The topic is read as a variant, because reading it as text would also accept a number.
 _UPSTREAM_POSITION = struct_of(meta=struct_of(topic=VariantType(), partition=INT, offset=LONG))
 
@@ -38,10 +39,10 @@ def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``replayed_lines`` are the published ones whose event id came on an earlier line of any connection.
     """
-    lines = classify_lines(load_table(spark, data_dir, "feed_lines")).withColumn("event_id", F.col("body.meta.id"))
+    lines = classify_lines(load_table(spark, data_dir, "feed_lines"), _EVENT_ID)
     kinds = (IGNORED, INVALID, DROPPED, PUBLISHED)
     return summarise_with_repeats(
-        lines,
+        lines.withColumn("event_id", F.col("body.meta.id")),
         groups=["connection_id"],
         identity="event_id",
         order=["line_id"],
