@@ -8,7 +8,8 @@ from pagetide.decoding.feed import DROPPED, IGNORED, INVALID, PUBLISHED, classif
 from pagetide.operators.ordered import in_order
 from pagetide.operators.repeats import summarise_with_repeats
 from pagetide.schemas import INT, LONG, TEXT, struct_of
-from pagetide.sources.data_folder import load_table
+from pagetide.sources.data_folder import table_path
+from pagetide.sources.feed import read_feed_table
 from pagetide.sources.folders import materialize
 
 _EVENT_ID = struct_of(meta=struct_of(id=TEXT))
@@ -21,7 +22,7 @@ def feed_missed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = F.col("body.meta")
     topic = F.when(F.schema_of_variant(meta["topic"]) == "STRING", meta["topic"].cast("string"))
     source = ["source_topic", "source_partition"]
-    events = classify_lines(data_lines(load_table(spark, data_dir, "feed_lines")), _UPSTREAM_POSITION)
+    events = classify_lines(data_lines(_feed(spark, data_dir)), _UPSTREAM_POSITION)
     seen = events.select(topic, meta["partition"], meta["offset"]).toDF(*source, "offset").dropna().distinct()
 
     after_previous = F.col("previous.offset") + 1
@@ -39,7 +40,7 @@ def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``replayed_lines`` are the published ones whose event id came on an earlier line of any connection.
     """
-    lines = classify_lines(load_table(spark, data_dir, "feed_lines"), _EVENT_ID)
+    lines = classify_lines(_feed(spark, data_dir), _EVENT_ID)
     kinds = (IGNORED, INVALID, DROPPED, PUBLISHED)
     return summarise_with_repeats(
         lines.withColumn("event_id", F.col("body.meta.id")),
@@ -51,3 +52,7 @@ def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
         line_count=F.count("*"),
         **{f"{kind}_lines": F.count_if(F.col("kind") == kind) for kind in kinds},
     ).withColumnRenamed("repeats", "replayed_lines")
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feed_table(spark, table_path(spark, data_dir, "feed_lines"))

@@ -1,4 +1,4 @@
-"""Captures of the server-sent event feed, read as a stream of ``schemas.FEED_LINE`` rows."""
+"""Captures of the server-sent event feed, read as ``schemas.FEED_LINE`` rows."""
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.schemas import FEED_LINE, LONG
-from pagetide.sources.parquet import file_stream, stream_parquet
+from pagetide.sources.parquet import file_stream, read_parquet, spread_if_one_task, stream_parquet
 
 # A line id holds a file's number and a position in that file, of up to a terabyte.
 _IDS_PER_FILE = 10**12
 
 
+def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
+    """All lines of a capture that is kept as Parquet, one row per line."""
+    return spread_if_one_task(read_parquet(spark, path, FEED_LINE), path, "line_id")
+
+
 def stream_feed_table(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Follow a capture that is kept as Parquet, one row per line."""
-    return stream_parquet(spark, path, FEED_LINE, options)
+    return spread_if_one_task(stream_parquet(spark, path, FEED_LINE, options), path, "line_id")
 
 
 def stream_feed_text(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -21,10 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path names a single file."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length in bytes if the path names a single file."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -11,6 +11,8 @@ from pagetide.session import task_count
 from pagetide.sources import folders
 
 BATCH_BYTES_PER_TASK = 2**30
+# A file of this many bytes tends to be one row group, and is large enough to be worth a shuffle.
+ONE_ROW_GROUP_BYTES = range(4 * 2**20, 128 * 2**20)
 # Options under which a batch takes all the files that are there.
 WHOLE_BACKLOG = {"maxBytesPerTrigger": str(2**62)}
 
@@ -40,13 +42,20 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Follow a folder as files are added to it, or read a single file as a stream that ends."""
-    if folders.is_file(spark, path):
+    if folders.file_size(spark, path) is not None:
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     return file_stream(spark, options).schema(schema).parquet(path).select(schema.names)
 
 
+def spread_if_one_task(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Spread rows that are costly to parse over all cores, if they come from one file that cannot be split."""
+    spark = rows.sparkSession
+    is_one_task = (folders.file_size(spark, path) or 0) in ONE_ROW_GROUP_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism, key) if is_one_task else rows
+
+
 def parquet_sink(stream: DataFrame, folder: str) -> DataStreamWriter:
     """Append a stream to a folder. Spark's own file log makes each row appear exactly once."""
     return stream.writeStream.format("parquet").option("path", folder)

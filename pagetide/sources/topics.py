@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagetide.functions.times import as_utc
 from pagetide.schemas import MESSAGE
 from pagetide.session import task_count
-from pagetide.sources.parquet import parquet_sink, read_parquet, stream_parquet
+from pagetide.sources.parquet import parquet_sink, read_parquet, spread_if_one_task, stream_parquet
 
 _KAFKA_SCHEME = "kafka://"
 # A backlog in Kafka is worked off in batches of this many messages per task.
@@ -34,11 +34,12 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
         """All retained messages, or those published after a given time."""
-        return _published_after(read_parquet(spark, self.path, MESSAGE), after)
+        messages = _published_after(read_parquet(spark, self.path, MESSAGE), after)
+        return spread_if_one_task(messages, self.path, "msg_offset")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The retained messages, and new ones as they come."""
-        return stream_parquet(spark, self.path, MESSAGE, self.options)
+        return spread_if_one_task(stream_parquet(spark, self.path, MESSAGE, self.options), self.path, "msg_offset")
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Publish each message of a stream exactly once."""

@@ -1,6 +1,6 @@
 """The ingest chain: feed lines, to raw events, to flat records, to the serving tables.
 
-No stage shuffles or keeps state, so each scales with the partitions of its source.
+No stage needs a shuffle or state, so each scales with the partitions of its source.
 """
 
 from datetime import datetime

@@ -12,9 +12,11 @@ from pagetide.plans.activity.rolling import rolling_top_users
 from pagetide.plans.serving.hourly import hourly_domain_counts
 from pagetide.plans.serving.lookups import page_by_id, pages_by_user
 from pagetide.plans.serving.users import busiest_users, named_users_in_range
+from pagetide.sources import parquet
 from pagetide.sources.data_folder import input_topic, load_table
 from pagetide.sources.serving import ServingTables
-from tests.comparing import plan_of
+from pagetide.streaming.views.hours import stream_closed_hours
+from tests.comparing import assert_matches_sql, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,13 @@ def test_flattening_needs_no_shuffle(spark, awkward_dir):
     assert "Exchange" not in plan_of(record_messages(input_topic(spark, awkward_dir).read(spark)))
 
 
+def test_a_topic_in_one_row_group_is_still_parsed_on_all_cores(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(parquet, "ONE_ROW_GROUP_BYTES", range(1, 2**20))
+    tasks = load_records(spark, awkward_dir).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+    assert_matches_sql(stream_closed_hours(spark, awkward_dir), "stream_closed_hours", awkward_dir)
+
+
 def test_filters_on_decoded_fields_do_not_parse_again(spark, awkward_dir):
     records = load_records(spark, awkward_dir)
     assert plan_of(records.dropna().where("user_is_bot")).count("from_json") == plan_of(records).count("from_json")
