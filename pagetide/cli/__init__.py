@@ -13,6 +13,7 @@ from pagetide.session import build_session
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``run``, a function of the session and the arguments."""
     parser = argparse.ArgumentParser(prog="pagetide", description=pagetide.__doc__)
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web pages while the command runs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for group in (streams, tables, queries):
         group.add_commands(commands)
@@ -22,4 +23,4 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a session of its own unless one is given."""
     arguments = build_parser().parse_args(argv)
-    arguments.run(spark or build_session(f"pagetide {arguments.command}"), arguments)
+    arguments.run(spark or build_session(f"pagetide {arguments.command}", arguments.web_ui), arguments)

@@ -60,8 +60,8 @@ def full_events(messages: DataFrame) -> DataFrame:
 
 def non_objects(messages: DataFrame) -> DataFrame:
     """The messages that are not valid JSON objects, unchanged, with the ``reason``."""
-    judged = _parse(messages, struct_of()).where(F.col("body").isNull())
-    return judged.select(*MESSAGE.names, _why_no_object().alias("reason"))
+    checked = _parse(messages, struct_of()).where(F.col("body").isNull())
+    return checked.select(*MESSAGE.names, _why_no_object().alias("reason"))
 
 
 def with_fault(messages: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def with_json(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
     broken syntax.
     """
 
-    def judge(typed: Column) -> Column:
+    def assess(typed: Column) -> Column:
         is_valid_untyped = F.exists(F.array(_parse_in_envelope(text, TEXT)), _is_intact)
         return F.struct(
             F.when(typed["fault"].isNull(), _is_intact(typed)).otherwise(is_valid_untyped).alias("is_json"),
@@ -55,7 +55,7 @@ def with_json(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
 
     # Filters are not pushed through a generator. Behind a plain projection, every condition on a
     # parsed field would get its own copy of the parse.
-    parsed = rows.select("*", F.inline(F.transform(F.array(_parse_in_envelope(text, schema)), judge)))
+    parsed = rows.select("*", F.inline(F.transform(F.array(_parse_in_envelope(text, schema)), assess)))
     return parsed.withColumn("body", F.when(F.col("is_json"), F.col("body")))
 
 

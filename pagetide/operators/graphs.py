@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for pass_no in itertools.count():
         merge = materialize(_merge_neighbours(edges, pass_no), "merges")
         merges.append(merge)
-        edges = materialize(_contract(edges, merge), "links")
+        edges = materialize(_remaining_links(edges, merge), "links")
         if edges.isEmpty():
             break
     return reduce(_expand, reversed(merges))
@@ -94,7 +94,7 @@ def _merge_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min(F.struct("lot", "component"))["component"].alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _remaining_links(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct links that remain between different merged nodes."""
     ends = edges.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
     merged = salted_join(ends, merge, ["node"]).groupBy("a", "b")

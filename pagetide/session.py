@@ -20,9 +20,10 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "pagetide") -> SparkSession:
+def build_session(app_name: str = "pagetide", web_ui: bool = False) -> SparkSession:
     """The session of a command-line job. Master, memory and parallelism come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    settings = {**RECOMMENDED_SETTINGS, "spark.ui.enabled": web_ui}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -93,8 +93,8 @@ class ServingTables:
         ]
         reason = F.when(F.col("is_object"), "null_key").otherwise("malformed")
         rejects = records.where(self._is_rejected_anywhere)
-        judged = rejects.select("*", reason.alias("reason"), F.inline(F.array(*verdicts)))
-        self.rejected.upsert(judged.where(F.size("missing_columns") > 0))
+        checked = rejects.select("*", reason.alias("reason"), F.inline(F.array(*verdicts)))
+        self.rejected.upsert(checked.where(F.size("missing_columns") > 0))
 
     def read_all(self) -> DataFrame:
         """The rows of all tables under ``table_name``. Columns that a table lacks are null."""

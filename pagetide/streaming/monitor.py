@@ -50,7 +50,8 @@ class ProgressMonitor:
     """Checks on streams at intervals and appends what it finds to a table.
 
     A stream's backlog is the number of messages in its topic that were published after the newest one
-    it has read. That holds across restarts, and needs only the end of the topic to be scanned.
+    it has read. That holds across restarts, and needs only the end of the topic to be scanned. It is a
+    lower bound while a long backlog of files is being read out of order.
     """
 
     def __init__(self, spark: SparkSession, path: str, interval: timedelta = MINUTE):

@@ -21,10 +21,10 @@ DEAD_LETTER = struct_of(MESSAGE, reason=TEXT)
 
 def start_screening(runner: Runner, messages: DataFrame, target: Topic, quarantine: str) -> list[StreamingQuery]:
     """Pass sound messages on unchanged, and write the others to a dead-letter table with the reason."""
-    judged, is_sound = with_fault(messages), F.col("reason").isNull()
+    checked, is_sound = with_fault(messages), F.col("reason").isNull()
     return [
-        runner.start("pass_sound_events", target.sink(judged.where(is_sound))),
-        runner.start("quarantine_faulty_events", parquet_sink(judged.where(~is_sound), quarantine)),
+        runner.start("pass_sound_events", target.sink(checked.where(is_sound))),
+        runner.start("quarantine_faulty_events", parquet_sink(checked.where(~is_sound), quarantine)),
     ]
 
 

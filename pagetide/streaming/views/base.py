@@ -12,7 +12,7 @@ from pagetide.decoding.records import decode_records
 from pagetide.schemas import TIME, struct_of
 from pagetide.sources.data_folder import PROCESSED_TOPIC, load_table, table_path
 from pagetide.sources.folders import child
-from pagetide.sources.keyed import KeyedTable
+from pagetide.sources.keyed import KeyedTable, TableLayout
 from pagetide.sources.topics import FolderTopic
 from pagetide.sources.versioned import VersionedTable
 from pagetide.streaming.runner import Runner, backlog_run, wait_for
@@ -72,19 +72,19 @@ class SeededView(LiveView):
     instead would scan it again for every batch, and would see it change under the view.
     """
 
-    baseline_table: str
+    baseline_table: TableLayout
     baseline_key: StructType
 
     def take_baseline(self, data_dir: str) -> None:
         """Copy the stored keys, unless an earlier start has done so."""
         if not self._baseline.exists():
-            stored = load_table(self.spark, data_dir, self.baseline_table)
-            self._baseline.replace(stored.select(self.baseline_key.names).distinct())
+            keys = load_table(self.spark, data_dir, self.baseline_table.name).select(self.baseline_key.names)
+            self._baseline.replace(keys if self.baseline_key == self.baseline_table.key else keys.distinct())
 
     def baseline_stream(self) -> DataFrame:
         """The copied keys, as a stream that delivers them all at once."""
         if not self._baseline.exists():
-            raise ValueError(f"The view {self.name} needs {self.baseline_table} as a baseline on its first start.")
+            raise ValueError(f"The view {self.name} needs {self.baseline_table.name} as a baseline on its first start.")
         return self._baseline.stream_snapshot()
 
     @property

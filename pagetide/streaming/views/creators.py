@@ -89,7 +89,7 @@ class FirstTimeCreators(SeededView):
 
     name = FIRST_TIME_CREATORS.name
     fields = ("user_id", "domain", "page_id", "created_at")
-    baseline_table = FOR_USER.name
+    baseline_table = FOR_USER
     baseline_key = FIRST_TIME_CREATORS.key
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:

@@ -21,7 +21,7 @@ class DomainTotals(SeededView):
 
     name = "domain_totals"
     fields = DOMAIN_PAGES.key.names
-    baseline_table = DOMAIN_PAGES.name
+    baseline_table = DOMAIN_PAGES
     baseline_key = DOMAIN_PAGES.key
 
     def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:

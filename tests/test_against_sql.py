@@ -5,6 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from pagetide.catalog import QUERIES
 from tests.builders import AS_IF_LARGE
@@ -21,14 +22,14 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir, awkward_dir) -> Iterator[dict[str, Future]]:
-    """The plan and rows of each selected query. Small queries mostly wait, so several run at once."""
+    """Each selected query and its rows. Small queries mostly wait, so several run at once."""
 
-    def run(name: str) -> tuple[str, pa.Table]:
+    def run(name: str) -> tuple[DataFrame, pa.Table]:
         session = spark.newSession()
         for setting, value in (AS_IF_LARGE if data_dir == awkward_dir else {}).items():
             session.conf.set(setting, value)
         result = QUERIES[name](session, data_dir)
-        return plan_of(result), result.toArrow()
+        return result, result.toArrow()
 
     selected = {item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames}
     pool = ThreadPoolExecutor(4)
@@ -38,8 +39,10 @@ def outcomes(request, spark, data_dir, awkward_dir) -> Iterator[dict[str, Future
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, data_dir, empty_dir, name):
-    plan, rows = outcomes[name].result()
+    result, rows = outcomes[name].result()
     assert rows.num_rows or data_dir == empty_dir
+    plan = plan_of(result)
+    assert "Physical Plan" in plan
     assert not [operator for operator in (*_ALL_WITH_ALL, _PYTHON_ROW_BY_ROW) if operator in plan]
     if name in STATEMENTS:
         assert_matches_sql(rows, name, data_dir)

@@ -96,8 +96,8 @@ def is_valid_json(text: str) -> bool:
 @settings(max_examples=15, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 def test_validity_agrees_with_the_standard_parser(spark, texts):
     rows = frame(spark, struct_of(text=TEXT), [(text,) for text in texts])
-    judged = with_json(rows, F.col("text"), struct_of(a=LONG, b=struct_of(c=TEXT)))
-    assert_same_rows(judged.select("text", "is_json"), [(text, is_valid_json(text)) for text in texts])
+    checked = with_json(rows, F.col("text"), struct_of(a=LONG, b=struct_of(c=TEXT)))
+    assert_same_rows(checked.select("text", "is_json"), [(text, is_valid_json(text)) for text in texts])
 
 
 def test_every_line_has_one_kind(spark):
@@ -144,8 +144,8 @@ def test_a_mistyped_object_or_list_is_null_and_leaves_the_others_intact(spark):
 
 
 def test_a_fault_is_given_its_first_reason(spark):
-    judged = with_fault(frame(spark, MESSAGE, messages(*[value for value, _ in FAULTS])))
-    assert_same_rows(judged.select("msg_offset", "reason"), [(n, reason) for n, (_, reason) in enumerate(FAULTS)])
+    checked = with_fault(frame(spark, MESSAGE, messages(*[value for value, _ in FAULTS])))
+    assert_same_rows(checked.select("msg_offset", "reason"), [(n, reason) for n, (_, reason) in enumerate(FAULTS)])
 
 
 def test_a_message_is_either_archived_or_quarantined(spark):
