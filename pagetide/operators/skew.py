@@ -55,14 +55,18 @@ class HotKeys:
         return F.coalesce(F.try_element_at(by_bucket, self.bucket), F.lit(1))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """An inner or left join in which any one key may hold much of ``rows``.
 
     The rows of a hot key are spread over several tasks, and only that key's lookup rows are copied to
     each. Without hot keys this is a plain join. Whether ``lookup`` is small enough to broadcast is left
-    to Spark's own size check. The key columns must have the same types on both sides.
+    to Spark's own size check. The key columns must have the same types on both sides. Rows that are
+    joined again and again need their ``hot`` keys measured only once.
     """
-    hot = HotKeys.of(rows, keys)
+    if hot is None:
+        hot = HotKeys.of(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     # The partition parts even identical rows, and unlike a random number it is the same after a retry.
