@@ -5,6 +5,7 @@ of it, end to end. Spark finds the distinct words of the corpus and segments eac
 words in that table and put the ids back by position. Only the vocabulary is shuffled, never the texts.
 """
 
+import copy
 import os
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from pagetide.llm.batches import SLICE_BYTES, Words, array_over, bytes_of, map_slices, slices
 from pagetide.llm.columns import whole_text
+from pagetide.sources.folders import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_TABLE_WORDS = 500_000
@@ -41,35 +43,16 @@ class PieceCodec:
         self._final_space = self._model.encode("a ")[len(self._model.encode("a")) :]
         self._table = None
 
-    def word_table(self, texts: DataFrame, max_words: int = MAX_TABLE_WORDS) -> DataFrame:
-        """The most widespread marked words of the column ``text``: ``word``, ``spread`` and ``ids`` as 32-bit integers.
+    def with_table(self, words: DataFrame) -> "PieceCodec":
+        """Segment each marked ``word`` of a table of bounded size, and give a codec whose tasks look words up in it.
 
-        ``spread`` is the number of slices of the corpus that hold the word. Each slice sends a word once, so even
-        the commonest word is a small group.
+        Any other word is segmented in the slice where it occurs, once there, so the table never affects the result.
         """
-
-        def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch[0], pc.binary_length(batch[0]).to_numpy(), SLICE_BYTES):
-                    words = _marked_words(part.cast(pa.string())).distinct
-                    short = words.filter(pc.less_equal(pc.binary_length(words), MAX_TABLE_WORD_BYTES))
-                    yield pa.record_batch({"word": short.cast(batch[0].type)})
-
-        words = texts.select(whole_text("text").alias("text")).mapInArrow(distinct_words, "word string")
-        counted = words.groupBy("word").agg(F.count("*").alias("spread"))
-        widespread = counted.where(_is_among_top(counted, max_words))
-        return widespread.withColumn("ids", map_slices(F.col("word"), self._segment, "binary"))
-
-    def learn_words(self, texts: DataFrame, max_words: int = MAX_TABLE_WORDS) -> "PieceCodec":
-        """Build the word table of a corpus and send it to the executors.
-
-        It holds at most ``max_words`` words of ``MAX_TABLE_WORD_BYTES``. Any other word is segmented in the slice
-        where it occurs, once there, so the bound affects speed and never the result.
-        """
-        table = self.word_table(texts, max_words).toArrow()
-        words, ids = table["word"].cast(pa.string()).combine_chunks(), table["ids"].cast(pa.binary()).combine_chunks()
-        self._table = texts.sparkSession.sparkContext.broadcast((words, ids))
-        return self
+        table = words.select("word", map_slices(F.col("word"), self._segment, "binary").alias("ids")).toArrow()
+        columns = table["word"].cast(pa.string()).combine_chunks(), table["ids"].cast(pa.binary()).combine_chunks()
+        codec = copy.copy(self)
+        codec._table = words.sparkSession.sparkContext.broadcast(columns)
+        return codec
 
     def encode(self, text: Column) -> Column:
         """The ids of a text."""
@@ -113,14 +96,32 @@ class PieceCodec:
         return pa.array([self._model.decode(ids.values.to_numpy().tolist()) for ids in lists], pa.string())
 
 
+def corpus_codec(docs: DataFrame, model_path: str | None = None, max_words: int = MAX_TABLE_WORDS) -> PieceCodec:
+    """A codec with the word table of the column ``text``: at most ``max_words`` words of ``MAX_TABLE_WORD_BYTES``."""
+    return PieceCodec(model_path).with_table(widespread_words(docs, max_words))
+
+
+def widespread_words(docs: DataFrame, max_words: int) -> DataFrame:
+    """The marked words of widest ``spread``, the number of slices of the corpus that hold one. Ties stay together.
+
+    Each slice sends a word once, so even the commonest word is a small group.
+    """
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch[0], pc.binary_length(batch[0]).to_numpy(), SLICE_BYTES):
+                words = _marked_words(part.cast(pa.string())).distinct
+                short = words.filter(pc.less_equal(pc.binary_length(words), MAX_TABLE_WORD_BYTES))
+                yield pa.record_batch({"word": short.cast(batch[0].type)})
+
+    words = docs.select(whole_text("text").alias("text")).mapInArrow(distinct_words, "word string")
+    counted = materialize(words.groupBy("word").agg(F.count("*").alias("spread")), "vocabulary")
+    tiers = counted.groupBy("spread").count().orderBy(F.desc("spread")).limit(max_words + 1).toArrow()
+    left_out = tiers["spread"].to_numpy()[np.cumsum(tiers["count"].to_numpy()) > max_words]
+    return counted.where(F.col("spread") > int(left_out.max(initial=0)))
+
+
 def _marked_words(texts: pa.Array) -> Words:
     """Cut in front of each run of spaces, with one more space before a text. A marker in the text counts as a space."""
     led = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
     return Words.cut(led, lambda before, _: (before != ord(" ")) & (before != _MARKER.encode()[-1]))
-
-
-def _is_among_top(counted: DataFrame, size: int) -> Column:
-    """A condition that the ``size`` words of widest spread meet, less those tied with the first word left out."""
-    tiers = counted.groupBy("spread").count().orderBy(F.desc("spread")).limit(size + 1).toArrow()
-    beyond = tiers["spread"].to_numpy()[np.cumsum(tiers["count"].to_numpy()) > size]
-    return F.col("spread") > int(beyond.max(initial=0))
