@@ -8,7 +8,7 @@ from pagetide.llm.pii.candidates import BASE_KINDS, KINDS
 from pagetide.llm.pii.detector import default_detector
 from pagetide.llm.quality import cotraining
 from pagetide.llm.quality.rules import judge_by_rules
-from pagetide.llm.sentence_pieces import PieceCodec
+from pagetide.llm.sentence_pieces import corpus_codec
 from pagetide.llm.simhash.bits import as_hex
 from pagetide.llm.simhash.near_duplicates import group_near_duplicates
 from pagetide.llm.tables import is_held_out, read_table, training_labels
@@ -63,7 +63,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents")
-    coded = docs.select("doc_id", PieceCodec().learn_words(docs).round_trip(F.col("text")).alias("coded"))
+    coded = docs.select("doc_id", corpus_codec(docs).round_trip(F.col("text")).alias("coded"))
     return coded.select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
