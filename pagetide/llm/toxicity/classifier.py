@@ -24,6 +24,8 @@ THRESHOLD = 0.5
 
 _SENTENCE_END = r"[.!?]\s+|\n"
 _MIN_BLAME = 0.15
+# Of words that always come together, the longest is taken to be the insult.
+_TIE_BREAK_PER_LETTER = 1e-6
 # Puts the two edges of the machine's margin at scores of about 0.05 and 0.95.
 _LOG_ODDS_PER_MARGIN = 3.0
 
@@ -101,12 +103,11 @@ def train_on_sentences(sentences: pa.Array, is_toxic: np.ndarray, training: Trai
     clean_uses = np.bincount(spans.index[~in_toxic], minlength=len(spans.distinct))
     # Until there is a machine, a span is suspect by how much more often toxic sentences use it than clean ones.
     suspicion = np.bincount(spans.index[in_toxic], minlength=len(spans.distinct)) / (clean_uses + 0.5)
+    suspicion += _TIE_BREAK_PER_LETTER * pc.utf8_length(spans.distinct).to_numpy()
     clean = _top(clean_uses, np.flatnonzero(clean_uses), training.spans_per_round)
     machine = None
     for _ in range(training.rounds):
         is_worst = in_toxic & (suspicion[spans.index] == spans.highest(suspicion, len(sentences))[spans.owner])
-        # A sentence in which several spans tie waits for a later round to tell them apart.
-        is_worst &= np.bincount(spans.owner[is_worst], minlength=len(sentences))[spans.owner] == 1
         votes = np.bincount(spans.index[is_worst], minlength=len(spans.distinct))
         toxic = _top(votes, np.flatnonzero(votes > clean_uses), training.spans_per_round)
         if not len(toxic):
