@@ -6,7 +6,8 @@ estimate again from those. All points take part in every step. Tasks sum the mom
 centre, so a group of any size arrives as a bounded number of shells and is never sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import inf
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,11 +49,11 @@ def fit_robust(points: DataFrame, floors: Sequence[float], support: float = 0.75
     hot = HotKeys.of(points, ["cohort"])
     medians = F.array(*[F.percentile_approx(F.col("point")[i], 0.5, 1000) for i in range(size)])
     start = points.groupBy("cohort").agg(medians.alias("centre"))
-    estimates = _inverted(start.withColumn("covariance", _matrix(floors, lambda i, j: "0")))
-    estimates = materialize(estimates.withColumn("log_determinant", F.lit(float("inf"))), "estimates")
+    first_guess = {"precision": _matrix([1 / floor for floor in floors], lambda i, j: "0"), "log_determinant": F.lit(inf)}
+    estimates = materialize(start.withColumns(first_guess), "estimates")
+    concentrate = _concentration_step(floors, support)
     for _ in range(max_steps):
-        placed = salted_join(points, estimates, ["cohort"], hot=hot)
-        estimates = materialize(_concentrate(placed, floors, support), "estimates")
+        estimates = materialize(concentrate(salted_join(points, estimates, ["cohort"], hot=hot)), "estimates")
         if estimates.where(F.col("log_determinant") < F.col("before") - _SETTLED).isEmpty():
             break
     # The floors already make the covariance too wide where points agree; it is never narrowed again.
@@ -61,41 +62,46 @@ def fit_robust(points: DataFrame, floors: Sequence[float], support: float = 0.75
     return estimates.select("cohort", "members", "centre", precision.alias("precision"))
 
 
-def _concentrate(placed: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
-    """One step. The shell in which the support ends counts in part, so that ties need no order."""
+def _concentration_step(floors: Sequence[float], support: float) -> Callable[[DataFrame], DataFrame]:
+    """From points with their estimates to the next estimates. The shell in which the support ends counts in part."""
     size = len(floors)
     moments = {f"m{i}": f"point[{i}]" for i in range(size)}
     moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _pairs(size)}
-    measured = placed.withColumn("distance", squared_distance(size))
-    shell = F.floor(F.log2(1 + F.col("distance")) * _SHELLS_PER_DOUBLING).alias("shell")
-    shells = measured.groupBy("cohort", F.col("log_determinant").alias("before"), shell).agg(
-        F.count("*").alias("n"),
-        F.avg("distance").alias("distance"),
-        *[F.expr(f"avg({product}) AS {name}") for name, product in moments.items()],
-    )
+    distance = squared_distance(size)
+    shell = F.expr(f"floor(log2(1 + distance) * {_SHELLS_PER_DOUBLING}) AS shell")
+    per_shell = [F.expr(f"avg({value}) AS {name}") for name, value in {"distance": "distance", **moments}.items()]
     cohort = Window.partitionBy("cohort")
-    ranked = shells.withColumns(
-        {"members": F.sum("n").over(cohort), "nearer": F.sum("n").over(cohort.orderBy("shell")) - F.col("n")}
-    )
-    taken = ranked.withColumn("taken", F.expr(f"greatest(0, least(n, ceil({support} * members) - nearer))"))
-    core = taken.groupBy("cohort", "members", "before").agg(
-        F.expr("max(if(2 * nearer < members, distance, NULL)) AS median_distance"),
-        *[F.expr(f"sum(taken * {name}) / sum(taken) AS {name}") for name in moments],
-    )
-    centre = F.array(*[f"m{i}" for i in range(size)])
-    covariance = _matrix(floors, lambda i, j: f"m{min(i, j)}_{max(i, j)} - m{i} * m{j}")
-    return _inverted(core.withColumns({"centre": centre, "covariance": covariance}).drop(*moments))
-
-
-def _matrix(floors: Sequence[float], entry) -> Column:
+    counts = {"members": F.sum("n").over(cohort), "nearer": F.sum("n").over(cohort.orderBy("shell")) - F.col("n")}
+    taken = F.expr(f"greatest(0, least(n, ceil({support} * members) - nearer))")
+    median = F.expr("max(if(2 * nearer < members, distance, NULL)) AS median_distance")
+    per_cohort = [F.expr(f"sum(taken * {name}) / sum(taken) AS {name}") for name in moments]
+    centre = F.array(*[f"m{i}" for i in range(size)]).alias("centre")
+    inverse = _inverse(_matrix(floors, lambda i, j: f"m{min(i, j)}_{max(i, j)} - m{i} * m{j}"), size)
+
+    def step(placed: DataFrame) -> DataFrame:
+        return (
+            placed.withColumn("distance", distance)
+            .groupBy("cohort", F.col("log_determinant").alias("before"), shell)
+            .agg(F.count("*").alias("n"), *per_shell)
+            .withColumns(counts)
+            .withColumn("taken", taken)
+            .groupBy("cohort", "members", "before")
+            .agg(median, *per_cohort)
+            .select("cohort", "members", "before", "median_distance", centre, F.inline(F.array(inverse)))
+        )
+
+    return step
+
+
+def _matrix(floors: Sequence[float], entry: Callable[[int, int], str]) -> Column:
     """The matrix of the SQL expressions ``entry(i, j)`` with the squared floors added to its diagonal."""
     axis = range(len(floors))
     rows = [", ".join(f"{entry(i, j)} + {floors[i] ** 2 * (i == j)}D" for j in axis) for i in axis]
     return F.array(*[F.expr(f"array({row})") for row in rows])
 
 
-def _inverted(estimates: DataFrame) -> DataFrame:
-    """Replace ``covariance`` by its inverse, ``precision``, and ``log_determinant``, by Gauss-Jordan elimination."""
+def _inverse(covariance: Column, size: int) -> Column:
+    """A struct of a matrix's inverse, ``precision``, and its ``log_determinant``, by Gauss-Jordan elimination."""
 
     def eliminate(state: Column, k: Column) -> Column:
         pivot_row = state["precision"][k]
@@ -110,9 +116,7 @@ def _inverted(estimates: DataFrame) -> DataFrame:
 
         return _state(F.transform(state["precision"], new_row), state["log_determinant"] + F.log(pivot))
 
-    pivots = F.sequence(F.lit(0), F.size("covariance") - 1)
-    inverse = F.aggregate(pivots, _state(F.col("covariance"), F.lit(0.0)), eliminate)
-    return estimates.withColumn("inverse", inverse).select("*", "inverse.*").drop("covariance", "inverse")
+    return F.aggregate(F.sequence(F.lit(0), F.lit(size - 1)), _state(covariance, F.lit(0.0)), eliminate)
 
 
 def _state(matrix: Column, log_determinant: Column) -> Column:
