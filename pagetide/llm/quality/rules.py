@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.columns import WHITE_SPACE, bind, shingles_of, whole_text, words_of
+from pagetide.llm.columns import WHITE_SPACE, bind, whole_text, words_of
 from pagetide.llm.quality.robust import chi_square_quantile, fit_robust, squared_distance
 from pagetide.operators.skew import salted_join
 from pagetide.sources.folders import materialize
@@ -15,6 +15,8 @@ SYMBOLS = "[#*$%&|<>]"
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+# In words joined by spaces, this looks ahead over one window and then moves on by one word.
+_WINDOW = rf"\G(?=((?:[^ ]++ ){{{REPEAT_WINDOW - 1}}}[^ ]++))[^ ]++ "
 # Each coordinate of a document, and the spread that it is granted even where all documents agree. Logarithms and
 # square roots make sizes and shares roughly normal.
 _COORDINATES = {
@@ -34,13 +36,14 @@ def text_statistics(text: Column) -> Column:
     """
 
     def counts(text: Column, words: Column, lines: Column) -> Column:
+        windows = F.regexp_extract_all(F.array_join(words, " "), F.lit(_WINDOW), 1)
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": bind(shingles_of(words, REPEAT_WINDOW), _words_in_repeats),
+            "n_repeat_words": bind(windows, _words_in_repeats),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in named.items()])
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.llm.columns import bind, words_of
 from pagetide.operators.skew import salted_join
 
 BITS = 64
@@ -35,6 +36,21 @@ def distance(one: Column, other: Column) -> Column:
     return F.bit_count(one.bitwiseXOR(other))
 
 
+def shingle_rows(texts: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """The ``keys`` and a ``shingle`` for every ``length`` consecutive words of ``text``, joined by spaces.
+
+    Fewer words make one shingle, which is empty if there are none.
+    """
+    # A lambda keeps this step out of the generated loop over the words, which would compute the keys for each.
+    split = texts.select(*keys, bind(F.col("text"), words_of).alias("words"))
+    count = F.greatest(F.size("words") - (length - 1), F.lit(1))
+    places = [f"word_{n}" for n in range(length)]
+    side_by_side = F.arrays_zip(*[F.slice("words", n + 1, count) for n in range(length)])
+    return split.select(*keys, F.inline_outer(side_by_side).alias(*places)).select(
+        *keys, F.concat_ws(" ", *places).alias("shingle")
+    )
+
+
 def vote(terms: DataFrame, keys: Sequence[str], term_hash: Column, weight: Column) -> DataFrame:
     """One ``fingerprint`` per key: a term adds its weight to the bits set in its hash and takes it from the others.
 

@@ -9,8 +9,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.columns import bind, constant, shingles_of, whole_text, words_of
-from pagetide.llm.simhash.bits import BITS, TILE_SIDE, block_masks, distance, signed, tiles, vote
+from pagetide.llm.columns import bind, constant, whole_text
+from pagetide.llm.simhash.bits import BITS, TILE_SIDE, block_masks, distance, shingle_rows, signed, tiles, vote
 from pagetide.operators.skew import salted_join
 
 MAX_TERM_WEIGHT = 24
@@ -28,13 +28,10 @@ def fingerprint_texts(
     Null and wordless texts have fingerprint 0. Rows with equal keys, null ones too, vote together as one document,
     so repeating a row changes nothing. Other columns are dropped.
     """
-
-    def weighted(term: Column) -> Column:
-        return F.struct(F.xxhash64(term).alias("hash"), F.least(F.length(term), F.lit(MAX_TERM_WEIGHT)).alias("weight"))
-
-    terms = F.transform(shingles_of(words_of(F.lower(whole_text(text))), term_words), weighted)
     own_keys = [f"key_{i}" for i in range(len(keys))]
-    ballots = rows.select(*keys, terms).toDF(*own_keys, "terms").select(*own_keys, F.inline_outer("terms"))
+    terms = shingle_rows(rows.select(*keys, F.lower(whole_text(text))).toDF(*own_keys, "text"), own_keys, term_words)
+    weight = F.least(F.length("shingle"), F.lit(MAX_TERM_WEIGHT))
+    ballots = terms.select(*own_keys, F.xxhash64("shingle").alias("hash"), weight.alias("weight"))
     return vote(ballots, own_keys, F.col("hash"), F.col("weight")).toDF(*keys, "fingerprint")
 
 
