@@ -70,7 +70,7 @@ class Words:
 
     @classmethod
     def split(cls, texts: pa.Array) -> "Words":
-        """Split at ASCII white space, which is dropped. An empty text, or white space at an end, gives an empty word."""
+        """Split at ASCII white space, which is dropped. An empty text, or a space at an end, gives an empty word."""
         lists = pc.ascii_split_whitespace(texts)
         return cls._of(lists.values, lists.offsets.to_numpy())
 

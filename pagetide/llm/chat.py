@@ -31,7 +31,7 @@ _SPAN_FIELDS = ["start", "end", "byte_start", "byte_end"]
 def format_conversations(
     turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part_no``, ``text``, ``loss_spans``.
+    """Format rows of ``conv_id``, ``turn``, ``role``, ``text`` as ``conv_id``, ``part_no``, ``text``, ``loss_spans``.
 
     ``loss_spans`` cover the texts of the ``loss_roles``: ``start`` and ``end`` in code points, ``byte_start`` and
     ``byte_end`` in UTF-8, ends exclusive. A conversation of more than ``turns_per_part`` turns comes in several parts,
@@ -56,7 +56,8 @@ def format_conversations(
     def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for conversations in batches:
             turn_bytes = sum(pc.binary_length(column).to_numpy() for column in conversations.flatten().flatten())
-            sizes = np.bincount(pc.list_parent_indices(conversations), turn_bytes + len(TURN_START + ROLE_END + _FOOTER))
+            owner = pc.list_parent_indices(conversations)
+            sizes = np.bincount(owner, turn_bytes + len(TURN_START + ROLE_END + _FOOTER))
             for some in slices(conversations, sizes, _SLICE_BYTES):
                 yield _assemble(some, loss_roles)
 

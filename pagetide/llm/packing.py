@@ -31,7 +31,7 @@ def pack_documents(
     """One boundary record for each piece of a document that lies in one sequence. Only the last sequence is not full.
 
     A record has ``doc_id``; ``start``, the number of the document's ids before the piece; ``length``; ``ids``, as
-    little-endian unsigned 32-bit integers; ``doc_tokens``; ``sequence_id``, from 0; and the ``offset`` in that sequence.
+    little-endian unsigned 32-bit integers; ``doc_tokens``; ``sequence_id``, from 0; and its ``offset`` there.
 
     Every row is a document, repeated or without an id, and ends with ``end_id``; a null or empty text is that id alone.
     Documents follow the order of the input's partitions and rows, so sort or shuffle them first if that matters.

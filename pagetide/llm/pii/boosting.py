@@ -60,7 +60,8 @@ class BoostedTrees:
         for tree in self.trees:
             node = np.zeros(len(features), int)
             for _ in range(self.depth):
-                node = 2 * node + 1 + (features[rows, np.take(tree["feature"], node)] > np.take(tree["threshold"], node))
+                goes_right = features[rows, np.take(tree["feature"], node)] > np.take(tree["threshold"], node)
+                node = 2 * node + 1 + goes_right
             total += np.take(tree["leaves"], node - len(tree["feature"]))
         return total
 

@@ -131,7 +131,8 @@ def _locate(hit: Column, gaps: Column) -> Column:
     """A text is gap, match, gap, ..., gap, so a match ends where the lengths up to it add up to."""
 
     def ends(measure) -> Column:
-        return running(F.transform(hit["found"], lambda value, i: measure(gaps[i]) + measure(value)), lambda a, b: a + b)
+        steps = F.transform(hit["found"], lambda value, i: measure(gaps[i]) + measure(value))
+        return running(steps, lambda a, b: a + b)
 
     def span(end: Column, i: Column) -> Column:
         value = hit["found"][i]

@@ -4,6 +4,7 @@ Detection is one expression over one row. It shuffles nothing and runs no Python
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,8 +92,9 @@ def redact_documents(docs: DataFrame, detector: Detector) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+@lru_cache(maxsize=1)
 def default_detector(spark: SparkSession) -> Detector:
-    """A detector trained on synthetic sentences. It is the same whatever corpus it is used on."""
+    """A detector trained on synthetic sentences. It is the same for every corpus, so a session trains it once."""
     return train_detector(synthetic_examples(spark))
 
 

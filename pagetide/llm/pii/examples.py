@@ -16,9 +16,13 @@ ANNOTATED = "text string, spans array<struct<kind string, start int, end int>>"
 
 # By kind, the formats that are personal data wherever they stand.
 _TELLING_FORMATS = {
-    "email": ["*@*.com", "*.##@*#.*.org", "* [at] * [dot] net", "*(at)*.de", "* at * dot com", "* @ *.fr", "*{at}*.edu"],
+    "email": [
+        "*@*.com", "*.##@*#.*.org", "* [at] * [dot] net", "*(at)*.de", "* at * dot com", "* @ *.fr", "*{at}*.edu",
+    ],
     "ip": ["%.%.%.%", "%[.]%[.]%[.]%", "%.%.%[.]%", "2001:db8:~~~~:~~~:~~~~:~~~~:~~:~~~~", "fe80::~~~~:~~~:~~~~"],
-    "card": ["4##############!", "4### #### #### ###!", "52##-####-####-###!", "37## ###### ####!", "4###.####.####.###!"],
+    "card": [
+        "4##############!", "4### #### #### ###!", "52##-####-####-###!", "37## ###### ####!", "4###.####.####.###!",
+    ],
     "phone": [
         "+1 (N##) N##-####", "+N# (###) ###-####", "(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####",
         "+44 20 #### ####", "+49 N# #######", "0N ## ## ## ##", "0N# #### ####", "0N##/#######",
@@ -47,7 +51,8 @@ _CUES = {
 _LOOK_ALIKES = [
     "20##-0#-1#", "1#/0#/19##", "2#.0#.20##", "19##-20##", "20##-0#-2# 1#:3#", "1#:3#:0#", "#:0#:1#:2#", "N ### ###",
     "N#.###.###", "#.########", "N##.######", "978-#-###-#####-#", "978##########", "1###############", "17###########",
-    "# # # # # # # #", "## ## ### #", "19## 19## 20## 20##", "N#.#.9##.N##", "#####-####", "~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~",
+    "# # # # # # # #", "## ## ### #", "19## 19## 20## 20##", "N#.#.9##.N##", "#####-####",
+    "~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~",
     "*_20##_*", "*-*-##", "*/*/####", "^^^^-####-^^", "*#", "*###*", "* at *.*", "* at *.*.*", "1Z^^^^##########",
 ]
 _OTHER_CUES = ["order ", "invoice no. ", "ISBN ", "version ", "serial: ", "commit ", "sha1=", "ref ", "part ", "id="]

@@ -49,7 +49,8 @@ def fit_robust(points: DataFrame, floors: Sequence[float], support: float = 0.75
     hot = HotKeys.of(points, ["cohort"])
     medians = F.array(*[F.percentile_approx(F.col("point")[i], 0.5, 1000) for i in range(size)])
     start = points.groupBy("cohort").agg(medians.alias("centre"))
-    first_guess = {"precision": _matrix([1 / floor for floor in floors], lambda i, j: "0"), "log_determinant": F.lit(inf)}
+    by_floors = _matrix([1 / floor for floor in floors], lambda i, j: "0")
+    first_guess = {"precision": by_floors, "log_determinant": F.lit(inf)}
     estimates = materialize(start.withColumns(first_guess), "estimates")
     concentrate = _concentration_step(floors, support)
     for _ in range(max_steps):

@@ -80,9 +80,10 @@ def judge_by_rules(docs: DataFrame, coverage: float = 0.99999, min_cohort: int =
 
     size, distances = len(_COORDINATES), []
     for level in ("own", "wider"):
-        estimate = estimates.select("cohort", "centre", "precision").toDF(level, f"{level}_centre", f"{level}_precision")
+        names = level, f"{level}_centre", f"{level}_precision"
+        estimate = estimates.select("cohort", "centre", "precision").toDF(*names)
         rows = salted_join(rows, estimate, [level], "left")
-        distances.append(squared_distance(size, f"{level}_centre", f"{level}_precision"))
+        distances.append(squared_distance(size, *names[1:]))
     measured = rows.withColumn("distance", F.sqrt(F.coalesce(*distances)))
     is_usual = F.coalesce(F.col("distance") <= chi_square_quantile(coverage, size) ** 0.5, F.lit(True))
     return measured.select("doc_id", *STATISTICS, "base_failed", (~failed & is_usual).alias("kept"), "distance")

@@ -44,7 +44,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has personal data, without showing any: counts and a digest of the base spans, and all spans."""
+    """Where each document has personal data, without showing any: counts and a digest of base spans, and all spans."""
     found = default_detector(spark).find(F.col("text"))
     rows = read_table(spark, data_dir, "documents").select("doc_id", F.explode(F.array(found)).alias("found"))
     base = F.filter("found", lambda span: span["base"])

@@ -28,7 +28,8 @@ class SubsequenceKernel:
 
     def matrix(self, strings: pa.Array, landmarks: pa.Array) -> np.ndarray:
         """The kernel between every string and every landmark, from an inverted index of the landmarks."""
-        blocks = [np.broadcast_arrays(rows, codes, weights[:, None]) for rows, codes, weights in self._hashed(landmarks)]
+        hashed = self._hashed(landmarks)
+        blocks = [np.broadcast_arrays(rows, codes, weights[:, None]) for rows, codes, weights in hashed]
         landmark, code, weight = (np.concatenate([block[k].ravel() for block in blocks]) for k in range(3))
         by_code = np.argsort(code)
         first = np.zeros(2**_CODE_BITS + 1, np.int32)

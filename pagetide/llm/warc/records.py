@@ -29,7 +29,8 @@ def base32(digest: bytes) -> str:
 
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record as a gzip member. The block's digest and length are added; fields that are None are left out."""
-    fields = {**fields, "WARC-Block-Digest": f"sha1:{base32(hashlib.sha1(block).digest())}", "Content-Length": len(block)}
+    digest = f"sha1:{base32(hashlib.sha1(block).digest())}"
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     header = "\r\n".join(["WARC/1.1", *[f"{name}: {value}" for name, value in fields.items() if value is not None]])
     return zlib.compress(b"".join([header.encode(), _BLANK_LINE, block, _BLANK_LINE]), wbits=_GZIP)
 

@@ -80,5 +80,6 @@ def _is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(float(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
     return kind == "email" or 9 <= len(digits) <= 15

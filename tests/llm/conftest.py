@@ -8,7 +8,7 @@ from tests.llm.corpus import ODD_ROWS, documents
 
 @pytest.fixture(scope="session")
 def odd_docs(spark) -> DataFrame:
-    """Documents with nulls everywhere, empty and very long texts, repeats, and columns named like the operators' own."""
+    """Documents with nulls everywhere, empty and very long texts, repeats, and columns with clashing names."""
     return documents(spark, ODD_ROWS)
 
 

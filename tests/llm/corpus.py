@@ -50,7 +50,8 @@ ODD_ROWS = [
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows in three partitions, with a column of every clashing name."""
     plain = frame(spark, StructType.fromDDL(schema), rows).coalesce(3)
-    return plain.withColumns({name: F.create_map(F.lit("a"), F.lit(1)) for name in CLASHING if name not in plain.columns})
+    unsortable = F.create_map(F.lit("a"), F.lit(1))
+    return plain.withColumns({name: unsortable for name in CLASHING if name not in plain.columns})
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

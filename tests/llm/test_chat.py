@@ -26,7 +26,8 @@ def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
 
 
 def test_any_text_comes_back_whole_and_a_long_conversation_comes_in_parts(spark, at_any_size):
-    draw, parts = random.Random(0), ["### ", "#", "</turn>", "</turn>\n", "<", "\\", "\\\\", ":", ":\n", "\n", " ", "é", "$1", "😀"]
+    draw = random.Random(0)
+    parts = ["### ", "#", "</turn>", "</turn>\n", "<", "\\", "\\\\", ":", ":\n", "\n", " ", "é", "$1", "😀"]
 
     def hostile() -> str:
         return "".join(draw.choices(parts, k=draw.randrange(8)))
@@ -39,6 +40,7 @@ def test_any_text_comes_back_whole_and_a_long_conversation_comes_in_parts(spark,
     found = sorted(rows_of(read_back))
 
     rows.sort()
-    assert [(conv_id, *turn) for conv_id, _, _, turns, _ in found for turn in turns] == [(row[0], *row[2:]) for row in rows]
+    said_in_order = [(conv_id, role, said) for conv_id, _, role, said in rows]
+    assert [(conv_id, *turn) for conv_id, _, _, turns, _ in found for turn in turns] == said_in_order
     assert [said for *_, masked in found for said in masked] == [said for *_, role, said in rows if role == "assistant"]
     assert all(part.count(TURN_START) == part.count(TURN_END) == len(turns) <= 64 for _, _, part, turns, _ in found)

@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, table
 def junk(seed: int) -> str:
     """Prose that is deliberately spoilt for the test, in one of three ways."""
     words = prose(seed).split()
-    return [" | ".join(words), "### ".join(words).upper(), " ".join(word for word in words[:10] for _ in range(12))][seed % 3]
+    stuttering = " ".join(word for word in words[:10] for _ in range(12))
+    return [" | ".join(words), "### ".join(words).upper(), stuttering][seed % 3]
 
 
 def test_the_estimate_is_that_of_the_tightest_points_despite_a_fifth_of_outliers(spark):
@@ -56,7 +57,8 @@ def test_a_document_is_judged_by_its_own_source_or_else_by_its_language(spark):
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Every fourth document is junk, and most of those come from one source."""
-    rows = [(n, prose(n), "en", "web", 0) if n % 4 else (n, junk(n), "en", "spam" if n % 40 else "web", 0) for n in range(400)]
+    rows = [(n, prose(n), "en", "web", 0) for n in range(400) if n % 4]
+    rows += [(n, junk(n), "en", "spam" if n % 40 else "web", 0) for n in range(0, 400, 4)]
     return documents(spark, rows)
 
 

@@ -59,7 +59,8 @@ def test_a_crowded_bucket_is_cut_into_small_tiles(spark):
     entries = spark.range(400).select(F.lit(0).alias("table"), F.lit(0).alias("key"), F.col("id").alias("member"))
     sides = rows_of(tiles(entries, side=20).select(F.size("left"), F.size("right"), "diagonal"))
     assert max(max(left, right) for left, right, _ in sides) < 40
-    assert sum(left * (left - 1) // 2 if diagonal else left * right for left, right, diagonal in sides) == 400 * 399 // 2
+    pairs = [left * (left - 1) // 2 if diagonal else left * right for left, right, diagonal in sides]
+    assert sum(pairs) == 400 * 399 // 2
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 5])
@@ -92,7 +93,8 @@ def test_groups_equal_brute_force_on_odd_rows(spark):
     rows = [*ODD_ROWS, (21, long + " more", None, None, None), (20, long.upper(), None, None, None)]
     distinct = list(dict.fromkeys((doc_id, text or "") for doc_id, text, *_ in rows))
     prints = [brute_force.shingle_fingerprint(text) for _, text in distinct]
-    leaders = [min({distinct[n][0] for n in group} - {None}, default=None) for group in brute_force.components(prints, 2)]
+    groups = brute_force.components(prints, 2)
+    leaders = [min({distinct[n][0] for n in group} - {None}, default=None) for group in groups]
     assert leaders[-2:] == [20, 20]
     assert_same_rows(
         group_near_duplicates(documents(spark, rows)).select("doc_id", "fingerprint", "component_id"),

@@ -25,13 +25,15 @@ def tokenizer_file(name: str) -> str:
 
 def scrambled_texts(count: int) -> list[str]:
     """Random runs of what makes cutting at spaces hard."""
-    draw, parts = random.Random(0), [*"    \n\t\r▁a'é1.!😀中\u00a0\u2003\u3000\u1680\x85\x1f", "'s", "the", "[ x]", "<|endoftext|>"]
+    draw = random.Random(0)
+    parts = [*"    \n\t\r▁a'é1.!😀中  　 \x85\x1f", "'s", "the", "[ x]", "<|endoftext|>"]
     return ["".join(draw.choices(parts, k=draw.randrange(15))) for _ in range(count)]
 
 
 @pytest.mark.parametrize("max_words", [0, 100, 100_000])
 def test_pieces_equal_the_librarys_whatever_the_table_holds(spark, max_words):
-    library, texts = SentencePieceProcessor(model_file=tokenizer_file(DEFAULT_MODEL)), ODD_TEXTS * 2 + scrambled_texts(600)
+    library = SentencePieceProcessor(model_file=tokenizer_file(DEFAULT_MODEL))
+    texts = ODD_TEXTS * 2 + scrambled_texts(600)
     docs = numbered(spark, texts)
     coded = docs.select("doc_id", corpus_codec(docs, max_words=max_words).round_trip(F.col("text")))
     ids = library.encode([text or "" for text in texts])
@@ -65,7 +67,8 @@ def test_every_id_lies_in_exactly_one_piece_and_sequences_have_no_gaps(spark, od
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         packed = pack_documents(odd_docs, sequence_tokens=48)
     position, documents = 0, []
-    for doc_id, start, length, ids, doc_tokens, sequence_id, offset in sorted(rows_of(packed), key=lambda row: row[-2:]):
+    in_stream_order = sorted(rows_of(packed), key=lambda row: row[-2:])
+    for doc_id, start, length, ids, doc_tokens, sequence_id, offset in in_stream_order:
         assert (sequence_id, offset) == divmod(position, 48) and 0 < length <= 48 - offset
         if start == 0:
             documents.append((doc_id, doc_tokens, []))
@@ -74,7 +77,7 @@ def test_every_id_lies_in_exactly_one_piece_and_sequences_have_no_gaps(spark, od
         position += length
 
     library = Tokenizer.from_file(tokenizer_file(DEFAULT_TOKENIZER))
-    expected = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 0]) for doc_id, text, *_ in ODD_ROWS]
+    expected = [(n, [*library.encode(text or "", add_special_tokens=False).ids, 0]) for n, text, *_ in ODD_ROWS]
     assert Counter((n, size, *ids) for n, size, ids in documents) == Counter((n, len(ids), *ids) for n, ids in expected)
 
 

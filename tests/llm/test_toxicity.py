@@ -57,8 +57,9 @@ def model():
 
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     # These are deliberately misspelt.
-    disguised = ["HalfWit!", "h a l f w i t", "b.l.o.c.k.h.e.a.d", "half*wit", "bloxckhead", "nincoompoop", "ba" * 30 + "-nincompoop"]
-    assert min(scores(spark, model, [f"{prose(1, 20_000 if n == 0 else 20)} {word}" for n, word in enumerate(disguised)])) >= 0.5
+    disguised = ["h a l f w i t", "b.l.o.c.k.h.e.a.d", "half*wit", "bloxckhead", "nincoompoop"]
+    texts = [f"{prose(1, 20)} {word}" for word in [*disguised, "ba" * 30 + "-nincompoop"]]
+    assert min(scores(spark, model, [*texts, f"{prose(1, 20_000)} HalfWit!"])) >= 0.5
     assert max(scores(spark, model, ["half a block ahead", prose(1, 20_000), "h a l", "f w i"])) < 0.5
 
 
@@ -77,7 +78,8 @@ def test_with_nothing_to_learn_from_nothing_is_toxic(spark, odd_docs, labels):
 
 
 def test_held_out_documents_are_classified_without_their_labels(spark, sample_dir):
-    held_out = toxicity_scores(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    held_out = toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
     outcomes = Counter(rows_of(held_out.select("toxic", "predicted")))
     assert outcomes[1, 1] >= 3 * outcomes[1, 0] and outcomes[0, 0] >= 30 * outcomes[0, 1] and outcomes[1, 1]
     assert held_out.join(training_labels(spark, sample_dir, "toxic"), "doc_id").isEmpty()

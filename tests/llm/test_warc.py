@@ -31,7 +31,8 @@ def outcomes(archive: bytes) -> list:
 
 
 def test_content_length_frames_a_record_whatever_it_holds():
-    blocks = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", record(), random.Random(0).randbytes(300_000), bytes(10**6)]
+    blocks = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", record()]
+    blocks += [random.Random(0).randbytes(300_000), bytes(10**6)]
     assert outcomes(b"".join(map(record, blocks))) == blocks
     assert outcomes(gzip.compress(gzip.decompress(record(b"one") + record(b"two")))) == [b"one", b"two"]
     assert outcomes(b"") == []
@@ -78,7 +79,8 @@ def test_equal_payloads_are_stored_once_and_read_back(spark, tmp_path, at_any_si
 
     ((file, offset),) = rows_of(records.where("page_id = 40").select("file", "offset"))
     from_there = gzip.decompress((tmp_path / "two words" / file.rpartition("/")[2]).read_bytes()[offset:])
-    assert b"WARC-Target-URI: https://a.example/%C3%A9%20x%0D%0AWARC-Type:%20x\r\n" in from_there.partition(b"\r\n\r\n")[0]
+    header = from_there.partition(b"\r\n\r\n")[0]
+    assert b"WARC-Target-URI: https://a.example/%C3%A9%20x%0D%0AWARC-Type:%20x\r\n" in header
     with pytest.raises(FileExistsError):
         write_archives(table(spark, PAGE, pages), folder)
 
