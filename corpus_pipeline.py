@@ -39,7 +39,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the tokens of all rows into sequences: a row for each piece of a document, with its ids and their checksum."""
+    """Cut the tokens of all rows into sequences: a row for each piece of a document, with its ids and a checksum."""
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
