@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pagetide.maintenance import changes, hourly_summary, indexes, repairs, upserts
+from pagetide.maintenance import changes, dead_letters, hourly_summary, indexes, repairs, retention, store, upserts
 from pagetide.models import bots, forecast, outliers, segments
 from pagetide.plans.activity import content, creators, domains, rolling, sketches
 from pagetide.plans.audits import feed, flags, requests, schema_drift, tables, topics
-from pagetide.plans.serving import bulk, hourly, lookups, users
+from pagetide.plans.serving import bulk, hourly, lookups, report_set, users
 from pagetide.streaming import ingest, monitor, raw_events, restart_drill
 from pagetide.streaming.views import creators as creator_views
 from pagetide.streaming.views import domains as domain_views
@@ -36,9 +36,11 @@ SECTIONS: dict[str, list[Query]] = {
         hourly.hourly_bot_counts,
         hourly.hourly_bot_response,
         hourly.whole_hour_domain_counts,
+        hourly.whole_hour_domain_response,
         hourly.whole_window_bot_counts,
         hourly.whole_window_bot_response,
         hourly.hourly_response_documents,
+        report_set.publish_report_set,
         users.top_users,
         users.top_users_paged,
         users.users_in_range,
@@ -65,6 +67,10 @@ SECTIONS: dict[str, list[Query]] = {
         indexes.maintain_page_indexes,
         changes.page_change_feed,
         hourly_summary.refresh_hourly_counts,
+        repairs.repair_serving_tables,
+        dead_letters.replay_dead_letters,
+        retention.expire_old_creations,
+        store.keep_serving_store_current,
     ],
     "Live views": [
         hour_views.stream_hourly_rollup,

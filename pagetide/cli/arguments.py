@@ -36,6 +36,13 @@ def moment(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
+def flag(text: str) -> bool:
+    """``true`` or ``false``."""
+    if text not in ("true", "false"):
+        raise argparse.ArgumentTypeError(f"expected true or false, got {text!r}")
+    return text == "true"
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not name or not equals:

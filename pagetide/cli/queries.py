@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.catalog import LIVE_VIEWS, QUERIES, Query
-from pagetide.cli.arguments import add_command, moment
+from pagetide.cli.arguments import add_command, flag, moment
+from pagetide.plans.serving.report_set import publish_report_set
 from pagetide.streaming.monitor import ProgressMonitor
 
 # How to read a parameter of each type. All others are text.
-_READERS = {datetime: moment, date: date.fromisoformat, int: int, float: float}
+_READERS = {datetime: moment, date: date.fromisoformat, int: int, float: float, bool: flag, bool | None: flag}
+# Called from Python, a query defaults to the example request. On live data that would mislead, so here a request is
+# made now unless it says otherwise, and what it asks about must be given.
+_BY_THE_CLOCK = {"request_time": "now", "now": "now", "clock_offset_hours": 0}
+_REQUIRED = {"user_id", "domain", "page_id", "start", "end", "day", "before", "cut", "stop_at", "train_before"}
 _HELP = {"target": "a folder in which to keep what the query writes; default: scratch space"}
 
 
@@ -21,15 +26,8 @@ def add_commands(commands) -> None:
     query = commands.add_parser("query", help="Run a report, lookup, audit or model on a data folder.")
     names = query.add_subparsers(dest="query", required=True, metavar="NAME")
     for name, function in QUERIES.items():
-        parser = _with_output(add_command(names, name, _query, documented_by=function))
-        parser.add_argument("--data", required=True, help="the data folder")
-        for parameter in _own_parameters(function):
-            parser.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_READERS.get(parameter.annotation, str),
-                default=parameter.default,
-                help=_HELP.get(parameter.name, "default: %(default)s"),
-            )
+        _add_query(names, name, function)
+    _add_query(commands, "publish-reports", publish_report_set)
 
     view = _with_output(add_command(commands, "read-view", _read_view))
     view.add_argument("view", choices=LIVE_VIEWS)
@@ -39,6 +37,20 @@ def add_commands(commands) -> None:
     progress.add_argument("--monitor", required=True, help="the folder in which a job records its progress")
 
 
+def _add_query(commands, name: str, function: Query) -> None:
+    parser = _with_output(add_command(commands, name, _query, documented_by=function))
+    parser.set_defaults(query=function.__name__)
+    parser.add_argument("--data", required=True, help="the data folder")
+    for parameter in _own_parameters(function):
+        parser.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=_READERS.get(parameter.annotation, str),
+            required=parameter.name in _REQUIRED,
+            default=_BY_THE_CLOCK.get(parameter.name, parameter.default),
+            help=None if parameter.name in _REQUIRED else _HELP.get(parameter.name, "default: %(default)s"),
+        )
+
+
 def _query(spark: SparkSession, arguments: Namespace) -> None:
     function = QUERIES[arguments.query]
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _own_parameters(function)}

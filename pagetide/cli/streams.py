@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.catalog import LIVE_VIEWS
 from pagetide.cli.arguments import TOPIC, add_command, add_options
+from pagetide.maintenance.store import ServingStore
 from pagetide.sources.feed import stream_feed_table, stream_feed_text
 from pagetide.sources.serving import ServingTables
 from pagetide.sources.topics import Topic, open_topic
@@ -27,7 +28,10 @@ def add_commands(commands) -> None:
     publish.add_argument("--quarantine", required=True, help="the folder for invalid payloads")
 
     _on_topic(add_command(commands, "flatten-events", _flatten_events), "raw", f"the processed topic: {TOPIC}")
-    _on_topic(add_command(commands, "serve-tables", _serve_tables), "processed", "the data folder for the tables")
+
+    serve = _on_topic(add_command(commands, "serve-tables", _serve_tables), "processed", "the tables' data folder")
+    serve.add_argument("--compact-every", type=int, metavar="BATCHES", help="compact a log once it is this long")
+    _on_topic(add_command(commands, "serve-store", _serve_store), "processed", "the store's data folder")
 
     screen = _on_topic(add_command(commands, "screen-events", _screen_events), "raw", f"the clean topic: {TOPIC}")
     screen.add_argument("--quarantine", required=True, help="the folder for faulty messages")
@@ -58,7 +62,12 @@ def _flatten_events(spark: SparkSession, arguments: Namespace) -> None:
 
 def _serve_tables(spark: SparkSession, arguments: Namespace) -> None:
     """Upsert the processed topic into the three serving tables."""
-    _follow_topic(spark, arguments, start_serving, ServingTables(spark, arguments.target))
+    _follow_topic(spark, arguments, start_serving, ServingTables(spark, arguments.target), arguments.compact_every)
+
+
+def _serve_store(spark: SparkSession, arguments: Namespace) -> None:
+    """Upsert the processed topic into the serving tables, and keep both indexes and the hourly summary in step."""
+    _follow_topic(spark, arguments, ServingStore(spark, arguments.target).follow)
 
 
 def _screen_events(spark: SparkSession, arguments: Namespace) -> None:
@@ -76,17 +85,16 @@ def _live_view(spark: SparkSession, arguments: Namespace) -> None:
     view = LIVE_VIEWS[arguments.view](spark, arguments.target)
     if arguments.baseline:
         view.take_baseline(arguments.baseline)
-    arguments.source_options = [*view.source_options.items(), *arguments.source_options]
-    _follow_topic(spark, arguments, view.follow)
+    _follow_topic(spark, arguments, view.follow, _source_topic(arguments))
 
 
 def _follow_topic(
     spark: SparkSession, arguments: Namespace, start: Callable[..., list[StreamingQuery]], *outputs: object
 ) -> None:
-    runner, source = _runner(spark, arguments), open_topic(arguments.source, dict(arguments.source_options))
+    runner, source = _runner(spark, arguments), _source_topic(arguments)
     if arguments.monitor:
         monitor = ProgressMonitor(spark, arguments.monitor)
-        monitor.watch(source, lambda messages: start(runner, messages, *outputs))
+        monitor.watch(runner, source, lambda messages: start(runner, messages, *outputs))
         monitor.wait()
     else:
         wait_for(start(runner, source.stream(spark), *outputs))
@@ -100,6 +108,10 @@ def _feed(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return _FEED_READERS[arguments.format](spark, arguments.source, dict(arguments.source_options))
 
 
+def _source_topic(arguments: Namespace) -> Topic:
+    return open_topic(arguments.source, dict(arguments.source_options))
+
+
 def _target_topic(arguments: Namespace) -> Topic:
     return open_topic(arguments.target, dict(arguments.target_options))
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.cli.arguments import TOPIC, add_command, add_options
 from pagetide.decoding.records import decode_records
+from pagetide.maintenance.indexes import PageIndex
 from pagetide.maintenance.upserts import rebuild_tables
 from pagetide.schemas import struct_of
 from pagetide.sources.data_folder import TABLE_SCHEMAS
 from pagetide.sources.keyed import KeyedTable
 from pagetide.sources.parquet import read_parquet
-from pagetide.sources.serving import SERVING_LAYOUTS, ServingTables
-from pagetide.sources.topics import in_offset_order, open_topic
+from pagetide.sources.serving import DOMAIN_PAGES, SERVING_LAYOUTS, ServingTables
+from pagetide.sources.topics import open_topic
 from pagetide.sources.versioned import VersionedTable
 
 
@@ -31,6 +32,9 @@ def add_commands(commands) -> None:
 
     _on_tables(add_command(commands, "compact-tables", _compact_tables))
 
+    indexes = add_command(commands, "compact-indexes", _compact_indexes)
+    indexes.add_argument("--target", required=True, help="the folder that holds the indexes")
+
     unused = add_command(commands, "unused-folders", _unused_folders)
     unused.add_argument("tables", nargs="+", metavar="TABLE", help="the folder of a serving table or live view")
 
@@ -42,7 +46,7 @@ def _load_table(spark: SparkSession, arguments: Namespace) -> None:
 
 def _rebuild_tables(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the three serving tables from all that the raw topic retains. Stop ingest first."""
-    rebuild_tables(_messages(spark, arguments), arguments.target)
+    rebuild_tables(_messages(spark, arguments), arguments.target, arguments.by_offset)
 
 
 def _repair_day(spark: SparkSession, arguments: Namespace) -> None:
@@ -55,6 +59,12 @@ def _compact_tables(spark: SparkSession, arguments: Namespace) -> None:
     ServingTables(spark, arguments.target).compact()
 
 
+def _compact_indexes(spark: SparkSession, arguments: Namespace) -> None:
+    """Sort the entries appended to the page indexes into their buckets."""
+    for column in DOMAIN_PAGES.lookup_columns:
+        PageIndex(spark, arguments.target, column).compact()
+
+
 def _unused_folders(spark: SparkSession, arguments: Namespace) -> None:
     """Print the versions of tables that new readers no longer use.
 
@@ -66,16 +76,16 @@ def _unused_folders(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _table(spark: SparkSession, arguments: Namespace) -> KeyedTable:
-    return KeyedTable(spark, arguments.target, SERVING_LAYOUTS[arguments.table])
+    return KeyedTable(spark, arguments.target, SERVING_LAYOUTS[arguments.table], arguments.by_offset)
 
 
 def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    messages = open_topic(arguments.source, dict(arguments.source_options)).read(spark)
-    return in_offset_order(messages) if arguments.by_offset else messages
+    return open_topic(arguments.source, dict(arguments.source_options)).read(spark)
 
 
 def _on_tables(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--target", required=True, help="the data folder that holds the tables")
+    parser.set_defaults(by_offset=False)
     return parser
 
 

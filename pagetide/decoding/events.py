@@ -1,10 +1,13 @@
 """Raw events: the nested JSON messages of the input topic."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from pagetide.functions.json_text import utf8_text, with_json
+from pagetide.functions.json_text import parse_flag, utf8_text, with_json
 from pagetide.functions.times import day_of, parse_time
 from pagetide.schemas import ARRIVAL, FLAG, LONG, MESSAGE, RAW_EVENT, TEXT, struct_of
 
@@ -42,26 +45,51 @@ def event_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def mended_records(messages: DataFrame) -> DataFrame:
+    """The typed records of the messages that are sound once ids and flags in quotes are read without them.
+
+    Only the plain decimal text of a 64-bit integer is an id, and only ``true`` or ``false`` a flag.
+    """
+    sent = _record_fields()
+
+    def plain_integer(text: Column) -> Column:
+        return F.when(text.try_cast(LONG).cast("string") == text, text)
+
+    mended = {name: plain_integer(sent[name]) for name in ("page_id", "user_id")}
+    mended["user_is_bot"] = parse_flag(sent["user_is_bot"])
+    loses_nothing = reduce(and_, [sent[name].isNull() | value.isNotNull() for name, value in mended.items()])
+    fields = sent | mended | {"created_at": parse_time(sent["created_at"])}
+    readable = _parse(messages, _record_part(TEXT, TEXT)).where(loses_nothing)
+    records = readable.select(*ARRIVAL.names, *[field.alias(name) for name, field in fields.items()])
+    return records.dropna(subset=["page_id", "domain", "created_at"])
+
+
 def full_events(messages: DataFrame) -> DataFrame:
     """All declared fields of the messages that are JSON objects, with the UTC ``event_date``."""
+    return events_among(parse_in_full(messages))
+
+
+def parse_in_full(messages: DataFrame) -> DataFrame:
+    """Each message's place with either its ``body``, or its bytes and the ``reason`` why it is no JSON object."""
+    unread = F.when(F.col("body").isNull(), F.col("msg_value")).alias("msg_value")
+    return _parse(messages, RAW_EVENT).select(*ARRIVAL.names, unread, _why_no_object().alias("reason"), "body")
+
+
+def events_among(parsed: DataFrame) -> DataFrame:
+    """The fully parsed messages that are JSON objects, with their fields as columns and the UTC ``event_date``."""
     schema_uri, *others = RAW_EVENT.names
-    return (
-        _parse(messages, RAW_EVENT)
-        .where(F.col("body").isNotNull())
-        .select(
-            "msg_partition",
-            "msg_offset",
-            day_of(parse_time(F.col("body.meta.dt"))).alias("event_date"),
-            F.col("body")[schema_uri].alias("schema_uri"),
-            *[f"body.{name}" for name in others],
-        )
+    return parsed.where(F.col("body").isNotNull()).select(
+        "msg_partition",
+        "msg_offset",
+        day_of(parse_time(F.col("body.meta.dt"))).alias("event_date"),
+        F.col("body")[schema_uri].alias("schema_uri"),
+        *[f"body.{name}" for name in others],
     )
 
 
-def non_objects(messages: DataFrame) -> DataFrame:
-    """The messages that are not valid JSON objects, unchanged, with the ``reason``."""
-    checked = _parse(messages, struct_of()).where(F.col("body").isNull())
-    return checked.select(*MESSAGE.names, _why_no_object().alias("reason"))
+def non_objects_among(parsed: DataFrame) -> DataFrame:
+    """The fully parsed messages that are not valid JSON objects, unchanged, with the ``reason``."""
+    return parsed.where(F.col("body").isNull()).drop("body")
 
 
 def with_fault(messages: DataFrame) -> DataFrame:

@@ -35,9 +35,14 @@ def classify_lines(lines: DataFrame, fields: StructType | None = None) -> DataFr
     return parsed.select(*lines.columns, payload, "body", kind.alias("kind"))
 
 
-def payload_messages(lines: DataFrame) -> DataFrame:
-    """The payloads that are fit to publish, unchanged, as one partition with line ids for offsets."""
-    return _data_lines_of_kind(lines, PUBLISHED).select(
+def classify_payloads(lines: DataFrame) -> DataFrame:
+    """The data lines with their ``payload`` in place of their text, and its ``kind``."""
+    return classify_lines(data_lines(lines)).drop("line_text", "body")
+
+
+def payload_messages(payloads: DataFrame) -> DataFrame:
+    """The classified payloads that are fit to publish, unchanged, as one partition with line ids for offsets."""
+    return payloads.where(F.col("kind") == PUBLISHED).select(
         F.col("received_at").alias("msg_time"),
         F.lit(0).alias("msg_partition"),
         F.col("line_id").alias("msg_offset"),
@@ -45,15 +50,11 @@ def payload_messages(lines: DataFrame) -> DataFrame:
     )
 
 
-def invalid_payloads(lines: DataFrame) -> DataFrame:
-    """The data lines that are not valid JSON, such as those cut off by a disconnect."""
-    return _data_lines_of_kind(lines, INVALID).select("line_id", "connection_id", "received_at", "payload")
+def invalid_payloads(payloads: DataFrame) -> DataFrame:
+    """The classified payloads that are not valid JSON, such as those cut off by a disconnect."""
+    return payloads.where(F.col("kind") == INVALID).select("line_id", "connection_id", "received_at", "payload")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a payload. The test is pushed down to the scan."""
     return lines.where(F.col("line_text").startswith(DATA_PREFIX))
-
-
-def _data_lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
-    return classify_lines(data_lines(lines)).where(F.col("kind") == kind)

@@ -17,6 +17,8 @@ PAGE_ID = "4242"
 COMPACT_BEFORE = datetime(2025, 3, 8, tzinfo=UTC)
 REPAIR_DAY = date(2025, 3, 6)
 STOP_AT = datetime(2025, 3, 6, 12, tzinfo=UTC)
+RUN_SPLITS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (5, 7, 9))
+EXPIRE_BEFORE = datetime(2025, 3, 7, tzinfo=UTC)
 
 TRAIN_BEFORE = datetime(2025, 3, 8, tzinfo=UTC)
 FORECAST_DAY = date(2025, 3, 9)

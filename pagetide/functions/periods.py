@@ -36,15 +36,20 @@ class Period:
         return cls(midnight, midnight + DAY)
 
     @classmethod
-    def look_back(cls, request_time: datetime, clock_offset_hours: float = 0) -> "Period":
-        """The report window of a request, read off a clock that runs ahead by the given offset."""
+    def look_back(cls, request_time: datetime, clock_offset_hours: float = 0, aligned: bool = False) -> "Period":
+        """The report window of a request, read off a clock that runs ahead by the given offset.
+
+        An ``aligned`` window is in whole clock hours: at 19:32 it is 12:00 to 18:00.
+        """
         end = as_utc(request_time) + clock_offset_hours * HOUR - REPORT_DELAY
+        if aligned:
+            end = end.replace(minute=0, second=0, microsecond=0)
         return cls(end - REPORT_SPAN, end)
 
     @classmethod
     def whole_hours_back(cls, now: datetime) -> "Period":
-        """The report window in whole clock hours: at 19:32 it is 12:00 to 18:00."""
-        return cls.look_back(as_utc(now).replace(minute=0, second=0, microsecond=0))
+        """The aligned report window by a clock that is right."""
+        return cls.look_back(now, aligned=True)
 
     def select(self, rows: DataFrame, time_column: str = "created_at") -> DataFrame:
         """The rows whose time lies in the period. Of a table divided by day, other days are not read."""

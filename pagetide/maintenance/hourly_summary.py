@@ -1,16 +1,16 @@
 """A stored count of creations per hour, domain and bot flag, which spares the reports a rescan."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.decoding.records import load_records
 from pagetide.functions.periods import DAY_COLUMN, Period
-from pagetide.functions.times import day_of
-from pagetide.operators.latest import supersede
+from pagetide.functions.times import day_of, hour_of
 from pagetide.plans.serving.hourly import counts_per_hour
 from pagetide.schemas import DATE, FLAG, LONG, TEXT, TIME, struct_of
 from pagetide.sources.data_folder import load_table
-from pagetide.sources.folders import materialize, scratch_folder
+from pagetide.sources.folders import child, materialize, scratch_folder
+from pagetide.sources.keyed import KeyedTable
 from pagetide.sources.serving import CREATED_PAGES
 from pagetide.sources.versioned import VersionedTable
 
@@ -32,64 +32,78 @@ class HourlySummary:
         """The groups of the hours that begin in the period. Other days are not read."""
         return period.select(self.files.read(), "hour_start").drop(DAY_COLUMN)
 
-    def recount(self, created_pages: DataFrame) -> None:
+    def recount(self, created_pages: DataFrame, tag: str | None = None) -> None:
         """Write the summary from scratch."""
-        self.files.replace(_with_day(counts_per_hour(created_pages, "user_is_bot")))
+        self.files.replace(_with_day(counts_per_hour(created_pages, "user_is_bot")), tag)
 
-    def add(self, differences: DataFrame, tag: str = "") -> None:
+    def add(self, differences: DataFrame, tag: str | None = None) -> DataFrame:
         """Add signed ``number_of_pages`` to their groups, rewriting only the days concerned.
 
-        Groups that fall to zero are removed. ``differences`` is read twice.
+        Groups that fall to zero are removed. ``differences`` is read several times. The result has the
+        groups that changed, with ``pages_before`` and ``pages_after``.
         """
         differences = _with_day(differences.select(*GROUP, "number_of_pages"))
         days = self.files.partitions_of(differences)
-        if not days:
-            return
+        stored = self.files.read().where(self.files.in_partitions(days))
         merged = (
-            self.files.read()
-            .unionByName(differences)
+            stored.withColumn("before", F.col("number_of_pages"))
+            .unionByName(differences.withColumn("before", F.lit(0)))
             .groupBy(DAY_COLUMN, *GROUP)
-            .agg(F.sum("number_of_pages").alias("number_of_pages"))
-            .where(F.col("number_of_pages") != 0)
+            .agg(F.sum("before").alias("pages_before"), F.sum("number_of_pages").alias("pages_after"))
         )
-        if self.files.is_fragmented():
-            self.files.replace(merged, tag)
-        else:
-            self.files.replace_partitions(merged, days, tag)
+        after = F.col("pages_after")
+        self.files.replace_partitions(merged.where(after != 0).withColumn("number_of_pages", after), days, tag)
+        return merged.where(after != F.col("pages_before")).drop(DAY_COLUMN)
+
+    def follow(self, creations: KeyedTable) -> DataFrame | None:
+        """Count what has been upserted into a table of creations since the last call; return the changed groups.
+
+        Each new or corrected creation moves one count. The summary notes in the same write how far it has
+        counted, so nothing is counted twice or missed, wherever a run stops. On the first call, or if the
+        table was rewritten in between, all of it is counted and the result is None.
+        """
+        since = creations.changes_since(self.files.last_tag())
+        if since is None:
+            pinned = creations.pinned()
+            self.recount(pinned.read(), pinned.files.position())
+            return None
+        changes, position = since
+        return self.add(materialize(count_moves(changes), "moves"), position)
 
     def refresh(self, created_pages: DataFrame, records: DataFrame) -> DataFrame:
-        """Bring the summary in line with the creations plus the records; return the changed groups.
+        """Apply records over all those of earlier calls, and return the changed groups.
 
-        Only the days that the records fall on are counted again. The new counts are compared with the
-        summary itself, so applying the same records a second time finds nothing to change.
+        A correction must leave the group that it was counted in, so the creations are kept in a table beside the
+        summary. The first call starts both from ``created_pages``; later ones do not read it.
         """
-        writes = materialize(CREATED_PAGES.latest_writes(records).select(CREATED_PAGES.columns), "creations")
-        is_concerned = self.files.in_partitions(self.files.partitions_of(_with_day(writes, "created_at")))
-        stored = _with_day(created_pages, "created_at").where(is_concerned).select(CREATED_PAGES.columns)
-
-        count, zero = F.col("number_of_pages"), F.lit(0)
-        before = self.files.read().where(is_concerned).select(*GROUP, count, zero)
-        after = counts_per_hour(supersede(stored, writes, CREATED_PAGES.match_key), "user_is_bot")
-        compared = (
-            before.union(after.select(*GROUP, zero, count))
-            .toDF(*GROUP, "before", "after")
-            .groupBy(*GROUP)
-            .agg(F.sum("before").alias("pages_before"), F.sum("after").alias("pages_after"))
-        )
-        difference = F.col("pages_after") - F.col("pages_before")
-        changes = materialize(compared.where(difference != 0), "changed-groups")
-        self.add(changes.withColumn("number_of_pages", difference))
-        return changes
+        counted = KeyedTable(self.files.spark, child(self.files.path, "counted"), CREATED_PAGES)
+        if not counted.files.exists():
+            counted.load(created_pages)
+        if self.files.last_tag() != counted.files.position():
+            self.follow(counted)
+        counted.upsert(records)
+        changed = self.follow(counted)
+        counted.compact_if_fragmented()
+        return changed
+
+
+def count_moves(changes: DataFrame) -> DataFrame:
+    """Signed ``number_of_pages`` per group: plus one for a creation's ``new`` flag, minus one for any ``old`` one."""
+
+    def move(side: str, change: int) -> Column:
+        return F.when(F.col(side).isNotNull(), F.struct(f"{side}.user_is_bot", F.lit(change).alias("change")))
+
+    moves = F.inline(F.array_compact(F.array(move("new", 1), move("old", -1))))
+    groups = changes.select(hour_of("created_at").alias("hour_start"), "domain", moves).groupBy(*GROUP)
+    return groups.agg(F.sum("change").alias("number_of_pages")).where(F.col("number_of_pages") != 0)
 
 
 def refresh_hourly_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Update the hourly summary for the topic's new, late and corrected records; return what changed."""
-    created_pages = load_table(spark, data_dir, "created_pages")
     summary = HourlySummary(spark, target or scratch_folder(spark, "hourly-summary"))
-    if not summary.files.exists():
-        summary.recount(created_pages)
-    return summary.refresh(created_pages, load_records(spark, data_dir, CREATED_PAGES.columns))
+    records = load_records(spark, data_dir, CREATED_PAGES.columns)
+    return summary.refresh(load_table(spark, data_dir, "created_pages"), records)
 
 
-def _with_day(rows: DataFrame, time: str = "hour_start") -> DataFrame:
-    return rows if DAY_COLUMN in rows.columns else rows.withColumn(DAY_COLUMN, day_of(time))
+def _with_day(groups: DataFrame) -> DataFrame:
+    return groups.withColumn(DAY_COLUMN, day_of("hour_start"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pagetide.decoding.records import load_records
 from pagetide.schemas import INT, TEXT, struct_of
-from pagetide.session import run_together, task_count
+from pagetide.session import cached, run_together, task_count
 from pagetide.sources.data_folder import load_table
 from pagetide.sources.folders import child, list_names, materialize, scratch_folder
+from pagetide.sources.keyed import KeyedTable
 from pagetide.sources.serving import DOMAIN_PAGES
 from pagetide.sources.versioned import VersionedTable
 
@@ -39,27 +40,47 @@ class PageIndex:
             sort_by=["index_value"],
         )
 
-    def build(self, pages: DataFrame) -> None:
+    def build(self, pages: DataFrame, tag: str | None = None) -> None:
         """Index all pages that have a value in the column."""
-        entries = pages.select(F.col(self.column).alias("index_value"), *_PAGE).dropna(subset="index_value")
-        self.files.replace(self._with_bucket(entries))
+        self.files.replace(self._entries(pages), tag)
 
-    def apply(self, changes: DataFrame) -> None:
-        """Apply this index's part of ``changes``. Safe to repeat.
+    def update(self, pages: DataFrame, tag: str | None = None) -> None:
+        """Make the entries of some pages agree with their given rows, whatever the index held for them.
 
-        New entries are appended. Only a bucket that loses an entry is rewritten.
+        New entries are appended, and only a bucket that loses one is rewritten. The rows are compared with
+        the index itself, so this is safe to repeat or to take up after a failure.
         """
-        changes = self._with_bucket(changes.where(F.col("index_name") == self.column))
-        removed = changes.where(F.col("index_action") == "remove")
-        if buckets := self.files.partitions_of(removed):
-            self.files.replace_partitions(self.files.read().join(removed, _ENTRY, "left_anti"), buckets)
-        self.files.append(self.files.clustered(changes.where(F.col("index_action") == "add")))
-        if self.files.is_fragmented():
-            self.files.replace(self.read())
+        wanted, stored = self._entries(pages), self.files.read()
+        if self.column in _PAGE:
+            # Such an entry never moves, so other buckets cannot hold it.
+            stored = stored.where(self.files.in_partitions(self.files.partitions_of(wanted)))
+        held = stored.join(pages, DOMAIN_PAGES.match_key, "left_semi")
+        sides = wanted.withColumn("need", F.lit(1)).unionByName(held.withColumn("need", F.lit(-1)))
+        balance = sides.groupBy(*_ENTRY, "bucket").agg(F.sum("need").alias("need"))
+        with cached(balance.where(F.col("need") != 0)) as differences:
+            stale = differences.where(F.col("need") < 0)
+            if buckets := self.files.partitions_of(stale):
+                self.files.replace_partitions(stored.join(stale, _ENTRY, "left_anti"), buckets)
+            self.files.append(self.files.clustered(differences.where(F.col("need") > 0)), tag)
+
+    def follow(self, pages: KeyedTable) -> None:
+        """Index what has been upserted into a table of pages since the last call, or all of it if it was rewritten."""
+        pages = pages.pinned()
+        since = pages.changes_since(self.files.last_tag())
+        if since is None:
+            self.build(pages.read(), pages.files.position())
+        else:
+            changes, position = since
+            with cached(changes.select(*_PAGE, "new.user_id")) as touched:
+                self.update(touched, position)
+
+    def compact(self) -> None:
+        """Sort appended entries into their buckets, leaving the other buckets alone. Updates never do this."""
+        self.files.compact()
 
     def read(self) -> DataFrame:
-        """Every entry once, with its ``bucket``."""
-        return self.files.read().distinct()
+        """Every entry, with its ``bucket``."""
+        return self.files.read()
 
     def lookup(self, value: str) -> DataFrame:
         """The domain and page id of every page with exactly this value."""
@@ -69,16 +90,21 @@ class PageIndex:
     def _bucket_of(self, value: Column) -> Column:
         return F.pmod(F.xxhash64(value), F.lit(self._buckets)).cast("int")
 
-    def _with_bucket(self, entries: DataFrame) -> DataFrame:
+    def _entries(self, pages: DataFrame) -> DataFrame:
+        entries = pages.select(F.col(self.column).alias("index_value"), *_PAGE).dropna(subset="index_value")
         return entries.withColumn("bucket", self._bucket_of(F.col("index_value")))
 
 
-def index_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The entries to ``add`` to and ``remove`` from both indexes, net, once the records are upserted."""
+def touched_pages(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Each page that the records write to, with its indexed values afterwards (``add``) and before (``remove``)."""
     indexed = F.struct(*DOMAIN_PAGES.lookup_columns)
     written = records.dropna(subset=_PAGE).groupBy(*DOMAIN_PAGES.match_key)
     after = written.agg(F.max_by(indexed, F.struct(*DOMAIN_PAGES.order.names)).alias("add"))
-    pages = after.join(stored.select(*_PAGE, indexed.alias("remove")), DOMAIN_PAGES.match_key, "left")
+    return after.join(stored.select(*_PAGE, indexed.alias("remove")), DOMAIN_PAGES.match_key, "left")
+
+
+def index_changes(pages: DataFrame) -> DataFrame:
+    """The entries that touched pages ``add`` to and ``remove`` from both indexes of the stored table, net."""
 
     def entry(column: str, action: str) -> Column:
         has_changed = ~F.col("add")[column].eqNullSafe(F.col("remove")[column])
@@ -96,13 +122,13 @@ def maintain_page_indexes(spark: SparkSession, data_dir: str, target: str | None
     target = target or scratch_folder(spark, "indexes")
     stored = load_table(spark, data_dir, "domain_pages")
     records = load_records(spark, data_dir, [*_PAGE, "user_id"])
-    changes = materialize(index_changes(stored, records), "index-changes")
+    touched = materialize(touched_pages(stored, records), "touched-pages")
 
     def maintain(column: str) -> None:
         index = PageIndex(spark, target, column)
         if not index.files.exists():
             index.build(stored)
-        index.apply(changes)
+        index.update(touched.select(*_PAGE, "add.user_id"))
 
     run_together(spark, *[partial(maintain, column) for column in DOMAIN_PAGES.lookup_columns])
-    return changes
+    return index_changes(touched)

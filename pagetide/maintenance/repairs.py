@@ -1,6 +1,7 @@
-"""Keeping a written table in shape: compacting its log, and repairing a day."""
+"""Keeping a written table in shape: compacting its log, repairing a day, and restoring missed writes."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,13 @@ from pagetide import defaults
 from pagetide.decoding.records import load_records
 from pagetide.functions.periods import DAY_COLUMN
 from pagetide.functions.times import as_utc
+from pagetide.operators.skew import salted_join
+from pagetide.session import run_together
 from pagetide.sources.data_folder import load_table
-from pagetide.sources.folders import scratch_folder
+from pagetide.sources.folders import child, materialize, scratch_folder
 from pagetide.sources.keyed import KeyedTable
-from pagetide.sources.serving import CREATED_PAGES, DOMAIN_PAGES
+from pagetide.sources.serving import CREATED_PAGES, DOMAIN_PAGES, FOR_USER, SERVING_LAYOUTS, side_by_side
+from pagetide.sources.versioned import VersionedTable
 
 
 def compact_page_log(
@@ -53,3 +57,45 @@ def backfill_one_day(
             F.count_if(is_repaired & F.col("user_is_bot")).alias("bot_rows_after"),
         )
     )
+
+
+def missing_rows(created_pages: DataFrame, for_user: DataFrame, domain_pages: DataFrame) -> DataFrame:
+    """The rows that each serving table lacks by the evidence of the other two. What none of them knows is null."""
+    timed, moment = domain_pages.dropna(subset="created_at"), ["page_id", "created_at"]
+    creations = timed.join(created_pages, CREATED_PAGES.match_key, "left_anti").select(CREATED_PAGES.key.names)
+
+    unlisted = timed.dropna(subset="user_id").join(for_user, FOR_USER.match_key, "left_anti")
+    by_user = unlisted.groupBy(*FOR_USER.match_key).agg(F.min_by("page_title", "domain").alias("page_title"))
+
+    lost = created_pages.join(domain_pages, DOMAIN_PAGES.match_key, "left_anti").groupBy(*DOMAIN_PAGES.match_key)
+    lost = materialize(lost.agg(F.max("created_at").alias("created_at")), "lost-pages")
+    # The table by user names no domain, so it tells a page's creator only if just one of its rows fits.
+    fitting = salted_join(for_user, lost.select(moment).distinct(), moment).groupBy(*moment)
+    creators = fitting.agg(*[F.when(F.count("*") == 1, F.max(name)).alias(name) for name in ("user_id", "page_title")])
+    return side_by_side(
+        {
+            CREATED_PAGES.name: creations.withColumn("user_is_bot", F.lit(None).cast("boolean")),
+            FOR_USER.name: by_user.withColumn("user_text", F.lit(None).cast("string")),
+            DOMAIN_PAGES.name: salted_join(lost, creators, moment, "left"),
+        }
+    )
+
+
+def repair_serving_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Restore the rows that one serving table missed from what the other two hold, and return them.
+
+    ``target`` gets the three repaired tables, and the list ``restored_rows`` by which these can be told from
+    ingested ones. Any message that is ingested later replaces a restored row with its key.
+    """
+    target = target or scratch_folder(spark, "repaired")
+    stored = {name: load_table(spark, data_dir, name).drop(DAY_COLUMN) for name in SERVING_LAYOUTS}
+    missing = missing_rows(**stored)
+    restored = VersionedTable(spark, child(target, "restored_rows"), missing.schema)
+    restored.replace(missing)
+
+    def write(name: str) -> None:
+        added = restored.read().where(F.col("table_name") == name).select(stored[name].columns)
+        KeyedTable(spark, target, SERVING_LAYOUTS[name]).load(stored[name].union(added))
+
+    run_together(spark, *[partial(write, name) for name in stored])
+    return restored.read()

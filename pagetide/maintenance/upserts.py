@@ -21,9 +21,9 @@ def merge_table(name: str, stored: DataFrame, records: DataFrame, target: str) -
     return tables[name]
 
 
-def rebuild_tables(raw_messages: DataFrame, target: str) -> ServingTables:
+def rebuild_tables(raw_messages: DataFrame, target: str, by_offset: bool = False) -> ServingTables:
     """Rebuild the three serving tables under ``target`` from the messages of a raw topic."""
-    tables = ServingTables(raw_messages.sparkSession, target)
+    tables = ServingTables(raw_messages.sparkSession, target, by_offset=by_offset)
     tables.rebuild(event_records(raw_messages))
     return tables
 

@@ -18,11 +18,14 @@ from pagetide.operators.skew import salted_join
 from pagetide.schemas import DOUBLE, FLAG, TEXT, struct_of
 from pagetide.session import run_together, task_count
 from pagetide.sources.folders import child, materialize, scratch_folder
+from pagetide.sources.journal import new_edition
 from pagetide.sources.page_events import load_events, once_per_event
 from pagetide.sources.parquet import read_parquet
 
 PREDICTION = struct_of(event_id=TEXT, actual_bot=FLAG, bot_probability=DOUBLE, predicted_bot=FLAG)
 
+MAX_EXAMPLES = 1_000_000
+
 # No feature is negative, so a tree can split missing values off.
 _MISSING = -1.0
 # Declaring both classes keeps the model binary even if training saw only one.
@@ -63,12 +66,16 @@ def bot_features(events: DataFrame) -> DataFrame:
     return joined.select("event_id", "created_at", "user_is_bot", features.cast("array<float>").alias("features"))
 
 
-def train(labelled: DataFrame) -> RandomForestClassificationModel:
-    """Fit a random forest to featured events that have a flag.
+def train(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> RandomForestClassificationModel | None:
+    """Fit a random forest to featured events that have a flag; None if there are none.
 
-    The forest draws rows by their position, so they are first put in an order that depends on nothing else.
+    Of more than ``max_examples`` events, about that many are drawn by a hash of their id. The forest draws
+    rows by their position, so they are first put in an order that depends on nothing else.
     """
-    arranged = labelled.repartition(task_count(labelled.sparkSession), "event_id").sortWithinPartitions("event_id")
+    drawn = labelled.where(F.pmod(F.xxhash64("event_id"), F.lit(max(labelled.count(), 1))) < max_examples)
+    if drawn.isEmpty():
+        return None
+    arranged = drawn.repartition(task_count(labelled.sparkSession), "event_id").sortWithinPartitions("event_id")
     examples = arranged.select(
         array_to_vector("features").alias("features"),
         F.col("user_is_bot").cast(DOUBLE).alias("label", metadata=_TWO_CLASSES),
@@ -113,24 +120,25 @@ def quality(predictions: DataFrame) -> DataFrame:
 
 
 def predict_bot_flag(
-    spark: SparkSession, data_dir: str, train_before: datetime = defaults.TRAIN_BEFORE, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = defaults.TRAIN_BEFORE,
+    max_examples: int = MAX_EXAMPLES,
+    target: str | None = None,
 ) -> DataFrame:
     """Learn from the flagged events before a time, and score all other events.
 
-    The new folder ``target`` gets the ``model``, the ``predictions`` and their ``quality``.
+    A new edition under ``target`` gets the ``model``, the ``predictions`` and their ``quality``.
     """
-    target = target or scratch_folder(spark, "bot-model")
     featured = materialize(bot_features(load_events(spark, data_dir)), "bot-features")
     is_example = ((F.col("created_at") < as_utc(train_before)) & F.col("user_is_bot").isNotNull()).eqNullSafe(True)
-    examples = featured.where(is_example)
-    model = None if examples.isEmpty() else train(examples)
-
-    def read_predictions() -> DataFrame:
-        return read_parquet(spark, child(target, "predictions"), PREDICTION)
+    model = train(featured.where(is_example), max_examples)
+    with new_edition(spark, target or scratch_folder(spark, "bot-model")) as folder:
+        predictions = child(folder, "predictions")
 
-    def score_and_assess() -> None:
-        predict(model, featured.where(~is_example)).write.parquet(child(target, "predictions"))
-        quality(read_predictions()).write.parquet(child(target, "quality"))
+        def score_and_assess() -> None:
+            predict(model, featured.where(~is_example)).write.parquet(predictions)
+            quality(read_parquet(spark, predictions, PREDICTION)).write.parquet(child(folder, "quality"))
 
-    run_together(spark, score_and_assess, lambda: model and model.save(child(target, "model")))
-    return read_predictions()
+        run_together(spark, score_and_assess, lambda: model and model.save(child(folder, "model")))
+    return read_parquet(spark, predictions, PREDICTION)

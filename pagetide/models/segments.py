@@ -76,12 +76,14 @@ def creator_profiles(events: DataFrame) -> DataFrame:
     complete = events.dropna(subset=["user_id", "domain", "created_at"])
     return (
         once_per_event(complete, "user_id", "domain", hour_of("created_at").alias("hour"), "page_is_redirect")
+        .groupBy("user_id", "domain", "hour")
+        .agg(F.count("*").alias("pages"), F.count_if("page_is_redirect").alias("redirects"))
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("number_of_pages"),
+            F.sum("pages").alias("number_of_pages"),
             F.count_distinct("domain").alias("domain_count"),
             F.count_distinct("hour").alias("active_hours"),
-            (F.count_if("page_is_redirect") / F.count("*")).alias("redirect_share"),
+            (F.sum("redirects") / F.sum("pages")).alias("redirect_share"),
         )
     )
 

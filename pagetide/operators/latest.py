@@ -23,21 +23,35 @@ def supersede(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFr
     return stored.join(newer, list(key), "left_anti").unionByName(newer)
 
 
-def overlay(snapshot: DataFrame, log: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def overlay(
+    snapshot: DataFrame,
+    log: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    may_be_later: Column | None = None,
+    log_wins_ties: bool = False,
+) -> DataFrame:
     """The latest row per key of a snapshot, which has one row per key, and a log of writes.
 
-    Each side keeps the rows that the other does not beat, so any filter reaches the snapshot's scan,
-    and a log that Spark finds small enough to broadcast spares it the shuffle. To beat a write, a stored
-    row must be at least as recent as the oldest write, by the first ``order`` column, which the log must
-    have filled. Usually no row is, and Parquet statistics show that without reading any.
+    Each side keeps the rows that the other does not beat, so any filter reaches the snapshot's scan.
+    The snapshot is only ever joined to the log's keys, so a log that Spark finds small enough to
+    broadcast spares it every shuffle. ``may_be_later`` can rule out stored rows that beat no write.
     """
-    place, time = F.struct(*order), F.col(order[0])
+    place, rival_place = F.struct(*order), F.col("rival_place")
 
-    def unbeaten(rows: DataFrame, rivals: DataFrame, is_beaten: Column) -> DataFrame:
-        rivals = rivals.select(*[F.col(name).alias(f"rival_{name}") for name in key], place.alias("rival_place"))
-        return rows.join(rivals, [*[F.col(name) == F.col(f"rival_{name}") for name in key], is_beaten], "left_anti")
+    def key_as(side: str) -> list[Column]:
+        return [F.col(name).alias(f"{side}_{name}") for name in key]
+
+    def same_key(*sides: str) -> list[Column]:
+        return [F.col(name) == F.col(f"{side}_{name}") for side in sides for name in key]
 
     written = latest_by_key(log, key, order)
-    recent = snapshot.where(time >= log.agg(F.min(time)).scalar())
-    kept = unbeaten(snapshot, written, F.col("rival_place") > place)
-    return kept.unionByName(unbeaten(written, recent, F.col("rival_place") >= place))
+    rivals = written.select(*key_as("rival"), place.alias("rival_place"))
+    is_overwritten = rival_place >= place if log_wins_ties else rival_place > place
+    kept = snapshot.join(rivals, [*same_key("rival"), is_overwritten], "left_anti")
+
+    contenders = snapshot if may_be_later is None else snapshot.where(may_be_later)
+    holding_out = contenders.join(rivals, [*same_key("rival"), ~is_overwritten])
+    # Matching on both copies of the key carries a filter on it down to both of these scans.
+    both_keys = holding_out.select(*key_as("stored"), *rivals.columns)
+    return kept.unionByName(written.join(both_keys, same_key("stored", "rival"), "left_anti"))

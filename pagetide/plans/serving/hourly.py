@@ -7,7 +7,7 @@ partly covered. The whole-hour reports look back from the top of the hour. All c
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import defaults
@@ -17,6 +17,7 @@ from pagetide.operators.ordered import sorted_list
 from pagetide.schemas import DATE, TEXT, struct_of
 from pagetide.sources import folders
 from pagetide.sources.data_folder import load_table
+from pagetide.sources.journal import new_edition
 from pagetide.sources.parquet import no_rows
 
 _DOCUMENT = struct_of(value=TEXT, report=TEXT, day=DATE)
@@ -28,9 +29,17 @@ def counts_per_hour(created_pages: DataFrame, *also_by: str) -> DataFrame:
     return groups.agg(F.count("*").alias("number_of_pages"))
 
 
-def non_bot_report(counts: DataFrame) -> DataFrame:
-    """Hourly counts by bot flag as the non-bot report. An unknown flag is in neither report."""
-    return counts.where(~F.col("user_is_bot")).select(
+def made_by(creators: str) -> Column:
+    """Whether a row counts for ``non_bots``, ``bots`` or ``all``. An unknown flag counts only for all."""
+    conditions = {"non_bots": ~F.col("user_is_bot"), "bots": F.col("user_is_bot"), "all": F.lit(True)}
+    if creators not in conditions:
+        raise ValueError(f"The creators must be one of {', '.join(conditions)}, not {creators!r}.")
+    return conditions[creators]
+
+
+def domain_report(counts: DataFrame) -> DataFrame:
+    """Counts per hour and domain with the labels of the rolling report."""
+    return counts.select(
         hour_label("hour_start").alias("time_start"),
         hour_label(F.col("hour_start") + HOUR).alias("time_end"),
         "domain",
@@ -59,9 +68,13 @@ def whole_hour_report(counts: DataFrame) -> DataFrame:
     return _nest(totals.withColumns(labels), "number_of_pages")
 
 
-def nest_non_bot_report(report: DataFrame) -> DataFrame:
+def nest_domain_report(report: DataFrame) -> DataFrame:
     """One row per hour, with ``statistics`` as a list of ``{domain: count}``."""
-    nested = _nest(report, "number_of_pages")
+    return with_domains_as_keys(_nest(report, "number_of_pages"))
+
+
+def with_domains_as_keys(nested: DataFrame) -> DataFrame:
+    """Turn each ``{domain, number_of_pages}`` of ``statistics`` into ``{domain: count}``."""
     entries = F.transform("statistics", lambda entry: F.create_map(entry["domain"], entry["number_of_pages"]))
     return nested.withColumn("statistics", entries)
 
@@ -71,15 +84,26 @@ def nest_bot_report(report: DataFrame) -> DataFrame:
     return _nest(report, "created_by_bots")
 
 
+def as_response(nested: DataFrame) -> DataFrame:
+    """Each nested row as ``time_start`` and the ``response_json`` that clients get."""
+    document = F.to_json(F.struct("time_start", "time_end", "statistics"))
+    return nested.select("time_start", document.alias("response_json"))
+
+
 def hourly_domain_counts(
     spark: SparkSession,
     data_dir: str,
     request_time: datetime = defaults.REQUEST_TIME,
     clock_offset_hours: float = defaults.CLOCK_OFFSET_HOURS,
+    aligned: bool = False,
+    creators: str = "non_bots",
 ) -> DataFrame:
-    """Pages created by non-bots per hour and domain in the report window of a request."""
-    recent = _created_in(spark, data_dir, Period.look_back(request_time, clock_offset_hours))
-    return non_bot_report(counts_per_hour(recent, "user_is_bot"))
+    """Pages created by non-bots per hour and domain in the report window of a request.
+
+    An ``aligned`` window is in whole hours. The ``creators`` may also be ``bots`` or ``all``.
+    """
+    recent = _created_in(spark, data_dir, Period.look_back(request_time, clock_offset_hours, aligned))
+    return domain_report(counts_per_hour(recent.where(made_by(creators))))
 
 
 def hourly_domain_response(
@@ -87,10 +111,12 @@ def hourly_domain_response(
     data_dir: str,
     request_time: datetime = defaults.REQUEST_TIME,
     clock_offset_hours: float = defaults.CLOCK_OFFSET_HOURS,
+    aligned: bool = False,
+    creators: str = "non_bots",
 ) -> DataFrame:
     """The non-bot report as clients receive it: one JSON entry per hour, ascending."""
-    report = hourly_domain_counts(spark, data_dir, request_time, clock_offset_hours)
-    return _as_json(nest_non_bot_report(report)).orderBy("time_start")
+    report = hourly_domain_counts(spark, data_dir, request_time, clock_offset_hours, aligned, creators)
+    return as_response(nest_domain_report(report)).orderBy("time_start")
 
 
 def hourly_bot_counts(
@@ -112,7 +138,7 @@ def hourly_bot_response(
 ) -> DataFrame:
     """The bot report as clients receive it: one JSON entry per hour, ascending."""
     report = hourly_bot_counts(spark, data_dir, request_time, clock_offset_hours)
-    return _as_json(nest_bot_report(report)).orderBy("time_start")
+    return as_response(nest_bot_report(report)).orderBy("time_start")
 
 
 def whole_hour_domain_counts(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
@@ -120,6 +146,11 @@ def whole_hour_domain_counts(spark: SparkSession, data_dir: str, now: datetime =
     return whole_hour_report(counts_per_hour(_created_in(spark, data_dir, Period.whole_hours_back(now))))
 
 
+def whole_hour_domain_response(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
+    """The whole-hour report as clients receive it: one JSON entry per hour, with ``{domain: count}`` items."""
+    return as_response(with_domains_as_keys(whole_hour_domain_counts(spark, data_dir, now)))
+
+
 def whole_window_bot_counts(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
     """Pages created by bots per domain over six whole hours together."""
     period = Period.whole_hours_back(now)
@@ -134,14 +165,15 @@ def whole_window_bot_counts(spark: SparkSession, data_dir: str, now: datetime =
 
 def whole_window_bot_response(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
     """The six-hour bot report as one JSON document; none if no bot was active."""
-    return _as_json(nest_bot_report(whole_window_bot_counts(spark, data_dir, now)))
+    return as_response(nest_bot_report(whole_window_bot_counts(spark, data_dir, now)))
 
 
 def write_response_documents(created_pages: DataFrame, target: str) -> None:
     """Write both reports' entries for every hour as JSON lines, in a new folder, by report and day."""
     counts = folders.materialize(counts_per_hour(created_pages, "user_is_bot"), "hourly-counts")
-    non_bots = _as_json(nest_non_bot_report(non_bot_report(counts))).withColumn("report", F.lit("non_bots"))
-    bots = _as_json(nest_bot_report(bot_report(counts))).withColumn("report", F.lit("bots"))
+    by_people = domain_report(counts.where(made_by("non_bots")))
+    non_bots = as_response(nest_domain_report(by_people)).withColumn("report", F.lit("non_bots"))
+    bots = as_response(nest_bot_report(bot_report(counts))).withColumn("report", F.lit("bots"))
     day = day_of(parse_time(F.col("time_start"))).alias("day")
     documents = non_bots.unionByName(bots).select("response_json", "report", day)
     documents.repartition("report", "day").write.partitionBy("report", "day").text(target)
@@ -157,10 +189,10 @@ def read_response_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hourly_response_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Precompute the JSON entries of both hourly reports for every hour on record."""
-    target = target or folders.child(folders.scratch_folder(spark, "responses"), "documents")
-    write_response_documents(load_table(spark, data_dir, "created_pages"), target)
-    return read_response_documents(spark, target)
+    """Precompute both hourly reports' JSON entries for every hour on record, as a new edition under ``target``."""
+    with new_edition(spark, target or folders.scratch_folder(spark, "responses")) as folder:
+        write_response_documents(load_table(spark, data_dir, "created_pages"), folder)
+    return read_response_documents(spark, folder)
 
 
 def _created_in(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
@@ -171,8 +203,3 @@ def _nest(report: DataFrame, count: str) -> DataFrame:
     """A list has one entry per domain, however many pages there were."""
     statistics = sorted_list(F.struct("domain", count), ["domain"])
     return report.groupBy("time_start", "time_end").agg(statistics.alias("statistics"))
-
-
-def _as_json(nested: DataFrame) -> DataFrame:
-    document = F.to_json(F.struct("time_start", "time_end", "statistics"))
-    return nested.select("time_start", document.alias("response_json"))

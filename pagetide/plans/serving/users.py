@@ -40,19 +40,28 @@ def busiest_users(for_user: DataFrame, size: int) -> DataFrame:
     return pages_per_named_user(for_user).orderBy(*board_order()).limit(size)
 
 
+def top_users_in(period: Period, for_user: DataFrame, size: int) -> DataFrame:
+    """The busiest users of a period, with its bounds and all their titles."""
+    pages = _pages_of_busiest(period.select(for_user), size)
+    return whole_lists(pages, NAMED_USER, _TITLE_ORDER, F.col("page_title")).select(
+        *NAMED_USER, *_bounds(period), *_whole_list_columns()
+    )
+
+
 def top_users(
     spark: SparkSession,
     data_dir: str,
     request_time: datetime = defaults.REQUEST_TIME,
     clock_offset_hours: float = defaults.CLOCK_OFFSET_HOURS,
     size: int = defaults.BOARD_SIZE,
+    aligned: bool = False,
 ) -> DataFrame:
-    """The users, bots included, who created most pages in the report window, with all their titles."""
-    period = Period.look_back(request_time, clock_offset_hours)
-    pages = _pages_of_busiest(period.select(load_table(spark, data_dir, "for_user")), size)
-    return whole_lists(pages, NAMED_USER, _TITLE_ORDER, F.col("page_title")).select(
-        *NAMED_USER, *_bounds(period), *_whole_list_columns()
-    )
+    """The users, bots included, who created most pages in the report window, with all their titles.
+
+    An ``aligned`` window is in whole hours.
+    """
+    period = Period.look_back(request_time, clock_offset_hours, aligned)
+    return top_users_in(period, load_table(spark, data_dir, "for_user"), size)
 
 
 def top_users_paged(
@@ -62,9 +71,10 @@ def top_users_paged(
     clock_offset_hours: float = defaults.CLOCK_OFFSET_HOURS,
     size: int = defaults.BOARD_SIZE,
     part_size: int = _PART_SIZE,
+    aligned: bool = False,
 ) -> DataFrame:
     """The top users with all their titles, in numbered parts of at most ``part_size``."""
-    period = Period.look_back(request_time, clock_offset_hours)
+    period = Period.look_back(request_time, clock_offset_hours, aligned)
     pages = _pages_of_busiest(period.select(load_table(spark, data_dir, "for_user")), size)
     return paged_lists(pages, NAMED_USER, _TITLE_ORDER, F.col("page_title"), part_size).select(
         *NAMED_USER, *_bounds(period), *_paged_list_columns()

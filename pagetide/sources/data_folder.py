@@ -29,9 +29,14 @@ _EXPORT_SUFFIX = ".parquet"
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """Where the table lies, if the folder has it."""
+    """Where the table lies, if the folder has it. Having it in both forms is an error, since one would go unread."""
     candidates = [folders.child(data_dir, name + _EXPORT_SUFFIX), folders.child(data_dir, name)]
-    return next((path for path in candidates if folders.exists(spark, path)), None)
+    found = [path for path in candidates if folders.exists(spark, path)]
+    if len(found) > 1:
+        raise ValueError(
+            f"{data_dir} holds {name} both as an export and as a live table. Keep the export in another folder."
+        )
+    return found[0] if found else None
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.schemas import FEED_LINE, LONG
-from pagetide.sources.parquet import file_stream, read_parquet, spread_if_one_task, stream_parquet
+from pagetide.sources.parquet import file_stream, read_parquet, stream_parquet
 
 # A line id holds a file's number and a position in that file, of up to a terabyte.
 _IDS_PER_FILE = 10**12
@@ -16,12 +16,12 @@ _IDS_PER_FILE = 10**12
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """All lines of a capture that is kept as Parquet, one row per line."""
-    return spread_if_one_task(read_parquet(spark, path, FEED_LINE), path, "line_id")
+    return read_parquet(spark, path, FEED_LINE)
 
 
 def stream_feed_table(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Follow a capture that is kept as Parquet, one row per line."""
-    return spread_if_one_task(stream_parquet(spark, path, FEED_LINE, options), path, "line_id")
+    return stream_parquet(spark, path, FEED_LINE, options)
 
 
 def stream_feed_text(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +28,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The length in bytes if the path names a single file."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+    return file_system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -53,6 +54,31 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with all its content at once. Raises ``FileExistsError`` if there is one."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file another name in an existing folder. Raises ``FileExistsError`` rather than replace anything."""
+    (file_system, old), (_, new) = _locate(spark, path), _locate(spark, destination)
+    if file_system.exists(new):
+        raise FileExistsError(destination)
+    if not file_system.rename(old, new):
+        raise OSError(f"Could not move {path} to {destination}.")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that all executors can reach. It goes when the application ends."""
     folder = child(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
@@ -86,5 +112,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

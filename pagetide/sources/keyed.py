@@ -5,7 +5,9 @@ carries its place in the order of writes, and reading keeps the latest per key.
 safe to repeat and to apply in any order. Compaction does the readers' work once, for all of them.
 """
 
+import copy
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.functions.periods import DAY_COLUMN
-from pagetide.functions.times import day_of
+from pagetide.functions.times import day_of, instant
 from pagetide.operators.latest import latest_by_key, overlay, supersede
 from pagetide.schemas import ARRIVAL, DATE, struct_of
 from pagetide.sources import folders
 from pagetide.sources.versioned import VersionedTable
 
+# By whether a table is ordered by offset alone, the file in its folder that says so.
+_ORDER_MARKERS = {True: "_ORDERED_BY_OFFSET", False: "_ORDERED_BY_ARRIVAL"}
+
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -52,16 +57,18 @@ class TableLayout:
         """The records that have a whole key, as writes to this table."""
         return records.select(*self.columns, *self.order.names).dropna(subset=self.key.names)
 
-    def latest_writes(self, records: DataFrame) -> DataFrame:
-        """The winning write of every key among the records."""
-        return latest_by_key(self.writes(records), self.match_key, self.order.names)
-
 
 class KeyedTable:
-    """The table ``layout`` in the folder of that name under ``root``."""
+    """The table ``layout`` in the folder of that name under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, layout: TableLayout):
+    A job that writes ``by_offset`` lets the offset alone tell which message came last, as suits a feed capture: one
+    sequence of lines, whose clock may step back. The first write settles the table's order for good. Readers follow
+    it, and a write in the other order is refused.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: TableLayout, by_offset: bool = False):
         self.layout = layout
+        self._by_offset = by_offset
         day = {DAY_COLUMN: DATE} if layout.by_day else {}
         # The day follows from the key. Grouping by it too lets a filter on it reach the scan.
         self._key = [*layout.match_key, *day]
@@ -79,23 +86,45 @@ class KeyedTable:
         """Make the table's folder, after which it reads as empty with its declared schema."""
         folders.make_folder(self.files.spark, self.files.path)
 
+    def pinned(self) -> "KeyedTable":
+        """The table as it is now, whatever is written later."""
+        table = copy.copy(self)
+        table.files = self.files.pinned()
+        return table
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self.read_detailed().select(self.layout.columns)
 
     def read_detailed(self) -> DataFrame:
         """The current rows with their day, their place in the order, and their ``origin``."""
-        snapshot, log = self.files.snapshot_and_log()
-        return overlay(
-            snapshot.withColumn("origin", F.lit("snapshot")),
-            log.withColumn("origin", F.lit("log")),
-            self._key,
-            self.layout.order.names,
-        )
+        return self._current(self.files.pinned())
+
+    def changes_since(self, position: str | None) -> tuple[DataFrame, str] | None:
+        """What has been upserted since the table's files were at ``position``, and their position now.
+
+        There is a row for each key that was written to, with structs of its ``old`` values, null for a new key, and
+        its ``new`` ones. Only the stretch of creation time concerned is read. The answer is None if the table has
+        been rebuilt, repaired or compacted in between, or if there is no position.
+        """
+        files = self.files.pinned()
+        split = position and files.split_at(position)
+        if not split:
+            return None
+        order, values = self._order(), F.struct(*self.layout.values.names)
+        before, written = self._current(split[0]), latest_by_key(split[1], self._key, order)
+        if self.layout.by_day:
+            first, last = split[1].agg(*[F.unix_micros(end("created_at")) for end in (F.min, F.max)]).first()
+            is_concerned = F.col("created_at").between(instant(first), instant(last))
+            before = before.where(files.in_partitions(files.partitions_of(split[1])) & is_concerned)
+        old = before.join(written, self._key, "left_semi")
+        old = old.select(*self._key, values.alias("old"), F.struct(*order).alias("old_place"))
+        new = F.when(F.col("old_place") >= F.struct(*order), F.col("old")).otherwise(values).alias("new")
+        return written.join(old, self._key, "left").select(*self.layout.key.names, "old", new), files.position()
 
     def upsert(self, records: DataFrame) -> None:
         """Write the records that have a whole key."""
-        self.files.append(self._with_day(self.layout.writes(records)))
+        self.files.append(self._writes(records))
 
     def rebuild(self, records: DataFrame, stored: DataFrame | None = None) -> None:
         """Replace the table by the records, applied over ``stored`` rows that precede them all."""
@@ -104,10 +133,10 @@ class KeyedTable:
 
     def prepare_rebuild(self, records: DataFrame, stored: DataFrame | None = None) -> Callable[[], None]:
         """Write the rebuilt table unseen, and return the step that puts it in place."""
-        rows = self.layout.latest_writes(records)
+        rows = latest_by_key(self._writes(records), self._key, self._order())
         if stored is not None:
-            rows = supersede(self._before_any_write(stored), rows, self.layout.match_key)
-        return self.files.prepare_replacement(self._with_day(rows))
+            rows = supersede(self._with_day(self._before_any_write(stored)), rows, self._key)
+        return self.files.prepare_replacement(rows)
 
     def load(self, stored: DataFrame) -> None:
         """Replace the table by an export with one row per key. Any later write wins over these."""
@@ -116,8 +145,20 @@ class KeyedTable:
     def repair_day(self, day: date, records: DataFrame) -> None:
         """Upsert the records created on ``day`` and rewrite that day alone."""
         files = self.files.pinned()
-        rows = files.read().unionByName(self._with_day(self.layout.writes(records)))
-        files.replace_partitions(latest_by_key(rows, self._key, self.layout.order.names), [day.isoformat()])
+        rows = files.read().unionByName(self._writes(records))
+        files.replace_partitions(latest_by_key(rows, self._key, self._order()), [day.isoformat()])
+
+    def amend(self, records: DataFrame) -> None:
+        """Put corrected records in the place of the messages that they were made from. Later writes stay.
+
+        Of a table divided by day, only the days of these records are rewritten.
+        """
+        files, writes = self.files.pinned(), self._writes(records)
+        rows = overlay(self._current(files).drop("origin"), writes, self._key, self._order(), log_wins_ties=True)
+        if self.layout.by_day:
+            files.replace_partitions(rows, files.partitions_of(writes))
+        else:
+            files.replace(rows)
 
     def compact(self, keep_in_log: Column | None = None) -> None:
         """Fold the log into the snapshot, except for the writes that match ``keep_in_log``.
@@ -134,12 +175,37 @@ class KeyedTable:
             fresh_log, log = log.where(keep_in_log), log.where(~keep_in_log.eqNullSafe(True))
         if self.layout.by_day:
             snapshot = snapshot.where(files.in_partitions(files.partitions_of(log)))
-        files.replace_log(overlay(snapshot, log, self._key, self.layout.order.names), fresh_log)
+        files.replace_log(self._overlay(snapshot, log), fresh_log)
 
-    def compact_if_fragmented(self) -> None:
-        """Compact once the log has many pieces. For small tables, whose own stream can afford the pause."""
-        if self.files.is_fragmented():
-            self.compact()
+    def compact_if_fragmented(self, appends: int | None = None) -> None:
+        """Compact once the log has so many pieces. If another job rewrites the table meanwhile, leave it to that."""
+        if self.files.is_fragmented(appends):
+            with suppress(FileExistsError):
+                self.compact()
+
+    def _current(self, files: VersionedTable) -> DataFrame:
+        snapshot, log = files.snapshot_and_log()
+        snapshot, log = snapshot.withColumn("origin", F.lit("snapshot")), log.withColumn("origin", F.lit("log"))
+        return self._overlay(snapshot, log) if files.has_log() else snapshot
+
+    def _overlay(self, snapshot: DataFrame, log: DataFrame) -> DataFrame:
+        # Without days to prune by, Parquet statistics skip the stored rows that are older than the whole log.
+        order = self._order()
+        may_be_later = None if self.layout.by_day else F.col(order[0]) >= log.agg(F.min(order[0])).scalar()
+        return overlay(snapshot, log, self._key, order, may_be_later)
+
+    def _order(self) -> list[str]:
+        return ["msg_offset"] if self._is_marked(by_offset=True) else self.layout.order.names
+
+    def _is_marked(self, by_offset: bool) -> bool:
+        return folders.exists(self.files.spark, folders.child(self.files.path, _ORDER_MARKERS[by_offset]))
+
+    def _writes(self, records: DataFrame) -> DataFrame:
+        if self._is_marked(not self._by_offset):
+            settled = "arrival time" if self._by_offset else "offset alone"
+            raise ValueError(f"{self.files.path} is ordered by {settled}, and takes no writes in another order.")
+        folders.make_empty_file(self.files.spark, folders.child(self.files.path, _ORDER_MARKERS[self._by_offset]))
+        return self._with_day(self.layout.writes(records))
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DAY_COLUMN, day_of("created_at")) if self.layout.by_day else rows

@@ -33,10 +33,12 @@ def page_events_of(archive: DataFrame) -> DataFrame:
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All deliveries, with the performer's fields as columns of their own.
 
-    They come from the archive job's output if the data folder has that, else from ``page_events``.
+    They come from the archive job's output and from ``page_events``, whichever of them the data folder has.
     """
     archive = find_table(spark, data_dir, EVENT_ARCHIVE)
     events = page_events_of(read_archive(spark, archive)) if archive else load_table(spark, data_dir, "page_events")
+    if archive and find_table(spark, data_dir, "page_events"):
+        events = events.unionByName(load_table(spark, data_dir, "page_events"))
     return events.select("*", "performer.*").drop("performer")
 
 

@@ -1,5 +1,6 @@
 """Plain Parquet files with a declared schema, as a batch or as a stream."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,8 @@ from pagetide.session import task_count
 from pagetide.sources import folders
 
 BATCH_BYTES_PER_TASK = 2**30
-# A file of this many bytes tends to be one row group, and is large enough to be worth a shuffle.
-ONE_ROW_GROUP_BYTES = range(4 * 2**20, 128 * 2**20)
-# Options under which a batch takes all the files that are there.
-WHOLE_BACKLOG = {"maxBytesPerTrigger": str(2**62)}
+
+_COMPLETE = "_COMPLETE"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -42,20 +41,33 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Follow a folder as files are added to it, or read a single file as a stream that ends."""
-    if folders.file_size(spark, path) is not None:
+    if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     return file_stream(spark, options).schema(schema).parquet(path).select(schema.names)
 
 
-def spread_if_one_task(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Spread rows that are costly to parse over all cores, if they come from one file that cannot be split."""
-    spark = rows.sparkSession
-    is_one_task = (folders.file_size(spark, path) or 0) in ONE_ROW_GROUP_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism, key) if is_one_task else rows
-
-
 def parquet_sink(stream: DataFrame, folder: str) -> DataStreamWriter:
     """Append a stream to a folder. Spark's own file log makes each row appear exactly once."""
     return stream.writeStream.format("parquet").option("path", folder)
+
+
+def append_once(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> None:
+    """Add rows to a plain Parquet folder, unless rows of that ``name`` have been added already.
+
+    They are written out of sight and then moved in. If that is interrupted, the next call moves the remaining files.
+    """
+    spark, attempts = rows.sparkSession, folders.child(folder, "_batches", name)
+    drafts = [folders.child(attempts, attempt) for attempt in sorted(folders.list_names(spark, attempts))]
+    draft = next((draft for draft in drafts if folders.exists(spark, folders.child(draft, _COMPLETE))), None)
+    if draft is None:
+        draft = folders.child(attempts, uuid.uuid4().hex)
+        rows.write.parquet(draft, partitionBy=partition_by)
+        folders.make_empty_file(spark, folders.child(draft, _COMPLETE))
+    for partition in [entry for entry in folders.list_names(spark, draft) if "=" in entry] or [""]:
+        source, destination = folders.child(draft, partition), folders.child(folder, partition)
+        folders.make_folder(spark, destination)
+        for file in folders.list_names(spark, source):
+            if file.endswith(".parquet"):
+                folders.move(spark, folders.child(source, file), folders.child(destination, file))

@@ -49,11 +49,13 @@ REJECTED_RECORDS = TableLayout(
 
 
 class ServingTables:
-    """The serving tables under one folder: all three, or those that are named."""
+    """The serving tables under one folder: all three, or those that are named. See ``KeyedTable`` on ``by_offset``."""
 
-    def __init__(self, spark: SparkSession, root: str, names: Sequence[str] = tuple(SERVING_LAYOUTS)):
+    def __init__(
+        self, spark: SparkSession, root: str, names: Sequence[str] = tuple(SERVING_LAYOUTS), by_offset: bool = False
+    ):
         self.spark = spark
-        self.tables = {name: KeyedTable(spark, root, SERVING_LAYOUTS[name]) for name in names}
+        self.tables = {name: KeyedTable(spark, root, SERVING_LAYOUTS[name], by_offset) for name in names}
         self.rejected = KeyedTable(spark, root, REJECTED_RECORDS)
 
     def __getitem__(self, name: str) -> KeyedTable:
@@ -85,6 +87,11 @@ class ServingTables:
         """Fold every table's log into its snapshot."""
         run_together(self.spark, *[table.compact for table in [*self.tables.values(), self.rejected]])
 
+    def compact_if_fragmented(self, appends: int | None = None) -> None:
+        """Compact the tables whose logs have so many pieces."""
+        tables = [*self.tables.values(), self.rejected]
+        run_together(self.spark, *[partial(table.compact_if_fragmented, appends) for table in tables])
+
     def quarantine(self, records: DataFrame) -> None:
         """Note, per message and table, which key columns are missing and why."""
         verdicts = [
@@ -98,11 +105,7 @@ class ServingTables:
 
     def read_all(self) -> DataFrame:
         """The rows of all tables under ``table_name``. Columns that a table lacks are null."""
-        labelled = [table.read().select(F.lit(name).alias("table_name"), "*") for name, table in self.tables.items()]
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
-        return rows.select(
-            "table_name", "domain", "page_id", "user_id", "created_at", "user_is_bot", "user_text", "page_title"
-        )
+        return side_by_side({name: table.read() for name, table in self.tables.items()})
 
     @property
     def _is_rejected_anywhere(self) -> Column:
@@ -114,5 +117,13 @@ class ServingTables:
         return records.withColumn("msg_value", F.when(self._is_rejected_anywhere, F.col("msg_value")))
 
 
+def side_by_side(tables: Mapping[str, DataFrame], *further: str) -> DataFrame:
+    """Rows of the three serving tables under ``table_name``. Columns that a table lacks are null."""
+    labelled = [rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled).select(
+        "table_name", "domain", "page_id", "user_id", "created_at", "user_is_bot", "user_text", "page_title", *further
+    )
+
+
 def _missing_key(layout: TableLayout) -> Column:
     return F.array_compact(F.array(*[F.when(F.col(name).isNull(), name) for name in layout.key.names]))

@@ -3,18 +3,22 @@
 Both kinds present the columns of ``schemas.MESSAGE``, so every job runs on either.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagetide.functions.times import as_utc
 from pagetide.schemas import MESSAGE
 from pagetide.session import task_count
-from pagetide.sources.parquet import parquet_sink, read_parquet, spread_if_one_task, stream_parquet
+from pagetide.sources.folders import make_folder
+from pagetide.sources.parquet import append_once, no_rows, parquet_sink, read_parquet, stream_parquet
+from pagetide.sources.progress import BatchEnd
 
 _KAFKA_SCHEME = "kafka://"
 # A backlog in Kafka is worked off in batches of this many messages per task.
@@ -34,12 +38,28 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
         """All retained messages, or those published after a given time."""
-        messages = _published_after(read_parquet(spark, self.path, MESSAGE), after)
-        return spread_if_one_task(messages, self.path, "msg_offset")
+        return _published_after(read_parquet(spark, self.path, MESSAGE), after)
+
+    def unread(self, end: BatchEnd) -> DataFrame:
+        """The messages that a stream has yet to read after a batch, however old. No other file is opened."""
+        spark = end.spark
+        files = spark.read.format("binaryFile").load(self.path).select("_metadata.file_path")
+        for taken in end.files_read():
+            files = files.join(taken, _without_scheme("file_path") == _without_scheme("path"), "left_anti")
+        paths = [unquote(path) for (path,) in files.collect()]
+        return spark.read.schema(MESSAGE).parquet(*paths) if paths else no_rows(spark, MESSAGE)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The retained messages, and new ones as they come."""
-        return spread_if_one_task(stream_parquet(spark, self.path, MESSAGE, self.options), self.path, "msg_offset")
+        return stream_parquet(spark, self.path, MESSAGE, self.options)
+
+    def create_if_absent(self, spark: SparkSession) -> None:
+        """Make the folder, so that a reader can start before the first message."""
+        make_folder(spark, self.path)
+
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
+        """Publish a batch exactly once, however often it is given under its name."""
+        append_once(messages.select(MESSAGE.names), self.path, batch_name)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Publish each message of a stream exactly once."""
@@ -62,11 +82,22 @@ class KafkaTopic:
         reader = spark.read.format("kafka").options(**self.source_options(spark, after))
         return _published_after(from_kafka(reader.load()), after)
 
+    def unread(self, end: BatchEnd) -> DataFrame:
+        """The messages that a stream has yet to read after a batch."""
+        return from_kafka(end.spark.read.format("kafka").options(**self.options_after(end)).load())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The retained messages, and new ones as they come."""
         reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", task_count(spark) * _BATCH_PER_TASK)
         return from_kafka(reader.options(**self.source_options(spark)).load())
 
+    def create_if_absent(self, spark: SparkSession) -> None:
+        """Do nothing: Kafka's topics are made by its brokers."""
+
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
+        """Publish a batch, and again if it is repeated."""
+        messages.select(F.col("msg_value").alias("value")).write.format("kafka").options(**self.sink_options()).save()
+
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Publish each message of a stream at least once. The broker assigns its position."""
         values = messages.select(F.col("msg_value").alias("value"))
@@ -83,6 +114,11 @@ class KafkaTopic:
         subscription = {"subscribe": self.name, "minPartitions": str(spark.sparkContext.defaultParallelism)}
         return {"kafka.bootstrap.servers": self.servers, **subscription, **start, **self.options}
 
+    def options_after(self, end: BatchEnd) -> dict[str, str]:
+        """Connector settings for reading on from the end of a stream's batch."""
+        own = {"startingOffsets": json.dumps(position) for position in end.positions if self.name in position}
+        return self.source_options(end.spark) | own
+
     def sink_options(self) -> dict[str, str]:
         """Connector settings for publishing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
@@ -106,12 +142,8 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     return rows.select("timestamp", "partition", "offset", "value").toDF(*MESSAGE.names)
 
 
-def in_offset_order(messages: DataFrame) -> DataFrame:
-    """Give all messages one time, so that the offset alone tells which came last.
-
-    This is for topics made from a feed capture: one sequence of lines, whose clock may step back.
-    """
-    return messages.withColumn("msg_time", F.timestamp_seconds(F.lit(0)))
+def _without_scheme(uri: str) -> Column:
+    return F.regexp_replace(uri, "^[^:/]+:/+", "")
 
 
 def _published_after(messages: DataFrame, after: datetime | None) -> DataFrame:

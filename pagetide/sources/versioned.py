@@ -1,57 +1,53 @@
 """Parquet tables that change by gaining folders, never by overwriting them.
 
-Every write is one Spark job into a new ``version=...`` folder, and counts once a marker file has been
-left there. Readers therefore see a write entirely or not at all, a failed job leaves the table as it
-was, and a job can read the table that it replaces.
+Every write is one Spark job into a new ``version=...`` folder, and counts once a note names it. Readers
+therefore see a write entirely or not at all, a failed job leaves the table as it was, and a job can read
+the table that it replaces. The note of a rewrite names all folders still in use, so opening a table takes
+that note and those of the appends since, however long its history is.
 """
 
 import copy
+import dataclasses
+import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.sources import folders
-from pagetide.sources.parquet import WHOLE_BACKLOG, no_rows, stream_parquet
+from pagetide.sources.journal import Journal, unique_name
+from pagetide.sources.parquet import no_rows, stream_parquet
 
+# A stream compacts what it has appended after so many batches.
 MANY_VERSIONS = 50
 
 _PREFIX = "version="
-_MARKER = "_PUBLISHED"
 
-# What a version does to those before it.
-_APPEND = "log"
-_REPLACE_ALL = "all"
-_REPLACE_PARTITIONS = "partitions"
-_REPLACE_PARTITIONS_AND_LOG = "compacted"
+# Version folders, each with its partition folders that are in use, or None if all of it is.
+_Folders = dict[str, list[str] | None]
 
 
-class _Version(NamedTuple):
-    """An append takes a new number; a rewrite takes a new step after the last version it has seen."""
+@dataclass(frozen=True)
+class _State:
+    """The table after so many ``rewrites`` and ``appends``. ``revision`` counts the rewrites that changed its rows."""
 
-    number: int
-    step: int
-    kind: str
-    tag: str = ""
-
-    @classmethod
-    def parse(cls, name: str) -> "_Version":
-        number, step, *rest = name.removeprefix(_PREFIX).split("-", 3)
-        return cls(int(number), int(step), *rest)
-
-    @property
-    def name(self) -> str:
-        return f"{_PREFIX}{self.number:09d}-{self.step:06d}-{self.kind}-{self.tag}".removesuffix("-")
+    rewrites: int = 0
+    appends: int = 0
+    revision: int = 0
+    snapshot: _Folders = field(default_factory=dict)
+    log: _Folders = field(default_factory=dict)
+    tag: str | None = None
 
 
 class VersionedTable:
     """A table of a snapshot and a log of later appends, optionally divided by one column.
 
     One job at a time may append, and one may rewrite. They can run side by side if the rewrite goes
-    through :meth:`pinned`. Partitions are named by their value as text.
+    through :meth:`pinned`; of two such rewrites, the later to finish raises ``FileExistsError``.
+    Partitions are named by their value as text.
     """
 
     def __init__(
@@ -69,45 +65,59 @@ class VersionedTable:
         self._partition_by = [partition_by] if partition_by else []
         self._sort_by = [*self._partition_by, *sort_by]
         self._snapshot_options = snapshot_options or {}
-        self._pinned_versions: list[_Version] | None = None
-        self._last_append: int | None = None
+        self._rewrites = Journal(spark, folders.child(path, "_rewrites"))
+        self._appends = Journal(spark, folders.child(path, "_appends"))
+        self._pinned_state: _State | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._live_versions())
+        state = self._state()
+        return bool(state.rewrites or state.appends)
 
     def has_log(self) -> bool:
         """Whether anything has been appended since the log was last retired."""
-        return any(version.kind == _APPEND for version in self._live_versions())
+        return bool(self._state().log)
 
-    def is_fragmented(self) -> bool:
-        """Whether readers have so many versions to look at that writing the table whole would pay."""
-        return len(self._live_versions()) >= MANY_VERSIONS
+    def is_fragmented(self, appends: int | None = None) -> bool:
+        """Whether the log has so many pieces, by default ``MANY_VERSIONS``, that it is time to compact it."""
+        return len(self._state().log) >= (appends or MANY_VERSIONS)
 
     def last_tag(self) -> str | None:
-        """The tag of the newest write, by which a job can tell that it has done that write already."""
-        return next((version.tag for version in self._live_versions()), None)
+        """The tag of the newest write that had one, by which a job can tell what it has done already."""
+        return self._state().tag
+
+    def position(self) -> str:
+        """A name for the table's present rows, which compaction does not change."""
+        state = self._state()
+        return f"{state.revision}:{state.appends}"
 
     def pinned(self) -> "VersionedTable":
         """The table as it is now. Rewriting it keeps whatever is appended in the meantime."""
-        table = copy.copy(self)
-        table._pinned_versions = self._live_versions()
-        return table
+        return self._at(self._state())
+
+    def split_at(self, position: str) -> tuple["VersionedTable", DataFrame] | None:
+        """The table as it was at a position, and the rows appended since; None if a rewrite has mixed them."""
+        revision, appends = map(int, position.split(":"))
+        now = self._state()
+        then = self._replay(now.rewrites, appends)
+        if (then.revision, then.appends) != (revision, appends):
+            return None
+        return self._at(then), self._scan({name: None for name in now.log if name not in then.log})
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        snapshot, log = self._live_folders()
-        return self._scan(snapshot + log)
+        state = self._state()
+        return self._scan(state.snapshot | state.log)
 
     def snapshot_and_log(self) -> tuple[DataFrame, DataFrame]:
         """The rewritten rows, and the rows appended since."""
-        snapshot, log = self._live_folders()
-        return self._scan(snapshot), self._scan(log)
+        state = self._state()
+        return self._scan(state.snapshot), self._scan(state.log)
 
     def stream_snapshot(self) -> DataFrame:
-        """The rows of a table that was written once and whole, as a stream of one batch."""
-        (folder,), _ = self._live_folders()
-        return stream_parquet(self.spark, folder, self.schema, WHOLE_BACKLOG)
+        """The rows of a table that was written once and whole, as a stream."""
+        (name,) = self._state().snapshot
+        return stream_parquet(self.spark, folders.child(self.path, name), self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. Only their names are collected."""
@@ -118,11 +128,16 @@ class VersionedTable:
         return self._partition_name.isin(list(partitions))
 
     def superseded_folders(self) -> list[str]:
-        """Published versions that new readers no longer use, for a retention policy to remove."""
-        published = [version for version in self._all_versions() if self._is_published(version)]
-        snapshot, log = self._live_folders()
-        in_use = {folder.removeprefix(self.path).strip("/").split("/")[0] for folder in snapshot + log}
-        return [self._folder(version) for version in sorted(published) if version.name not in in_use]
+        """Versions that new readers do not use and no running write will publish, for a retention policy to remove."""
+        state = self._state()
+        last = {"snapshot": state.rewrites, "kept": state.rewrites, "log": state.appends}
+
+        def is_past(name: str) -> bool:
+            kind, number, _ = name.removeprefix(_PREFIX).split("-")
+            return int(number) <= last[kind] and name not in state.snapshot | state.log
+
+        names = [name for name in folders.list_names(self.spark, self.path) if name.startswith(_PREFIX)]
+        return [folders.child(self.path, name) for name in sorted(filter(is_past, names))]
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows as a snapshot has them: in few files per partition, and sorted within each."""
@@ -131,104 +146,100 @@ class VersionedTable:
             rows = rows.hint("rebalance", *self._partition_by)
         return rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to the log, without a shuffle."""
-        if self._last_append is None:
-            self._last_append = max((version.number for version in self._all_versions()), default=0)
-        self._last_append += 1
-        self._write_and_publish(rows, _Version(self._last_append, 0, _APPEND))
+        number = self._appends.last_number() + 1
+        self._appends.write(number, {"folder": self._write(rows, "log", number), "tag": tag})
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write_and_publish(rows, self._next_rewrite(_REPLACE_ALL, tag))
+        publish = self.prepare_replacement(rows, tag)
+        publish()
 
-    def prepare_replacement(self, rows: DataFrame) -> Callable[[], None]:
+    def prepare_replacement(self, rows: DataFrame, tag: str | None = None) -> Callable[[], None]:
         """Write ``rows`` unseen, and return the step that makes them the whole table."""
-        version = self._next_rewrite(_REPLACE_ALL)
-        self._write(rows, version)
-        return partial(self._publish, version)
+        state = self._state()
+        return partial(self._publish, state, {self._write_snapshot(rows, state): None}, {}, tag)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], tag: str = "") -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], tag: str | None = None) -> None:
         """Make those of ``rows`` the content of the given partitions. No file of another one is touched."""
-        version = self._next_rewrite(_REPLACE_PARTITIONS, tag)
-        self._write(rows.where(self.in_partitions(partitions)), version)
-        for name in partitions:
-            # A partition that ends up without rows must still hide its earlier content.
-            folders.make_folder(self.spark, self._folder(version, f"{self._partition_by[0]}={name}"))
-        self._publish(version)
+        state = self._state()
+        written = {self._write_snapshot(rows.where(self.in_partitions(partitions)), state): None} if partitions else {}
+        replaced = {f"{self._partition_by[0]}={name}" for name in partitions}
+        self._publish(state, self._without(state.snapshot, replaced) | written, self._without(state.log, replaced), tag)
 
     def replace_log(self, snapshot: DataFrame, fresh_log: DataFrame | None = None) -> None:
-        """Retire the log in favour of ``snapshot``, which replaces the partitions it has rows for.
-
-        The fresh log is written first and the snapshot last. Until then readers see the old table,
-        with the rows of the fresh log twice.
-        """
-        version = self._next_rewrite(_REPLACE_PARTITIONS_AND_LOG if self._partition_by else _REPLACE_ALL)
-        if fresh_log is not None:
-            self._write_and_publish(fresh_log, _Version(version.number, version.step + 1, _APPEND))
-        self._write_and_publish(snapshot, version)
+        """Retire the log in favour of ``snapshot``, which replaces the partitions it has rows for, and a fresh log."""
+        state = self._state()
+        log = {} if fresh_log is None else {self._write(fresh_log, "kept", state.rewrites + 1): None}
+        name = self._write_snapshot(snapshot, state)
+        others = self._without(state.snapshot, set(self._partitions_in(name))) if self._partition_by else {}
+        self._publish(state, others | {name: None}, log, same_rows=True)
+
+    def compact(self) -> None:
+        """Move the log's rows into the snapshot as they are, rewriting only the partitions that have any."""
+        table = self.pinned()
+        snapshot, log = table.snapshot_and_log()
+        if table.has_log():
+            if self._partition_by:
+                snapshot = snapshot.where(self.in_partitions(self.partitions_of(log)))
+            table.replace_log(snapshot.union(log))
+
+    def retag(self, tag: str) -> None:
+        """Change nothing but the tag."""
+        state = self._state()
+        self._publish(state, state.snapshot, state.log, tag, same_rows=True)
 
     @property
     def _partition_name(self) -> Column:
         return F.col(self._partition_by[0]).cast("string")
 
-    def _folder(self, version: _Version, *names: str) -> str:
-        return folders.child(self.path, version.name, *names)
-
-    def _is_published(self, version: _Version) -> bool:
-        return folders.exists(self.spark, self._folder(version, _MARKER))
-
-    def _all_versions(self) -> list[_Version]:
-        names = folders.list_names(self.spark, self.path)
-        return [_Version.parse(name) for name in names if name.startswith(_PREFIX)]
-
-    def _live_versions(self) -> list[_Version]:
-        """Published versions, newest first, back to the last one that replaced everything."""
-        if self._pinned_versions is not None:
-            return self._pinned_versions
-        live, log_is_retired = [], False
-        for version in sorted(self._all_versions(), reverse=True):
-            if (log_is_retired and version.kind == _APPEND) or not self._is_published(version):
-                continue
-            live.append(version)
-            log_is_retired |= version.kind == _REPLACE_PARTITIONS_AND_LOG
-            if version.kind == _REPLACE_ALL:
-                break
-        return live
-
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        snapshot, log, replaced = [], [], set()
-        for version in self._live_versions():
-            part = log if version.kind == _APPEND else snapshot
-            if not replaced and version.kind in (_APPEND, _REPLACE_ALL):
-                part.append(self._folder(version))
-                continue
-            held = {name for name in folders.list_names(self.spark, self._folder(version)) if "=" in name}
-            part.extend(self._folder(version, name) for name in sorted(held - replaced))
-            if version.kind != _APPEND:
-                replaced |= held
-        return snapshot, log
-
-    def _next_rewrite(self, kind: str, tag: str = "") -> _Version:
-        number = max((version.number for version in self._live_versions()), default=0)
-        taken = [version.step for version in self._all_versions() if version.number == number]
-        return _Version(number, max(taken, default=0) + 1, kind, tag)
-
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _at(self, state: _State) -> "VersionedTable":
+        table = copy.copy(self)
+        table._pinned_state = state
+        return table
+
+    def _state(self) -> _State:
+        return self._pinned_state or self._replay(self._rewrites.last_number())
+
+    def _replay(self, rewrite: int, last_append: float = math.inf) -> _State:
+        state = _State(**self._rewrites.read(rewrite) or {})
+        while state.appends < last_append and (note := self._appends.read(state.appends + 1)):
+            log, tag = state.log | {note["folder"]: None}, state.tag if note["tag"] is None else note["tag"]
+            state = dataclasses.replace(state, appends=state.appends + 1, log=log, tag=tag)
+        return state
+
+    def _publish(
+        self, before: _State, snapshot: _Folders, log: _Folders, tag: str | None = None, same_rows: bool = False
+    ) -> None:
+        revision, tag = before.revision + (not same_rows), before.tag if tag is None else tag
+        state = _State(before.rewrites + 1, before.appends, revision, snapshot, log, tag)
+        self._rewrites.write(state.rewrites, dataclasses.asdict(state))
+
+    def _without(self, versions: _Folders, replaced: set[str]) -> _Folders:
+        remaining = {}
+        for name, in_use in versions.items():
+            held = set(in_use or self._partitions_in(name))
+            if held - replaced:
+                remaining[name] = sorted(held - replaced) if held & replaced else in_use
+        return remaining
+
+    def _partitions_in(self, name: str) -> list[str]:
+        return [entry for entry in folders.list_names(self.spark, folders.child(self.path, name)) if "=" in entry]
+
+    def _scan(self, versions: _Folders) -> DataFrame:
+        paths = [folders.child(self.path, name, part) for name, in_use in versions.items() for part in in_use or [""]]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(self.schema.names)
 
-    def _write_and_publish(self, rows: DataFrame, version: _Version) -> None:
-        self._write(rows, version)
-        self._publish(version)
-
-    def _write(self, rows: DataFrame, version: _Version) -> None:
-        rows, options = rows.select(self.schema.names), {}
-        if version.kind != _APPEND:
-            rows, options = self.clustered(rows), self._snapshot_options
-        rows.write.options(**options).partitionBy(*self._partition_by).parquet(self._folder(version))
+    def _write_snapshot(self, rows: DataFrame, before: _State) -> str:
+        rows = self.clustered(rows.select(self.schema.names))
+        return self._write(rows, "snapshot", before.rewrites + 1, self._snapshot_options)
 
-    def _publish(self, version: _Version) -> None:
-        folders.make_empty_file(self.spark, self._folder(version, _MARKER))
+    def _write(self, rows: DataFrame, kind: str, number: int, options: Mapping[str, str] | None = None) -> str:
+        name = unique_name(_PREFIX + kind, number)
+        writer = rows.select(self.schema.names).write.options(**options or {})
+        writer.partitionBy(*self._partition_by).parquet(folders.child(self.path, name))
+        return name

@@ -11,26 +11,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide import defaults
 from pagetide.decoding.events import record_messages
-from pagetide.decoding.feed import invalid_payloads, payload_messages
+from pagetide.decoding.feed import classify_payloads, invalid_payloads, payload_messages
 from pagetide.decoding.records import decode_records
 from pagetide.plans.serving.hourly import hourly_domain_counts
 from pagetide.sources.data_folder import INPUT_TOPIC, PROCESSED_TOPIC, input_topic, processed_topic, table_path
 from pagetide.sources.feed import stream_feed_table
 from pagetide.sources.folders import child
-from pagetide.sources.parquet import parquet_sink
+from pagetide.sources.parquet import append_once
 from pagetide.sources.serving import ServingTables
-from pagetide.sources.topics import FolderTopic, Topic, in_offset_order
-from pagetide.streaming.runner import Runner, backlog_run, wait_for
+from pagetide.sources.topics import FolderTopic, Topic
+from pagetide.streaming.runner import Runner, backlog_run, shared_sink, wait_for
 
 INVALID_PAYLOADS = "invalid_payloads"
 
 
 def start_publishing(runner: Runner, lines: DataFrame, target: Topic, quarantine: str) -> list[StreamingQuery]:
     """Publish the payload of each data line to the raw topic, and set invalid ones aside."""
-    return [
-        runner.start("publish_feed", target.sink(payload_messages(lines))),
-        runner.start("quarantine_feed", parquet_sink(invalid_payloads(lines), quarantine)),
-    ]
+    target.create_if_absent(runner.spark)
+    writer = shared_sink(
+        classify_payloads(lines),
+        lambda payloads, tag: target.publish(payload_messages(payloads), tag),
+        lambda payloads, tag: append_once(invalid_payloads(payloads), quarantine, tag),
+    )
+    return [runner.start("publish_feed", writer)]
 
 
 def start_flattening(runner: Runner, messages: DataFrame, target: Topic) -> list[StreamingQuery]:
@@ -38,15 +41,22 @@ def start_flattening(runner: Runner, messages: DataFrame, target: Topic) -> list
     return [runner.start("flatten_events", target.sink(record_messages(messages)))]
 
 
-def start_serving(runner: Runner, messages: DataFrame, tables: ServingTables) -> list[StreamingQuery]:
+def start_serving(
+    runner: Runner, messages: DataFrame, tables: ServingTables, compact_every: int | None = None
+) -> list[StreamingQuery]:
     """Upsert records into the serving tables, reading and decoding the topic once for all of them.
 
     A batch counts as done only when every table has it. After a failure it is written again, which
-    changes nothing in the tables that already had it.
+    changes nothing in the tables that already had it. A log that has reached ``compact_every`` batches,
+    because no other job has compacted it, is compacted before the next batch.
     """
+
+    def serve(records: DataFrame, _: int) -> None:
+        tables.upsert(records)
+        tables.compact_if_fragmented(compact_every)
+
     tables.create_if_absent()
-    writer = decode_records(messages).writeStream.foreachBatch(lambda records, _: tables.upsert(records))
-    return [runner.start("serve_tables", writer)]
+    return [runner.start("serve_tables", decode_records(messages).writeStream.foreachBatch(serve))]
 
 
 def run_ingest(runner: Runner, lines: DataFrame, data_dir: str) -> None:
@@ -57,7 +67,7 @@ def run_ingest(runner: Runner, lines: DataFrame, data_dir: str) -> None:
         [
             lambda: start_publishing(runner, lines, raw, child(data_dir, INVALID_PAYLOADS)),
             lambda: start_flattening(runner, raw.stream(spark), flat),
-            lambda: start_serving(runner, in_offset_order(flat.stream(spark)), ServingTables(spark, data_dir)),
+            lambda: start_serving(runner, flat.stream(spark), ServingTables(spark, data_dir, by_offset=True)),
         ]
     )
 

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from pagetide.functions.times import MINUTE
-from pagetide.schemas import LONG, TEXT, TIME, struct_of
+from pagetide.functions.times import MINUTE, day_of
+from pagetide.schemas import DATE, LONG, TEXT, TIME, struct_of
 from pagetide.sources.data_folder import PROCESSED_TOPIC, input_topic, processed_topic
 from pagetide.sources.folders import child
+from pagetide.sources.progress import BatchEnd
 from pagetide.sources.serving import ServingTables
 from pagetide.sources.topics import FolderTopic, Topic
 from pagetide.sources.versioned import VersionedTable
 from pagetide.streaming.ingest import start_flattening, start_serving
-from pagetide.streaming.runner import backlog_run, stream_name, wait_for
+from pagetide.streaming.runner import Runner, backlog_run, stream_name, wait_for
 
 # One check on one stream. Batches, messages and busy time are those since the check before.
 CHECK = struct_of(
@@ -42,46 +44,52 @@ _EPOCH = datetime.fromtimestamp(0, UTC)
 class _Watched:
     stream: StreamingQuery
     source: Topic
-    read_up_to: datetime | None
+    progress: str
     last_batch_id: int = -1
+    # The batches that have ended since the last check.
+    batches: list[StreamingQueryProgress] = field(default_factory=list)
+
+    def note_batches(self) -> None:
+        """Spark remembers only the latest hundred batches, so they are noted as they pass."""
+        for batch in self.stream.recentProgress:
+            if batch.numInputRows and batch.batchId > self.last_batch_id:
+                self.batches.append(batch)
+                self.last_batch_id = batch.batchId
 
 
 class ProgressMonitor:
     """Checks on streams at intervals and appends what it finds to a table.
 
-    A stream's backlog is the number of messages in its topic that were published after the newest one
-    it has read. That holds across restarts, and needs only the end of the topic to be scanned. It is a
-    lower bound while a long backlog of files is being read out of order.
+    A stream's backlog is the number of messages in the files, or at the offsets, that its saved progress
+    does not cover. That holds across restarts, and whatever the messages' times.
     """
 
     def __init__(self, spark: SparkSession, path: str, interval: timedelta = MINUTE):
         self.spark = spark
-        self.checks = VersionedTable(spark, path, CHECK)
+        self.checks = VersionedTable(spark, path, struct_of(CHECK, checked_on=DATE), partition_by="checked_on")
         self._interval = interval
         self._watched: list[_Watched] = []
         self._next_check = 0.0
 
-    def watch(self, source: Topic, start: Callable[[DataFrame], list[StreamingQuery]]) -> None:
-        """Start a job on the messages of ``source``, and check on its streams from now on."""
-        positions = self.checks.read().groupBy("stream_name").agg(F.unix_micros(F.max("read_up_to")))
-        earlier = dict(positions.collect())
-        messages = source.stream(self.spark).observe("source", F.unix_micros(F.max("msg_time")).alias("newest"))
-        for stream in start(messages):
-            self._watched.append(_Watched(stream, source, _instant(earlier.get(stream_name(stream)))))
+    def watch(self, runner: Runner, source: Topic, start: Callable[[DataFrame], list[StreamingQuery]]) -> None:
+        """Start a job of ``runner`` on the messages of ``source``, and check on its streams from now on."""
+        read = F.count("*").alias("messages"), F.unix_micros(F.max("msg_time")).alias("newest")
+        for stream in start(source.stream(self.spark).observe("source", *read)):
+            self._watched.append(_Watched(stream, source, runner.progress_of(stream_name(stream))))
 
     def wait(self) -> None:
         """Wait for the streams like ``wait_for``. How they ended is recorded, failure included."""
         try:
-            wait_for([watched.stream for watched in self._watched], self._check_if_due)
+            wait_for([watched.stream for watched in self._watched], self._poll)
         finally:
             self.check()
 
     def check(self) -> None:
         """Record the state of every stream now."""
         rows = pa.Table.from_pylist([self._check(watched) for watched in self._watched], to_arrow_schema(CHECK))
-        self.checks.append(self.spark.createDataFrame(rows).coalesce(1))
+        self.checks.append(self.spark.createDataFrame(rows).withColumn("checked_on", day_of("checked_at")).coalesce(1))
         if self.checks.is_fragmented():
-            self.checks.replace(self.checks.read())
+            self.checks.compact()
         self._next_check = time.monotonic() + self._interval.total_seconds()
 
     def report(self, patience: timedelta = 10 * MINUTE) -> DataFrame:
@@ -111,18 +119,18 @@ class ProgressMonitor:
         is_stalled = (F.col("state") == "failed") | (should_be_working & is_overdue)
         return totals.withColumn("is_stalled", is_stalled).drop("last_healthy_at")
 
-    def _check_if_due(self) -> None:
+    def _poll(self) -> None:
+        for watched in self._watched:
+            watched.note_batches()
         if time.monotonic() >= self._next_check:
             self.check()
 
     def _check(self, watched: _Watched) -> dict:
         stream = watched.stream
         is_active, failure = stream.isActive, stream.exception()
-        batches = [b for b in stream.recentProgress if b.numInputRows and b.batchId > watched.last_batch_id]
-        if batches:
-            watched.last_batch_id = batches[-1].batchId
-            newest = [_instant(batch.observedMetrics["source"]["newest"]) for batch in batches]
-            watched.read_up_to = max(filter(None, [watched.read_up_to, *newest]), default=None)
+        watched.note_batches()
+        batches, watched.batches = watched.batches, []
+        read = [batch.observedMetrics["source"] for batch in batches if "source" in batch.observedMetrics]
         return {
             "stream_name": stream_name(stream),
             "run_id": stream.runId,
@@ -130,10 +138,10 @@ class ProgressMonitor:
             "state": "failed" if failure else "running" if is_active else "stopped",
             "error": str(failure) if failure else None,
             "batches": len(batches),
-            "messages_read": sum(batch.numInputRows for batch in batches),
+            "messages_read": sum(batch["messages"] for batch in read),
             "busy_ms": sum(batch.batchDuration for batch in batches),
-            "read_up_to": watched.read_up_to,
-            "backlog_messages": watched.source.read(self.spark, after=watched.read_up_to).count(),
+            "read_up_to": max(filter(None, [_instant(batch["newest"]) for batch in read]), default=None),
+            "backlog_messages": watched.source.unread(BatchEnd.last_finished(self.spark, watched.progress)).count(),
         }
 
 
@@ -142,8 +150,8 @@ def ingest_progress_report(spark: SparkSession, data_dir: str, target: str | Non
     runner, target = backlog_run(spark, "monitored-ingest", target)
     flat, tables = FolderTopic(child(target, PROCESSED_TOPIC)), ServingTables(spark, target)
     monitor = ProgressMonitor(spark, child(target, "progress_checks"))
-    monitor.watch(input_topic(spark, data_dir), lambda messages: start_flattening(runner, messages, flat))
-    monitor.watch(processed_topic(spark, data_dir), lambda messages: start_serving(runner, messages, tables))
+    monitor.watch(runner, input_topic(spark, data_dir), lambda messages: start_flattening(runner, messages, flat))
+    monitor.watch(runner, processed_topic(spark, data_dir), lambda messages: start_serving(runner, messages, tables))
     monitor.wait()
     return monitor.report()
 

@@ -1,39 +1,46 @@
 """Side jobs on the raw topic: screening out faulty messages, and archiving events in full.
 
-Each sorts every message into one of two outputs by a fixed rule, and writes both exactly once.
+Each parses a message once, sorts it into one of two outputs by a fixed rule, and writes both exactly once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.decoding.events import full_events, non_objects, with_fault
+from pagetide.decoding.events import events_among, non_objects_among, parse_in_full, with_fault
 from pagetide.schemas import MESSAGE, TEXT, struct_of
 from pagetide.sources.data_folder import INPUT_TOPIC, input_topic
-from pagetide.sources.folders import child
+from pagetide.sources.folders import child, make_folder
 from pagetide.sources.page_events import EVENT_ARCHIVE, page_events_of, read_archive
-from pagetide.sources.parquet import parquet_sink, read_parquet
+from pagetide.sources.parquet import append_once, read_parquet
 from pagetide.sources.topics import FolderTopic, Topic
-from pagetide.streaming.runner import Runner, backlog_run, wait_for
+from pagetide.streaming.runner import Runner, backlog_run, shared_sink, wait_for
 
 DEAD_LETTER = struct_of(MESSAGE, reason=TEXT)
 
 
 def start_screening(runner: Runner, messages: DataFrame, target: Topic, quarantine: str) -> list[StreamingQuery]:
     """Pass sound messages on unchanged, and write the others to a dead-letter table with the reason."""
-    checked, is_sound = with_fault(messages), F.col("reason").isNull()
-    return [
-        runner.start("pass_sound_events", target.sink(checked.where(is_sound))),
-        runner.start("quarantine_faulty_events", parquet_sink(checked.where(~is_sound), quarantine)),
-    ]
+    target.create_if_absent(runner.spark)
+    make_folder(runner.spark, quarantine)
+    is_sound = F.col("reason").isNull()
+    writer = shared_sink(
+        with_fault(messages),
+        lambda checked, tag: target.publish(checked.where(is_sound), tag),
+        lambda checked, tag: append_once(checked.where(~is_sound), quarantine, tag),
+    )
+    return [runner.start("screen_events", writer)]
 
 
 def start_archiving(runner: Runner, messages: DataFrame, target: str, quarantine: str) -> list[StreamingQuery]:
     """Archive every JSON object under its ``event_date``, and keep the bytes of all other messages."""
-    return [
-        runner.start("archive_events", parquet_sink(full_events(messages), target).partitionBy("event_date")),
-        runner.start("quarantine_non_events", parquet_sink(non_objects(messages), quarantine)),
-    ]
+    make_folder(runner.spark, target)
+    writer = shared_sink(
+        parse_in_full(messages),
+        lambda parsed, tag: append_once(events_among(parsed), target, tag, partition_by="event_date"),
+        lambda parsed, tag: append_once(non_objects_among(parsed), quarantine, tag),
+    )
+    return [runner.start("archive_events", writer)]
 
 
 def input_dead_letters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pagetide import defaults
 from pagetide.functions.times import as_utc
 from pagetide.sources.data_folder import INPUT_TOPIC, PROCESSED_TOPIC, input_topic
-from pagetide.sources.folders import child
+from pagetide.sources.folders import child, scratch_folder
+from pagetide.sources.journal import new_edition
 from pagetide.sources.serving import ServingTables
 from pagetide.sources.topics import FolderTopic, Topic
 from pagetide.streaming.ingest import start_flattening, start_serving
-from pagetide.streaming.runner import Runner, backlog_run, count_input, wait_for
+from pagetide.streaming.runner import Runner, count_input, wait_for
 
 
 def run_both_jobs(runner: Runner, raw: Topic, data_dir: str) -> DataFrame:
@@ -36,15 +37,16 @@ def resume_after_stop(
 
     The first run finds the messages published before ``stop_at``, the second the rest as well, and
     the third nothing new. Both jobs end after each run, and start again from their saved progress.
+    Every drill starts from nothing, in a new edition under ``target``.
     """
-    runner, target = backlog_run(spark, "restart-drill", target)
-    messages, replay = input_topic(spark, data_dir).read(spark), FolderTopic(child(target, INPUT_TOPIC))
-    is_early = F.col("msg_time") < as_utc(stop_at)
+    messages, is_early = input_topic(spark, data_dir).read(spark), F.col("msg_time") < as_utc(stop_at)
+    with new_edition(spark, target or scratch_folder(spark, "restart-drill")) as folder:
+        runner, replay = Runner(spark, child(folder, "progress")), FolderTopic(child(folder, INPUT_TOPIC))
 
-    def run(run_no: int, arrivals: DataFrame | None) -> DataFrame:
-        if arrivals is not None:
-            arrivals.write.mode("append").parquet(replay.path)
-        return run_both_jobs(runner, replay, target).select(F.lit(run_no).alias("run_no"), "*")
+        def run(run_no: int, arrivals: DataFrame | None) -> DataFrame:
+            if arrivals is not None:
+                replay.publish(arrivals, f"run-{run_no}")
+            return run_both_jobs(runner, replay, folder).select(F.lit(run_no).alias("run_no"), "*")
 
-    runs = [run(1, messages.where(is_early)), run(2, messages.where(~is_early)), run(3, None)]
+        runs = [run(1, messages.where(is_early)), run(2, messages.where(~is_early)), run(3, None)]
     return reduce(DataFrame.unionByName, runs)

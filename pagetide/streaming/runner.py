@@ -3,11 +3,12 @@
 import hashlib
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.session import default_settings, is_local
+from pagetide.session import cached, default_settings, is_local, run_together
 from pagetide.sources.folders import child, scratch_folder
 
 # State that has to outlast any lateness belongs on disk, not on the executors' heaps.
@@ -39,10 +40,14 @@ class Runner:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # Spark refuses two running streams of one name, even if they work on different folders.
         suffix = hashlib.sha256(self.progress.encode()).hexdigest()[:8]
-        writer = writer.queryName(f"{name}@{suffix}").option("checkpointLocation", child(self.progress, name))
+        writer = writer.queryName(f"{name}@{suffix}").option("checkpointLocation", self.progress_of(name))
         with default_settings(self.spark, _state_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
+    def progress_of(self, name: str) -> str:
+        """The folder in which one stream saves its progress."""
+        return child(self.progress, name)
+
     def run_chain(self, stages: Iterable[Callable[[], list[StreamingQuery]]]) -> None:
         """Run stages that each read the one before: in turn for a backlog, else all at once."""
         running: list[StreamingQuery] = []
@@ -102,6 +107,16 @@ def batch_tag(batch: DataFrame, batch_id: int) -> str:
     return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
+def shared_sink(stream: DataFrame, *writes: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """Compute each batch once for several outputs. Each gets the batch and its tag, and must bear a repeat."""
+
+    def write_all(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            run_together(batch.sparkSession, *[partial(write, batch, batch_tag(batch, batch_id)) for write in writes])
+
+    return stream.writeStream.foreachBatch(write_all)
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Every partition keeps a store of its own, so on a single machine there is one per core."""
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -1,7 +1,8 @@
 """What all live views have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pagetide.decoding.records import decode_records
-from pagetide.schemas import TIME, struct_of
-from pagetide.sources.data_folder import PROCESSED_TOPIC, load_table, table_path
+from pagetide.schemas import LONG, struct_of
+from pagetide.sources.data_folder import load_table, processed_topic
 from pagetide.sources.folders import child
 from pagetide.sources.keyed import KeyedTable, TableLayout
-from pagetide.sources.topics import FolderTopic
+from pagetide.sources.topics import Topic
 from pagetide.sources.versioned import VersionedTable
 from pagetide.streaming.runner import Runner, backlog_run, wait_for
 
 # In a view's keyed table, the row from the later batch wins.
-UPDATE_ORDER = struct_of(updated_at=TIME)
+UPDATE_ORDER = struct_of(batch_id=LONG)
 
 
 class LiveView(ABC):
@@ -31,44 +32,41 @@ class LiveView(ABC):
     name: str
     # The fields of a record that the view needs.
     fields: Sequence[str]
-    # Options that the view needs of its topic.
-    source_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.path = child(root, self.name)
 
-    def follow(self, runner: Runner, messages: DataFrame) -> list[StreamingQuery]:
-        """Keep the view current with a stream of the processed topic's messages."""
-        return self.start(runner, decode_records(messages, self.fields))
-
     @abstractmethod
-    def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        """Keep the view current with a stream of decoded records."""
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
+        """Keep the view current with ``messages``, a stream of the processed topic ``source``."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
 
     @classmethod
-    def catch_up(cls, spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+    def catch_up(cls, spark: SparkSession, data_dir: str, target: str | None, **settings: object) -> DataFrame:
         """Work off the backlog of a data folder's processed topic, and return the view."""
         runner, target = backlog_run(spark, cls.name, target)
-        view = cls(spark, target)
+        view, topic = cls(spark, target, **settings), processed_topic(spark, data_dir)
         view.take_baseline(data_dir)
-        topic = FolderTopic(table_path(spark, data_dir, PROCESSED_TOPIC), cls.source_options)
-        wait_for(view.follow(runner, topic.stream(spark)))
+        wait_for(view.follow(runner, topic.stream(spark), topic))
         return view.read()
 
     def take_baseline(self, data_dir: str) -> None:
         """Note what the view needs of a data folder's stored tables. Most views need nothing."""
 
+    def records(self, messages: DataFrame) -> DataFrame:
+        """The messages with the fields that the view needs."""
+        return decode_records(messages, self.fields)
+
 
 class SeededView(LiveView):
     """A view that starts from the distinct ``baseline_key`` values of a stored table.
 
-    They are copied once and enter the state with the first batch. A join with the stored table
+    They are copied once and enter the state with the first batches. A join with the stored table
     instead would scan it again for every batch, and would see it change under the view.
     """
 
@@ -82,7 +80,7 @@ class SeededView(LiveView):
             self._baseline.replace(keys if self.baseline_key == self.baseline_table.key else keys.distinct())
 
     def baseline_stream(self) -> DataFrame:
-        """The copied keys, as a stream that delivers them all at once."""
+        """The copied keys, as a stream. They may come before or after the records with the same key."""
         if not self._baseline.exists():
             raise ValueError(f"The view {self.name} needs {self.baseline_table.name} as a baseline on its first start.")
         return self._baseline.stream_snapshot()
@@ -92,11 +90,12 @@ class SeededView(LiveView):
         return VersionedTable(self.spark, f"{self.path}_baseline", self.baseline_key)
 
 
-def upsert_sink(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Write the groups of a streaming aggregate that each batch changes, and no others."""
+def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
+    """Write the rows that a batch has changed to a view's table."""
+    table.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
+    table.compact_if_fragmented()
 
-    def write(batch: DataFrame, _: int) -> None:
-        table.upsert(batch)
-        table.compact_if_fragmented()
 
-    return updates.withColumn("updated_at", F.current_timestamp()).writeStream.outputMode("update").foreachBatch(write)
+def upsert_sink(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Write the groups of a streaming aggregate that each batch changes, and no others."""
+    return updates.writeStream.outputMode("update").foreachBatch(partial(upsert_batch, table))

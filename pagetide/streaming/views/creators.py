@@ -11,11 +11,12 @@ from pagetide.functions.periods import Period
 from pagetide.functions.times import MINUTE, floor_time, hour_of
 from pagetide.operators.repeats import thin_out_copies
 from pagetide.plans.serving.users import board_order, busiest_users
-from pagetide.schemas import INT, LONG, TEXT, TIME, struct_of
+from pagetide.schemas import FLAG, INT, LONG, TEXT, TIME, struct_of
 from pagetide.session import cached
 from pagetide.sources.folders import child
 from pagetide.sources.keyed import KeyedTable, TableLayout
 from pagetide.sources.serving import FOR_USER
+from pagetide.sources.topics import Topic
 from pagetide.sources.versioned import VersionedTable
 from pagetide.streaming.runner import Runner
 from pagetide.streaming.views.base import UPDATE_ORDER, LiveView, SeededView, upsert_sink
@@ -23,7 +24,7 @@ from pagetide.streaming.views.base import UPDATE_ORDER, LiveView, SeededView, up
 FIRST_TIME_CREATORS = TableLayout(
     "first_time_creators",
     key=struct_of(user_id=TEXT),
-    values=struct_of(first_created_at=TIME, domain=TEXT, page_id=TEXT),
+    values=struct_of(first_created_at=TIME, domain=TEXT, page_id=TEXT, is_stored=FLAG),
     order=UPDATE_ORDER,
 )
 BURST_ALERTS = TableLayout(
@@ -44,7 +45,7 @@ class TopUsers(LiveView):
     """The board of top users in the whole-hour report window as of the newest message.
 
     The window only moves forward, so creations before it are never kept, and those that it leaves
-    behind are dropped when it moves. The cost of a batch does not grow with the age of the stream.
+    behind are dropped when it moves. It is counted again only then, or when a late record falls into it.
     """
 
     name = "top_users"
@@ -56,8 +57,8 @@ class TopUsers(LiveView):
         self._clock = VersionedTable(spark, child(self.path, "clock"), struct_of(msg_time=TIME))
         self._recent = KeyedTable(spark, self.path, FOR_USER)
 
-    def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        needed = records.select(*self.fields, *FOR_USER.order.names)
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
+        needed = self.records(messages).select(*self.fields, *FOR_USER.order.names)
         return [runner.start(self.name, needed.writeStream.foreachBatch(self._advance))]
 
     def read(self) -> DataFrame:
@@ -73,15 +74,20 @@ class TopUsers(LiveView):
             can_count = F.col("created_at") >= period.start
             if hour == hour_before:
                 self._recent.upsert(records.where(can_count))
+                self._recent.compact_if_fragmented()
+                if period.select(records).isEmpty():
+                    return
             else:
                 kept = self._recent.files.read().select(records.columns)
                 self._recent.rebuild(kept.unionByName(records).where(can_count))
-                self._clock.replace(self.spark.range(1, numPartitions=1).select(F.lit(hour).alias("msg_time")))
 
         leaders = busiest_users(period.select(self._recent.read_detailed()), defaults.BOARD_SIZE)
         board = leaders.withColumns({"window_start": F.lit(period.start), "window_end": F.lit(period.end)})
         rank = F.row_number().over(Window.partitionBy("window_start").orderBy(*board_order()))
         self._board.replace(board.withColumn("user_rank", rank))
+        if hour != hour_before:
+            # The clock goes last, so that a repeated batch finds the move still to be made.
+            self._clock.replace(self.spark.range(1, numPartitions=1).select(F.lit(hour).alias("msg_time")))
 
 
 class FirstTimeCreators(SeededView):
@@ -92,21 +98,21 @@ class FirstTimeCreators(SeededView):
     baseline_table = FOR_USER
     baseline_key = FIRST_TIME_CREATORS.key
 
-    def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
         page = F.struct(F.col("created_at").alias("first_created_at"), "domain", "page_id").alias("page")
-        pages = records.dropna(subset=self.fields).select("user_id", page)
+        pages = self.records(messages).dropna(subset=self.fields).select("user_id", page)
         newcomers = (
             pages.unionByName(self.baseline_stream(), allowMissingColumns=True)
             .groupBy("user_id")
             .agg(F.min("page").alias("first"), F.bool_or(F.col("page").isNull()).alias("is_stored"))
-            .where(~F.col("is_stored"))
-            .select("user_id", "first.*")
+            .where(F.col("first").isNotNull())
+            .select("user_id", "first.*", "is_stored")
         )
         table = KeyedTable(self.spark, self.root, FIRST_TIME_CREATORS)
         return [runner.start(self.name, upsert_sink(newcomers, table))]
 
     def read(self) -> DataFrame:
-        return KeyedTable(self.spark, self.root, FIRST_TIME_CREATORS).read()
+        return KeyedTable(self.spark, self.root, FIRST_TIME_CREATORS).read().where("NOT is_stored").drop("is_stored")
 
 
 class BurstAlerts(LiveView):
@@ -118,8 +124,8 @@ class BurstAlerts(LiveView):
     name = BURST_ALERTS.name
     fields = ("user_text", "user_is_bot", "domain", "page_id", "created_at")
 
-    def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        by_people = records.dropna(subset=self.fields).where(~F.col("user_is_bot"))
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
+        by_people = self.records(messages).dropna(subset=self.fields).where(~F.col("user_is_bot"))
         pages = by_people.select("user_text", floor_time("created_at", MINUTE).alias("minute"), "domain", "page_id")
         window_start = F.window("minute", _BURST_WINDOW, "1 minute")["start"].alias("window_start")
         alerts = (

@@ -1,19 +1,28 @@
 """Live views by domain."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.times import HOUR, floor_time, instant
+from pagetide.functions.times import HOUR, floor_time
 from pagetide.operators.repeats import thin_out_copies
-from pagetide.schemas import LONG, TEXT, TIME, struct_of
+from pagetide.schemas import LONG, TEXT, struct_of
 from pagetide.session import cached
+from pagetide.sources.keyed import KeyedTable, TableLayout
 from pagetide.sources.serving import DOMAIN_PAGES
+from pagetide.sources.topics import Topic
 from pagetide.sources.versioned import VersionedTable
 from pagetide.streaming.runner import Runner
-from pagetide.streaming.views.base import LiveView, SeededView
+from pagetide.streaming.views.base import UPDATE_ORDER, LiveView, SeededView, upsert_batch
+
+# The stretches without a creation, in microseconds. A domain's first has no start, and its last no end.
+GAPS = TableLayout("domain_silences", struct_of(domain=TEXT, end=LONG), struct_of(start=LONG), UPDATE_ORDER)
 
+_NO_START, _NO_END = -(2**61), 2**61
 _LONGEST_PAUSE = HOUR
+_PAUSE_MICROS = _LONGEST_PAUSE // timedelta(microseconds=1)
 
 
 class DomainTotals(SeededView):
@@ -24,9 +33,10 @@ class DomainTotals(SeededView):
     baseline_table = DOMAIN_PAGES
     baseline_key = DOMAIN_PAGES.key
 
-    def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
         stored = self.baseline_stream()
-        distinct = stored.unionByName(thin_out_copies(records.select(self.fields).dropna())).dropDuplicates()
+        streamed = thin_out_copies(self.records(messages).select(self.fields).dropna())
+        distinct = stored.unionByName(streamed).dropDuplicates()
         totals = (
             stored.select("domain", F.lit(True).alias("is_baseline"))
             .union(distinct.select("domain", F.lit(False)))
@@ -52,35 +62,54 @@ class DomainTotals(SeededView):
 class DomainSilences(LiveView):
     """Stretches of more than an hour without a new page on a domain; an open one has no end.
 
-    No such stretch fits inside a clock hour, so the state is only the first and last creation per
-    domain and hour. The silences are worked out anew from that, which lets late records undo them.
+    No such stretch fits inside a clock hour, so a batch is reduced to its first and last creation per
+    domain and hour. These spans are cut out of the stored gaps that they touch, which lets late records
+    undo a silence. There is no other state, and only the gaps that change are written.
     """
 
-    name = "domain_silences"
+    name = GAPS.name
     fields = ("domain", "created_at")
 
-    def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        spans = (
-            records.dropna(subset=self.fields)
-            .groupBy("domain", floor_time("created_at", _LONGEST_PAUSE).alias("slot"))
-            .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
-        )
-        return [runner.start(self.name, spans.writeStream.outputMode("complete").foreachBatch(self._find_gaps))]
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.gaps = KeyedTable(spark, root, GAPS)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
+        creations = self.records(messages).select(*self.fields).dropna()
+        return [runner.start(self.name, creations.writeStream.foreachBatch(self._cut_gaps))]
 
-    def _find_gaps(self, spans: DataFrame, _: int) -> None:
-        with cached(spans):
-            newest = instant(*spans.agg(F.unix_micros(F.max("last"))).first())
-            next_first = F.lead("first").over(Window.partitionBy("domain").orderBy("slot"))
-            gaps = spans.select("domain", F.col("last").alias("silent_from"), next_first.alias("silent_until"))
-            is_silence = F.coalesce("silent_until", newest) > F.col("silent_from") + _LONGEST_PAUSE
-            self._table.replace(gaps.where(is_silence))
+    def read(self) -> DataFrame:
+        gaps, start = self.gaps.read(), F.col("start")
+        (newest,) = gaps.where(F.col("end") == _NO_END).agg(F.max(start)).first()
+        end = F.nullif("end", F.lit(_NO_END))
+        silences = gaps.where((start != _NO_START) & _is_silence(start, F.coalesce(end, F.lit(newest))))
+        return silences.select(
+            "domain", F.timestamp_micros(start).alias("silent_from"), F.timestamp_micros(end).alias("silent_until")
+        )
 
-    @property
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path, struct_of(domain=TEXT, silent_from=TIME, silent_until=TIME))
+    def _cut_gaps(self, creations: DataFrame, batch_id: int) -> None:
+        start, end, first, last = (F.col(name) for name in ("start", "end", "first", "last"))
+        hours, time = creations.groupBy("domain", floor_time("created_at", _LONGEST_PAUSE)), F.unix_micros("created_at")
+        with cached(hours.agg(F.min(time).alias("first"), F.max(time).alias("last"))) as spans:
+            (earliest,) = spans.agg(F.min(first)).first()
+            gaps = self.gaps.read().where((end > earliest) & _is_silence(start, end))
+            touched = (
+                spans.join(gaps, "domain", "left")
+                .withColumns({"start": F.coalesce(start, F.lit(_NO_START)), "end": F.coalesce(end, F.lit(_NO_END))})
+                .where((first < end) & (last > start))
+            )
+            in_gap = Window.partitionBy("domain", end).orderBy(first)
+            cuts = touched.select(
+                "*",
+                F.coalesce(F.lag(last).over(in_gap), start).alias("previous"),
+                F.lead(first).over(in_gap).alias("next"),
+            )
+            before_span = F.when(_is_silence(F.col("previous"), first), F.array("previous", first))
+            # What follows the last span keeps the gap's key, so it is written even if it is too short to count.
+            rest_of_gap = F.when(F.col("next").isNull(), F.array(last, end))
+            pieces = cuts.select("domain", F.explode(F.array_compact(F.array(before_span, rest_of_gap))).alias("gap"))
+            changed = pieces.withColumns({"start": F.col("gap")[0], "end": F.col("gap")[1]})
+            upsert_batch(self.gaps, changed, batch_id)
 
 
 def stream_domain_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -91,3 +120,7 @@ def stream_domain_totals(spark: SparkSession, data_dir: str, target: str | None
 def stream_domain_silences(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep a table of the stretches in which a domain sent no new page, a sign of an outage."""
     return DomainSilences.catch_up(spark, data_dir, target)
+
+
+def _is_silence(start: Column, end: Column) -> Column:
+    return end - start > _PAUSE_MICROS

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide import defaults
-from pagetide.functions.periods import REPORT_DELAY, Period
-from pagetide.functions.times import hour_of
-from pagetide.maintenance.hourly_summary import GROUP, HourlySummary
-from pagetide.plans.serving.hourly import whole_hour_report
-from pagetide.schemas import FLAG, LONG, MESSAGE, TEXT, TIME, struct_of
-from pagetide.session import cached
+from pagetide.functions.periods import DAY_COLUMN, REPORT_DELAY, Period
+from pagetide.functions.times import day_of, hour_of, instant
+from pagetide.maintenance.hourly_summary import HourlySummary, count_moves
+from pagetide.plans.serving.hourly import counts_per_hour, whole_hour_report
+from pagetide.schemas import DATE, FLAG, LONG, MESSAGE, TEXT, TIME, struct_of
+from pagetide.session import cached, run_together
 from pagetide.sources.folders import child, scratch_folder
 from pagetide.sources.keyed import KeyedTable, TableLayout
-from pagetide.sources.parquet import WHOLE_BACKLOG, parquet_sink, read_parquet
+from pagetide.sources.parquet import append_once
+from pagetide.sources.progress import BatchEnd
 from pagetide.sources.serving import CREATED_PAGES
+from pagetide.sources.topics import Topic
+from pagetide.sources.versioned import VersionedTable
 from pagetide.streaming.runner import Runner, batch_tag
-from pagetide.streaming.views.base import UPDATE_ORDER, LiveView
+from pagetide.streaming.views.base import UPDATE_ORDER, LiveView, upsert_batch
 
 DISPUTED_FLAGS = TableLayout("disputed_flags", CREATED_PAGES.key, struct_of(user_is_bot=FLAG), UPDATE_ORDER)
 
@@ -36,21 +39,21 @@ class HourlyRollup(LiveView):
     name = "hourly_rollup"
     fields = CREATED_PAGES.columns
 
-    def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        flag = F.struct("user_is_bot")
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
+        # A batch's time only tells it from other batches. Which came first is never asked, so clocks may step back.
+        flag, seen_in = F.struct("user_is_bot"), F.struct(F.current_timestamp().alias("batch"), "user_is_bot")
         creations = (
-            CREATED_PAGES.writes(records)
-            .withColumn("batch_time", F.current_timestamp())
+            CREATED_PAGES.writes(self.records(messages))
+            .withColumn("seen_in", seen_in)
             .groupBy(*_CREATION)
             .agg(
                 F.max_by("user_is_bot", F.struct(*CREATED_PAGES.order.names)).alias("user_is_bot"),
-                F.min_by(flag, "batch_time").alias("first_seen_as"),
                 (F.min(flag) != F.max(flag)).alias("is_disputed"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-                F.max("batch_time").alias("updated_at"),
+                F.array(F.min("seen_in"), F.max("seen_in")).alias("sightings"),
             )
         )
-        news = creations.where(F.col("is_new") | F.col("is_disputed"))
+        earlier = F.get(F.filter("sightings", lambda sighting: sighting["batch"] != F.current_timestamp()), 0)
+        news = creations.withColumn("earlier", earlier).where(F.col("earlier").isNull() | F.col("is_disputed"))
         return [runner.start(self.name, news.writeStream.outputMode("update").foreachBatch(self._count))]
 
     def read(self) -> DataFrame:
@@ -68,42 +71,68 @@ class HourlyRollup(LiveView):
             # The summary goes first: working out its changes needs the side table as it was before.
             if summary.files.last_tag() != tag:
                 summary.add(_count_changes(creations, disputed.read()), tag)
-            disputed.upsert(creations.where("is_disputed"))
-        disputed.compact_if_fragmented()
+            upsert_batch(disputed, creations.where("is_disputed"), batch_id)
 
 
 class ClosedHours(LiveView):
     """Distinct creations per hour and domain, published once when the hour has been over for an hour.
 
-    The state of a closed hour is dropped, and records that come for it later are not counted. A record
-    dated after its own arrival would close hours too early, so it is set aside in ``future_records``.
+    Creations wait in ``open_hours`` until their hour is closed, and records that come for it later are not
+    counted. A backlog is read in batches of bounded size and in any order: a record closes hours only when
+    every message published before it has been read. A record dated after its own arrival would close hours
+    too early, so it is set aside in ``future_records``.
     """
 
     name = "closed_hours"
     fields = CREATED_PAGES.key.names
-    # The files of a backlog are in no order of time, so reading only some could close hours too early.
-    source_options = WHOLE_BACKLOG
 
-    def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        is_from_future = F.col("created_at") > F.col("msg_time")
-        usable = records.where(~is_from_future).select(self.fields).dropna()
-        # Grouping by the creation removes repeats before the shuffle, and for as long as the hour is open.
-        counts = (
-            usable.withWatermark("created_at", f"{REPORT_DELAY.total_seconds():.0f} seconds")
-            .groupBy(F.window("created_at", "1 hour"), "domain", "page_id", F.unix_millis("created_at"))
-            .count()
-            .groupBy("window", "domain")
-            .agg(F.count("*").alias("number_of_pages"))
-            .select(F.col("window.start").alias("hour_start"), "domain", "number_of_pages")
-        )
-        future = records.where(is_from_future).select(*MESSAGE.names, "created_at")
-        return [
-            runner.start(self.name, parquet_sink(counts, self.path)),
-            runner.start("future_records", parquet_sink(future, child(self.root, "future_records"))),
-        ]
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        counts = struct_of(hour_start=TIME, domain=TEXT, number_of_pages=LONG, **{DAY_COLUMN: DATE})
+        # Its tag is the end of the last closed hour, in microseconds.
+        self.published = VersionedTable(spark, self.path, counts, DAY_COLUMN)
+        self.open_hours = VersionedTable(spark, child(root, "open_hours"), struct_of(CREATED_PAGES.key, msg_time=TIME))
+
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
+        def advance(records: DataFrame, batch_id: int) -> None:
+            self._take_in(records, batch_tag(records, batch_id))
+            self._close_hours(source.unread(BatchEnd.of(self.spark, runner.progress_of(self.name), batch_id)))
+
+        return [runner.start(self.name, self.records(messages).writeStream.foreachBatch(advance))]
 
     def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.path, struct_of(hour_start=TIME, domain=TEXT, number_of_pages=LONG))
+        return self.published.read().drop(DAY_COLUMN)
+
+    def _take_in(self, records: DataFrame, tag: str) -> None:
+        is_from_future = F.col("created_at") > F.col("msg_time")
+        with cached(records.withColumn("msg_value", F.when(is_from_future, F.col("msg_value")))) as batch:
+            future = batch.where(is_from_future).select(*MESSAGE.names, "created_at")
+            usable = batch.where(~is_from_future & self._is_open()).dropna(subset=self.fields)
+            run_together(
+                batch.sparkSession,
+                lambda: append_once(future, child(self.root, "future_records"), tag),
+                lambda: self.open_hours.append(usable),
+            )
+
+    def _close_hours(self, unread: DataFrame) -> None:
+        (oldest_unread,) = unread.agg(F.unix_micros(F.min("msg_time"))).first()
+        is_settled = F.lit(True) if oldest_unread is None else F.col("msg_time") <= instant(oldest_unread)
+        waiting = self.open_hours.read().where(self._is_open())
+        newest = F.max(F.when(is_settled, F.col("created_at")))
+        bounds = F.min("created_at"), hour_of(newest - REPORT_DELAY)
+        first, end = waiting.agg(*map(F.unix_micros, bounds)).first()
+        if end is not None and first < end:
+            closing = waiting.where(F.col("created_at") < instant(end)).select(_CREATION).distinct()
+            counts = counts_per_hour(closing).withColumn(DAY_COLUMN, day_of("hour_start"))
+            self.published.append(self.published.clustered(counts), tag=str(end))
+            self.open_hours.replace(self.open_hours.read().where(self._is_open()))
+        for table in (self.published, self.open_hours):
+            if table.is_fragmented():
+                table.compact()
+
+    def _is_open(self) -> Column:
+        closed_until = self.published.last_tag()
+        return F.lit(True) if closed_until is None else F.col("created_at") >= instant(int(closed_until))
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -126,18 +155,8 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def _count_changes(creations: DataFrame, disputed: DataFrame) -> DataFrame:
-    """Plus one for each creation's present flag, and minus one for the flag it was counted under."""
-
-    def move(flag: Column, change: int) -> Column:
-        return F.struct(flag.alias("user_is_bot"), F.lit(change).alias("change"))
-
+    """Move each creation to its present flag from the one that it was counted under, if any."""
     counted = disputed.select(*_CREATION, F.struct("user_is_bot").alias("counted_as"))
-    entering = move(F.col("user_is_bot"), 1)
-    leaving = move(F.coalesce("counted_as", "first_seen_as")["user_is_bot"], -1)
-    moves = F.when(F.col("is_new"), F.array(entering)).otherwise(F.array(entering, leaving))
-    return (
-        creations.join(counted, _CREATION, "left")
-        .select(hour_of("created_at").alias("hour_start"), "domain", F.inline(moves))
-        .groupBy(*GROUP)
-        .agg(F.sum("change").alias("number_of_pages"))
-    )
+    old = F.when(F.col("earlier").isNotNull(), F.coalesce("counted_as", F.struct("earlier.user_is_bot")))
+    flags = {"old": old, "new": F.struct("user_is_bot")}
+    return count_moves(creations.join(counted, _CREATION, "left").withColumns(flags))

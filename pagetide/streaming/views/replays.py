@@ -1,16 +1,24 @@
 """The stream without its redeliveries, for consumers that cannot upsert."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagetide.functions.times import DAY
 from pagetide.operators.repeats import thin_out_copies
-from pagetide.schemas import RECORD
-from pagetide.sources.parquet import WHOLE_BACKLOG, parquet_sink, read_parquet
+from pagetide.schemas import MESSAGE, RECORD
+from pagetide.session import cached
+from pagetide.sources.folders import make_folder
+from pagetide.sources.parquet import append_once, parquet_sink, read_parquet
+from pagetide.sources.progress import BatchEnd
 from pagetide.sources.serving import CREATED_PAGES
-from pagetide.streaming.runner import Runner
+from pagetide.sources.topics import Topic
+from pagetide.streaming.runner import Runner, batch_tag
 from pagetide.streaming.views.base import LiveView
 
-_REPLAY_HORIZON = "3 days"
+HORIZON_DAYS = 3.0
 
 
 class DistinctRecords(LiveView):
@@ -23,29 +31,48 @@ class DistinctRecords(LiveView):
     name = "distinct_records"
     fields = RECORD.names
 
-    def start(self, runner: Runner, records: DataFrame) -> list[StreamingQuery]:
-        distinct = self.drop_replays(records.dropna(subset=CREATED_PAGES.key.names))
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
+        distinct = thin_out_copies(self.records(messages).select(self.fields)).dropDuplicates()
         return [runner.start(self.name, parquet_sink(distinct, self.path))]
 
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path, RECORD)
 
-    def drop_replays(self, records: DataFrame) -> DataFrame:
-        """The fields of the records that have not been seen before."""
-        return thin_out_copies(records.select(self.fields)).dropDuplicates()
+    def records(self, messages: DataFrame) -> DataFrame:
+        """The records that name a creation."""
+        return super().records(messages).dropna(subset=CREATED_PAGES.key.names)
 
 
 class RecentlyDistinctRecords(DistinctRecords):
-    """The same with bounded state: a record is forgotten three days after its arrival, and may then pass again."""
+    """The same with bounded state: a record is remembered for the ``horizon`` after its arrival.
+
+    Forgetting can let a copy through, but never loses a record. A message published more than the horizon
+    before the newest one cannot be checked against the state any more, so it passes.
+    """
 
     name = "recently_distinct_records"
-    # The files of a backlog are in no order of time, so reading only some could make the others too late.
-    source_options = WHOLE_BACKLOG
 
-    def drop_replays(self, records: DataFrame) -> DataFrame:
-        arrivals = thin_out_copies(records.select(*self.fields, "msg_time"), time="msg_time")
-        recent = arrivals.withWatermark("msg_time", _REPLAY_HORIZON)
-        return recent.dropDuplicatesWithinWatermark(self.fields).drop("msg_time")
+    def __init__(self, spark: SparkSession, root: str, horizon: timedelta = HORIZON_DAYS * DAY):
+        super().__init__(spark, root)
+        self.horizon = horizon
+
+    def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
+        arrivals = thin_out_copies(self.records(messages).select(*self.fields, "msg_time"), time="msg_time")
+        recent = arrivals.withWatermark("msg_time", f"{self.horizon.total_seconds():.0f} seconds")
+        unseen = recent.dropDuplicatesWithinWatermark(self.fields).drop("msg_time")
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            watermark = BatchEnd.of(self.spark, runner.progress_of(self.name), batch_id).watermark_millis
+            is_unseen, is_behind = F.col("msg_time").isNull(), F.unix_millis("msg_time") <= watermark
+            with cached(batch.where(is_unseen | is_behind)) as passing:
+                behind = self.records(passing.where(is_behind).select(MESSAGE.names)).select(self.fields)
+                records = passing.where(is_unseen).select(self.fields).union(behind).distinct()
+                append_once(records, self.path, batch_tag(batch, batch_id))
+
+        # Spark drops what is behind the watermark, so the messages also go to the sink directly, still unparsed.
+        make_folder(self.spark, self.path)
+        both = unseen.unionByName(messages, allowMissingColumns=True)
+        return [runner.start(self.name, both.writeStream.foreachBatch(write))]
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -53,6 +80,8 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, target: str | None =
     return DistinctRecords.catch_up(spark, data_dir, target)
 
 
-def stream_drop_recent_replays(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Drop the redeliveries that come within three days, with state that does not grow without end."""
-    return RecentlyDistinctRecords.catch_up(spark, data_dir, target)
+def stream_drop_recent_replays(
+    spark: SparkSession, data_dir: str, horizon_days: float = HORIZON_DAYS, target: str | None = None
+) -> DataFrame:
+    """Drop the redeliveries that come within a horizon, with state that does not grow without end."""
+    return RecentlyDistinctRecords.catch_up(spark, data_dir, target, horizon=horizon_days * DAY)

@@ -52,6 +52,17 @@ def plan_of(rows: DataFrame) -> str:
     return output.getvalue()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows went through shuffles when ``rows`` were collected, with adaptive execution off."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -7,6 +7,7 @@ import pytest
 
 from pagetide.catalog import QUERIES
 from pagetide.cli import build_parser, main
+from pagetide.maintenance.indexes import PageIndex
 from tests.builders import as_json, at, deliver, event, messages, record, write_tables
 from tests.comparing import assert_same_rows
 
@@ -56,13 +57,18 @@ def test_ingest_goes_on_after_maintenance(run, capture, tmp_path):
     ingest()
     run("compact-tables", target=data)
     assert len(run("unused-folders", data / "domain_pages", data / "for_user")) == 2
+    with pytest.raises(ValueError, match="ordered by offset"):
+        run("rebuild-tables", source=data / "input_topic", target=data)
+    with pytest.raises(ValueError, match="ordered by offset"):
+        run("repair-day", "for_user", "2025-03-09", source=data / "processed_topic", target=data)
     run("rebuild-tables", "--by-offset", source=data / "input_topic", target=data)
     run("repair-day", "for_user", "2025-03-09", "--by-offset", source=data / "processed_topic", target=data)
 
     (capture / "feed-2.txt").write_text(f"data: {as_json(event(page_id=2, page_title='Later'))}\n")
     ingest()
     assert titles(run("query", "pages_by_user", data=data, user_id=5)) == {1: "Corrected", 2: "Later"}
-    (board,) = map(json.loads, run("query", "top_users", data=data, request_time="2025-03-09T16:00+01:00"))
+    request = {"request_time": "2025-03-09T16:00+01:00", "clock_offset_hours": 2}
+    (board,) = map(json.loads, run("query", "top_users", data=data, **request))
     assert (board["pages"], board["end_time"]) == (["Corrected", "Later"], "2025-03-09 16:00:00")
 
 
@@ -98,3 +104,23 @@ def test_every_query_has_help_and_times_may_be_now(capsys):
         assert "--data" in capsys.readouterr().out
     arguments = parser.parse_args(["query", "top_users", "--data=anywhere", "--request-time=now"])
     assert datetime.now(UTC) - arguments.request_time < timedelta(minutes=1)
+
+
+def test_requests_follow_the_clock_and_lookups_need_their_key():
+    parser = build_parser()
+    for command in (["query", "top_users"], ["publish-reports"]):
+        arguments = parser.parse_args([*command, "--data=anywhere", "--aligned=true"])
+        assert datetime.now(UTC) - arguments.request_time < timedelta(minutes=1)
+        assert (arguments.clock_offset_hours, arguments.aligned) == (0, True)
+    with pytest.raises(SystemExit, match="2"):
+        parser.parse_args(["query", "pages_by_user", "--data=anywhere"])
+
+
+def test_a_store_is_served_and_reported_on(spark, run, tmp_path):
+    topic, data = deliver(tmp_path / "topic", messages(record(), record(page_id=2))), tmp_path / "data"
+    run("serve-store", source=topic, target=data, progress=tmp_path / "progress")
+    run("compact-indexes", target=data)
+    assert_same_rows(PageIndex(spark, str(data), "user_id").lookup("5"), [("a.example", "1"), ("a.example", "2")])
+    request = {"request_time": "2025-03-09T15:10", "aligned": "true", "creators": "bots"}
+    entries = map(json.loads, run("publish-reports", data=data, target=tmp_path / "reports", **request))
+    assert [entry["report"] for entry in entries] == ["top_users"]

@@ -6,8 +6,23 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pagetide.decoding.events import event_records, full_events, non_objects, record_messages, with_fault
-from pagetide.decoding.feed import DROPPED, IGNORED, INVALID, PUBLISHED, classify_lines, payload_messages
+from pagetide.decoding.events import (
+    event_records,
+    full_events,
+    non_objects_among,
+    parse_in_full,
+    record_messages,
+    with_fault,
+)
+from pagetide.decoding.feed import (
+    DROPPED,
+    IGNORED,
+    INVALID,
+    PUBLISHED,
+    classify_lines,
+    classify_payloads,
+    payload_messages,
+)
 from pagetide.decoding.records import decode_records
 from pagetide.functions.json_text import with_json
 from pagetide.schemas import FEED_LINE, LONG, MESSAGE, RECORD, TEXT, struct_of
@@ -107,7 +122,7 @@ def test_every_line_has_one_kind(spark):
 
 def test_a_payload_is_published_unchanged(spark):
     lines = frame(spark, FEED_LINE, [(7, 1, at(9), 'data:  {"é" : 1.50} '), (8, 1, at(9), "data: {}")])
-    assert_same_rows(payload_messages(lines), [(at(9), 0, 7, ' {"é" : 1.50} '.encode())])
+    assert_same_rows(payload_messages(classify_payloads(lines)), [(at(9), 0, 7, ' {"é" : 1.50} '.encode())])
 
 
 def test_flat_records_keep_their_order_and_omit_nulls(spark):
@@ -150,7 +165,7 @@ def test_a_fault_is_given_its_first_reason(spark):
 
 def test_a_message_is_either_archived_or_quarantined(spark):
     sent = frame(spark, MESSAGE, messages(*[value for value, _ in FAULTS]))
-    landed = full_events(sent).select("msg_offset").union(non_objects(sent).select("msg_offset"))
+    landed = full_events(sent).select("msg_offset").union(non_objects_among(parse_in_full(sent)).select("msg_offset"))
     assert_same_rows(landed, sent.select("msg_offset"))
 
 

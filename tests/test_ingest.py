@@ -1,5 +1,6 @@
 """The ingest streams: stopping, crashing, resuming, running without end, and being watched."""
 
+import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -7,22 +8,25 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pagetide.functions.times import DAY
 from pagetide.plans.serving.hourly import hourly_domain_counts
 from pagetide.schemas import BYTES, FEED_LINE, INT, LONG, MESSAGE, TEXT, TIME, struct_of
 from pagetide.session import default_settings
-from pagetide.sources import parquet
+from pagetide.sources import folders, parquet
 from pagetide.sources.data_folder import input_topic
 from pagetide.sources.feed import stream_feed_table, stream_feed_text
+from pagetide.sources.journal import latest_edition
 from pagetide.sources.keyed import KeyedTable
 from pagetide.sources.page_events import load_events
+from pagetide.sources.progress import BatchEnd
 from pagetide.sources.serving import ServingTables
 from pagetide.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
 from pagetide.streaming import ingest, raw_events
 from pagetide.streaming.monitor import ProgressMonitor, ingest_progress_report
 from pagetide.streaming.restart_drill import resume_after_stop
-from pagetide.streaming.runner import Runner, count_input
+from pagetide.streaming.runner import Runner, count_input, wait_for
 from tests.awkward_data import awkward_tables
-from tests.builders import SCHEMAS, as_json, at, deliver, event, frame, messages, record
+from tests.builders import SCHEMAS, as_json, at, deliver, event, frame, messages, record, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 FAILURE = "the disk is full"
@@ -72,7 +76,35 @@ def test_a_failing_table_fails_the_chain_and_the_repeated_batch_does_no_harm(spa
 
 def test_the_drill_ends_with_the_tables_of_one_uninterrupted_run(spark, awkward_dir, tmp_path):
     resume_after_stop(spark, awkward_dir, target=str(tmp_path))
-    assert_matches_sql(ServingTables(spark, str(tmp_path)).read_all(), "rebuild_tables_from_input", awkward_dir)
+    assert_matches_sql(resume_after_stop(spark, awkward_dir, target=str(tmp_path)), "resume_after_stop", awkward_dir)
+    tables = ServingTables(spark, latest_edition(spark, str(tmp_path)))
+    assert_matches_sql(tables.read_all(), "rebuild_tables_from_input", awkward_dir)
+
+
+def test_a_batch_that_fails_half_way_lands_exactly_once(spark, awkward_dir, tmp_path, monkeypatch):
+    moves, move = itertools.count(), folders.move
+
+    def move_or_fail(*arguments):
+        if next(moves) == 2:
+            raise OSError(FAILURE)
+        move(*arguments)
+
+    monkeypatch.setattr(folders, "move", move_or_fail)
+    with pytest.raises(StreamingQueryException, match=FAILURE):
+        raw_events.archive_full_events(spark, awkward_dir, str(tmp_path))
+    archive = raw_events.archive_full_events(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(archive, "archive_full_events", awkward_dir)
+    others = spark.read.parquet(str(tmp_path / "non_events"))
+    assert archive.count() + others.count() == len(awkward_tables()["input_topic"])
+
+
+def test_the_serving_stream_keeps_its_logs_short(spark, tmp_path):
+    for offset in range(3):
+        folder = deliver(tmp_path / "topic", messages(record(page_id=offset), first_offset=offset))
+    stream, tables = FolderTopic(folder, {"maxFilesPerTrigger": "1"}).stream(spark), ServingTables(spark, str(tmp_path))
+    wait_for(ingest.start_serving(Runner(spark, str(tmp_path / "progress")), stream, tables, compact_every=2))
+    for table in tables.tables.values():
+        assert_same_rows(table.read_detailed().select("origin"), [("snapshot",), ("snapshot",), ("log",)])
 
 
 def test_a_long_backlog_is_worked_off_in_batches_and_counted_whole(spark, tmp_path, monkeypatch):
@@ -96,6 +128,8 @@ def test_the_analyses_read_what_the_archive_job_writes(spark, awkward_dir, tmp_p
     columns = ["event_id", "domain", "created_at"]
     archived = raw_events.archive_page_events(spark, awkward_dir, str(tmp_path)).select(*columns, "performer.user_id")
     assert_same_rows(load_events(spark, str(tmp_path)).select(*columns, "user_id"), archived)
+    write_tables(tmp_path, page_events=[{"event_id": "from before the archive"}])
+    assert load_events(spark, str(tmp_path)).count() == archived.count() + 1
 
 
 def test_the_chain_runs_until_it_is_stopped(spark, tmp_path):
@@ -113,7 +147,7 @@ def test_the_chain_runs_until_it_is_stopped(spark, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         chain = pool.submit(ingest.run_ingest, runner, stream_feed_table(spark, feed), target)
         try:
-            wait_until(lambda: len(spark.streams.active) == 4)
+            wait_until(lambda: len(spark.streams.active) == 3)
             for count in (1, 2):
                 deliver(tmp_path / "feed", data_line(count, as_json(event(page_id=count))), FEED_LINE)
                 wait_until(lambda: [row[-1] for row in rows_of(hourly_domain_counts(spark, target))] == [count])
@@ -149,6 +183,8 @@ def test_topic_addresses(spark):
         "minPartitions": "64",
     }
     assert topic.source_options(spark, after=at(9))["startingTimestamp"] == "1741478400000"
+    read_so_far = BatchEnd(spark, "progress", [{"logOffset": 0}, {"input": {"0": 7}}], 0)
+    assert topic.options_after(read_so_far)["startingOffsets"] == '{"input": {"0": 7}}'
     assert topic.sink_options()["topic"] == "input"
     assert open_topic("s3a://somewhere/input") == FolderTopic("s3a://somewhere/input")
     with pytest.raises(ValueError, match="host:port/topic"):
@@ -174,13 +210,27 @@ def test_the_progress_report_accounts_for_every_message(spark, awkward_dir):
     )
 
 
+def test_more_batches_than_spark_remembers_are_reported_and_older_files_are_backlog(spark, tmp_path):
+    for offset in range(130):
+        folder = deliver(tmp_path / "a topic", messages("{}", first_offset=offset))
+    topic = FolderTopic(folder, {"maxFilesPerTrigger": "1"})
+    runner, monitor = Runner(spark, str(tmp_path / "progress")), ProgressMonitor(spark, str(tmp_path / "checks"), DAY)
+    monitor.watch(runner, topic, lambda stream: [runner.start("discard", stream.writeStream.format("noop"))])
+    monitor.wait()
+    assert_same_rows(monitor.report().select("batches", "messages_read", "backlog_messages"), [(130, 130, 0)])
+
+    deliver(tmp_path / "a topic", messages("{}", "{}", first_offset=130, time=at(1)))
+    monitor.check()
+    assert_same_rows(monitor.report(patience=timedelta(0)).select("backlog_messages", "is_stalled"), [(2, True)])
+
+
 def test_a_failed_writer_shows_as_stalled_until_it_has_caught_up(spark, tmp_path, monkeypatch):
     topic = FolderTopic(deliver(tmp_path / "topic", messages(record(), record(page_id=2))))
     runner, tables = Runner(spark, str(tmp_path / "progress")), ServingTables(spark, str(tmp_path), ["for_user"])
 
     def run() -> None:
         monitor = ProgressMonitor(spark, str(tmp_path / "checks"))
-        monitor.watch(topic, lambda stream: ingest.start_serving(runner, stream, tables))
+        monitor.watch(runner, topic, lambda stream: ingest.start_serving(runner, stream, tables))
         monitor.wait()
 
     def status():

@@ -1,13 +1,24 @@
 """Live views across batches, restarts, late records and repeated work."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagetide.sources import versioned
 from pagetide.sources.keyed import KeyedTable
-from pagetide.streaming.views.creators import stream_burst_alerts, stream_first_time_creators, stream_top_users
-from pagetide.streaming.views.domains import stream_domain_silences, stream_domain_totals
-from pagetide.streaming.views.hours import stream_closed_hours, stream_hourly_rollup
+from pagetide.sources.topics import FolderTopic
+from pagetide.streaming.runner import Runner, wait_for
+from pagetide.streaming.views.base import upsert_batch
+from pagetide.streaming.views.creators import (
+    BURST_ALERTS,
+    stream_burst_alerts,
+    stream_first_time_creators,
+    stream_top_users,
+)
+from pagetide.streaming.views.domains import DomainSilences, stream_domain_silences, stream_domain_totals
+from pagetide.streaming.views.hours import ClosedHours, stream_closed_hours, stream_hourly_report, stream_hourly_rollup
 from pagetide.streaming.views.replays import stream_drop_recent_replays, stream_drop_replays
 from tests.awkward_data import awkward_tables
 from tests.builders import at, deliver, messages, record, write_tables
@@ -73,6 +84,27 @@ def test_an_hour_is_published_once_when_it_closes(spark, run_with, tmp_path):
     assert_same_rows(set_aside.select("msg_offset", "created_at"), [(4, at(9, "23:00"))])
 
 
+def test_a_backlog_in_any_order_closes_hours_batch_by_batch_and_forgets_them(spark, tmp_path):
+    for position, day in enumerate([3, 4, 7, 5, 6]):
+        creations = [record(created_at=at(day, clock)) for clock in ("08:10", "08:20", "11:50")]
+        folder = deliver(tmp_path / "topic", messages(*creations, first_offset=3 * day, time=at(day, "12:00")))
+        os.utime(max(Path(folder).iterdir(), key=os.path.getmtime), (position, position))
+    topic, view = FolderTopic(folder, {"maxFilesPerTrigger": "1"}), ClosedHours(spark, str(tmp_path))
+    wait_for(view.follow(Runner(spark, str(tmp_path / "progress")), topic.stream(spark), topic))
+
+    each_day = [("08:00", 2), ("11:00", 1)]
+    hours = [(at(day, clock), "a.example", pages) for day in range(3, 8) for clock, pages in each_day]
+    assert_same_rows(view.read(), hours[:-1])
+    assert len({Path(path).parents[1] for path in view.read().inputFiles()}) == 4
+    assert_same_rows(view.open_hours.read().select("created_at"), [(at(7, "11:50"),)])
+
+
+def test_a_new_record_behind_the_horizon_passes(run_with):
+    run_with(stream_drop_recent_replays, messages(record(), time=at(9)))
+    passed = run_with(stream_drop_recent_replays, messages(*[record(page_id=2)] * 2, first_offset=1, time=at(4)))
+    assert_same_rows(passed.select("page_id"), [("1",), ("2",)])
+
+
 def test_a_recent_replay_is_dropped_and_an_old_record_forgotten(run_with):
     run_with(stream_drop_recent_replays, messages(record(), record(), time=at(10)))
     passed = run_with(stream_drop_recent_replays, messages(record(), first_offset=2, time=at(12)))
@@ -96,6 +128,42 @@ def test_a_late_record_splits_or_ends_a_silence(run_with):
     )
 
 
+def test_a_batch_writes_only_the_silences_that_it_changes(spark, run_with, tmp_path):
+    run_with(stream_domain_silences, messages(*[record(created_at=at(day)) for day in range(1, 10)]))
+    silences = run_with(stream_domain_silences, messages(record(created_at=at(9, "00:05")), first_offset=9))
+    assert_same_rows(silences, [("a.example", at(day), at(day + 1)) for day in range(1, 9)])
+    assert DomainSilences(spark, str(tmp_path / "view")).gaps.files.read().where("batch_id = 1").count() == 1
+
+
+def test_the_row_of_the_later_batch_wins_whenever_it_was_written(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), BURST_ALERTS)
+    for batch_id in (8, 7):
+        upsert_batch(table, spark.createDataFrame([("Ada", at(9), batch_id)], BURST_ALERTS.columns), batch_id)
+    assert_same_rows(table.read(), [("Ada", at(9), 8)])
+
+
+def test_exactly_five_pages_in_five_minutes_are_a_burst(run_with):
+    def pages(name: str, last: str, **changes) -> list[dict]:
+        clocks = enumerate(["10:00", "10:01", "10:02", "10:03", last])
+        return [record(user_text=name, page_id=n, created_at=at(9, clock), **changes) for n, clock in clocks]
+
+    sent = [*pages("Ada", "10:04:59.999"), *pages("Bo", "10:05") * 2, *pages("Bot", "10:04", user_is_bot=True)]
+    assert_same_rows(run_with(stream_burst_alerts, messages(*sent)), [("Ada", at(9, "10:00"), 5)])
+
+
+def test_a_newcomer_is_listed_with_their_earliest_page(run_with, tmp_path):
+    write_tables(tmp_path, for_user=[("5", "0", at(1), None, None)])
+    later, tied = record(user_id=6, created_at=at(9)), [record(user_id=6, page_id=n, created_at=at(8)) for n in (9, 10)]
+    newcomers = run_with(stream_first_time_creators, messages(record(), record(user_id=None), later, *tied))
+    assert_same_rows(newcomers, [("6", at(8), "a.example", "10")])
+
+
+def test_the_live_report_counts_each_creation_once_whatever_its_flag(run_with):
+    outside = [record(created_at=at(9, clock)) for clock in ("11:59:59.999", "18:00")]
+    sent = messages(record(), record(user_is_bot=True), record(page_id=2, user_is_bot=None), *outside)
+    assert_same_rows(run_with(stream_hourly_report, sent), [("13:00", "14:00", [("a.example", 2)])])
+
+
 def test_the_board_moves_with_the_newest_message_of_any_kind(run_with):
     creations = [record(created_at=at(9, "07:00")), record(user_id=6, user_text="Bo", created_at=at(9, "13:30"))]
     board = run_with(stream_top_users, messages(*creations, time=at(9, "14:10")))

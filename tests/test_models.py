@@ -14,6 +14,7 @@ from pagetide.models import bots
 from pagetide.models.forecast import forecast_hourly_pages
 from pagetide.models.outliers import suspicious_creation_scores
 from pagetide.models.segments import Segmentation, creator_profiles, creator_segments
+from pagetide.sources.journal import latest_edition
 from pagetide.sources.page_events import load_events
 from tests.awkward_data import awkward_tables
 from tests.builders import at, write_tables
@@ -27,15 +28,23 @@ def test_bots_are_told_from_people_on_held_out_events(spark, sample_dir, tmp_pat
     roc_area = (np.sign(of_bots[:, None] - of_people).mean() + 1) / 2
     assert roc_area >= 0.85
 
-    reported = spark.read.parquet(str(tmp_path / "quality")).first()
+    edition = latest_edition(spark, str(tmp_path))
+    reported = spark.read.parquet(f"{edition}/quality").first()
     assert reported.roc_area == pytest.approx(roc_area, abs=0.005)
     hits = [flag == guess for _, flag, _, guess in rows if flag is not None]
     assert reported.accuracy == pytest.approx(np.mean(hits))
 
-    scored_again = bots.score_events(load_events(spark, sample_dir), str(tmp_path / "model"))
+    scored_again = bots.score_events(load_events(spark, sample_dir), f"{edition}/model")
     assert_same_rows(scored_again.join(predictions, "event_id", "left_semi"), predictions)
 
 
+def test_a_second_run_on_fewer_examples_still_scores_every_event(spark, sample_dir, tmp_path):
+    first = bots.predict_bot_flag(spark, sample_dir, max_examples=0, target=str(tmp_path))
+    second = bots.predict_bot_flag(spark, sample_dir, max_examples=300, target=str(tmp_path))
+    assert_same_rows(second.select("event_id"), first.select("event_id"))
+    assert spark.read.parquet(f"{latest_edition(spark, str(tmp_path))}/quality").first().roc_area >= 0.8
+
+
 def test_every_other_event_is_scored_without_regard_to_its_flag_or_groups(spark, awkward_dir, tmp_path):
     others = """SELECT DISTINCT event_id, performer.user_is_bot FROM page_events
                 WHERE created_at IS NULL OR created_at >= '2025-03-08' OR performer.user_is_bot IS NULL"""

@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether they hold on large tables."""
 
+import random
 import re
 
 import pytest
@@ -12,11 +13,15 @@ from pagetide.plans.activity.rolling import rolling_top_users
 from pagetide.plans.serving.hourly import hourly_domain_counts
 from pagetide.plans.serving.lookups import page_by_id, pages_by_user
 from pagetide.plans.serving.users import busiest_users, named_users_in_range
-from pagetide.sources import parquet
+from pagetide.schemas import FEED_LINE
+from pagetide.session import default_settings
 from pagetide.sources.data_folder import input_topic, load_table
+from pagetide.sources.feed import stream_feed_table
 from pagetide.sources.serving import ServingTables
-from pagetide.streaming.views.hours import stream_closed_hours
-from tests.comparing import assert_matches_sql, plan_of
+from pagetide.streaming.ingest import run_ingest
+from pagetide.streaming.runner import Runner
+from tests.builders import as_json, at, deliver, event, messages, write_tables
+from tests.comparing import plan_of, rows_shuffled
 
 
 @pytest.fixture(scope="module")
@@ -30,16 +35,32 @@ def live_dir(spark, awkward_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("report", [hourly_domain_counts, named_users_in_range])
 def test_a_time_range_prunes_the_days_of_snapshot_and_log(spark, live_dir, report):
-    main_plan = plan_of(report(spark, live_dir)).partition("Subqueries")[0]
-    scans = main_plan.count("ReadSchema")
-    assert len(re.findall(r"PartitionFilters: .*created_date.* >= ", main_plan)) == scans > 0
-    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(created_at", main_plan)) == scans
+    plan = plan_of(report(spark, live_dir))
+    scans = plan.count("ReadSchema")
+    assert len(re.findall(r"PartitionFilters: .*created_date.* >= ", plan)) == scans > 0
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(created_at", plan)) == scans
 
 
 def test_a_lookup_by_user_reaches_the_snapshot_but_not_past_the_upserts(spark, live_dir):
     assert plan_of(pages_by_user(spark, live_dir, "9")).count("EqualTo(user_id,9)") == 1
 
 
+def test_a_lookup_in_an_ingested_table_shuffles_no_more_than_its_log(spark, tmp_path):
+    def ingest(page_ids: range, first_line: int) -> None:
+        lines = [(first_line + n, 1, at(9), f"data: {as_json(event(page_id=n, user_id=n % 2))}") for n in page_ids]
+        feed = stream_feed_table(spark, deliver(tmp_path / "feed", lines, FEED_LINE))
+        run_ingest(Runner(spark, str(tmp_path / "progress")), feed, str(tmp_path))
+
+    ingest(range(5000), first_line=0)
+    ServingTables(spark, str(tmp_path), ["domain_pages"]).compact()
+    ingest(range(1), first_line=5000)
+    # The log is within this limit and the snapshot beyond it, as on a large table.
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.adaptive.enabled": "false"}):
+        lookup = pages_by_user(spark, str(tmp_path), "0")
+        assert len(lookup.collect()) == 2500
+    assert rows_shuffled(lookup) <= 5
+
+
 def test_a_compacted_table_is_read_without_a_shuffle(spark, awkward_dir, tmp_path):
     tables = ServingTables(spark, str(tmp_path))
     tables.upsert(load_records(spark, awkward_dir))
@@ -51,11 +72,9 @@ def test_flattening_needs_no_shuffle(spark, awkward_dir):
     assert "Exchange" not in plan_of(record_messages(input_topic(spark, awkward_dir).read(spark)))
 
 
-def test_a_topic_in_one_row_group_is_still_parsed_on_all_cores(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(parquet, "ONE_ROW_GROUP_BYTES", range(1, 2**20))
-    tasks = load_records(spark, awkward_dir).select(F.spark_partition_id()).distinct()
-    assert tasks.count() == spark.sparkContext.defaultParallelism
-    assert_matches_sql(stream_closed_hours(spark, awkward_dir), "stream_closed_hours", awkward_dir)
+def test_the_size_of_a_file_does_not_change_the_plan(spark, tmp_path):
+    write_tables(tmp_path, processed_topic=messages(random.Random(0).randbytes(5 * 2**20)))
+    assert "Exchange" not in plan_of(load_records(spark, str(tmp_path)))
 
 
 def test_filters_on_decoded_fields_do_not_parse_again(spark, awkward_dir):

@@ -1,5 +1,6 @@
 """Written tables: upserts, compaction, repairs, indexes and the hourly summary."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -11,12 +12,13 @@ from pagetide.maintenance.changes import page_change_feed
 from pagetide.maintenance.hourly_summary import HourlySummary, refresh_hourly_counts
 from pagetide.maintenance.indexes import PageIndex, maintain_page_indexes
 from pagetide.maintenance.upserts import merge_table
+from pagetide.plans.serving.hourly import counts_per_hour
 from pagetide.schemas import ARRIVAL
 from pagetide.sources import folders, versioned
 from pagetide.sources.data_folder import load_table, processed_topic
 from pagetide.sources.keyed import KeyedTable
 from pagetide.sources.serving import CREATED_PAGES, DOMAIN_PAGES, ServingTables
-from tests.builders import at, record, records_frame
+from tests.builders import at, messages, record, records_frame, write_tables
 from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
 
 FAILURE = "the disk is full"
@@ -52,6 +54,36 @@ def test_a_missing_table_is_named(spark, tmp_path):
         load_table(spark, str(tmp_path), "for_user")
 
 
+def test_an_export_cannot_hide_a_live_table(spark, pages, tmp_path):
+    with pytest.raises(ValueError, match="both as an export and as a live table"):
+        load_table(spark, write_tables(tmp_path, domain_pages=[]), "domain_pages")
+
+
+def test_opening_a_table_does_not_look_through_its_history(spark, pages, tmp_path, monkeypatch):
+    pages.compact()
+    notes = tmp_path / DOMAIN_PAGES.name / "_rewrites"
+    first = json.loads((notes / "000000001.json").read_text())
+    for number in range(2, 10_001):
+        (notes / f"{number:09d}.json").write_text(json.dumps(first | {"rewrites": number}))
+    calls, locate = [], folders._locate
+    monkeypatch.setattr(folders, "_locate", lambda *arguments: calls.append(arguments) or locate(*arguments))
+    monkeypatch.delattr(folders, "list_names")
+
+    aged = KeyedTable(spark, str(tmp_path), DOMAIN_PAGES)
+    aged.upsert(records_frame(spark, record(page_id=3)))
+    aged.compact()
+    assert titles(aged) == {"1": "one", "2": "two", "3": "Title"}
+    assert (notes / "000010001.json").exists() and len(calls) < 80
+
+
+def test_of_two_rewrites_side_by_side_the_later_is_refused(spark, pages):
+    slow = pages.files.pinned()
+    pages.rebuild(records_frame(spark, record(page_id=3)))
+    with pytest.raises(FileExistsError):
+        slow.replace_log(slow.read())
+    assert titles(pages) == {"3": "Title"}
+
+
 @pytest.mark.parametrize("is_compacted", [False, True])
 def test_arrival_decides_whatever_the_order_of_writing(spark, pages, is_compacted):
     if is_compacted:
@@ -195,6 +227,58 @@ def test_maintained_indexes_equal_fresh_ones_and_a_lookup_opens_one_bucket(spark
         assert "PartitionFilters: [isnotnull(bucket" in plan_of(index.lookup(value))
 
 
+@pytest.mark.parametrize("last_user", [7, 5])
+def test_a_page_that_moves_in_separate_runs_is_indexed_once(spark, tmp_path, last_user):
+    for offset, user in enumerate([6, last_user]):
+        topic = messages(record(user_id=user), first_offset=offset)
+        data_dir = write_tables(tmp_path, domain_pages=[("a.example", "1", "5", None, at(1))], processed_topic=topic)
+        maintain_page_indexes(spark, data_dir, target=str(tmp_path / "indexes"))
+    index = PageIndex(spark, str(tmp_path / "indexes"), "user_id")
+    assert_same_rows(index.read().drop("bucket"), [(str(last_user), "a.example", "1")])
+
+
+def test_indexes_follow_a_table_that_ingest_keeps_current(spark, tmp_path):
+    table, sent = KeyedTable(spark, str(tmp_path), DOMAIN_PAGES), []
+    for arrivals in ([record(user_id=6)], [record(user_id=7), record(page_id=2, user_id=8)]):
+        sent += arrivals
+        table.upsert(records_frame(spark, *sent))
+        maintain_page_indexes(spark, write_tables(tmp_path, processed_topic=messages(*sent)), str(tmp_path / "indexes"))
+    for column in DOMAIN_PAGES.lookup_columns:
+        index = PageIndex(spark, str(tmp_path / "indexes"), column)
+        assert_same_rows(index.read().drop("bucket"), table.read().selectExpr(f"{column} AS v", "domain", "page_id"))
+
+
+def test_no_number_of_updates_rewrites_an_untouched_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MANY_VERSIONS", 1)
+    index, summary = PageIndex(spark, str(tmp_path), "user_id"), HourlySummary(spark, str(tmp_path / "summary"))
+    untouched = records_frame(spark, record(page_id=9, user_id=9, created_at=at(1)))
+    index.build(untouched)
+    summary.recount(untouched)
+    original = {*index.read().inputFiles(), *summary.read().inputFiles()}
+    for user in (5, 6):
+        index.update(records_frame(spark, record(user_id=user)))
+        summary.add(counts_per_hour(records_frame(spark, record()), "user_is_bot"))
+    index.compact()
+    assert original <= {*index.read().inputFiles(), *summary.read().inputFiles()}
+    assert_same_rows(index.read().select("index_value"), [("9",), ("6",)])
+
+
+def test_refreshes_build_on_each_other_even_after_a_failure(spark, tmp_path, monkeypatch):
+    def refresh(*sent: dict, first_offset: int):
+        stored, topic = [("a.example", "0", at(9, "13:00"), False)], messages(*sent, first_offset=first_offset)
+        data_dir = write_tables(tmp_path, created_pages=stored, processed_topic=topic)
+        return refresh_hourly_counts(spark, data_dir, str(tmp_path / "summary")).drop("hour_start", "domain")
+
+    assert_same_rows(refresh(record(), first_offset=10), [(False, 1, 2)])
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(HourlySummary, "add")
+        refresh(record(page_id=2), first_offset=11)
+    stale, correction = record(user_is_bot=True), record(page_id=0, user_is_bot=None)
+    assert_same_rows(refresh(stale, correction, first_offset=0), [(False, 3, 2), (None, 0, 1)])
+    summary = HourlySummary(spark, str(tmp_path / "summary")).read()
+    assert_same_rows(summary.select("user_is_bot", "number_of_pages"), [(False, 2), (None, 1)])
+
+
 def test_the_refreshed_summary_equals_a_recount_and_stays_so(spark, awkward_dir, tmp_path):
     assert not refresh_hourly_counts(spark, awkward_dir, str(tmp_path)).isEmpty()
     assert refresh_hourly_counts(spark, awkward_dir, str(tmp_path)).isEmpty()
