@@ -52,17 +52,26 @@ def unique_name(label: str, number: int) -> str:
 @contextmanager
 def new_edition(spark: SparkSession, target: str) -> Iterator[str]:
     """A new folder under ``target``, which takes the place of the one before once the block has ended well."""
-    journal = Journal(spark, folders.child(target, "_editions"))
+    journal = _editions(spark, target)
     number = journal.last_number() + 1
     name = unique_name("edition", number)
     yield folders.child(target, name)
     journal.write(number, {"folder": name})
 
 
+def has_edition(spark: SparkSession, target: str) -> bool:
+    """Whether any run into ``target`` has been completed."""
+    return _editions(spark, target).last_number() > 0
+
+
 def latest_edition(spark: SparkSession, target: str) -> str:
     """The folder that the last complete run into ``target`` wrote."""
-    journal = Journal(spark, folders.child(target, "_editions"))
+    journal = _editions(spark, target)
     note = journal.read(journal.last_number())
     if note is None:
         raise FileNotFoundError(f"No run into {target} has been completed.")
     return folders.child(target, note["folder"])
+
+
+def _editions(spark: SparkSession, target: str) -> Journal:
+    return Journal(spark, folders.child(target, "_editions"))
