@@ -13,7 +13,8 @@ from pagetide.llm.quality.cotraining import co_train, drop_low_quality
 from pagetide.llm.simhash.near_duplicates import drop_near_duplicates
 from pagetide.llm.tables import read_table, training_labels
 from pagetide.llm.toxicity.classifier import drop_toxic, train_on_documents
-from pagetide.sources import folders
+from pagetide.sources.folders import child, scratch_folder
+from pagetide.sources.journal import has_edition, latest_edition, new_edition
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +56,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and give the result of the last.
 
-    Each stage is written as Parquet to ``target/<stage>``, by default in scratch space, and read again by the next.
+    Each stage is written as Parquet under ``target/<stage>``, by default in scratch space, and read by the next.
     A second run into the same target takes up after the last stage that was completed there.
     """
-    target = target or folders.scratch_folder(spark, "corpus")
+    target = target or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = folders.child(target, name)
-        if not folders.exists(spark, folders.child(path, "_SUCCESS")):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        editions = child(target, name)
+        if not has_edition(spark, editions):
+            with new_edition(spark, editions) as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(latest_edition(spark, editions))
     return docs
