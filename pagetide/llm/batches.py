@@ -59,7 +59,7 @@ def array_over(data: np.ndarray, offsets: np.ndarray, data_type: pa.DataType) ->
 
 @dataclass(frozen=True)
 class Words:
-    """Texts as references to their distinct words, so that costly work is done once for each of those.
+    """Texts as positions in a list of their distinct words, so that costly work is done once for each of those.
 
     The words of text ``t`` are ``distinct[index[bounds[t]:bounds[t + 1]]]``.
     """

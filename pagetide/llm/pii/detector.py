@@ -102,7 +102,7 @@ def train_detector(annotated: DataFrame, min_precision: float = 0.98, max_candid
     """Learn from rows of ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
     A proposal is right if it is one of those spans. At most ``max_candidates`` proposals, drawn by a hash of their
-    text, reach the driver. Without right and wrong ones to learn from, only the base patterns find anything.
+    text, are collected. Without right and wrong ones to learn from, only the base patterns find anything.
     """
     text, span = whole_text("text"), F.col("span")
     proposals = annotated.select("spans", F.xxhash64(text).alias("lot"), F.explode(bind(text, propose)).alias("span"))

@@ -39,7 +39,7 @@ _EXAMPLE = pa.schema(
 
 @dataclass(frozen=True)
 class CoTraining:
-    """How a model is fitted. The first three settings bound the examples that reach the driver, 400 bytes each."""
+    """How a model is fitted. The first three settings bound the examples that are collected, 400 bytes each."""
 
     labelled_per_class: int = 2000
     rounds: int = 3

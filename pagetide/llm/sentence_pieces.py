@@ -31,7 +31,7 @@ class PieceCodec:
     """Encodes and decodes exactly as the sentencepiece library does, without sampling or begin and end ids.
 
     A null text counts as empty and has no ids, and null ids decode to the empty text. The methods give columns, so
-    rows and other columns are never touched. The model is read on the driver, by default from ``TOKENIZER_DIR``.
+    rows and other columns are never touched. The model, by default from ``TOKENIZER_DIR``, travels with the tasks.
     """
 
     def __init__(self, model_path: str | None = None):

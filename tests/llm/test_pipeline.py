@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from pagetide.sources.journal import latest_edition
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
 
@@ -25,7 +26,7 @@ def test_each_stage_removes_what_it_should_and_a_second_run_redoes_nothing(spark
     pieces = corpus_pipeline.run(spark, data_dir, target)
 
     for (name, _), expected in zip(corpus_pipeline.STAGES, [toxic | clean | copies, clean | copies, clean, clean]):
-        written = spark.read.parquet(f"{target}/{name}")
+        written = spark.read.parquet(latest_edition(spark, f"{target}/{name}"))
         assert written.dtypes == documents(spark, []).dtypes
         kept = dict(rows_of(written.where("doc_id >= 100").select("doc_id", "text")))
         assert kept == expected | ({302: f"{prose(302)} [EMAIL]"} if name == "pii" else {})
