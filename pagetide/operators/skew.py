@@ -70,7 +70,8 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     # The partition parts even identical rows, and unlike a random number it is the same after a retry.
-    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    lot = F.xxhash64(F.spark_partition_id(), *hashable)
     spread = rows.withColumn("salt", F.pmod(lot, hot.piece_count).cast("int"))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.piece_count - 1)))
     return spread.join(copied, [*keys, "salt"], how).drop("salt")
