@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,3 +63,10 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Documents of one language and source, with ids from 0."""
     return documents(spark, [(n, text, "en", "web", len(text or "")) for n, text in enumerate(texts)])
+
+
+def write_corpus(spark: SparkSession, folder: Path, rows: Iterable[tuple], labels: Iterable[tuple]) -> str:
+    """Make ``folder`` a corpus folder with these documents and labels."""
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+    table(spark, "doc_id long, quality int, toxic int", labels).write.parquet(str(folder / "labels.parquet"))
+    return str(folder)

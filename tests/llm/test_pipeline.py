@@ -5,13 +5,7 @@ import pytest
 import corpus_pipeline
 from pagetide.sources.journal import latest_edition
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, prose, table
-
-
-def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
-    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    table(spark, "doc_id long, quality int, toxic int", labels).write.parquet(str(folder / "labels.parquet"))
-    return str(folder)
+from tests.llm.corpus import ODD_ROWS, documents, prose, write_corpus
 
 
 def test_each_stage_removes_what_it_should_and_a_second_run_redoes_nothing(spark, tmp_path, monkeypatch):

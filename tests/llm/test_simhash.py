@@ -49,7 +49,7 @@ def test_block_tables_find_each_neighbour_exactly_once(spark, radius, blocks):
         )
 
 
-def test_links_count_copies_and_close_fingerprints(spark):
+def test_links_count_copies_and_close_fingerprints(spark, at_any_size):
     prints = table(spark, "fingerprint long, n_links string", [(value, "old") for value in (0, 0, 7, 15, -1, None)])
     expected = [(0, 2), (0, 2), (7, 3), (15, 1), (-1, 0), (None, None)]
     assert_same_rows(count_links(prints).select("fingerprint", "n_links"), expected)
