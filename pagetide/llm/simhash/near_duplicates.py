@@ -10,7 +10,7 @@ from pagetide.llm.simhash.bits import TILE_SIDE, tiles, vote
 from pagetide.llm.simhash.pigeonring import Pigeonring
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.ordered import top_per_group
-from pagetide.operators.skew import join_nulls_equal, salted_join
+from pagetide.operators.skew import salted_join
 from pagetide.sources.folders import materialize
 
 SHINGLE_WORDS = 3
@@ -64,8 +64,11 @@ def drop_near_duplicates(
     leading = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     chosen = leading.groupBy("component", "doc_id").agg(F.min("text_hash").alias("text_hash"))
     rest = F.to_json(F.struct("*").dropFields("text")).alias("rest")
-    rows = top_per_group(docs.select(*_identity(), rest, F.struct("*").alias("row")), _IDENTITY, [F.col("rest")], 1)
-    return join_nulls_equal(rows, chosen.select(*_IDENTITY), _IDENTITY, "left_semi").select("row.*")
+    # One key without nulls lets the join use the shuffle that removed the repeats.
+    key = F.concat_ws(":", *_IDENTITY).alias("key")
+    keyed = docs.select(*_identity(), rest, F.struct("*").alias("row")).select(key, "rest", "row")
+    rows = top_per_group(keyed, ["key"], [F.col("rest")], 1)
+    return rows.join(chosen.select(key), "key", "left_semi").select("row.*")
 
 
 def _identity() -> list[Column]:
