@@ -29,18 +29,6 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
 
 
-def shingles_of(words: Column, length: int, each: Callable[[Column], Column] = lambda shingle: shingle) -> Column:
-    """``each`` of every ``length`` consecutive words joined by spaces. Fewer words make one shingle, none make none."""
-
-    def slide(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(1)))
-        return F.transform(
-            starts, lambda word, i: each(F.concat_ws(" ", word, *[F.get(words, i + k) for k in range(1, length)]))
-        )
-
-    return bind(words, slide)
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of an array of numbers, for a ``combine`` whose neutral value is zero.
 

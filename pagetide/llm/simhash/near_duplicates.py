@@ -5,8 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.columns import shingles_of, whole_text, words_of
-from pagetide.llm.simhash.bits import TILE_SIDE, tiles, vote
+from pagetide.llm.columns import whole_text
+from pagetide.llm.simhash.bits import TILE_SIDE, shingle_rows, tiles, vote
 from pagetide.llm.simhash.pigeonring import Pigeonring
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.ordered import top_per_group
@@ -32,9 +32,9 @@ def group_near_duplicates(
     give one row; rows that share only an id are separate documents. Other columns are ignored.
     """
     lowered = F.translate(whole_text("text"), string.ascii_uppercase, string.ascii_lowercase)
-    hashed = docs.select(*_identity(), shingles_of(words_of(lowered), shingle_words, F.xxhash64).alias("hashes"))
-    shingles = hashed.select(*_IDENTITY, F.explode_outer("hashes").alias("hash"))
-    prints = materialize(vote(shingles, _IDENTITY, F.col("hash"), F.lit(1)), "fingerprints")
+    shingles = shingle_rows(docs.select(*_identity(), lowered.alias("text")), _IDENTITY, shingle_words)
+    hashed = shingles.withColumn("hash", F.when(F.col("shingle") != "", F.xxhash64("shingle")))
+    prints = materialize(vote(hashed, _IDENTITY, F.col("hash"), F.lit(1)), "fingerprints")
 
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     members = materialize(link_fingerprints(distinct, max_distance), "components")
