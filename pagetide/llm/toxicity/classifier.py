@@ -5,6 +5,8 @@ multiple-instance learning (Andrews, Tsochantaridis and Hofmann, 2002): every sp
 below the margin, and one span of each toxic sentence above it.
 """
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,6 +24,7 @@ from pagetide.llm.toxicity.spans import Spans, blame
 
 THRESHOLD = 0.5
 
+_EXAMPLE = pa.schema({"text": pa.string(), "label": pa.int32()})
 _SENTENCE_END = r"[.!?]\s+|\n"
 _MIN_BLAME = 0.15
 # Of words that always come together, the longest is taken to be the insult.
@@ -32,7 +35,7 @@ _LOG_ODDS_PER_MARGIN = 3.0
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. Only the sample, bounded by the first two settings, reaches the driver."""
+    """How a model is fitted. One task does that, on a sample that the first two settings bound."""
 
     texts_per_class: int = 2000
     # Longer labelled texts are not learnt from; they say little about which sentence earned the label.
@@ -76,11 +79,22 @@ def train_on_documents(docs: DataFrame, labels: DataFrame, training: Training =
     """Learn from ``labels`` (``doc_id``, ``label``) of whole documents, by first passing them on to sentences."""
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     drawn = labelled_sample(texts, labels, training.texts_per_class)
-    sample = drawn.where(F.octet_length("text") <= training.max_text_bytes).toArrow().sort_by("doc_id")
-    is_toxic = sample["label"].to_numpy() == 1
-    if is_toxic.all() or not is_toxic.any():
+    sample = drawn.where(F.octet_length("text") <= training.max_text_bytes)
+    in_one_task = sample.repartition(1).sortWithinPartitions("doc_id").select(_EXAMPLE.names)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches((batch.cast(_EXAMPLE) for batch in batches), _EXAMPLE).combine_chunks()
+        is_toxic = rows["label"].to_numpy() == 1
+        if is_toxic.any() and not is_toxic.all():
+            if machine := train_on_sentences(*label_sentences(rows["text"].chunk(0), is_toxic), training).machine:
+                fitted = json.dumps([machine.landmarks.to_pylist(), machine.coefficients.tolist(), machine.bias])
+                yield pa.record_batch({"fitted": [fitted]})
+
+    models = in_one_task.mapInArrow(fit, "fitted string").collect()
+    if not models:
         return ToxicityModel(None)
-    return train_on_sentences(*label_sentences(sample["text"].cast(pa.string()).combine_chunks(), is_toxic), training)
+    landmarks, coefficients, bias = json.loads(models[0].fitted)
+    return ToxicityModel(KernelMachine(training.kernel, pa.array(landmarks), np.array(coefficients), bias))
 
 
 def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
