@@ -22,7 +22,7 @@ from pagetide.sources.folders import materialize
 SEQUENCE_TOKENS = 1024
 
 _ID_BYTES = 4
-_SLICE_BYTES = 12 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 
 def pack_documents(
