@@ -45,19 +45,24 @@ def follow_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Each pass replaces a target by that target's own, doubling the distance covered. While any chain
     with an end is open, one of its nodes is close enough to reach it in the next pass, so a pass in
-    which none arrives leaves only loops.
+    which none arrives leaves only loops. A finished node that no open one points to is never needed
+    again, so it takes no part in later passes.
     """
     is_final = F.col("is_final")
     current = materialize(links.select(*scope, "node", "target", is_final, F.lit(1).cast(LONG).alias("hops")), "hops")
-    finished, unfinished = current.where(is_final), current.where(~is_final)
+    finished, unfinished, in_play = current.where(is_final), current.where(~is_final), current
     while _has_both_kinds(current):
-        onward = finished.unionByName(unfinished).select(
+        targets = unfinished.select(*scope, F.col("target").alias("node")).distinct()
+        pointed_to = in_play.join(targets, ["node", *scope], "left_semi")
+        onward = pointed_to.select(
             *scope, F.col("node").alias("target"), F.struct("target", "is_final", "hops").alias("onward")
         )
         advanced = salted_join(unfinished, onward, ["target", *scope]).select(
             *scope, "node", "onward.target", "onward.is_final", (F.col("hops") + F.col("onward.hops")).alias("hops")
         )
-        current = materialize(advanced, "hops")
+        resting = pointed_to.where(is_final).withColumn("moved", F.lit(False))
+        stored = materialize(advanced.withColumn("moved", F.lit(True)).unionByName(resting), "hops")
+        current, in_play = stored.where("moved").drop("moved"), stored.drop("moved")
         finished, unfinished = finished.unionByName(current.where(is_final)), current.where(~is_final)
     return finished.unionByName(unfinished)
 
