@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import instant
+from pagetide.operators.ordered import in_order
 from pagetide.operators.skew import salted_join
 
 # Cells are 2**bits microseconds wide: about 18 minutes, 19 hours, 51 days, 9 years, and so on.
@@ -39,5 +40,20 @@ def join_ranges(rows: DataFrame, time: str, ranges: DataFrame, start: str, end:
     return candidates.where(F.col(time).between(F.col(start), F.col(end))).drop("grid", "cell")
 
 
+def stretches_of(ranges: DataFrame, start: str, end: str) -> DataFrame:
+    """Cut time at the bounds of all ranges, into closed stretches from ``start`` to ``end``.
+
+    The stretches do not overlap, and a range holds each of them whole or not at all. Rows can thus be
+    summed once per stretch before they are handed to the ranges. Reversed ranges and those that lack a
+    bound make no cut.
+    """
+    bounds = F.array(F.unix_micros(start), F.unix_micros(end) + 1)
+    cuts = ranges.where(F.col(start) <= F.col(end)).select(F.explode(bounds).alias("cut")).distinct()
+    placed = in_order(cuts.withColumn("timeline", F.lit(0)), ["timeline"], ["cut"])
+    return placed.where(F.col("position") > 1).select(
+        F.timestamp_micros("previous.cut").alias(start), F.timestamp_micros(F.col("cut") - 1).alias(end)
+    )
+
+
 def _cell(time: str, bits: Column) -> Column:
     return F.call_function("shiftright", F.unix_micros(time), bits)

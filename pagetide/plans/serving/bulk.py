@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.decoding.records import load_records
-from pagetide.operators.intervals import join_ranges
+from pagetide.operators.intervals import join_ranges, stretches_of
 from pagetide.operators.ordered import in_order
 from pagetide.operators.skew import salted_join
 from pagetide.sources.data_folder import load_table
@@ -51,16 +51,26 @@ def bulk_page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_users_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page count and first and last creation time per user, for every saved time range."""
+    """Page count and first and last creation time per user, for every saved time range.
+
+    Pages are first counted per stretch between range bounds, so none is copied for each range that holds it.
+    """
     pages = load_table(spark, data_dir, "domain_pages").select("domain", "page_id", "user_id", "created_at")
     ranges = load_table(spark, data_dir, "range_requests")
+    bounds = "start_date", "end_date"
+    per_stretch = (
+        join_ranges(pages, "created_at", stretches_of(ranges, *bounds), *bounds)
+        .groupBy("start_date", "user_id")
+        .agg(F.count("*").alias("pages"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+        .drop("start_date")
+    )
     return (
-        join_ranges(pages, "created_at", ranges, "start_date", "end_date")
+        join_ranges(materialize(per_stretch, "stretches"), "first", ranges, *bounds)
         .groupBy("range_id", "user_id")
         .agg(
-            F.count("*").alias("number_of_pages"),
-            F.min("created_at").alias("first_created_at"),
-            F.max("created_at").alias("last_created_at"),
+            F.sum("pages").alias("number_of_pages"),
+            F.min("first").alias("first_created_at"),
+            F.max("last").alias("last_created_at"),
         )
     )
 

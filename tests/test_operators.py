@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.operators.graphs import connected_components, follow_chains
-from pagetide.operators.intervals import join_ranges
+from pagetide.operators.intervals import join_ranges, stretches_of
 from pagetide.operators.latest import latest_by_key, overlay
 from pagetide.operators.ordered import in_order, paged_lists, top_per_group, whole_lists
 from pagetide.operators.overlap import shared_members
@@ -147,6 +147,14 @@ def test_points_meet_all_ranges_that_hold_them(spark, at_any_size):
     assert_same_rows(joined.select("point", "range"), expected)
 
 
+def test_stretches_lie_between_the_bounds_of_usable_ranges(spark, at_any_size):
+    tick = timedelta(microseconds=1)
+    ranges = [(at(3), at(6)), (at(3), at(6)), (at(5), at(5)), (at(8), at(9)), (at(7), at(4)), (None, at(4))]
+    stretches = stretches_of(frame(spark, struct_of(start=TIME, end=TIME), ranges), "start", "end")
+    around_the_instant = [(at(3), at(5) - tick), (at(5), at(5)), (at(5) + tick, at(6))]
+    assert_same_rows(stretches, [*around_the_instant, (at(6) + tick, at(8) - tick), (at(8), at(9))])
+
+
 @pytest.mark.parametrize("block_size", [4, 1024])
 def test_shared_members(spark, block_size):
     draw = random.Random(3)
