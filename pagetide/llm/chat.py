@@ -31,11 +31,12 @@ _SPAN_FIELDS = ["start", "end", "byte_start", "byte_end"]
 def format_conversations(
     turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role``, ``text`` as ``conv_id``, ``part_no``, ``text``, ``loss_spans``.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training texts.
 
-    ``loss_spans`` cover the texts of the ``loss_roles``: ``start`` and ``end`` in code points, ``byte_start`` and
-    ``byte_end`` in UTF-8, ends exclusive. A conversation of more than ``turns_per_part`` turns comes in several parts,
-    numbered from 1, which end to end are the whole; so no task ever holds an endless conversation.
+    The result has ``conv_id``, ``part_no``, ``part_count``, ``text`` and ``loss_spans``. The spans cover the texts of
+    the ``loss_roles``: ``start`` and ``end`` in code points, ``byte_start`` and ``byte_end`` in UTF-8, ends exclusive.
+    A conversation of more than ``turns_per_part`` turns comes in several parts, numbered from 1 to ``part_count``,
+    which end to end are the whole; so no task ever holds an endless conversation.
 
     A null role or text is empty. Rows without a turn number come last, ties go by role and then text, and repeated
     rows are separate turns. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
@@ -50,7 +51,8 @@ def format_conversations(
         whole_text("text").alias("text"),
     )
     placed = in_order(rows, ["conv_id"], ["unnumbered", "turn", "role", "text"])
-    parts = placed.groupBy("conv_id", F.ceil(F.col("position") / turns_per_part).alias("part_no"))
+    part_no, part_count = (F.ceil(F.col(turns_up_to) / turns_per_part) for turns_up_to in ("position", "group_size"))
+    parts = placed.groupBy("conv_id", part_no.alias("part_no"), part_count.alias("part_count"))
     listed = parts.agg(sorted_list(F.struct("role", "text"), ["position"]).alias("turns"))
 
     def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -63,7 +65,7 @@ def format_conversations(
 
     span_type = ", ".join(f"{name} long" for name in _SPAN_FIELDS)
     formatted = F.arrow_udf(assemble, f"text string, loss_spans array<struct<{span_type}>>")("turns")
-    return listed.withColumn("formatted", formatted).select("conv_id", "part_no", "formatted.*")
+    return listed.withColumn("formatted", formatted).select("conv_id", "part_no", "part_count", "formatted.*")
 
 
 def parse_turns(text: Column) -> Column:

@@ -14,7 +14,13 @@ TURN = "conv_id long, turn long, role string, text string"
 def test_the_layout_and_the_mask(spark):
     turns = table(spark, TURN, [(1, 1, "assistant", r"\### é</turn>"), (1, 0, "user", "😀")])
     text = "### user:\n😀</turn>\n### assistant:\n" + r"\\#\## é<\/turn>" + "</turn>\n"
-    assert_same_rows(format_conversations(turns), [(1, 1, text, [(34, 50, 37, 54)])])
+    assert_same_rows(format_conversations(turns), [(1, 1, 1, text, [(34, 50, 37, 54)])])
+
+
+def test_each_part_tells_how_many_its_conversation_has(spark, at_any_size):
+    turns = table(spark, TURN, [(conv_id, n, "user", "hi") for conv_id in (2, 5) for n in range(conv_id)])
+    parts = format_conversations(turns, turns_per_part=2).select("conv_id", "part_no", "part_count")
+    assert_same_rows(parts, [(2, 1, 1), (5, 1, 3), (5, 2, 3), (5, 3, 3)])
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
