@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pagetide.llm.batches import map_slices
 from pagetide.llm.columns import constant
 from pagetide.llm.linear import LinearModel, fit_calibration, fit_linear, logistic
-from pagetide.llm.quality.views import content_matrix, content_view, metadata_matrix, metadata_view
+from pagetide.llm.quality.views import content_margin, content_matrix, content_view, metadata_matrix, metadata_view
 from pagetide.llm.tables import labelled_sample
 from pagetide.sources.folders import materialize
 
@@ -72,7 +72,7 @@ class QualityModel:
         """
         content = metadata = F.lit(math.inf)
         if self.views:
-            content = _margin("content", self.views["content"], content_view(text))
+            content = content_margin(text, self.views["content"])
             metadata = _margin("metadata", self.views["metadata"], metadata_view(lang, source, text))
         both = F.when(text.rlike(r"\S"), content + metadata - self.prior).otherwise(-math.inf)
         log_odds = {"score": both, "content_score": content, "metadata_score": metadata}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagetide.llm.batches import Words, array_over, bytes_of, map_slices
 from pagetide.llm.columns import bind, whole_text
+from pagetide.llm.linear import LinearModel
 
 METADATA_BUCKETS = 256
 
@@ -23,6 +24,15 @@ def content_view(text: Column) -> Column:
     return map_slices(whole_text(text), _content, "binary", _SLICE_BYTES)
 
 
+def content_margin(text: Column, model: LinearModel) -> Column:
+    """A model's margin for the content view of a text. The view stays in Python, so a task needs only one worker."""
+
+    def margins(texts: pa.Array) -> pa.Array:
+        return pa.array(model.margins(content_matrix(_content(texts))))
+
+    return map_slices(whole_text(text), margins, "double", _SLICE_BYTES)
+
+
 def content_matrix(views: pa.Array) -> np.ndarray:
     """Content views as rows of numbers from 0 to 1."""
     return bytes_of(views)[0].reshape(len(views), -1) / 255

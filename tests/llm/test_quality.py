@@ -1,5 +1,7 @@
 """The robust quality rules against numpy, and the co-trained classifier on held-out documents."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +78,11 @@ def test_co_training_passes_labels_on_and_sorts_held_out_documents(corpus, model
     assert min(combined, by_content) >= 0.97 and by_metadata >= 0.9
 
 
+def test_all_three_scores_take_one_visit_to_python(corpus, model):
+    judged = corpus.select(model.judge(F.col("lang"), F.col("source"), F.col("text")))
+    assert len(set(re.findall(r"pythonUDF\d+#\d+", plan_of(judged)))) == 1
+
+
 def test_the_filter_keeps_rows_whole_and_drops_wordless_ones(odd_docs, model):
     kept = drop_low_quality(odd_docs, model)
     texts = [text for (text,) in rows_of(kept.select("text"))]
