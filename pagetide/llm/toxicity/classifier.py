@@ -1,8 +1,9 @@
 """Toxicity scores for whole texts, learnt from labelled sentences.
 
-A sentence is as toxic as its worst span, and a text as its worst sentence. The machine is therefore trained as in
-multiple-instance learning (Andrews, Tsochantaridis and Hofmann, 2002): every span of a clean sentence must lie
-below the margin, and one span of each toxic sentence above it.
+A sentence is as toxic as its worst span. The machine is therefore trained as in multiple-instance learning (Andrews,
+Tsochantaridis and Hofmann, 2002): every span of a clean sentence must lie below the margin, and one span of each
+toxic sentence above it. In a whole text the suspect spans add up, so one clear insult is enough to reject it, and so
+are several doubtful words, while a lone look-alike need not be.
 """
 
 import json
@@ -31,6 +32,9 @@ _MIN_BLAME = 0.15
 _TIE_BREAK_PER_LETTER = 1e-6
 # Puts the two edges of the machine's margin at scores of about 0.05 and 0.95.
 _LOG_ODDS_PER_MARGIN = 3.0
+# How much evidence a clean text may hold. All choices stay below 1, the margin of a single clear insult.
+_ALLOWANCES = np.linspace(0, 0.75, 7)
+_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -55,19 +59,19 @@ class ToxicityModel:
     """Scores texts. Without examples of both kinds there is no ``machine``, and every score is 0."""
 
     machine: KernelMachine | None
+    # The sum of positive margins from which a text is toxic.
+    allowance: float = 0.0
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, toxic from ``THRESHOLD`` up. All of a text is read; null and letterless texts score 0."""
-        machine = self.machine
-        if machine is None:
+        if self.machine is None:
             return F.lit(0.0)
 
-        def worst_span(texts: pa.Array) -> pa.Array:
-            spans = Spans.of(texts)
-            margins = spans.highest(_span_margins(machine, spans), len(texts))
-            return pa.array(sigmoid(_LOG_ODDS_PER_MARGIN * margins).round(9))
+        def scores(texts: pa.Array) -> pa.Array:
+            excess = _evidence(self.machine, texts) - self.allowance
+            return pa.array(sigmoid(_LOG_ODDS_PER_MARGIN * excess).round(9))
 
-        return map_slices(whole_text(text), worst_span, "double")
+        return map_slices(whole_text(text), scores, "double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -83,18 +87,24 @@ def train_on_documents(docs: DataFrame, labels: DataFrame, training: Training =
     in_one_task = sample.repartition(1).sortWithinPartitions("doc_id").select(_EXAMPLE.names)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches((batch.cast(_EXAMPLE) for batch in batches), _EXAMPLE).combine_chunks()
-        is_toxic = rows["label"].to_numpy() == 1
-        if is_toxic.any() and not is_toxic.all():
-            if machine := train_on_sentences(*label_sentences(rows["text"].chunk(0), is_toxic), training).machine:
-                fitted = json.dumps([machine.landmarks.to_pylist(), machine.coefficients.tolist(), machine.bias])
-                yield pa.record_batch({"fitted": [fitted]})
+        rows = pa.Table.from_batches((batch.cast(_EXAMPLE) for batch in batches), _EXAMPLE)
+        examples, is_toxic = rows["text"].combine_chunks(), rows["label"].to_numpy() == 1
+        if machine := _fit_to_texts(examples, is_toxic, training):
+            allowance = choose_allowance(_left_out_evidence(examples, is_toxic, training), is_toxic)
+            fitted = [machine.landmarks.to_pylist(), machine.coefficients.tolist(), machine.bias, allowance]
+            yield pa.record_batch({"fitted": [json.dumps(fitted)]})
 
     models = in_one_task.mapInArrow(fit, "fitted string").collect()
     if not models:
         return ToxicityModel(None)
-    landmarks, coefficients, bias = json.loads(models[0].fitted)
-    return ToxicityModel(KernelMachine(training.kernel, pa.array(landmarks), np.array(coefficients), bias))
+    landmarks, coefficients, bias, allowance = json.loads(models[0].fitted)
+    return ToxicityModel(KernelMachine(training.kernel, pa.array(landmarks), np.array(coefficients), bias), allowance)
+
+
+def choose_allowance(evidence: np.ndarray, is_toxic: np.ndarray) -> float:
+    """The lowest allowance with the fewest errors on these texts; 0 unless clean ones raise false alarms."""
+    errors = ((evidence >= _ALLOWANCES[:, None]) != is_toxic).sum(axis=1)
+    return float(_ALLOWANCES[errors.argmin()])
 
 
 def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -144,6 +154,31 @@ def train_on_sentences(sentences: pa.Array, is_toxic: np.ndarray, training: Trai
     return ToxicityModel(machine)
 
 
+def _fit_to_texts(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> KernelMachine | None:
+    if is_toxic.all() or not is_toxic.any():
+        return None
+    return train_on_sentences(*label_sentences(texts, is_toxic), training).machine
+
+
+def _left_out_evidence(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> np.ndarray:
+    """The evidence against each training text, by a machine that was fitted without it."""
+    evidence = np.full(len(texts), -np.inf)
+    for fold in range(min(_FOLDS, len(texts))):
+        left_out = np.arange(len(texts)) % _FOLDS == fold
+        if machine := _fit_to_texts(texts.filter(~left_out), is_toxic[~left_out], training):
+            evidence[left_out] = _evidence(machine, texts.filter(left_out))
+    return evidence
+
+
+def _evidence(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
+    """For each text, the sum of its spans' positive margins, or the highest margin if none is positive."""
+    spans = Spans.of(texts)
+    margins = _span_margins(machine, spans)
+    suspect = (margins > 0)[spans.index]
+    total = np.bincount(spans.owner[suspect], margins[spans.index[suspect]], len(texts))
+    return np.where(total > 0, total, spans.highest(margins, len(texts)))
+
+
 def _span_margins(machine: KernelMachine, spans: Spans) -> np.ndarray:
     return np.where(pc.binary_length(spans.distinct).to_numpy() > 0, machine.margins(spans.distinct), -np.inf)
 

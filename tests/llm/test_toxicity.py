@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 
 from pagetide.llm.queries import toxicity_scores
 from pagetide.llm.tables import read_table, training_labels
-from pagetide.llm.toxicity.classifier import drop_toxic, label_sentences, train_on_documents, train_on_sentences
+from pagetide.llm.toxicity.classifier import (
+    choose_allowance,
+    drop_toxic,
+    label_sentences,
+    train_on_documents,
+    train_on_sentences,
+)
 from pagetide.llm.toxicity.kernel import SubsequenceKernel
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, numbered, prose, table
@@ -63,6 +70,22 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert max(scores(spark, model, ["half a block ahead", prose(1, 20_000), "h a l", "f w i"])) < 0.5
 
 
+def test_suspect_words_add_up_against_the_allowance_and_clean_ones_do_not(spark, model):
+    texts = ["bloxckhead", f"bloxckhead {prose(1, 5000)}", "bloxckhead ba bloxckhead"]
+    once, diluted, twice = scores(spark, model, texts)
+    margin = math.log(once / (1 - once)) / 3
+    assert diluted == pytest.approx(once, abs=1e-5) and twice > once
+    lenient = replace(model, allowance=1.5 * margin)
+    assert [score >= 0.5 for score in scores(spark, lenient, texts)] == [False, False, True]
+
+
+def test_the_allowance_rises_only_for_false_alarms_and_never_to_a_clear_insult():
+    is_toxic = np.array([False, False, True, True])
+    assert choose_allowance(np.array([-np.inf, -0.2, 1, 5]), is_toxic) == 0
+    assert choose_allowance(np.array([0.1, 0.4, 1, 5]), is_toxic) == 0.5
+    assert choose_allowance(np.array([0.7, 2, 4, 5]), is_toxic) < 1
+
+
 def test_odd_rows_pass_unchanged_and_empty_texts_score_zero(spark, odd_docs, no_docs, model):
     kept = drop_toxic(odd_docs.union(numbered(spark, ["you halfwit"])), model)
     assert kept.dtypes == odd_docs.dtypes
