@@ -10,7 +10,7 @@ from pagetide import defaults
 from pagetide.functions.periods import Period
 from pagetide.functions.times import MINUTE, floor_time, hour_of
 from pagetide.operators.repeats import thin_out_copies
-from pagetide.plans.serving.users import board_order, busiest_users
+from pagetide.plans.serving.users import NAMED_USER, board_order, pages_per_named_user
 from pagetide.schemas import FLAG, INT, LONG, TEXT, TIME, struct_of
 from pagetide.session import cached
 from pagetide.sources.folders import child
@@ -37,6 +37,7 @@ BURST_ALERTS = TableLayout(
 _BOARD = struct_of(
     user_rank=INT, user_id=TEXT, user_name=TEXT, number_of_pages=LONG, window_start=TIME, window_end=TIME
 )
+_WINDOW_COUNTS = struct_of(user_id=TEXT, user_name=TEXT, number_of_pages=LONG)
 _BURST_WINDOW = "5 minutes"
 _BURST_PAGES = 5
 
@@ -45,7 +46,8 @@ class TopUsers(LiveView):
     """The board of top users in the whole-hour report window as of the newest message.
 
     The window only moves forward, so creations before it are never kept, and those that it leaves
-    behind are dropped when it moves. It is counted again only then, or when a late record falls into it.
+    behind are dropped when it moves. It is counted only then, once an hour. In between, each late or
+    corrected creation moves the stored counts by one.
     """
 
     name = "top_users"
@@ -55,6 +57,7 @@ class TopUsers(LiveView):
         super().__init__(spark, root)
         self._board = VersionedTable(spark, child(self.path, "board"), _BOARD)
         self._clock = VersionedTable(spark, child(self.path, "clock"), struct_of(msg_time=TIME))
+        self._counts = VersionedTable(spark, child(self.path, "counts"), _WINDOW_COUNTS)
         self._recent = KeyedTable(spark, self.path, FOR_USER)
 
     def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
@@ -74,20 +77,40 @@ class TopUsers(LiveView):
             can_count = F.col("created_at") >= period.start
             if hour == hour_before:
                 self._recent.upsert(records.where(can_count))
+                if not period.select(records).isEmpty():
+                    self._publish(period)
                 self._recent.compact_if_fragmented()
-                if period.select(records).isEmpty():
-                    return
             else:
                 kept = self._recent.files.read().select(records.columns)
                 self._recent.rebuild(kept.unionByName(records).where(can_count))
+                self._publish(period)
+                # The clock goes last, so that a repeated batch finds the move still to be made.
+                self._clock.replace(self.spark.range(1, numPartitions=1).select(F.lit(hour).alias("msg_time")))
 
-        leaders = busiest_users(period.select(self._recent.read_detailed()), defaults.BOARD_SIZE)
+    def _publish(self, period: Period) -> None:
+        self._update_counts(period)
+        leaders = _net_pages(self._counts.read()).orderBy(*board_order()).limit(defaults.BOARD_SIZE)
         board = leaders.withColumns({"window_start": F.lit(period.start), "window_end": F.lit(period.end)})
         rank = F.row_number().over(Window.partitionBy("window_start").orderBy(*board_order()))
         self._board.replace(board.withColumn("user_rank", rank))
-        if hour != hour_before:
-            # The clock goes last, so that a repeated batch finds the move still to be made.
-            self._clock.replace(self.spark.range(1, numPartitions=1).select(F.lit(hour).alias("msg_time")))
+
+    def _update_counts(self, period: Period) -> None:
+        """The counts are tagged with the position of the creations that they cover, so no change is applied twice."""
+        recent = self._recent.pinned()
+        changed = recent.changes_since(self._counts.last_tag())
+        if changed is None:
+            self._counts.replace(pages_per_named_user(period.select(recent.read_detailed())), recent.files.position())
+            return
+        changes, position = changed
+        moves = [
+            F.struct(F.col(side)["user_text"].alias("user_name"), F.when(F.isnotnull(side), step).alias("step"))
+            for side, step in (("old", -1), ("new", 1))
+        ]
+        steps = period.select(changes).select("user_id", F.inline(F.array(*moves))).toDF(*_WINDOW_COUNTS.names)
+        if self._counts.is_fragmented():
+            self._counts.replace(_net_pages(self._counts.read().union(steps)), position)
+        else:
+            self._counts.append(_net_pages(steps), position)
 
 
 class FirstTimeCreators(SeededView):
@@ -157,6 +180,11 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, target: str | None =
     return BurstAlerts.catch_up(spark, data_dir, target)
 
 
+def _net_pages(counts: DataFrame) -> DataFrame:
+    summed = counts.groupBy(*NAMED_USER).agg(F.sum("number_of_pages").alias("number_of_pages"))
+    return summed.where(F.col("number_of_pages") != 0)
+
+
 def _newest_hour(messages: DataFrame) -> datetime | None:
     (seconds,) = messages.agg(F.unix_seconds(hour_of(F.max("msg_time")))).first()
     return None if seconds is None else datetime.fromtimestamp(seconds, UTC)

@@ -11,6 +11,7 @@ from pagetide.sources.keyed import KeyedTable
 from pagetide.sources.topics import FolderTopic
 from pagetide.streaming.runner import Runner, wait_for
 from pagetide.streaming.views.base import upsert_batch
+from pagetide.streaming.views import creators
 from pagetide.streaming.views.creators import (
     BURST_ALERTS,
     stream_burst_alerts,
@@ -170,3 +171,22 @@ def test_the_board_moves_with_the_newest_message_of_any_kind(run_with):
     assert_same_rows(board, [(1, "5", "Ada", 1, at(9, "07:00"), at(9, "13:00"))])
     board = run_with(stream_top_users, messages(b"", first_offset=2, time=at(9, "15:00")))
     assert_same_rows(board, [(1, "6", "Bo", 1, at(9, "08:00"), at(9, "14:00"))])
+
+
+def test_late_records_move_the_board_once_and_without_a_recount(run_with, monkeypatch):
+    def board_after(first_offset: int, *changes: dict):
+        records = [record(created_at=at(9, "08:00"), **change) for change in changes]
+        board = run_with(stream_top_users, messages(*records, first_offset=first_offset, time=at(9, "14:10")))
+        return board.drop("window_start", "window_end")
+
+    def crash(*_):
+        raise OSError("the executor was lost")
+
+    board_after(0, {"page_id": 1}, {"page_id": 2})
+    monkeypatch.setattr(versioned, "MANY_VERSIONS", 2)
+    monkeypatch.setattr(creators, "pages_per_named_user", crash)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(creators, "board_order", crash)
+        board_after(2, {"page_id": 1}, {"page_id": 2, "user_text": None}, {"page_id": 3})
+    assert_same_rows(board_after(5, {"user_id": None}), [(1, "5", "Ada", 2), (2, "5", None, 1)])
+    assert_same_rows(board_after(6, {"page_id": 2}), [(1, "5", "Ada", 3)])
