@@ -21,7 +21,7 @@ from pagetide.llm.columns import whole_text
 from pagetide.llm.linear import sigmoid
 from pagetide.llm.tables import labelled_sample
 from pagetide.llm.toxicity.kernel import KernelMachine, SubsequenceKernel
-from pagetide.llm.toxicity.spans import Spans, blame
+from pagetide.llm.toxicity.spans import Spans, blame, broken_forms
 
 THRESHOLD = 0.5
 
@@ -61,6 +61,8 @@ class ToxicityModel:
     machine: KernelMachine | None
     # The sum of positive margins from which a text is toxic.
     allowance: float = 0.0
+    # Pairs of words that are put to the machine as one, since they spell an insult with a space in it.
+    broken: tuple[str, ...] = ()
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, toxic from ``THRESHOLD`` up. All of a text is read; null and letterless texts score 0."""
@@ -68,7 +70,7 @@ class ToxicityModel:
             return F.lit(0.0)
 
         def scores(texts: pa.Array) -> pa.Array:
-            excess = _evidence(self.machine, texts) - self.allowance
+            excess = _evidence(self, texts) - self.allowance
             return pa.array(sigmoid(_LOG_ODDS_PER_MARGIN * excess).round(9))
 
         return map_slices(whole_text(text), scores, "double")
@@ -89,16 +91,18 @@ def train_on_documents(docs: DataFrame, labels: DataFrame, training: Training =
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches((batch.cast(_EXAMPLE) for batch in batches), _EXAMPLE)
         examples, is_toxic = rows["text"].combine_chunks(), rows["label"].to_numpy() == 1
-        if machine := _fit_to_texts(examples, is_toxic, training):
+        model = _fit_to_texts(examples, is_toxic, training)
+        if machine := model.machine:
             allowance = choose_allowance(_left_out_evidence(examples, is_toxic, training), is_toxic)
-            fitted = [machine.landmarks.to_pylist(), machine.coefficients.tolist(), machine.bias, allowance]
+            fitted = [machine.landmarks.to_pylist(), machine.coefficients.tolist(), machine.bias, allowance, model.broken]
             yield pa.record_batch({"fitted": [json.dumps(fitted)]})
 
     models = in_one_task.mapInArrow(fit, "fitted string").collect()
     if not models:
         return ToxicityModel(None)
-    landmarks, coefficients, bias, allowance = json.loads(models[0].fitted)
-    return ToxicityModel(KernelMachine(training.kernel, pa.array(landmarks), np.array(coefficients), bias), allowance)
+    landmarks, coefficients, bias, allowance, broken = json.loads(models[0].fitted)
+    machine = KernelMachine(training.kernel, pa.array(landmarks), np.array(coefficients), bias)
+    return ToxicityModel(machine, allowance, tuple(broken))
 
 
 def choose_allowance(evidence: np.ndarray, is_toxic: np.ndarray) -> float:
@@ -129,7 +133,7 @@ def train_on_sentences(sentences: pa.Array, is_toxic: np.ndarray, training: Trai
     suspicion = np.bincount(spans.index[in_toxic], minlength=len(spans.distinct)) / (clean_uses + 0.5)
     suspicion += _TIE_BREAK_PER_LETTER * pc.utf8_length(spans.distinct).to_numpy()
     clean = _top(clean_uses, np.flatnonzero(clean_uses), training.spans_per_round)
-    machine = None
+    machine, insults = None, []
     for _ in range(training.rounds):
         is_worst = in_toxic & (suspicion[spans.index] == spans.highest(suspicion, len(sentences))[spans.owner])
         votes = np.bincount(spans.index[is_worst], minlength=len(spans.distinct))
@@ -151,13 +155,13 @@ def train_on_sentences(sentences: pa.Array, is_toxic: np.ndarray, training: Trai
         labels = np.repeat([1, 0], [len(above), len(below)])
         machine = KernelMachine.fit(training.kernel, landmarks, pa.concat_arrays([above, below]), labels, costs)
         suspicion = _span_margins(machine, spans)
-    return ToxicityModel(machine)
+    return ToxicityModel(machine, broken=broken_forms(insults, spans.distinct.filter(clean_uses > 0)))
 
 
-def _fit_to_texts(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> KernelMachine | None:
+def _fit_to_texts(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityModel:
     if is_toxic.all() or not is_toxic.any():
-        return None
-    return train_on_sentences(*label_sentences(texts, is_toxic), training).machine
+        return ToxicityModel(None)
+    return train_on_sentences(*label_sentences(texts, is_toxic), training)
 
 
 def _left_out_evidence(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> np.ndarray:
@@ -165,15 +169,16 @@ def _left_out_evidence(texts: pa.Array, is_toxic: np.ndarray, training: Training
     evidence = np.full(len(texts), -np.inf)
     for fold in range(min(_FOLDS, len(texts))):
         left_out = np.arange(len(texts)) % _FOLDS == fold
-        if machine := _fit_to_texts(texts.filter(~left_out), is_toxic[~left_out], training):
-            evidence[left_out] = _evidence(machine, texts.filter(left_out))
+        model = _fit_to_texts(texts.filter(~left_out), is_toxic[~left_out], training)
+        if model.machine:
+            evidence[left_out] = _evidence(model, texts.filter(left_out))
     return evidence
 
 
-def _evidence(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
+def _evidence(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     """For each text, the sum of its spans' positive margins, or the highest margin if none is positive."""
-    spans = Spans.of(texts)
-    margins = _span_margins(machine, spans)
+    spans = Spans.of(texts, model.broken)
+    margins = _span_margins(model.machine, spans)
     suspect = (margins > 0)[spans.index]
     total = np.bincount(spans.owner[suspect], margins[spans.index[suspect]], len(texts))
     return np.where(total > 0, total, spans.highest(margins, len(texts)))

@@ -1,5 +1,6 @@
 """The stretches of a text that could be an insult, and which of them account for a text's label."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,14 +31,15 @@ class Spans:
     owner: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Spans":
+    def of(cls, texts: pa.Array, broken: Sequence[str] = ()) -> "Spans":
         """The letters of each word in lower case, so that other characters put between them cost nothing.
 
-        A run of single letters is also read as one word. A word beyond ``MAX_LETTERS`` gives overlapping windows.
+        A run of single letters is also read as one word, and so are two neighbours that are listed as ``broken``.
+        A word beyond ``MAX_LETTERS`` gives overlapping windows.
         """
         words = Words.split(texts)
         letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"\PL+", "")
-        spans = cls(letters, words.index, words.owners())
+        spans = cls(letters, words.index, words.owners())._mending(broken)
 
         singles = np.flatnonzero(spans._lengths() == 1)
         is_first = (np.diff(singles, prepend=-2) != 1) | (np.diff(spans.owner[singles], prepend=-1) != 0)
@@ -64,11 +66,29 @@ class Spans:
     def _lengths(self) -> np.ndarray:
         return pc.utf8_length(self.distinct).to_numpy()[self.index]
 
+    def _mending(self, broken: Sequence[str]) -> "Spans":
+        if not broken:
+            return self
+        halves = (pa.array(side) for side in zip(*map(str.split, broken)))
+        is_head, is_tail = (pc.is_in(self.distinct, side).to_numpy(zero_copy_only=False) for side in halves)
+        places = np.flatnonzero(is_head[self.index[:-1]] & is_tail[self.index[1:]] & (np.diff(self.owner) == 0))
+        pairs = pc.binary_join_element_wise(*(self.distinct.take(self.index[places + n]) for n in (0, 1)), " ")
+        listed = pc.is_in(pairs, pa.array(broken)).to_numpy(zero_copy_only=False)
+        return self._adding(pc.replace_substring(pairs.filter(listed), " ", ""), self.owner[places[listed]])
+
     def _adding(self, strings: pa.Array, owners: np.ndarray) -> "Spans":
         index = np.append(self.index, np.arange(len(strings), dtype=np.int32) + len(self.distinct))
         return Spans(pa.concat_arrays([self.distinct, strings]), index, np.append(self.owner, owners))
 
 
+def broken_forms(insults: Sequence[str], clean_words: pa.Array) -> tuple[str, ...]:
+    """Every way to put a space into an insult, except where both halves are words that clean texts use."""
+    cuts = [(insult[:place], insult[place:]) for insult in insults for place in range(1, len(insult))]
+    halves = pa.array([half for cut in cuts for half in cut], pa.string())
+    innocent = pc.is_in(halves, clean_words).to_numpy(zero_copy_only=False).reshape(-1, 2).all(axis=1)
+    return tuple(" ".join(cut) for cut, is_innocent in zip(cuts, innocent) if not is_innocent)
+
+
 def blame(spans: Spans, is_toxic: np.ndarray) -> np.ndarray:
     """For each distinct span, the chance that it alone makes a text toxic.
 

@@ -20,6 +20,7 @@ from pagetide.llm.toxicity.classifier import (
     train_on_sentences,
 )
 from pagetide.llm.toxicity.kernel import SubsequenceKernel
+from pagetide.llm.toxicity.spans import Spans
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, numbered, prose, table
 
@@ -70,6 +71,21 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert max(scores(spark, model, ["half a block ahead", prose(1, 20_000), "h a l", "f w i"])) < 0.5
 
 
+def test_an_insult_broken_by_a_space_is_mended_unless_both_halves_are_ordinary_words(spark, model):
+    # These are deliberately broken.
+    whole, *broken = scores(spark, model, ["ba nincompoop", "ba ninc ompoop", "ba N incompoop!", "ba nincom-\npoop"])
+    assert whole >= 0.5 and min(broken) >= whole - 1e-6
+    assert "hal fwit" in model.broken and "half wit" not in model.broken
+    assert max(scores(spark, model, ["half wit", "block head"])) < 0.5
+
+
+def test_halves_are_mended_only_side_by_side_and_within_one_text():
+    texts = pa.array(["hal", "fwit", "hal ba fwit", "fwit hal", "hal ckhead", "", "ba hal fwit"])
+    spans = Spans.of(texts, ["hal fwit", "blo ckhead"])
+    found = zip(spans.owner, spans.distinct.take(spans.index).to_pylist())
+    assert [(text, span) for text, span in found if len(span) > len("ckhead")] == [(6, "halfwit")]
+
+
 def test_suspect_words_add_up_against_the_allowance_and_clean_ones_do_not(spark, model):
     texts = ["bloxckhead", f"bloxckhead {prose(1, 5000)}", "bloxckhead ba bloxckhead"]
     once, diluted, twice = scores(spark, model, texts)
