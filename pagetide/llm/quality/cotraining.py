@@ -70,11 +70,20 @@ class QualityModel:
         The views are combined as independent evidence. A null or wordless text has ``score`` 0. A null language or
         source is a value like any other.
         """
-        content = metadata = F.lit(math.inf)
+        margins = {}
         if self.views:
-            content = content_margin(text, self.views["content"])
-            metadata = _margin("metadata", self.views["metadata"], metadata_view(lang, source, text))
-        both = F.when(text.rlike(r"\S"), content + metadata - self.prior).otherwise(-math.inf)
+            margins["content"] = content_margin(text, self.views["content"])
+            margins["metadata"] = _margin("metadata", self.views["metadata"], metadata_view(lang, source, text))
+        return self._scores(margins, _has_words(text))
+
+    def judge_stored(self) -> Column:
+        """The same struct for the rows of :func:`store_views`, without reading any text again."""
+        margins = {view: _margin(view, model, F.col(view)) for view, model in self.views.items()}
+        return self._scores(margins, F.col("has_words"))
+
+    def _scores(self, margins: dict[str, Column], has_words: Column) -> Column:
+        content, metadata = (margins.get(view, F.lit(math.inf)) for view in ("content", "metadata"))
+        both = F.when(has_words, content + metadata - self.prior).otherwise(-math.inf)
         log_odds = {"score": both, "content_score": content, "metadata_score": metadata}
         return F.struct(*[F.round(1 / (1 + F.exp(-value)), 9).alias(name) for name, value in log_odds.items()])
 
@@ -84,24 +93,43 @@ def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.where(model.judge(F.col("lang"), F.col("source"), F.col("text"))["score"] >= THRESHOLD)
 
 
-def co_train(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
-    """Learn from ``labels`` (``doc_id``, ``label`` 1 for good) and from all other ``docs``.
+def score_documents(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> DataFrame:
+    """Learn from a corpus and score it, in one pass over its texts.
 
-    Texts are read once. The rounds search the stored views of all documents, and copies count as one example.
+    Every row, repeated or without an id, gives its ``doc_id`` and the three scores of :meth:`QualityModel.judge`.
+    Other columns are ignored.
     """
+    stored = store_views(docs)
+    return stored.select("doc_id", F.inline(F.array(co_train_stored(stored, labels, training).judge_stored())))
+
+
+def store_views(docs: DataFrame) -> DataFrame:
+    """Write ``doc_id``, both views and ``has_words`` of every row to scratch space: all that a model looks at."""
+    text = F.col("text")
     described = docs.select(
         "doc_id",
-        content_view(F.col("text")).alias("content"),
-        metadata_view(F.col("lang"), F.col("source"), F.col("text")).alias("metadata"),
+        content_view(text).alias("content"),
+        metadata_view(F.col("lang"), F.col("source"), text).alias("metadata"),
+        _has_words(text).alias("has_words"),
     )
-    pool = materialize(described, "views").withColumn("key", F.xxhash64(*_MATRICES))
+    return materialize(described, "views")
+
+
+def co_train(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
+    """Learn from ``labels`` (``doc_id``, ``label`` 1 for good) and from all other ``docs``, reading each text once."""
+    return co_train_stored(store_views(docs), labels, training)
+
+
+def co_train_stored(stored: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
+    """Learn from the rows of :func:`store_views`. Every round searches all of them, and copies count as one example."""
+    pool = stored.withColumn("key", F.xxhash64(*_MATRICES))
     examples = _fetch(labelled_sample(pool, labels, training.labelled_per_class).withColumn("teacher", F.lit(_GIVEN)))
     if pc.count_distinct(examples["label"]).as_py() < 2:
         return QualityModel({})
     given = len(examples)
 
     for _ in range(training.rounds):
-        taken = docs.sparkSession.range(1).select(F.explode(constant(examples["key"].to_pylist(), "array<long>")))
+        taken = stored.sparkSession.range(1).select(F.explode(constant(examples["key"].to_pylist(), "array<long>")))
         unlabelled = pool.join(F.broadcast(taken.toDF("key")), "key", "left_anti")
         picks = [_surest(unlabelled, view, _fit(view, examples, training), training) for view in _MATRICES]
         passed_on = _fetch(reduce(DataFrame.union, picks))
@@ -114,6 +142,10 @@ def co_train(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraini
     return QualityModel(views, math.log(good_share / (1 - good_share)), len(examples) - given)
 
 
+def _has_words(text: Column) -> Column:
+    return text.rlike(r"\S")
+
+
 def _margin(view: str, model: LinearModel, described: Column) -> Column:
     if view == "content":
         return map_slices(described, lambda views: pa.array(model.margins(content_matrix(views))), "double", 2**20)

@@ -26,8 +26,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by both views together and by each alone, learnt without the held-out labels."""
     docs = read_table(spark, data_dir, "documents")
-    model = cotraining.co_train(docs, training_labels(spark, data_dir, "quality"))
-    scored = docs.select("doc_id", F.inline(F.array(model.judge(F.col("lang"), F.col("source"), F.col("text")))))
+    scored = cotraining.score_documents(docs, training_labels(spark, data_dir, "quality"))
     kept = (F.col("score") >= cotraining.THRESHOLD).alias("kept")
     return scored.select(*_prediction(cotraining.THRESHOLD), kept, "content_score", "metadata_score")
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.llm.quality.cotraining import CoTraining, co_train, drop_low_quality
+from pagetide.llm.quality.cotraining import CoTraining, co_train, drop_low_quality, score_documents, store_views
 from pagetide.llm.quality.robust import fit_robust
 from pagetide.llm.quality.rules import judge_by_rules
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -83,6 +83,18 @@ def test_all_three_scores_take_one_visit_to_python(corpus, model):
     assert len(set(re.findall(r"pythonUDF\d+#\d+", plan_of(judged)))) == 1
 
 
+def test_stored_views_give_the_scores_of_the_texts(odd_docs, model):
+    from_texts = odd_docs.select("doc_id", model.judge(F.col("lang"), F.col("source"), F.col("text")))
+    assert_same_rows(store_views(odd_docs).select("doc_id", model.judge_stored()), rows_of(from_texts))
+
+
+def test_a_corpus_without_labels_is_scored_by_whether_a_text_has_words(spark, no_docs):
+    no_labels = table(spark, "doc_id long, label int", [])
+    scored = score_documents(numbered(spark, ["word", " ", None]), no_labels)
+    assert_same_rows(scored.select("doc_id", "score"), [(0, 1.0), (1, 0.0), (2, 0.0)])
+    assert score_documents(no_docs, no_labels).isEmpty()
+
+
 def test_the_filter_keeps_rows_whole_and_drops_wordless_ones(odd_docs, model):
     kept = drop_low_quality(odd_docs, model)
     texts = [text for (text,) in rows_of(kept.select("text"))]
