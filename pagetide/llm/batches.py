@@ -6,10 +6,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand Python about ``BATCH_BYTES`` at a time from now on, unless it was given a bound of its own.
+
+    Spark's default lets a batch of texts reach 64 MB, and a task holds it several times over: queued on the heap, as
+    Arrow vectors, in the socket's buffer and in Python. No result depends on the setting.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def slices(rows, sizes: np.ndarray, limit: int) -> Iterator:

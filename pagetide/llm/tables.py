@@ -3,13 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.llm.batches import bound_batches
 from pagetide.sources.data_folder import table_path
 
 FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``pages`` or ``conversations``, with all the columns that it has."""
+    """``documents``, ``labels``, ``pages`` or ``conversations``, with all the columns that it has.
+
+    Their rows are long, so opening one also bounds the session's Arrow batches; see :func:`bound_batches`.
+    """
+    bound_batches(spark)
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
