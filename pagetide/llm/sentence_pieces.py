@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from pagetide.llm.batches import SLICE_BYTES, Words, array_over, bytes_of, map_slices, slices
 from pagetide.llm.columns import whole_text
+from pagetide.llm.piece_surfaces import Surfaces
 from pagetide.sources.folders import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -59,19 +60,21 @@ class PieceCodec:
         return map_slices(whole_text(text), self._encode, "array<int>")
 
     def decode(self, ids: Column) -> Column:
-        """The text of some ids. Null elements are skipped."""
+        """The text of some ids. Null elements are skipped, and an id that the model lacks is an error."""
+        surfaces = Surfaces(self._model)
 
         def to_texts(lists: pa.Array) -> pa.Array:
-            return self._decode(lists)
+            return surfaces.decode(lists)
 
         return F.arrow_udf(to_texts, "string")(F.coalesce(F.array_compact(ids), F.array()).cast("array<int>"))
 
     def round_trip(self, text: Column) -> Column:
         """A struct of a text's ``ids`` and the text ``decoded`` from them, in one visit to Python."""
+        surfaces = Surfaces(self._model)
 
         def there_and_back(texts: pa.Array) -> pa.Array:
             ids = self._encode(texts)
-            return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+            return pa.StructArray.from_arrays([ids, surfaces.decode(ids)], ["ids", "decoded"])
 
         return map_slices(whole_text(text), there_and_back, "ids array<int>, decoded string")
 
@@ -92,9 +95,6 @@ class PieceCodec:
         lists = pa.array([ids if word else self._final_space for word, ids in encoded], pa.list_(pa.int32()))
         return array_over(lists.values.to_numpy(), 4 * lists.offsets.to_numpy(), pa.binary())
 
-    def _decode(self, lists: pa.Array) -> pa.Array:
-        return pa.array([self._model.decode(ids.values.to_numpy().tolist()) for ids in lists], pa.string())
-
 
 def corpus_codec(docs: DataFrame, model_path: str | None = None, max_words: int = MAX_TABLE_WORDS) -> PieceCodec:
     """A codec with the word table of the column ``text``: at most ``max_words`` words of ``MAX_TABLE_WORD_BYTES``."""

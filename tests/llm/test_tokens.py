@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from pagetide.llm.byte_pairs import DEFAULT_TOKENIZER, encode_texts, load_encoding
 from pagetide.llm.packing import assemble_sequences, pack_documents
+from pagetide.llm.piece_surfaces import Surfaces
 from pagetide.llm.sentence_pieces import DEFAULT_MODEL, PieceCodec, corpus_codec, widespread_words
 from pagetide.session import default_settings
 from tests.comparing import assert_same_rows, rows_of
@@ -48,6 +49,20 @@ def test_encoding_and_decoding_are_separate_steps_too(spark, no_docs):
     assert no_docs.select(corpus_codec(no_docs).encode(F.col("text"))).isEmpty()
 
 
+def test_any_ids_decode_as_in_the_library_even_if_no_text_encodes_to_them():
+    library = SentencePieceProcessor(model_file=tokenizer_file(DEFAULT_MODEL))
+    surfaces, draw = Surfaces(library), random.Random(0)
+    loose_bytes = [f"<0x{byte:02X}>" for byte in " \né▁".encode()]
+    awkward = library.piece_to_id(["<unk>", "<s>", "</s>", "▁", "▁▁", "▁the", "ing", *loose_bytes])
+    scrambled = [[draw.choices(awkward, k=draw.randrange(5)) for _ in range(2)] for _ in range(3000)]
+    every_piece = [[n, n] for n in range(library.get_piece_size()) if not library.is_byte(n)]
+    for lists in [*scrambled, every_piece, []]:
+        ids = pa.array([awkward, *lists], pa.list_(pa.int32())).slice(1)
+        assert surfaces.decode(ids).to_pylist() == [library.decode(own) for own in lists]
+    with pytest.raises(ValueError, match="only the ids"):
+        surfaces.decode(pa.array([[5, library.get_piece_size()]]))
+
+
 def test_the_table_keeps_to_its_bound_and_prefers_widespread_words(spark):
     words = widespread_words(numbered(spark, [f"common rare{n}" for n in range(30)]), max_words=10)
     assert_same_rows(words.select("word"), [(" common",)])
