@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.llm.columns import bind
 from pagetide.llm.packing import pack_documents
 from pagetide.llm.pii.candidates import BASE_KINDS, KINDS
 from pagetide.llm.pii.detector import default_detector
@@ -66,7 +67,7 @@ def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(_with_commas(F.col("coded.ids")), 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
@@ -82,6 +83,11 @@ def _prediction(threshold: float) -> list[Column]:
     return [doc_id, is_held_out(doc_id).alias("held_out"), score, (score >= threshold).cast("int").alias("predicted")]
 
 
+def _with_commas(numbers: Column) -> Column:
+    """The bytes of a JSON list without its brackets. Unlike a cast and a join, this makes no string for each number."""
+    return bind(F.to_json(numbers).cast("binary"), lambda listed: F.substring(listed, 2, F.length(listed) - 2))
+
+
 def _listed(spans: Column) -> Column:
     """Spans as ``kind:start:end`` joined by commas, in the order of the kinds and then by position."""
 
