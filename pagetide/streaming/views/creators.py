@@ -46,8 +46,8 @@ class TopUsers(LiveView):
     """The board of top users in the whole-hour report window as of the newest message.
 
     The window only moves forward, so creations before it are never kept, and those that it leaves
-    behind are dropped when it moves. It is counted only then, once an hour. In between, each late or
-    corrected creation moves the stored counts by one.
+    behind are dropped when it moves. It is counted then, and at most once after each compaction.
+    In between, each late or corrected creation moves the stored counts by one.
     """
 
     name = "top_users"
