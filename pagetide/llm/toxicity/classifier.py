@@ -94,8 +94,8 @@ def train_on_documents(docs: DataFrame, labels: DataFrame, training: Training =
         model = _fit_to_texts(examples, is_toxic, training)
         if machine := model.machine:
             allowance = choose_allowance(_left_out_evidence(examples, is_toxic, training), is_toxic)
-            fitted = [machine.landmarks.to_pylist(), machine.coefficients.tolist(), machine.bias, allowance, model.broken]
-            yield pa.record_batch({"fitted": [json.dumps(fitted)]})
+            fitted = [machine.landmarks.to_pylist(), machine.coefficients.tolist(), machine.bias]
+            yield pa.record_batch({"fitted": [json.dumps([*fitted, allowance, model.broken])]})
 
     models = in_one_task.mapInArrow(fit, "fitted string").collect()
     if not models:
