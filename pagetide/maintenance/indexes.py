@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.decoding.records import load_records
+from pagetide.operators.key_filter import split_by_keys
 from pagetide.schemas import INT, TEXT, struct_of
 from pagetide.session import cached, run_together, task_count
 from pagetide.sources.data_folder import load_table
@@ -54,24 +55,27 @@ class PageIndex:
         if self.column in _PAGE:
             # Such an entry never moves, so other buckets cannot hold it.
             stored = stored.where(self.files.in_partitions(self.files.partitions_of(wanted)))
-        held = stored.join(pages, DOMAIN_PAGES.match_key, "left_semi")
+        candidates, _ = split_by_keys(stored, pages, _PAGE)
+        held = candidates.join(pages, DOMAIN_PAGES.match_key, "left_semi")
         sides = wanted.withColumn("need", F.lit(1)).unionByName(held.withColumn("need", F.lit(-1)))
         balance = sides.groupBy(*_ENTRY, "bucket").agg(F.sum("need").alias("need"))
         with cached(balance.where(F.col("need") != 0)) as differences:
             stale = differences.where(F.col("need") < 0)
             if buckets := self.files.partitions_of(stale):
-                self.files.replace_partitions(stored.join(stale, _ENTRY, "left_anti"), buckets)
+                doubtful, sound = split_by_keys(stored, stale, _ENTRY)
+                self.files.replace_partitions(sound.unionByName(doubtful.join(stale, _ENTRY, "left_anti")), buckets)
             self.files.append(self.files.clustered(differences.where(F.col("need") > 0)), tag)
 
     def follow(self, pages: KeyedTable) -> None:
         """Index what has been upserted into a table of pages since the last call, or all of it if it was rewritten."""
         pages = pages.pinned()
-        since = pages.changes_since(self.files.last_tag())
+        values = [] if self.column in _PAGE else [self.column]
+        since = pages.changes_since(self.files.last_tag(), values)
         if since is None:
             self.build(pages.read(), pages.files.position())
         else:
             changes, position = since
-            with cached(changes.select(*_PAGE, "new.user_id")) as touched:
+            with cached(changes.select(*_PAGE, *[f"new.{name}" for name in values])) as touched:
                 self.update(touched, position)
 
     def compact(self) -> None:

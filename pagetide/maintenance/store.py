@@ -64,8 +64,8 @@ class ServingStore:
         one, flag = F.lit(1), F.col("user_is_bot")
         creators = F.when(flag, "bots").when(~flag, "non_bots").otherwise("unflagged")
         parts = [
-            counted(self.tables[DOMAIN_PAGES.name].read(), F.lit(DOMAIN_PAGES.name), "domain", one),
-            counted(self.tables[FOR_USER.name].read(), F.lit(FOR_USER.name), "user_id", one),
+            counted(self.tables[DOMAIN_PAGES.name].all_keys(), F.lit(DOMAIN_PAGES.name), "domain", one),
+            counted(self.tables[FOR_USER.name].all_keys(), F.lit(FOR_USER.name), "user_id", one),
             counted(self.indexes["user_id"].read(), F.lit("user_index"), "index_value", one),
             counted(self.summary.read(), creators, "domain", F.col("number_of_pages")),
         ]

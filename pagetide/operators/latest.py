@@ -23,6 +23,20 @@ def supersede(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFr
     return stored.join(newer, list(key), "left_anti").unionByName(newer)
 
 
+def merge_writes(stored: DataFrame, log: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that :func:`overlay` gives, for exactly one shuffle of each side, whatever their sizes."""
+    row = F.struct(*[name for name in stored.columns if name not in key])
+
+    def place(of: Column) -> Column:
+        return F.struct(*[of[name].alias(name) for name in order])
+
+    held = stored.groupBy(*key).agg(F.collect_list(row).alias("held"))
+    written = latest_by_key(log, key, order).select(*key, row.alias("written"))
+    holding_out = F.filter("held", lambda held_row: place(held_row) >= place(F.col("written")))
+    winners = F.when(F.size(holding_out) > 0, holding_out).otherwise(F.array("written"))
+    return held.join(written, list(key), "full").select(*key, F.inline(winners)).select(stored.columns)
+
+
 def overlay(
     snapshot: DataFrame,
     log: DataFrame,

@@ -6,7 +6,7 @@ safe to repeat and to apply in any order. Compaction does the readers' work once
 """
 
 import copy
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from pagetide.functions.periods import DAY_COLUMN
 from pagetide.functions.times import day_of, instant
-from pagetide.operators.latest import latest_by_key, overlay, supersede
+from pagetide.operators.key_filter import split_by_keys
+from pagetide.operators.latest import latest_by_key, merge_writes, overlay, supersede
 from pagetide.schemas import ARRIVAL, DATE, struct_of
 from pagetide.sources import folders
 from pagetide.sources.versioned import VersionedTable
@@ -100,24 +101,38 @@ class KeyedTable:
         """The current rows with their day, their place in the order, and their ``origin``."""
         return self._current(self.files.pinned())
 
-    def changes_since(self, position: str | None) -> tuple[DataFrame, str] | None:
+    def all_keys(self) -> DataFrame:
+        """The key of every current row. However long the log is, stored keys that it leaves alone need no shuffle."""
+        files, order = self.files.pinned(), self._order()
+        rows, log = (part.select(*self._key, *order) for part in files.snapshot_and_log())
+        if files.has_log():
+            contested, untouched = split_by_keys(rows, log, self.layout.match_key)
+            rows = untouched.unionByName(merge_writes(contested, log, self._key, order))
+        return rows.select(self.layout.key.names)
+
+    def changes_since(self, position: str | None, columns: Sequence[str] = ()) -> tuple[DataFrame, str] | None:
         """What has been upserted since the table's files were at ``position``, and their position now.
 
         There is a row for each key that was written to, with structs of its ``old`` values, null for a new key, and
-        its ``new`` ones. Only the stretch of creation time concerned is read. The answer is None if the table has
-        been rebuilt, repaired or compacted in between, or if there is no position.
+        its ``new`` ones: all values, or the named ``columns``. Only the stretch of creation time concerned is read.
+        The answer is None if the table has been rebuilt, repaired or compacted in between, or if there is no position.
         """
         files = self.files.pinned()
         split = position and files.split_at(position)
         if not split:
             return None
-        order, values = self._order(), F.struct(*self.layout.values.names)
-        before, written = self._current(split[0]), latest_by_key(split[1], self._key, order)
+        earlier, appended = split
+        order, columns = self._order(), columns or self.layout.values.names
+        needed, values = [*self._key, *columns, *order], F.struct(*columns)
+        before = [part.select(needed) for part in earlier.snapshot_and_log()]
+        written = latest_by_key(appended.select(needed), self._key, order)
         if self.layout.by_day:
-            first, last = split[1].agg(*[F.unix_micros(end("created_at")) for end in (F.min, F.max)]).first()
-            is_concerned = F.col("created_at").between(instant(first), instant(last))
-            before = before.where(files.in_partitions(files.partitions_of(split[1])) & is_concerned)
-        old = before.join(written, self._key, "left_semi")
+            first, last = appended.agg(*[F.unix_micros(end("created_at")) for end in (F.min, F.max)]).first()
+            in_stretch = F.col("created_at").between(instant(first), instant(last))
+            is_concerned = files.in_partitions(files.partitions_of(appended)) & in_stretch
+            before = [part.where(is_concerned) for part in before]
+        snapshot, log = (split_by_keys(part, appended, self.layout.match_key)[0] for part in before)
+        old = merge_writes(snapshot, log, self._key, order) if earlier.has_log() else snapshot
         old = old.select(*self._key, values.alias("old"), F.struct(*order).alias("old_place"))
         new = F.when(F.col("old_place") >= F.struct(*order), F.col("old")).otherwise(values).alias("new")
         return written.join(old, self._key, "left").select(*self.layout.key.names, "old", new), files.position()
@@ -164,7 +179,8 @@ class KeyedTable:
         """Fold the log into the snapshot, except for the writes that match ``keep_in_log``.
 
         Readers see the same rows before, during and after, and a stream may go on writing. Of a table
-        divided by day, only days with logged writes are rewritten.
+        divided by day, only days with logged writes are rewritten. Only the log and the stored rows that it may
+        overwrite are shuffled; the others go straight from the old files to the new.
         """
         files = self.files.pinned()
         if not files.has_log():
@@ -175,7 +191,8 @@ class KeyedTable:
             fresh_log, log = log.where(keep_in_log), log.where(~keep_in_log.eqNullSafe(True))
         if self.layout.by_day:
             snapshot = snapshot.where(files.in_partitions(files.partitions_of(log)))
-        files.replace_log(self._overlay(snapshot, log), fresh_log)
+        contested, untouched = split_by_keys(snapshot, log, self.layout.match_key)
+        files.replace_log(merge_writes(contested, log, self._key, self._order()), fresh_log, untouched)
 
     def compact_if_fragmented(self, appends: int | None = None) -> None:
         """Compact once the log has so many pieces. If another job rewrites the table meanwhile, leave it to that."""

@@ -139,11 +139,16 @@ class VersionedTable:
         names = [name for name in folders.list_names(self.spark, self.path) if name.startswith(_PREFIX)]
         return [folders.child(self.path, name) for name in sorted(filter(is_past, names))]
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows as a snapshot has them: in few files per partition, and sorted within each."""
+    def clustered(self, rows: DataFrame, carried_over: DataFrame | None = None) -> DataFrame:
+        """Rows as a snapshot has them: in few files per partition, and sorted within each.
+
+        ``carried_over`` are further rows that come straight from a snapshot's files, and so need no shuffle.
+        """
         # Adaptive execution splits a large partition over many tasks and merges small ones.
         if self._partition_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *self._partition_by)
+        if carried_over is not None:
+            rows = rows.unionByName(carried_over)
         return rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -168,11 +173,16 @@ class VersionedTable:
         replaced = {f"{self._partition_by[0]}={name}" for name in partitions}
         self._publish(state, self._without(state.snapshot, replaced) | written, self._without(state.log, replaced), tag)
 
-    def replace_log(self, snapshot: DataFrame, fresh_log: DataFrame | None = None) -> None:
-        """Retire the log in favour of ``snapshot``, which replaces the partitions it has rows for, and a fresh log."""
+    def replace_log(
+        self, snapshot: DataFrame, fresh_log: DataFrame | None = None, carried_over: DataFrame | None = None
+    ) -> None:
+        """Retire the log in favour of ``snapshot``, which replaces the partitions it has rows for, and a fresh log.
+
+        Rows ``carried_over`` from the old snapshot become part of the new one without a shuffle.
+        """
         state = self._state()
         log = {} if fresh_log is None else {self._write(fresh_log, "kept", state.rewrites + 1): None}
-        name = self._write_snapshot(snapshot, state)
+        name = self._write_snapshot(snapshot, state, carried_over)
         others = self._without(state.snapshot, set(self._partitions_in(name))) if self._partition_by else {}
         self._publish(state, others | {name: None}, log, same_rows=True)
 
@@ -234,8 +244,8 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(self.schema.names)
 
-    def _write_snapshot(self, rows: DataFrame, before: _State) -> str:
-        rows = self.clustered(rows.select(self.schema.names))
+    def _write_snapshot(self, rows: DataFrame, before: _State, carried_over: DataFrame | None = None) -> str:
+        rows = self.clustered(rows.select(self.schema.names), carried_over)
         return self._write(rows, "snapshot", before.rewrites + 1, self._snapshot_options)
 
     def _write(self, rows: DataFrame, kind: str, number: int, options: Mapping[str, str] | None = None) -> str:

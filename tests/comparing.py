@@ -53,9 +53,13 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def rows_shuffled(rows: DataFrame) -> int:
-    """How many rows went through shuffles when ``rows`` were collected, with adaptive execution off."""
+    """How many rows went through shuffles when ``rows`` were collected."""
 
     def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
         written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
         own = written.get().value() if written.isDefined() else 0
         return own + sum(below(children.apply(n)) for n in range(children.size()))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.graphs import connected_components, follow_chains
 from pagetide.operators.intervals import join_ranges, stretches_of
-from pagetide.operators.latest import latest_by_key, overlay
+from pagetide.operators.key_filter import split_by_keys
+from pagetide.operators.latest import latest_by_key, merge_writes, overlay
 from pagetide.operators.ordered import in_order, paged_lists, top_per_group, whole_lists
 from pagetide.operators.overlap import shared_members
 from pagetide.operators.repeats import summarise_with_repeats
@@ -117,6 +118,24 @@ def test_a_log_is_laid_over_a_snapshot_by_order_alone(spark, at_any_size):
     )
 
 
+def test_merging_writes_gives_the_rows_of_an_overlay(spark):
+    stored = [("alone", 1), ("older", 1), ("newer", 9), ("same", 2), ("bare", None), ("idle", None), (None, 1)]
+    written = [("older", 3), ("older", 4), ("newer", 8), ("same", 2), ("bare", 2), ("new", 5), (None, 2)]
+    snapshot = frame(spark, ITEM, [(*row, 0, "stored") for row in stored * 2])
+    log = frame(spark, ITEM, [(*row, 0, None) for row in written * 2])
+    assert_same_rows(merge_writes(snapshot, log, ["key"], ["step"]), overlay(snapshot, log, ["key"], ["step"]))
+
+
+@pytest.mark.parametrize(("words", "most_matches"), [(4096, 110), (2, 5000)], ids=["roomy", "overfull"])
+def test_a_split_by_keys_loses_no_row_and_misses_no_match(spark, monkeypatch, words, most_matches):
+    monkeypatch.setattr("pagetide.operators.key_filter._WORDS", words)
+    rows, others = spark.range(5000), spark.range(0, 5000, 50)
+    possible, rest = split_by_keys(rows, others, ["id"])
+    assert_same_rows(possible.union(rest), rows)
+    assert rest.intersect(others).isEmpty()
+    assert possible.count() <= most_matches
+
+
 def test_repeats_count_where_they_occur(spark, items):
     seen, rows, repeats = set(), Counter(), Counter()
     for key, _, _, note in sorted(items, key=lambda item: item[1]):
