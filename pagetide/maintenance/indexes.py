@@ -1,8 +1,10 @@
 """Access paths to the table of current pages by user and by page id."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetide.decoding.records import load_records
@@ -51,32 +53,36 @@ class PageIndex:
         New entries are appended, and only a bucket that loses one is rewritten. The rows are compared with
         the index itself, so this is safe to repeat or to take up after a failure.
         """
-        wanted, stored = self._entries(pages), self.files.read()
+        stored = self.files.read()
         if self.column in _PAGE:
             # Such an entry never moves, so other buckets cannot hold it.
-            stored = stored.where(self.files.in_partitions(self.files.partitions_of(wanted)))
-        candidates, _ = split_by_keys(stored, pages, _PAGE)
-        held = candidates.join(pages, DOMAIN_PAGES.match_key, "left_semi")
-        sides = wanted.withColumn("need", F.lit(1)).unionByName(held.withColumn("need", F.lit(-1)))
-        balance = sides.groupBy(*_ENTRY, "bucket").agg(F.sum("need").alias("need"))
-        with cached(balance.where(F.col("need") != 0)) as differences:
-            stale = differences.where(F.col("need") < 0)
+            stored = stored.where(self.files.in_partitions(self.files.partitions_of(self._entries(pages))))
+        candidates, untouched = split_by_keys(stored, pages, _PAGE)
+        with cached(self._compare(candidates, pages)) as entries:
+            missing, stale, kept = (
+                entries.where(F.col("action") == action).drop("action") for action in ("add", "remove", "keep")
+            )
             if buckets := self.files.partitions_of(stale):
-                doubtful, sound = split_by_keys(stored, stale, _ENTRY)
-                self.files.replace_partitions(sound.unionByName(doubtful.join(stale, _ENTRY, "left_anti")), buckets)
-            self.files.append(self.files.clustered(differences.where(F.col("need") > 0)), tag)
-
-    def follow(self, pages: KeyedTable) -> None:
-        """Index what has been upserted into a table of pages since the last call, or all of it if it was rewritten."""
-        pages = pages.pinned()
-        values = [] if self.column in _PAGE else [self.column]
-        since = pages.changes_since(self.files.last_tag(), values)
-        if since is None:
-            self.build(pages.read(), pages.files.position())
-        else:
-            changes, position = since
-            with cached(changes.select(*_PAGE, *[f"new.{name}" for name in values])) as touched:
-                self.update(touched, position)
+                self.files.replace_partitions(untouched.unionByName(kept), buckets)
+            self.files.append(self.files.clustered(missing), tag)
+
+    def follow(self, pages: KeyedTable, alongside: Sequence["PageIndex"] = ()) -> None:
+        """Index what has been upserted into a table of pages since the last call, or all of it if it was rewritten.
+
+        Other indexes of the table can catch up ``alongside``. Its changes are found once for all that are equally far.
+        """
+        spark, pages, by_progress = self.files.spark, pages.pinned(), defaultdict(list)
+        for index in (self, *alongside):
+            by_progress[index.files.last_tag()].append(index)
+        for progress, indexes in by_progress.items():
+            values = [index.column for index in indexes if index.column not in _PAGE]
+            since = pages.changes_since(progress, values)
+            if since is None:
+                run_together(spark, *[partial(index.build, pages.read(), pages.files.position()) for index in indexes])
+            else:
+                changes, position = since
+                with cached(changes.select(*_PAGE, *[f"new.{name}" for name in values])) as touched:
+                    run_together(spark, *[partial(index.update, touched, position) for index in indexes])
 
     def compact(self) -> None:
         """Sort appended entries into their buckets, leaving the other buckets alone. Updates never do this."""
@@ -98,6 +104,20 @@ class PageIndex:
         entries = pages.select(F.col(self.column).alias("index_value"), *_PAGE).dropna(subset="index_value")
         return entries.withColumn("bucket", self._bucket_of(F.col("index_value")))
 
+    def _compare(self, held: DataFrame, pages: DataFrame) -> DataFrame:
+        """Entries with an ``action``: those to add for the pages, and those ``held``, to remove or to keep."""
+        # A page without a value takes part too, so that it loses the entry it had.
+        wanted = pages.groupBy(*DOMAIN_PAGES.match_key, F.col(self.column).alias("index_value")).count()
+        sides = wanted.unionByName(held.select(*_ENTRY, F.lit(-1).alias("count")))
+        page = Window.partitionBy(*DOMAIN_PAGES.match_key).orderBy("index_value")
+        same_page = page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        same_entry = page.rangeBetween(Window.currentRow, Window.currentRow)
+        is_held, is_touched = F.col("count") < 0, F.max("count").over(same_page) > 0
+        need = F.sum("count").over(same_entry)
+        action = F.when(is_held & is_touched & (need < 0), "remove").when(is_held, "keep").when(need > 0, "add")
+        entries = sides.select(*_ENTRY, action.alias("action")).dropna(subset=["index_value", "action"])
+        return entries.withColumn("bucket", self._bucket_of(F.col("index_value")))
+
 
 def touched_pages(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Each page that the records write to, with its indexed values afterwards (``add``) and before (``remove``)."""

@@ -72,8 +72,9 @@ class ServingStore:
         return reduce(DataFrame.union, parts).groupBy("measure", "subject").agg(F.sum("pages").alias("number_of_pages"))
 
     def _catch_up(self) -> None:
-        indexing = [partial(index.follow, self.tables[DOMAIN_PAGES.name]) for index in self.indexes.values()]
-        run_together(self.spark, partial(self.summary.follow, self.tables[CREATED_PAGES.name]), *indexing)
+        index, *others = self.indexes.values()
+        indexing = partial(index.follow, self.tables[DOMAIN_PAGES.name], alongside=others)
+        run_together(self.spark, partial(self.summary.follow, self.tables[CREATED_PAGES.name]), indexing)
 
 
 def keep_serving_store_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -92,7 +93,11 @@ def keep_serving_store_current(spark: SparkSession, data_dir: str, target: str |
             store = ServingStore(spark, folder)
             arrive = partial(replay.publish, messages.where(run_of_message == run_no), f"run-{run_no}")
             run_together(spark, store.tables.compact, arrive)
+            if run_no > 1:
+                # The run before is counted once it is compacted, so that its logs are not merged twice.
+                # A table that has been read stays at that version, so later runs do not alter these counts.
+                counts.append(store.census())
             wait_for(store.follow(runner, replay.stream(spark)))
-            # A table that has been read stays at that version, so later runs do not alter these counts.
-            counts.append(store.census().select(F.lit(run_no).alias("run_no"), "*"))
-    return reduce(DataFrame.union, counts)
+        counts.append(store.census())
+    numbered = [census.select(F.lit(run_no).alias("run_no"), "*") for run_no, census in enumerate(counts, 1)]
+    return reduce(DataFrame.union, numbered)

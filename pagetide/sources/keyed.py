@@ -106,8 +106,12 @@ class KeyedTable:
         files, order = self.files.pinned(), self._order()
         rows, log = (part.select(*self._key, *order) for part in files.snapshot_and_log())
         if files.has_log():
-            contested, untouched = split_by_keys(rows, log, self.layout.match_key)
-            rows = untouched.unionByName(merge_writes(contested, log, self._key, order))
+            is_concerned = F.lit(True)
+            if self.layout.by_day:
+                is_concerned = files.in_partitions(files.partitions_of(log, whole_files=True))
+            contested, untouched = split_by_keys(rows.where(is_concerned), log, self.layout.match_key)
+            merged = merge_writes(contested, log, self._key, order)
+            rows = rows.where(~is_concerned).unionByName(untouched).unionByName(merged)
         return rows.select(self.layout.key.names)
 
     def changes_since(self, position: str | None, columns: Sequence[str] = ()) -> tuple[DataFrame, str] | None:
@@ -129,7 +133,7 @@ class KeyedTable:
         if self.layout.by_day:
             first, last = appended.agg(*[F.unix_micros(end("created_at")) for end in (F.min, F.max)]).first()
             in_stretch = F.col("created_at").between(instant(first), instant(last))
-            is_concerned = files.in_partitions(files.partitions_of(appended)) & in_stretch
+            is_concerned = files.in_partitions(files.partitions_of(appended, whole_files=True)) & in_stretch
             before = [part.where(is_concerned) for part in before]
         snapshot, log = (split_by_keys(part, appended, self.layout.match_key)[0] for part in before)
         old = merge_writes(snapshot, log, self._key, order) if earlier.has_log() else snapshot
@@ -190,7 +194,8 @@ class KeyedTable:
         if keep_in_log is not None:
             fresh_log, log = log.where(keep_in_log), log.where(~keep_in_log.eqNullSafe(True))
         if self.layout.by_day:
-            snapshot = snapshot.where(files.in_partitions(files.partitions_of(log)))
+            days = files.partitions_of(log, whole_files=keep_in_log is None)
+            snapshot = snapshot.where(files.in_partitions(days))
         contested, untouched = split_by_keys(snapshot, log, self.layout.match_key)
         files.replace_log(merge_writes(contested, log, self._key, self._order()), fresh_log, untouched)
 

@@ -119,8 +119,14 @@ class VersionedTable:
         (name,) = self._state().snapshot
         return stream_parquet(self.spark, folders.child(self.path, name), self.schema)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into. Only their names are collected."""
+    def partitions_of(self, rows: DataFrame, whole_files: bool = False) -> list[str]:
+        """The partitions that ``rows`` fall into. Only their names are collected.
+
+        If the rows are ``whole_files`` of this table, unfiltered, the paths tell and nothing is read.
+        """
+        # Spark names no files for rows that are cached.
+        if whole_files and (paths := rows.inputFiles()):
+            return sorted({path.split("/")[-2].partition("=")[2] for path in paths})
         return [name for (name,) in rows.select(self._partition_by).distinct().select(self._partition_name).collect()]
 
     def in_partitions(self, partitions: Sequence[str]) -> Column:

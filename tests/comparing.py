@@ -67,6 +67,21 @@ def rows_shuffled(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows were read from files, not from a cache, when ``rows`` were collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

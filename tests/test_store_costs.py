@@ -1,4 +1,4 @@
-"""Keeping the store current shuffles the rows that are written to, not all that are stored."""
+"""Keeping the store current shuffles the rows that are written to, not all that are stored, and spares rereads."""
 
 from collections.abc import Iterator
 from contextlib import nullcontext
@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.maintenance import indexes
-from pagetide.maintenance.store import ServingStore
-from pagetide.session import default_settings
+from pagetide.maintenance.store import ServingStore, keep_serving_store_current
+from pagetide.session import cached, default_settings
+from pagetide.sources.keyed import KeyedTable
+from pagetide.sources.serving import CREATED_PAGES
 from pagetide.sources.versioned import VersionedTable
-from tests.builders import AS_IF_LARGE, at, record, records_frame, write_tables
-from tests.comparing import assert_same_rows, rows_shuffled
+from tests.builders import AS_IF_LARGE, at, messages, record, records_frame, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_scanned, rows_shuffled
 
 STORED = 2000
 FEW = STORED // 20
@@ -75,3 +77,64 @@ def test_the_census_does_not_shuffle_untouched_rows(store):
     assert 0 < rows_shuffled(census) < FEW
     assert counts["domain_pages", "a.example"] == counts["for_user", "5"] == STORED + 1
     assert counts["for_user", "6"] == 1
+
+
+def test_both_indexes_share_one_search_for_changes(store, monkeypatch):
+    searched, changes_since = [], KeyedTable.changes_since
+
+    def noting_search(table, *arguments):
+        searched.append(table.layout.name)
+        return changes_since(table, *arguments)
+
+    monkeypatch.setattr(KeyedTable, "changes_since", noting_search)
+    store._catch_up()
+    assert sorted(searched) == ["created_pages", "domain_pages"]
+    assert_same_rows(store.indexes["user_id"].lookup("6"), [("a.example", "1")])
+    assert_same_rows(store.indexes["page_id"].lookup(str(STORED)), [("a.example", str(STORED))])
+
+
+def test_rewriting_a_bucket_reads_it_once(store, monkeypatch):
+    scanned, write = [], VersionedTable._write
+
+    def counting_write(table, rows, *arguments):
+        rows.collect()
+        scanned.append(rows_scanned(rows))
+        return write(table, rows, *arguments)
+
+    monkeypatch.setattr(VersionedTable, "_write", counting_write)
+    store.indexes["user_id"].follow(store.tables["domain_pages"])
+    assert sum(scanned) == STORED
+
+
+def test_only_the_last_run_is_counted_through_the_logs(spark, tmp_path):
+    sent = [messages(record(user_id=day), None, first_offset=2 * day, time=at(day)) for day in (4, 7, 9)]
+    pages = [("a.example", str(page), None, None, None) for page in range(STORED)]
+    data_dir = write_tables(tmp_path, created_pages=[], for_user=[], domain_pages=pages, processed_topic=sum(sent, []))
+    counts = keep_serving_store_current(spark, data_dir)
+    counts.collect()
+    # Once for each of the four runs, and once more to match the last log.
+    assert 4 * STORED <= rows_scanned(counts) < 5 * STORED + FEW
+    assert_matches_sql(counts, "keep_serving_store_current", data_dir)
+
+
+def test_the_keys_of_a_day_without_writes_are_read_once(store):
+    table, another_day = store.tables["for_user"], records_frame(store.spark, record(created_at=at(10)))
+    table.upsert(another_day)
+    table.compact()
+    table.upsert(another_day)
+    keys = table.all_keys()
+    assert len(keys.collect()) == STORED + 3
+    assert STORED < rows_scanned(keys) < STORED + FEW
+
+
+def test_the_days_of_a_log_are_known_without_reading_it(spark, tmp_path, monkeypatch):
+    times = ["0001-01-01T00:00:00+02:00", at(9), at(9), "9999-12-31T23:59:59-05:00"]
+    table = KeyedTable(spark, str(tmp_path), CREATED_PAGES)
+    table.upsert(records_frame(spark, record(created_at=None)))
+    assert table.files.partitions_of(table.files.read(), whole_files=True) == []
+    table.upsert(records_frame(spark, *[record(created_at=time) for time in times]))
+    with cached(table.files.read()) as log:
+        days = sorted(table.files.partitions_of(log, whole_files=True))
+    monkeypatch.setattr(type(log), "collect", None)
+    assert table.files.partitions_of(table.files.read(), whole_files=True) == days
+    assert days == ["+10000-01-01", "0000-12-31", "2025-03-09"]

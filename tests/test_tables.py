@@ -248,6 +248,31 @@ def test_indexes_follow_a_table_that_ingest_keeps_current(spark, tmp_path):
         assert_same_rows(index.read().drop("bucket"), table.read().selectExpr(f"{column} AS v", "domain", "page_id"))
 
 
+@pytest.mark.parametrize("filter_words", [1, 1024], ids=["full_filter", "sparse_filter"])
+def test_an_index_update_bears_nulls_repeats_and_no_rows(spark, tmp_path, monkeypatch, filter_words):
+    def users(*pairs: tuple):
+        return records_frame(spark, *[record(page_id=page, user_id=user) for page, user in pairs])
+
+    monkeypatch.setattr("pagetide.operators.key_filter._WORDS", filter_words)
+    index = PageIndex(spark, str(tmp_path), "user_id")
+    index.build(users((1, 5), (2, 5), (3, None), (4, 5), (4, 5), (5, 5), (5, 5), (None, 5)))
+    index.update(users((1, None), (2, 5), (3, ""), (4, 6), (4, 6), (6, None)))
+    index.update(users())
+    entries = [("2", "5"), ("3", ""), ("4", "6"), ("5", "5"), ("5", "5"), (None, "5")]
+    assert_same_rows(index.read().select("page_id", "index_value"), entries)
+
+
+def test_an_index_that_is_behind_catches_up_alongside_another(spark, pages, tmp_path):
+    by_user, by_page = (PageIndex(spark, str(tmp_path), column) for column in DOMAIN_PAGES.lookup_columns)
+    by_page.follow(pages, alongside=[by_user])
+    pages.upsert(records_frame(spark, record(user_id=6), first_offset=20))
+    by_page.follow(pages)
+    pages.upsert(records_frame(spark, record(page_id=2, user_id=7), record(page_id=3), first_offset=0))
+    by_page.follow(pages, alongside=[by_user])
+    assert_same_rows(by_user.read().select("page_id", "index_value"), [("1", "6"), ("2", "5"), ("3", "5")])
+    assert_same_rows(by_page.read().select("index_value"), [("1",), ("2",), ("3",)])
+
+
 def test_no_number_of_updates_rewrites_an_untouched_partition(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MANY_VERSIONS", 1)
     index, summary = PageIndex(spark, str(tmp_path), "user_id"), HourlySummary(spark, str(tmp_path / "summary"))
