Shuffle pages per span of windows in stream_burst_alerts

Symptom: stream_burst_alerts shuffled 58 MB for 18 MB of input (topic at ten times sf0.1).
Evidence: Each page was copied into its five windows before both stateful shuffles, so 365,018 messages became 1,168,340 and then 1,120,405 shuffled rows.
Fix: Keep one state row per page, and one row of counts per user, for each span of 15 windows; a page counts in the batch that first brings it into a window. This chains two aggregates, so Spark's check against that is off for this stream. Progress saved by earlier versions is refused: start the view in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 585 -> 442 s, shuffle 0.71 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 103 -> 102 MB; at 6 GB of input CPU 2105 -> 1133 s, shuffle 4.20 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 134 -> 168 MB; with hot keys, at 1 GB of input CPU 601 -> 514 s, shuffle 0.71 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from pagetide.functions.times import MINUTE, floor_time, hour_of
 from pagetide.operators.repeats import thin_out_copies
 from pagetide.plans.serving.users import NAMED_USER, board_order, pages_per_named_user
 from pagetide.schemas import FLAG, INT, LONG, TEXT, TIME, struct_of
-from pagetide.session import cached
+from pagetide.session import cached, default_settings
 from pagetide.sources.folders import child
 from pagetide.sources.keyed import KeyedTable, TableLayout
 from pagetide.sources.serving import FOR_USER
@@ -38,8 +38,19 @@ _BOARD = struct_of(
     user_rank=INT, user_id=TEXT, user_name=TEXT, number_of_pages=LONG, window_start=TIME, window_end=TIME
 )
 _WINDOW_COUNTS = struct_of(user_id=TEXT, user_name=TEXT, number_of_pages=LONG)
-_BURST_WINDOW = "5 minutes"
+_BURST_MINUTES = 5
 _BURST_PAGES = 5
+# So many consecutive windows form a span, and share one row in shuffles and state.
+_WINDOWS_PER_SPAN = 15
+_BURST_SETTINGS = {
+    # Otherwise Spark refuses an aggregate of an aggregate, which could count an updated row twice or lose it to a
+    # watermark. This stream has no watermark, and counts only what is new in an updated row.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    # With a group per page, hashing falls back to sorting anyway, and then holds every key in memory twice.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    # The pages then come sorted by user and span, and are counted without a hash table.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+}
 
 
 class TopUsers(LiveView):
@@ -141,7 +152,8 @@ class FirstTimeCreators(SeededView):
 class BurstAlerts(LiveView):
     """Users without a bot flag who create five or more distinct pages within five minutes.
 
-    Windows start at every whole minute. Late records count, and no correction withdraws an alert.
+    Windows start at every whole minute. Late records count, and no correction withdraws an alert. A page is shuffled
+    once per span of windows, not per window. Of a user's pages only counts meet in one task, even in a flood.
     """
 
     name = BURST_ALERTS.name
@@ -150,16 +162,10 @@ class BurstAlerts(LiveView):
     def follow(self, runner: Runner, messages: DataFrame, source: Topic) -> list[StreamingQuery]:
         by_people = self.records(messages).dropna(subset=self.fields).where(~F.col("user_is_bot"))
         pages = by_people.select("user_text", floor_time("created_at", MINUTE).alias("minute"), "domain", "page_id")
-        window_start = F.window("minute", _BURST_WINDOW, "1 minute")["start"].alias("window_start")
-        alerts = (
-            thin_out_copies(pages)
-            .select("user_text", window_start, "domain", "page_id")
-            .dropDuplicates()
-            .groupBy("user_text", "window_start")
-            .agg(F.count("*").alias("number_of_pages"))
-            .where(F.col("number_of_pages") >= _BURST_PAGES)
-        )
-        return [runner.start(self.name, upsert_sink(alerts, KeyedTable(self.spark, self.root, BURST_ALERTS)))]
+        counts = _pages_per_window(_sightings_per_span(thin_out_copies(pages)))
+        alerts = counts.where(F.col("number_of_pages") >= _BURST_PAGES)
+        with default_settings(alerts.sparkSession, _BURST_SETTINGS):
+            return [runner.start(self.name, upsert_sink(alerts, KeyedTable(self.spark, self.root, BURST_ALERTS)))]
 
     def read(self) -> DataFrame:
         return KeyedTable(self.spark, self.root, BURST_ALERTS).read()
@@ -180,6 +186,36 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, target: str | None =
     return BurstAlerts.catch_up(spark, data_dir, target)
 
 
+def _sightings_per_span(pages: DataFrame) -> DataFrame:
+    """The ``minutes`` into a span at which a page was created, and those of them known from ``earlier`` batches."""
+    span = F.window("minute", f"{_WINDOWS_PER_SPAN + _BURST_MINUTES - 1} minutes", f"{_WINDOWS_PER_SPAN} minutes")
+    minute = ((F.unix_seconds("minute") - F.unix_seconds("span")) / MINUTE.seconds).cast("int")
+    # A batch's time only tells it from other batches. Which came first is never asked, so clocks may step back.
+    batch = F.current_timestamp()
+    seen = (
+        pages.withColumn("span", span["start"])
+        .withColumn("sighting", F.struct(minute.alias("minute"), batch.alias("batch")))
+        .groupBy("user_text", "span", "page_id", "domain")
+        .agg(F.collect_set("sighting").alias("sightings"))
+    )
+    earlier = F.filter("sightings", lambda sighting: sighting["batch"] != batch)["minute"]
+    return seen.select("user_text", "span", F.col("sightings.minute").alias("minutes"), earlier.alias("earlier"))
+
+
+def _pages_per_window(sightings: DataFrame) -> DataFrame:
+    """Running counts per user and window. A page adds one in the batch that first brings it into the window."""
+
+    def enters(start: int) -> Column:
+        window = F.lit(list(range(start, start + _BURST_MINUTES)))
+        return F.arrays_overlap("minutes", window) & ~F.arrays_overlap("earlier", window)
+
+    counts = F.array(*[F.count_if(enters(start)) for start in range(_WINDOWS_PER_SPAN)])
+    spans = sightings.groupBy("user_text", "span").agg(counts.alias("counts"))
+    windows = spans.select("user_text", "span", F.posexplode("counts").alias("start", "number_of_pages"))
+    window_start = F.timestamp_seconds(F.unix_seconds("span") + F.col("start") * MINUTE.seconds)
+    return windows.select("user_text", window_start.alias("window_start"), "number_of_pages")
+
+
 def _net_pages(counts: DataFrame) -> DataFrame:
     summed = counts.groupBy(*NAMED_USER).agg(F.sum("number_of_pages").alias("number_of_pages"))
     return summed.where(F.col("number_of_pages") != 0)

@@ -1,6 +1,8 @@
 """Live views across batches, restarts, late records and repeated work."""
 
 import os
+import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from pagetide.streaming.views.base import upsert_batch
 from pagetide.streaming.views import creators
 from pagetide.streaming.views.creators import (
     BURST_ALERTS,
+    BurstAlerts,
     stream_burst_alerts,
     stream_first_time_creators,
     stream_top_users,
@@ -152,6 +155,39 @@ def test_exactly_five_pages_in_five_minutes_are_a_burst(run_with):
     assert_same_rows(run_with(stream_burst_alerts, messages(*sent)), [("Ada", at(9, "10:00"), 5)])
 
 
+def test_a_page_is_not_shuffled_and_kept_once_for_each_of_its_windows(spark, tmp_path):
+    sent = [record(user_text=f"User {number}", created_at=at(9, f"10:{number:02d}")) for number in range(60)]
+    topic, view = FolderTopic(deliver(tmp_path / "topic", messages(*sent))), BurstAlerts(spark, str(tmp_path))
+    (stream,) = view.follow(Runner(spark, str(tmp_path / "progress")), topic.stream(spark), topic)
+    wait_for([stream])
+    # Each of the stream's shuffles feeds one state, and here no two of its rows have the same key.
+    rows_per_shuffle = [state.numRowsUpdated for state in stream.lastProgress.stateOperators]
+    assert len(sent) <= sum(rows_per_shuffle) < 4 * len(sent)
+
+
+def test_a_page_created_again_counts_once_per_window_even_if_its_batch_is_repeated(run_with, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("the executor was lost")
+
+    # Made-up records: few pages at many times, with nulls, empty texts, and ids that run on into their domain.
+    draw = random.Random(5)
+    pages = [("1", "2a"), ("12", "a"), ("", "12a"), ("12a", ""), ("1", ":a"), ("1:", "a"), (None, "a"), ("1", None)]
+    times = [at(1).replace(year=year, month=1) + timedelta(minutes=n) for year in (1970, 2025) for n in range(-9, 9)]
+    sent = [
+        record(page_id=page, domain=domain, user_text=draw.choice(["Ada", "", None]), created_at=draw.choice(times))
+        for page, domain in pages * 30
+    ]
+    topic = messages(*sent, *sent[:50], record(created_at=None), record(user_is_bot=None), None)
+    run_with(stream_burst_alerts, topic[0::3])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "compact_if_fragmented", crash)
+        run_with(stream_burst_alerts, topic[1::3])
+    run_with(stream_burst_alerts, topic[2::3])
+    alerts = run_with(stream_burst_alerts, [])
+    assert not alerts.isEmpty()
+    assert_matches_sql(alerts, "stream_burst_alerts", write_tables(tmp_path / "whole", processed_topic=topic))
+
+
 def test_a_newcomer_is_listed_with_their_earliest_page(run_with, tmp_path):
     write_tables(tmp_path, for_user=[("5", "0", at(1), None, None)])
     later, tied = record(user_id=6, created_at=at(9)), [record(user_id=6, page_id=n, created_at=at(8)) for n in (9, 10)]
